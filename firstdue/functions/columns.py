@@ -22,3 +22,8 @@ def as_column(value: ColumnOrName) -> Column:
 def all_known(*names: str) -> Column:
     """True where none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value limited to a range. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
