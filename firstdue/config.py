@@ -94,6 +94,8 @@ class ScreeningConfig:
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
+        if not isinstance(self.close_flags, tuple):
+            raise ValueError(f"close_flags must be a tuple of flags, not {self.close_flags!r}")
         pairs = [*self.product_aliases.items(), *self.history_product_folds.items()]
         for product in chain([self.finance_product, self.card_product], *pairs):
             if product != product.strip(" ").upper():
@@ -109,7 +111,7 @@ class ScreeningConfig:
         for name in _DATES:
             if isinstance(values.get(name), str):
                 values[name] = date.fromisoformat(values[name])
-        if "close_flags" in values:
+        if isinstance(values.get("close_flags"), list):
             values["close_flags"] = tuple(values["close_flags"])
         return cls(**values)
 

@@ -27,3 +27,12 @@ def all_known(*names: str) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value limited to a range. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def evaluated_once(value: Column) -> Column:
+    """The same value, for use directly in a `select`, but computed only once per row.
+
+    Spark copies an expression into every filter on it, such as the null check before a join. It
+    does not look through a generator.
+    """
+    return F.explode(F.array(value))

@@ -1,13 +1,17 @@
 """Ranking new loans by how unusual they are for their product, without using any outcome.
 
 The score is histogram-based (Goldstein and Dengel, "Histogram-based Outlier Score", 2012): each
-trait adds the log of how much rarer its value is than the product's most common one. That needs
-no distances between loans, explains itself, and is not misled by a large corporate borrower,
-whose many loans simply form a common pattern of their own.
+trait adds the log of how much rarer its value is than the product's most common one. As all
+empty stretches are equally rare, it also adds one for each bin between the value and a common one.
+
+That needs no distances between loans, explains itself, and is not misled by a large corporate
+borrower, whose many loans simply form a common pattern of their own.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +24,12 @@ from firstdue.sources.scratch import materialize
 
 TRAITS = ("amount", "wait_days", "holders", "recent_loans")
 
+# A bin is common if it holds at least this share of what the fullest one holds.
+COMMON_SHARE_OF_PEAK = 0.02
+
+# The source systems write this day where they have no due date.
+NO_DATE = date(1900, 1, 1)
+
 
 def origination_traits(portfolio: DataFrame) -> DataFrame:
     """One row per loan with its `TRAITS`, taking its terms from its first snapshot.
@@ -31,7 +41,7 @@ def origination_traits(portfolio: DataFrame) -> DataFrame:
     snapshots = portfolio.where(all_known("loan_id")).withColumns(
         {
             "earliness": -F.unix_date("snapshot_date"),
-            "wait_days": days_since("first_due", "opened_date"),
+            "wait_days": days_since(F.nullif("first_due", F.lit(NO_DATE)), "opened_date"),
         }
     )
     borrowers = (
@@ -50,22 +60,13 @@ def origination_traits(portfolio: DataFrame) -> DataFrame:
 
 
 def origination_anomalies(loans: DataFrame) -> DataFrame:
-    """Add each loan's `score` in bits, the trait that is its `main_reason`, and its `rank`.
+    """Add each loan's `score`, the trait that is its `main_reason`, and its `rank`.
 
     An unknown trait adds nothing. The histograms are broadcast: their bins are logarithmic, so
     each product has a few hundred at most, whatever the data.
     """
     loans = materialize(loans)
-    rarity = F.log2(F.max("count").over(Window.partitionBy("peers", "bin.trait")) / F.col("count"))
-    histograms = (
-        loans.select(F.col("product").alias("peers"), F.explode(F.array(*map(_bin, TRAITS))).alias("bin"))
-        .where(all_known("bin.number"))
-        .groupBy("peers", "bin")
-        .count()
-        .withColumn("rarity", rarity)
-        .groupBy("peers")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "rarity"))).alias("rarities"))
-    )
+    histograms = _rarities(loans)
     bits = {trait: F.coalesce(F.col("rarities")[_bin(trait)], F.lit(0.0)) for trait in TRAITS}
     rarest = F.greatest(
         *(F.struct(bits[trait].alias("bits"), F.lit(trait).alias("trait")) for trait in TRAITS)
@@ -80,6 +81,27 @@ def origination_anomalies(loans: DataFrame) -> DataFrame:
     return rank_descending(scored, ["score"], "rank")
 
 
+def _rarities(loans: DataFrame) -> DataFrame:
+    """One row per product, as `peers`, with a map from each of its bins to its score."""
+    number, count = F.col("bin.number"), F.col("count")
+    histogram = Window.partitionBy("peers", "bin.trait")
+    peak = F.max(count).over(histogram)
+    common = F.when(count >= F.col("peak") * COMMON_SHARE_OF_PEAK, number)
+    from_below = number - F.max(common).over(histogram.orderBy(number))
+    from_above = F.min(common).over(histogram.orderBy(number.desc())) - number
+    bins = F.explode(F.array(*map(_bin, TRAITS)))
+    return (
+        loans.select(F.col("product").alias("peers"), bins.alias("bin"))
+        .where(number.isNotNull())
+        .groupBy("peers", "bin")
+        .count()
+        .withColumn("peak", peak)
+        .withColumn("rarity", F.log2(F.col("peak") / count) + F.least(from_below, from_above))
+        .groupBy("peers")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "rarity"))).alias("rarities"))
+    )
+
+
 def _bin(trait: str) -> Column:
     """Two bins per doubling of a trait's size, on either side of zero."""
     value = F.col(trait)

@@ -11,7 +11,9 @@ from firstdue.config import ScreeningConfig
 from firstdue.functions.columns import HOLDING, all_known, clamp
 from firstdue.functions.dates import days_since
 from firstdue.functions.flags import indicator, is_raised
+from firstdue.functions.sightings import sighting, sighting_day, sighting_dpd
 from firstdue.models.classifier import Classifier
+from firstdue.operators.rows import lookup_join
 from firstdue.sources.scratch import materialize
 
 FPD_MODEL = Classifier(
@@ -44,15 +46,24 @@ def fpd_examples(fpd: DataFrame) -> DataFrame:
     )
 
 
-def never_pay_examples(mart: DataFrame, daily: DataFrame, config: ScreeningConfig) -> DataFrame:
+def never_pay_examples(mart: DataFrame, history: DataFrame, config: ScreeningConfig) -> DataFrame:
     """Each first payment defaulter's outcome, with features of its history up to the window's end.
 
-    `early_dpd` is the last arrears seen by then. `course` compares them with the loan's age on
-    that day, just as the never pay rule will later.
+    `early_dpd` is the worst arrears on the last day observed by then. `course` compares them with
+    the loan's age on that day, just as the never pay rule will later.
     """
-    age = days_since("obs_date", "first_due")
-    early_age = F.when(age <= config.fpd_window_days, age)
-    shortfall = F.col("early_age").cast("bigint") - F.col("early_dpd")
+    defaulters = mart.where(is_raised("fpd") & all_known("never_pay")).select(
+        *HOLDING, "first_due", "never_pay", "product", "amount"
+    )
+    defaulters = materialize(defaulters)
+    early = (
+        lookup_join(history.where(all_known("obs_dpd")), defaulters, HOLDING)
+        .where(days_since("obs_date", "first_due") <= config.fpd_window_days)
+        .groupBy(*HOLDING)
+        .agg(F.max(sighting("obs_date", "obs_dpd")).alias("last_seen"))
+    )
+    age = days_since(sighting_day("last_seen"), "first_due")
+    shortfall = age.cast("bigint") - F.col("early_dpd")
     course = (
         F.when(F.col("early_dpd") <= 0, "clear")
         .when(shortfall <= 0, "late since due")
@@ -60,13 +71,8 @@ def never_pay_examples(mart: DataFrame, daily: DataFrame, config: ScreeningConfi
         .otherwise("late after paying")
     )
     return (
-        mart.where(is_raised("fpd") & all_known("never_pay"))
-        .join(daily, HOLDING, "left")
-        .groupBy(*HOLDING, "first_due", "never_pay", "product", "amount")
-        .agg(
-            F.coalesce(F.max_by("dpd", early_age), F.lit(0)).alias("early_dpd"),
-            F.max(early_age).alias("early_age"),
-        )
+        defaulters.join(early, HOLDING, "left")
+        .withColumn("early_dpd", F.coalesce(sighting_dpd("last_seen"), F.lit(0)))
         .select(
             *HOLDING,
             "first_due",

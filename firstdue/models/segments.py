@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firstdue.functions.columns import HOLDING, all_known, clamp
 from firstdue.functions.dates import days_since
 from firstdue.functions.flags import indicator
+from firstdue.operators.rows import lookup_join
 from firstdue.sources.scratch import materialize
 
 PERIODS = ["dpd_1", "dpd_2", "dpd_3", "dpd_4"]
@@ -17,12 +18,13 @@ SEGMENTS = len(PERIODS) + 1
 Centres = tuple[tuple[float, ...], ...]
 
 
-def repayment_profiles(fpd: DataFrame, daily: DataFrame) -> DataFrame:
+def repayment_profiles(fpd: DataFrame, history: DataFrame) -> DataFrame:
     """The worst arrears in each of the `PERIODS` after first due, for holdings observed in all."""
     period = F.floor(days_since("obs_date", "first_due") / PERIOD_DAYS)
-    arrears = clamp(F.col("dpd"), 0, PERIOD_DAYS * len(PERIODS))
+    arrears = clamp(F.col("obs_dpd"), 0, PERIOD_DAYS * len(PERIODS))
     worst = [F.max(F.when(period == n, arrears)).alias(name) for n, name in enumerate(PERIODS)]
-    return fpd.join(daily, HOLDING).groupBy(*HOLDING).agg(*worst).where(all_known(*PERIODS))
+    observed = lookup_join(history, fpd.select(*HOLDING, "first_due"), HOLDING)
+    return observed.groupBy(*HOLDING).agg(*worst).where(all_known(*PERIODS))
 
 
 def repayment_segments(profiles: DataFrame) -> DataFrame:

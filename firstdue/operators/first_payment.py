@@ -50,7 +50,8 @@ def fpd_window_join(
     observations: DataFrame, at_close: DataFrame, config: ScreeningConfig
 ) -> DataFrame:
     """The observations in a loan's first payment windows. Any holder's window counts."""
-    return window_join(observations, at_close, ["loan_id"], "first_due", config.fpd_window_days)
+    windows = at_close.select("loan_id", "first_due")
+    return window_join(observations, windows, ["loan_id"], "first_due", config.fpd_window_days)
 
 
 def fpd_evidence(late_days: DataFrame, at_close: DataFrame, config: ScreeningConfig) -> DataFrame:
@@ -128,12 +129,14 @@ def observation_sequence(
     Identical observations are counted, numbered as a block and then repeated, so that the
     numbering window never holds their copies.
     """
-    counted = history.groupBy(*OBSERVATION, "obs_dpd").agg(F.count("*").alias("copies"))
     in_order = Window.partitionBy(*HOLDING, "first_due").orderBy(
         "obs_date", F.desc_nulls_last("obs_dpd")
     )
-    blocks = fpd_window_join(counted, at_close, config).withColumn(
-        "earlier", F.sum("copies").over(in_order) - F.col("copies")
+    blocks = (
+        fpd_window_join(history, at_close, config)
+        .groupBy(*OBSERVATION, "obs_dpd", "first_due", "day_offset")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("earlier", F.sum("copies").over(in_order) - F.col("copies"))
     )
     seq = (F.col("earlier") + F.col("copy")).cast("int")
     return repeat_rows(blocks, "copies").select(

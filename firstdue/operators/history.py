@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstdue.config import ScreeningConfig
-from firstdue.functions.columns import HOLDING, all_known
+from firstdue.functions.columns import HOLDING, all_known, evaluated_once
 from firstdue.functions.ids import clean_id, plain_id
 from firstdue.functions.labels import fold_product, normalize_label
+from firstdue.functions.sightings import sighting, sighting_day, sighting_dpd
 from firstdue.operators.portfolio import opened_in_scope
 from firstdue.operators.rows import lookup_join
 
@@ -37,7 +38,7 @@ def conform_history(raw_history: DataFrame, config: ScreeningConfig) -> DataFram
     return raw_history.select(
         "obs_date",
         "loan_id",
-        clean_id("customer_id", config.id_noise).alias("customer_id"),
+        evaluated_once(clean_id("customer_id", config.id_noise)).alias("customer_id"),
         fold_product("product", config.history_product_folds).alias("product"),
         "obs_dpd",
         "next_due",
@@ -58,7 +59,8 @@ def infer_first_due(raw_history: DataFrame, config: ScreeningConfig) -> DataFram
     ).otherwise(plain_id("customer_id_new"))
     return (
         raw_history.where((F.col("obs_date") >= config.lookback_start) & all_known("next_due"))
-        .groupBy("loan_id", customer.alias("customer_id"))
+        .select("loan_id", evaluated_once(customer).alias("customer_id"), "next_due")
+        .groupBy(*HOLDING)
         .agg(F.min("next_due").alias("first_due"))
     )
 
@@ -86,15 +88,25 @@ def daily_dpd(history: DataFrame) -> DataFrame:
     )
 
 
-def last_observation(history: DataFrame, config: ScreeningConfig) -> DataFrame:
-    """The last day on which each holding in scope was observed under each of its products."""
+def history_marks(history: DataFrame, config: ScreeningConfig) -> DataFrame:
+    """The history in scope, collapsed to one mark per holding, product and status.
+
+    A mark holds the `latest` sighting, the last `clear` day, with exactly 0 days past due, and the
+    last `unclear` day, with anything else.
+    """
     return (
         history.where(opened_in_scope(config))
-        .groupBy(*HOLDING, "product")
-        .agg(F.max("obs_date").alias("last_obs_date"))
+        .groupBy(*HOLDING, "product", "loan_status")
+        .agg(*(F.max(value).alias(name) for name, value in _mark_columns().items()))
     )
 
 
+def last_observation(marks: DataFrame) -> DataFrame:
+    """The last day on which each holding in scope was observed under each of its products."""
+    last_day = sighting_day(F.max("latest"))
+    return marks.groupBy(*HOLDING, "product").agg(last_day.alias("last_obs_date"))
+
+
 def last_day_rows(history: DataFrame, last_days: DataFrame) -> DataFrame:
     """For each `last_observation` row, all rows of that holding and day, whatever their product."""
     observed = history.select(
@@ -106,44 +118,53 @@ def last_day_rows(history: DataFrame, last_days: DataFrame) -> DataFrame:
     return lookup_join(observed, last_days.drop("product"), [*HOLDING, "last_obs_date"])
 
 
-def history_summary(history: DataFrame, config: ScreeningConfig) -> DataFrame:
-    """All that the never pay rule needs of the history, in one row per holding and one pass.
+def history_summary(history: DataFrame, marks: DataFrame, config: ScreeningConfig) -> DataFrame:
+    """All that the never pay rule needs of the history, in one row per holding.
+
+    Only rows in scope decide when a holding was last observed. Its other rows count as well, up to
+    that day, so they alone have to be joined.
 
     Returns:
         `last_obs_date` and `earliest_last_date`, the latest and earliest of the holding's
-        `last_observation` days; the greatest `latest_dpd` and `loan_status` on the former; and,
-        up to that day, `last_clear_date` and `last_unclear_date`: when it was last seen with
-        exactly 0 days past due, and with anything else.
+        `last_observation` days; the greatest `latest_dpd` and `loan_status` on the former; and
+        its `last_clear_date` and `last_unclear_date`.
     """
-    in_scope = F.coalesce(opened_in_scope(config), F.lit(False))
-    is_clear = F.col("obs_dpd").eqNullSafe(0)
-    # Rows out of scope set no last day, but count if they fall on or before it. They are kept
-    # by day until it is known, while the others collapse to one row per product.
-    marks = (
-        history.where(all_known(*OBSERVATION))
-        .groupBy(
-            *HOLDING,
-            F.when(in_scope, F.col("product")).alias("product"),
-            F.when(~in_scope, F.col("obs_date")).alias("unscoped_day"),
-        )
-        .agg(
-            F.max(F.struct("obs_date", "obs_dpd", "loan_status")).alias("latest"),
-            F.max(F.when(is_clear, F.col("obs_date"))).alias("clear"),
-            F.max(F.when(~is_clear, F.col("obs_date"))).alias("unclear"),
-        )
+    marks = marks.where(all_known(*HOLDING, "latest"))
+    state = F.struct("latest", "loan_status")
+    last_day = sighting_day(F.max("latest")).alias("last_day")
+    products = marks.groupBy(*HOLDING, "product").agg(
+        last_day,
+        F.max(state).alias("state"),
+        F.max("clear").alias("clear"),
+        F.max("unclear").alias("unclear"),
     )
-    last_day = F.when(F.col("unscoped_day").isNull(), F.col("latest.obs_date"))
-    latest = F.max("latest")
+    out_of_scope = history.where(F.col("opened_date").isNull() | ~opened_in_scope(config))
+    others = (
+        lookup_join(out_of_scope, marks.groupBy(*HOLDING).agg(last_day), HOLDING)
+        .where(F.col("obs_date") <= F.col("last_day"))
+        .withColumns(_mark_columns())
+        .select(*HOLDING, state.alias("state"), "clear", "unclear")
+    )
+    last_state = F.max("state")
     return (
-        marks.withColumn("horizon", F.max(last_day).over(Window.partitionBy(*HOLDING)))
-        .where(F.col("latest.obs_date") <= F.col("horizon"))
+        products.unionByName(others, allowMissingColumns=True)
         .groupBy(*HOLDING)
         .agg(
-            latest["obs_date"].alias("last_obs_date"),
-            latest["obs_dpd"].alias("latest_dpd"),
-            latest["loan_status"].alias("loan_status"),
-            F.min(last_day).alias("earliest_last_date"),
+            F.max("last_day").alias("last_obs_date"),
+            F.min("last_day").alias("earliest_last_date"),
+            sighting_dpd(last_state["latest"]).alias("latest_dpd"),
+            last_state["loan_status"].alias("loan_status"),
             F.max("clear").alias("last_clear_date"),
             F.max("unclear").alias("last_unclear_date"),
         )
     )
+
+
+def _mark_columns() -> dict[str, Column]:
+    """The mark of a single history row."""
+    day, is_clear = F.col("obs_date"), F.col("obs_dpd").eqNullSafe(0)
+    return {
+        "latest": sighting(day, "obs_dpd"),
+        "clear": F.when(is_clear, day),
+        "unclear": F.when(~is_clear, day),
+    }

@@ -68,9 +68,9 @@ def loan_standing(portfolio: DataFrame, summary: DataFrame, config: ScreeningCon
     )
 
 
-def payment_evidence(standing: DataFrame) -> DataFrame:
-    """Whether each holding's history since the first due date shows it paying."""
-    return standing.select(*HOLDING, "paid_in_window")
+def payment_evidence(result: DataFrame) -> DataFrame:
+    """Whether each holding of a `never_pay_result` has been paying since its first due date."""
+    return result.select(*HOLDING, "paid_in_window")
 
 
 def never_pay_flag(

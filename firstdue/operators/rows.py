@@ -51,10 +51,11 @@ def lookup_join(
     keys. Joining on a hash of the keys as well matches the same rows, but gives the join shuffles
     of its own.
     """
-    route = F.hash(*keys)
+    ours, theirs = dict(rows.dtypes), dict(lookup.dtypes)
+    alike = [key if ours[key] == theirs[key] else F.col(key).try_cast(ours[key]) for key in keys]
     return (
-        rows.withColumn("_route", route)
-        .join(lookup.withColumn("_route", route), [*keys, "_route"], how)
+        rows.withColumn("_route", F.hash(*keys))
+        .join(lookup.withColumn("_route", F.hash(*alike)), [*keys, "_route"], how)
         .drop("_route")
     )
 
@@ -71,7 +72,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     chunks = rows.withColumn(
         "_chunk_start", F.explode(F.sequence(F.lit(1), count, F.lit(COPIES_PER_CHUNK)))
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return (
         chunks.repartition(tasks, *chunks.columns)
         .withColumn("copy", F.explode(F.sequence(chunk_start, chunk_end)))

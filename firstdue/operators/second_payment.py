@@ -40,7 +40,8 @@ def spd_window_join(
     observations: DataFrame, candidates: DataFrame, config: ScreeningConfig
 ) -> DataFrame:
     """The observations in a holding's own second payment windows."""
-    return window_join(observations, candidates, HOLDING, "second_due", config.spd_window_days)
+    windows = candidates.select(*HOLDING, "second_due")
+    return window_join(observations, windows, HOLDING, "second_due", config.spd_window_days)
 
 
 def spd_audit_trail(

@@ -12,12 +12,12 @@ from firstdue.functions.dates import days_since, due_date_offset
 
 
 def window_join(
-    observations: DataFrame, schedule: DataFrame, keys: Sequence[str], due: str, days: int
+    observations: DataFrame, windows: DataFrame, keys: Sequence[str], start: str, days: int
 ) -> DataFrame:
     """One row per observation and distinct window of its key that holds it.
 
-    A window runs from the schedule's `due` date through `days` later, both included. The result
-    has the observation's columns, `due`, and `day_offset`, the days from `due` to `obs_date`.
+    A window runs from its `start` date through `days` later, both included. The result has the
+    columns of both sides and `day_offset`, the days from `start` to `obs_date`.
 
     Time is cut into periods as long as a window, and the period is part of the join key. A window
     touches at most two, so an observation meets only windows that start near it, however many its
@@ -27,17 +27,14 @@ def window_join(
     def period(day: ColumnOrName) -> Column:
         return F.floor(F.unix_date(day) / (days + 1))
 
-    touched = F.sequence(period(due), period(due_date_offset(due, days)))
-    windows = (
-        schedule.where(all_known(*keys, due))
-        .select(*keys, due)
-        .distinct()
-        .withColumn("_period", F.explode(touched))
+    touched = F.sequence(period(start), period(due_date_offset(start, days)))
+    by_period = (
+        windows.where(all_known(*keys, start)).distinct().withColumn("_period", F.explode(touched))
     )
     return (
         observations.withColumn("_period", period("obs_date"))
-        .join(windows, [*keys, "_period"])
-        .withColumn("day_offset", days_since("obs_date", due))
+        .join(by_period, [*keys, "_period"])
+        .withColumn("day_offset", days_since("obs_date", start))
         .where(F.col("day_offset").between(0, days))
         .drop("_period")
     )

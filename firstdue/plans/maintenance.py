@@ -15,7 +15,7 @@ from firstdue.operators.rows import greatest_row
 from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import concurrently
 from firstdue.sources import files
-from firstdue.sources.partitioned import MonthlyTable, distinct_dates, write_partitions
+from firstdue.sources.partitioned import MonthlyTable, write_partitions
 from firstdue.sources.warehouse import Warehouse
 
 MART = "default_mart"
@@ -36,6 +36,8 @@ def merge_mart(warehouse: Warehouse, new_mart: DataFrame, run_id: str) -> DataFr
     """
     if warehouse.sealed_by(MART) is None and (unfinished := warehouse.sealed_by(MART_CHANGES)):
         _apply_changes(warehouse, unfinished)
+        if unfinished == run_id:
+            return warehouse.read(MART_CHANGES)
     is_stored = warehouse.sealed_by(MART) is not None
     stored = warehouse.read(MART) if is_stored else new_mart.limit(0)
     changes = warehouse.replace(MART_CHANGES, mart_changes(stored, new_mart))
@@ -98,12 +100,12 @@ def backfill_portfolio(
     spark, path = warehouse.spark, warehouse.path("portfolio_by_close")
     close = F.col("snapshot_date")
     reloaded = portfolio.where(close.between(first, last))
-    withdrawn = set()
+    withdrawn = []
     if files.exists(spark, path):
         stored = spark.read.schema(portfolio.schema).parquet(path).where(close.between(first, last))
-        withdrawn = distinct_dates(stored, close) - distinct_dates(reloaded, close)
+        withdrawn = stored.select(close).distinct().subtract(reloaded.select(close).distinct()).collect()
     write_partitions(reloaded, path, "snapshot_date")
-    for day in withdrawn:
+    for (day,) in withdrawn:
         nothing = reloaded.drop("snapshot_date").limit(0)
         nothing.write.parquet(files.join(path, f"snapshot_date={day}"), mode="overwrite")
     return spark.read.schema(portfolio.schema).parquet(path).select(portfolio.columns)

@@ -9,6 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from firstdue.config import ScreeningConfig
+from firstdue.functions.columns import HOLDING
 from firstdue.operators.mart import duplicate_loans
 from firstdue.operators.rows import ordered_output
 from firstdue.plans.screening import Builder, Screening
@@ -31,10 +32,14 @@ _WRITE_ORDER = {
     "spd_result": ("loan_id", "snapshot_date"),
 }
 
+# People query these by any column. The other tables are only joined, so statistics on their keys
+# are all that a planner can use.
+_FULLY_ANALYZED = ("close_calendar", "product_mapping", "portfolio_build", "default_mart")
+
 # Passes over the history that are worth keeping when both of their readers are published.
 _SHARED_BETWEEN = {
     "late_days": {"fpd_result", "spd_evidence"},
-    "history_summary": {"payment_evidence", "never_pay_result"},
+    "history_marks": {"latest_state", "never_pay_result"},
 }
 
 
@@ -58,7 +63,6 @@ class PublishedScreening(Screening):
         self.warehouse = warehouse
         self._resume = resume
         self._to_write: set[str] = set()
-        self._stored: set[str] = set()
 
     @cached_property
     def run_id(self) -> str:
@@ -78,43 +82,43 @@ class PublishedScreening(Screening):
 
         Each waits only for the stages that it reads, so independent ones run side by side.
         """
-        log.info("run %s publishes %s", self.run_id, ", ".join(names))
-        self._to_write = {name for name in names if not self._is_finished(name)} - self._stored
+        unknown = [name for name in names if name not in TABLES]
+        if unknown:
+            raise ValueError(f"not tables of a run: {', '.join(unknown)}")
+        self._to_write = {name for name in names if not self._is_finished(name)}
+        for name in names:
+            self._computed.pop(name, None)
         shared = [name for name, readers in _SHARED_BETWEEN.items() if readers <= self._to_write]
         self.share(*shared)
         concurrently(
             self.inputs.spark,
+            lambda: log.info("run %s publishes %s", self.run_id, ", ".join(names)),
             *(partial(getattr, self, name) for name in shared),
             *(partial(self._publish, name) for name in names),
         )
         return getattr(self, names[-1])
 
     def _publish(self, name: str) -> None:
-        rows = getattr(self, name)
-        if name not in self._stored:
-            self._frames[name] = self._write(name, rows)
+        getattr(self, name)
+        if name in self._to_write or not self.warehouse.has_statistics(name):
+            self.warehouse.analyze(name, None if name in _FULLY_ANALYZED else HOLDING)
         if name in self._to_write:
-            self.warehouse.analyze(name)
             self.warehouse.seal(name, self.run_id)
             log.info("stored %s", name)
-        elif not self.warehouse.has_statistics(name):
-            self.warehouse.analyze(name)
 
-    def _produce(self, name: str, build: Builder) -> DataFrame:
+    def _is_kept(self, name: str) -> bool:
+        return name in self._to_write or super()._is_kept(name) or self._is_finished(name)
+
+    def _compute(self, name: str, build: Builder) -> DataFrame:
         if name in self._to_write:
-            return self._write(name, build(self))
+            rows = build(self)
+            if name in _WRITE_ORDER:
+                rows = ordered_output(rows, *_WRITE_ORDER[name])
+            return self.warehouse.replace(name, rows)
         if self._is_finished(name):
             log.info("%s is already finished", name)
-            self._stored.add(name)
             return self.warehouse.read(name)
-        return super()._produce(name, build)
-
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        if name in _WRITE_ORDER:
-            rows = ordered_output(rows, *_WRITE_ORDER[name])
-        stored = self.warehouse.replace(name, rows)
-        self._stored.add(name)
-        return stored
+        return super()._compute(name, build)
 
     def _is_finished(self, name: str) -> bool:
         return self._resume and name in TABLES and self.warehouse.sealed_by(name) == self.run_id

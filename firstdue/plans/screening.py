@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
+from functools import partial
 from threading import Lock
 from typing import Self
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from firstdue.config import ScreeningConfig
 from firstdue.operators import first_payment, history, mart, never_pay, portfolio, second_payment
 from firstdue.operators.rows import union_all
+from firstdue.session import concurrently
 from firstdue.sources.inputs import Inputs
 from firstdue.sources.schemas import CARDS, FINANCE, RETAIL
 from firstdue.sources.scratch import materialize
@@ -33,25 +35,36 @@ class Screening:
     def __init__(self, inputs: Inputs, config: ScreeningConfig) -> None:
         self.inputs = inputs
         self.config = config
-        self._frames: dict[str, DataFrame] = {}
-        self._locks: dict[str, Lock] = defaultdict(Lock)
+        self._plans: dict[str, DataFrame] = {}
+        self._computed: dict[str, DataFrame] = {}
         self._shared: set[str] = set()
+        self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def share(self, *names: str) -> Self:
         """Compute these stages once, into the shared folder, when they are first asked for."""
         self._shared.update(names)
         return self
 
+    def stages(self, *names: str) -> list[DataFrame]:
+        """Several stages, with whatever they need computed side by side."""
+        return concurrently(self.inputs.spark, *(partial(getattr, self, name) for name in names))
+
     def _stage(self, build: Builder) -> DataFrame:
         name = build.__name__
         with self._locks[name]:
-            if name not in self._frames:
-                self._frames[name] = self._produce(name, build)
-            return self._frames[name]
+            if name not in self._computed and self._is_kept(name):
+                self._computed[name] = self._compute(name, build)
+            if name in self._computed:
+                return self._computed[name]
+            if name not in self._plans:
+                self._plans[name] = build(self)
+            return self._plans[name]
 
-    def _produce(self, name: str, build: Builder) -> DataFrame:
-        rows = build(self)
-        return materialize(rows) if name in self._shared else rows
+    def _is_kept(self, name: str) -> bool:
+        return name in self._shared
+
+    def _compute(self, name: str, build: Builder) -> DataFrame:
+        return materialize(self._plans[name] if name in self._plans else build(self))
 
     @stage
     def close_calendar(self) -> DataFrame:
@@ -159,10 +172,15 @@ class Screening:
         """The first and second payment flags side by side."""
         return mart.fpd_spd(self.fpd_result, self.spd_result)
 
+    @stage
+    def history_marks(self) -> DataFrame:
+        """The latest observations of each holding."""
+        return history.history_marks(self.conform_history, self.config)
+
     @stage
     def last_observation(self) -> DataFrame:
         """The last observed day of each holding and product."""
-        return history.last_observation(self.conform_history, self.config)
+        return history.last_observation(self.history_marks)
 
     @stage
     def last_day_rows(self) -> DataFrame:
@@ -177,25 +195,26 @@ class Screening:
     @stage
     def history_summary(self) -> DataFrame:
         """Each holding's history in one row."""
-        return history.history_summary(self.conform_history, self.config)
+        self.share("history_marks")
+        return history.history_summary(self.conform_history, self.history_marks, self.config)
 
     @stage
     def loan_standing(self) -> DataFrame:
         """Each holding's latest snapshot, last observation and payment evidence."""
-        return never_pay.loan_standing(self.portfolio_build, self.history_summary, self.config)
+        snapshots, summary = self.stages("portfolio_build", "history_summary")
+        return never_pay.loan_standing(snapshots, summary, self.config)
 
     @stage
     def payment_evidence(self) -> DataFrame:
         """Whether each holding has been paying."""
-        return never_pay.payment_evidence(self.loan_standing)
+        return never_pay.payment_evidence(self.never_pay_result)
 
     @stage
     def never_pay_flag(self) -> DataFrame:
         """The never pay test on every snapshot."""
-        self.share("portfolio_build")
-        return never_pay.never_pay_flag(
-            self.portfolio_build, self.last_day_rows, self.payment_evidence, self.config
-        )
+        self.share("portfolio_build", "history_marks")
+        parts = self.stages("portfolio_build", "last_day_rows", "payment_evidence")
+        return never_pay.never_pay_flag(*parts, self.config)
 
     @stage
     def never_pay_result(self) -> DataFrame:
@@ -205,6 +224,6 @@ class Screening:
     @stage
     def default_mart(self) -> DataFrame:
         """The three flags and the risk class of each holding."""
-        return mart.default_mart(
-            self.fpd_result, self.spd_evidence, self.never_pay_result, self.config
-        )
+        self.share("portfolio_build", "late_days")
+        signals = self.stages("fpd_result", "spd_evidence", "never_pay_result")
+        return mart.default_mart(*signals, self.config)

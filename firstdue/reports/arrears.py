@@ -11,8 +11,10 @@ from firstdue.functions.columns import HOLDING, all_known
 from firstdue.functions.dates import days_since, month_start
 from firstdue.functions.flags import is_raised
 from firstdue.functions.measures import ratio, total
-from firstdue.operators.rows import union_all
+from firstdue.operators.history import daily_dpd
+from firstdue.operators.rows import lookup_join, union_all
 from firstdue.sources.schemas import MONEY
+from firstdue.sources.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 
@@ -47,16 +49,17 @@ def late_episodes(daily: DataFrame) -> DataFrame:
     )
 
 
-def fpd_cure_curve(fpd: DataFrame, episodes: DataFrame) -> DataFrame:
+def fpd_cure_curve(fpd: DataFrame, history: DataFrame) -> DataFrame:
     """Per product, the Kaplan-Meier estimate of first payment defaulters still in arrears.
 
     A case is a defaulter's first episode that reaches the first due date. One that is not cured
     yet counts as at risk for as long as it has been observed.
     """
+    defaulters = materialize(fpd.where(is_raised("fpd")).select(*HOLDING, "product", "first_due"))
+    episodes = late_episodes(daily_dpd(lookup_join(history, defaulters, HOLDING, "left_semi")))
     duration = days_since(F.coalesce("cure_date", "end_date"), "start_date")
     cases = (
-        fpd.where(is_raised("fpd"))
-        .join(episodes, HOLDING)
+        defaulters.join(episodes, HOLDING)
         .where(F.col("end_date") >= F.col("first_due"))
         .groupBy(*HOLDING, "product")
         .agg(

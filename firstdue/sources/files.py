@@ -32,17 +32,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, which must not exist yet."""
+    file_system, location = resolve(spark, path)
+    _, destination = resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is already there."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def footprint(spark: SparkSession, path: str) -> dict[str, int] | None:
-    """File count, size and modification time, which change when the data does; None if absent."""
+    """The number and total size of the files at `path`, or None if there is nothing."""
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     summary = file_system.getContentSummary(location)
-    return {
-        "files": summary.getFileCount(),
-        "bytes": summary.getLength(),
-        "modified": _last_written(file_system, location),
-    }
+    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
@@ -67,12 +78,3 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         return {}
     finally:
         stream.close()
-
-
-def _last_written(file_system: JavaObject, location: JavaObject) -> int:
-    """Object stores keep no time for a folder, so its commit marker stands in for it."""
-    status = file_system.getFileStatus(location)
-    if status.isFile():
-        return status.getModificationTime()
-    marker = location.suffix("/_SUCCESS")
-    return _last_written(file_system, marker) if file_system.exists(marker) else 0

@@ -94,7 +94,11 @@ class FolderInputs(Inputs):
         return self.spark.read.parquet(self._path(name)).schema
 
     def version(self) -> str:
-        return json.dumps({name: files.footprint(self.spark, self._path(name)) for name in SCHEMAS})
+        present = [path for path in map(self._path, SCHEMAS) if files.exists(self.spark, path)]
+        # Without its content column, this source only lists the files, and does so in parallel.
+        listing = self.spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+        stamp = F.xxhash64("path", "length", "modificationTime")
+        return str(listing.agg(F.bit_xor(stamp)).first()[0])
 
     def _path(self, name: str) -> str:
         return files.join(self.folder, f"{name}.parquet")

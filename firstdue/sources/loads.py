@@ -18,10 +18,9 @@ def split_into_loads(rows: DataFrame, arrival: str, count: int) -> list[DataFram
     if count < 2:
         return [rows]
     day = conform_date(arrival)
-    quantiles = F.percentile_approx(day, [step / count for step in range(1, count)], 100)
-    cuts = rows.select(quantiles).first()[0]
-    if cuts is None:
-        return [rows, *[rows.limit(0)] * (count - 1)]
+    shares = [step / count for step in range(1, count)]
+    quantiles = rows.select(F.percentile_approx(F.unix_date(day), shares, 100)).first()[0]
+    cuts = [F.date_from_unix_date(F.lit(days)) for days in quantiles or [0] * len(shares)]
     return [
         rows.where(F.col(arrival).isNull() | (day <= cuts[0])),
         *(rows.where((day > after) & (day <= through)) for after, through in pairwise(cuts)),

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstdue.functions.dates import month_start
+from firstdue.functions.columns import ColumnOrName
 from firstdue.sources import files
 
 
@@ -26,9 +25,20 @@ def write_partitions(rows: DataFrame, path: str, partition: str, mode: str = "ov
     writer.parquet(path, mode=mode, partitionBy=partition)
 
 
-def distinct_dates(rows: DataFrame, day: Column) -> set[date]:
-    """The values of a date expression. The calendar, not the data, bounds their number."""
-    return {row.day for row in rows.select(day.alias("day")).distinct().collect()}
+def months_of(rows: DataFrame, *days: ColumnOrName) -> set[int]:
+    """The months, as yyyyMM, of some date columns. The calendar, not the data, bounds them."""
+    months = rows.select(F.explode(F.array(*map(_month, days))).alias("month")).distinct()
+    return {row.month for row in months.collect()} - {None}
+
+
+def month_before(month: int) -> int:
+    """The month that precedes one given as yyyyMM."""
+    year, number = divmod(month, 100)
+    return month - 1 if number > 1 else (year - 1) * 100 + 12
+
+
+def _month(day: ColumnOrName) -> Column:
+    return F.year(day) * 100 + F.month(day)
 
 
 class MonthlyTable:
@@ -45,54 +55,54 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, day: str) -> None:
         self.spark = spark
         self.path = path
-        self._schema = f"{schema}, month date"
-        self._month = month_start(day)
+        self._schema = schema
+        self._day = day
         self._staged = f"{path}_staged"
         self._journal = f"{path}_journal.json"
 
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of some months."""
-        self._finish_interrupted_merge()
-        rows = read_or_empty(self.spark, self.path, self._schema)
+        rows = read_or_empty(self.spark, self.path, f"{self._schema}, month int")
         if months is not None:
             rows = rows.where(F.col("month").isin(sorted(months)))
         return rows.drop("month")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as they are. Unlike the other changes, repeating this stores them twice."""
+        write_partitions(rows.withColumn("month", _month(self._day)), self.path, "month", "append")
+
+    def replace_months(self, rows: DataFrame) -> None:
+        """Store `rows` in place of the months that they fall in."""
+        write_partitions(rows.withColumn("month", _month(self._day)), self.path, "month")
+
     def add_missing(self, rows: DataFrame) -> None:
         """Append the distinct rows that are not stored yet, where null equals null."""
-        stored = self.read(distinct_dates(rows, self._month))
-        missing = (
+        stored = self.read(months_of(rows, self._day))
+        self.append(
             rows.withColumn("stored", F.lit(False))
             .unionByName(stored.withColumn("stored", F.lit(True)))
             .groupBy(stored.columns)
             .agg(F.bool_or("stored").alias("stored"))
             .where(~F.col("stored"))
-            .select(*stored.columns, self._month.alias("month"))
+            .drop("stored")
         )
-        write_partitions(missing, self.path, "month", mode="append")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert `rows`: `combine` reduces them and the stored rows to one row per key.
 
         Replacing a folder is not atomic. The merged months are therefore staged beside the table
-        first, and a merge that stops while replacing them is finished from there.
+        first, and a merge that stops while replacing them is finished from there by the next.
         """
-        months = distinct_dates(rows, self._month)
-        if not months:
-            return
-        merged = combine(self.read(months).unionByName(rows)).withColumn("month", self._month)
         if not files.exists(self.spark, self.path):
-            write_partitions(merged, self.path, "month")
+            self.replace_months(combine(rows))
             return
-        merged.write.parquet(self._staged, mode="overwrite")
-        files.write_note(self.spark, self._journal, {"staged": True})
-        self._apply_staged()
-
-    def _finish_interrupted_merge(self) -> None:
         if files.read_note(self.spark, self._journal).get("staged"):
             self._apply_staged()
+        stored = self.read(months_of(rows, self._day))
+        combine(stored.unionByName(rows)).write.parquet(self._staged, mode="overwrite")
+        files.write_note(self.spark, self._journal, {"staged": True})
+        self._apply_staged()
 
     def _apply_staged(self) -> None:
-        staged = self.spark.read.schema(self._schema).parquet(self._staged)
-        write_partitions(staged, self.path, "month")
+        self.replace_months(self.spark.read.schema(self._schema).parquet(self._staged))
         files.write_note(self.spark, self._journal, {"staged": False})

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -42,6 +43,12 @@ class ScratchFolder:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release()
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` into the folder and read them back."""
         rows.write.mode("append").parquet(self.path)

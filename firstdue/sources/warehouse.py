@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ class Warehouse:
         self.root = files.qualified(spark, str(root))
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = _identifier(database or f"firstdue_{digest[:16]}")
+        self._creating = Lock()
 
     def path(self, name: str) -> str:
         """The folder of a table or of a job's other output."""
@@ -59,9 +62,10 @@ class Warehouse:
         self._create_database()
         return self.spark.catalog.createTable(table, self.path(name), "parquet")
 
-    def analyze(self, name: str) -> None:
-        """Keep table and column statistics in the catalog, for the queries that follow."""
-        self.spark.sql(f"ANALYZE TABLE {self.table_name(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+    def analyze(self, name: str, columns: Sequence[str] | None = None) -> None:
+        """Keep statistics on a table and its columns, by default all, in the catalog."""
+        chosen = f"COLUMNS {', '.join(map(_identifier, columns))}" if columns else "ALL COLUMNS"
+        self.spark.sql(f"ANALYZE TABLE {self.table_name(name)} COMPUTE STATISTICS FOR {chosen}")
 
     def has_statistics(self, name: str) -> bool:
         """Whether the catalog holds a row count for a registered table."""
@@ -110,9 +114,10 @@ class Warehouse:
         return files.join(self.root, "_receipts", f"{_identifier(name)}.json")
 
     def _create_database(self) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", {"root": self.root}
-        )
+        """The database gets a folder of its own, so that dropping it takes no table with it."""
+        statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder"
+        with self._creating:
+            self.spark.sql(statement, {"folder": files.join(self.root, "_database")})
 
 
 def _identifier(name: str) -> str:

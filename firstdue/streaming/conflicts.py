@@ -2,92 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstdue.config import ScreeningConfig
 from firstdue.functions.columns import HOLDING, all_known
-from firstdue.functions.dates import month_start
-from firstdue.operators.history import conform_history
+from firstdue.operators.history import OBSERVATION, conform_history
 from firstdue.operators.portfolio import read_feed
-from firstdue.sources.partitioned import MonthlyTable, distinct_dates
+from firstdue.operators.windows import window_join
+from firstdue.plans.publishing import PublishedScreening
+from firstdue.session import concurrently
+from firstdue.sources.partitioned import MonthlyTable, month_before, months_of
 from firstdue.sources.schemas import CARDS, HISTORY
-from firstdue.sources.scratch import materialize
-from firstdue.sources.warehouse import Warehouse
 from firstdue.streaming.job import StreamJob
 
-_READING = [*HOLDING, "day", "dpd", "is_snapshot"]
+LOOKBACK_DAYS = 3
+
+_SNAPSHOT = [*HOLDING, "snapshot_date", "dpd"]
+_OBSERVED = [*OBSERVATION, "obs_dpd"]
+
+
+def card_conflicts(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
+    """The distinct snapshots and observations, of that day or just before, of which one is late."""
+    windows = snapshots.withColumn("since", F.date_sub("snapshot_date", LOOKBACK_DAYS))
+    return (
+        window_join(observations, windows, HOLDING, "since", LOOKBACK_DAYS)
+        .where((F.col("dpd") > 0) != (F.col("obs_dpd") > 0))
+        .select(*_SNAPSHOT, "obs_date", "obs_dpd")
+        .distinct()
+    )
 
 
 class CardConflicts(StreamJob):
-    """Finds card snapshots and observations of the days before that disagree on being late.
+    """Keeps the `card_conflicts` between two streams, either of which may lag by any time.
 
-    Either side may come first, by any delay, so both are stored as readings. Each new reading
-    looks up its opposites on the few days that it can match, which is a plain equi-join.
+    Both sides are stored by month, and a batch works out anew the months that it can affect.
+    Conflicts are a set, so rows that a repeated batch stores twice do no harm.
     """
 
     name = "card_conflicts"
     sources = (CARDS, HISTORY)
-    LOOKBACK_DAYS = 3
 
-    def __init__(self, warehouse: Warehouse, config: ScreeningConfig) -> None:
-        super().__init__(warehouse, config)
-        self.readings = MonthlyTable(
-            self.spark,
-            self.folder.path("readings"),
-            "loan_id bigint, customer_id bigint, day date, dpd int, is_snapshot boolean",
-            day="day",
-        )
-        self.conflicts = MonthlyTable(
-            self.spark,
-            self.folder.path("conflicts"),
-            "loan_id bigint, customer_id bigint, snapshot_date date, dpd int, "
-            "obs_date date, obs_dpd int",
-            day="snapshot_date",
-        )
+    def __init__(self, run: PublishedScreening) -> None:
+        super().__init__(run)
+
+        def table(name: str, day: str, *columns: str) -> MonthlyTable:
+            schema = ", ".join(["loan_id bigint, customer_id bigint", *columns])
+            return MonthlyTable(self.spark, self.folder.path(name), schema, day)
+
+        snapshot, observed = "snapshot_date date, dpd int", "obs_date date, obs_dpd int"
+        self.snapshots = table("snapshots", "snapshot_date", snapshot)
+        self.observations = table("observations", "obs_date", observed)
+        self.conflicts = table("conflicts", "snapshot_date", snapshot, observed)
 
     def transform(self, cards: DataFrame, history: DataFrame) -> DataFrame:
-        snapshots = read_feed(cards, CARDS, self.config).select(
-            *HOLDING, "snapshot_date", "dpd", F.lit(True)
-        )
-        observations = conform_history(history, self.config).select(
-            *HOLDING, "obs_date", "obs_dpd", F.lit(False)
-        )
-        return snapshots.union(observations).toDF(*_READING).where(all_known(*_READING))
+        snapshots = read_feed(cards, CARDS, self.config).select(_SNAPSHOT)
+        observations = conform_history(history, self.config).select(_OBSERVED)
+        return snapshots.unionByName(observations, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
-        self.readings.add_missing(arrived)
-        self.conflicts.add_missing(materialize(self._conflicts_of(arrived)))
+        seen = F.coalesce("snapshot_date", "obs_date")
+        affected, *_ = concurrently(
+            self.spark,
+            lambda: months_of(batch, seen, F.date_add("obs_date", LOOKBACK_DAYS)),
+            lambda: self.snapshots.append(batch.select(_SNAPSHOT).where(all_known(*_SNAPSHOT))),
+            lambda: self.observations.append(batch.select(_OBSERVED).where(all_known(*_OBSERVED))),
+        )
+        observations = self.observations.read(affected | set(map(month_before, affected)))
+        self.conflicts.replace_months(card_conflicts(self.snapshots.read(affected), observations))
 
     def result(self) -> DataFrame:
         return self.conflicts.read()
-
-    def _conflicts_of(self, arrived: DataFrame) -> DataFrame:
-        is_snapshot, is_late = F.col("is_snapshot"), F.col("dpd") > 0
-        first_day = F.when(is_snapshot, F.date_sub("day", self.LOOKBACK_DAYS)).otherwise(F.col("day"))
-        wanted = arrived.select(
-            *HOLDING,
-            F.struct("day", "dpd").alias("arrived"),
-            F.explode(F.array(*(F.date_add(first_day, n) for n in range(self.LOOKBACK_DAYS + 1)))).alias("day"),
-            (~is_snapshot).alias("is_snapshot"),
-            (~is_late).alias("is_late"),
-        )
-        stored = self.readings.read(distinct_dates(wanted, month_start("day")))
-        found = F.struct("day", "dpd")
-
-        def side(is_stored: Column) -> Column:
-            return F.when(is_stored, found).otherwise(F.col("arrived"))
-
-        snapshot, observation = side(is_snapshot), side(~is_snapshot)
-        return (
-            stored.withColumn("is_late", is_late)
-            .join(wanted, [*HOLDING, "day", "is_snapshot", "is_late"])
-            .select(
-                *HOLDING,
-                snapshot["day"].alias("snapshot_date"),
-                snapshot["dpd"].alias("dpd"),
-                observation["day"].alias("obs_date"),
-                observation["dpd"].alias("obs_dpd"),
-            )
-        )

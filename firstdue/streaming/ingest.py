@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from firstdue.config import ScreeningConfig
 from firstdue.functions.columns import all_known
 from firstdue.operators.history import OBSERVATION, conform_history
+from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import concurrently
 from firstdue.sources import files
 from firstdue.sources.partitioned import MonthlyTable
-from firstdue.sources.warehouse import Warehouse
 from firstdue.streaming.job import StreamJob
 
 
@@ -23,8 +22,8 @@ class HistoryIngest(StreamJob):
 
     name = "history_ingest"
 
-    def __init__(self, warehouse: Warehouse, config: ScreeningConfig) -> None:
-        super().__init__(warehouse, config)
+    def __init__(self, run: PublishedScreening) -> None:
+        super().__init__(run)
         self.rejects = self.folder.path("rejects")
         self.observations = MonthlyTable(
             self.spark,

@@ -10,13 +10,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from firstdue.config import ScreeningConfig
+from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import concurrently, settings
 from firstdue.sources import files
-from firstdue.sources.inputs import Inputs
 from firstdue.sources.loads import split_into_loads
 from firstdue.sources.schemas import CARDS, HISTORY, SCHEMAS
-from firstdue.sources.warehouse import Warehouse
 
 # State that grows with the portfolio is kept on disk, and checkpointed as a log of its changes.
 LARGE_STATE = {
@@ -26,12 +24,15 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A delivery may be a folder. Spark would skip files that are a week older than the newest one.
+_FILE_SOURCE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 # The column that tells when a stored row of each source arrived.
 _ARRIVAL = {HISTORY: "loaded_at", CARDS: "snapshot_date"}
 
 
 class StreamJob(ABC):
-    """A stream from landing folders into a warehouse, which resumes wherever it was stopped.
+    """A stream from landing folders into a run's warehouse, which resumes wherever it stopped.
 
     Spark hands a batch over again after a failure, so `write_batch` must be idempotent.
     """
@@ -41,10 +42,11 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
     spark_settings: ClassVar[Mapping[str, str]] = {}
 
-    def __init__(self, warehouse: Warehouse, config: ScreeningConfig) -> None:
-        self.spark = warehouse.spark
-        self.config = config
-        self.folder = warehouse.section(self.name)
+    def __init__(self, run: PublishedScreening) -> None:
+        self.spark = run.inputs.spark
+        self.config = run.config
+        self.folder = run.warehouse.section(self.name)
+        self._inputs = run.inputs
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -61,19 +63,19 @@ class StreamJob(ABC):
     def start(
         self, landing: str, every: str | None = None, max_batch_bytes: int = 256 * 2**30
     ) -> StreamingQuery:
-        """Process the Parquet files in `<landing>/<source>` that the job has not seen yet.
+        """Process the Parquet files below `<landing>/<source>` that the job has not seen yet.
 
         Args:
             every: Keep running, with a batch at this interval, such as "10 minutes". By default
                 the query ends once it has caught up.
             max_batch_bytes: A backlog is worked off in batches of at most this size per source.
         """
-        streams = [
-            self.spark.readStream.schema(SCHEMAS[source])
-            .option("maxBytesPerTrigger", max_batch_bytes)
-            .parquet(files.join(landing, source))
-            for source in self.sources
-        ]
+        reader = self.spark.readStream.options(**_FILE_SOURCE, maxBytesPerTrigger=max_batch_bytes)
+        streams = []
+        for source in self.sources:
+            folder = files.join(landing, source)
+            files.make_folder(self.spark, folder)
+            streams.append(reader.schema(SCHEMAS[source]).parquet(folder))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with settings(self.spark, self.spark_settings):
             return (
@@ -85,21 +87,27 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def replay(self, inputs: Inputs, loads: int = 3) -> DataFrame:
-        """Feed the stored inputs to a new job in their order of arrival, and return its result.
+    def replay(self, loads: int = 3) -> DataFrame:
+        """Feed the run's inputs to a new job in their order of arrival, and return its result.
 
         The job stops after each load and resumes from its checkpoint, as a scheduled one does.
         """
-        landing = self.folder.path("landing")
         if files.exists(self.spark, self.folder.root):
             raise FileExistsError(f"{self.folder.root} already holds a job; rows would count twice")
-
-        def deliver(source: str, load: DataFrame) -> None:
-            load.write.parquet(files.join(landing, source), mode="append")
-
-        split = [split_into_loads(inputs.scan(name), _ARRIVAL[name], loads) for name in self.sources]
-        for arrivals in zip(*split, strict=True):
-            pairs = zip(self.sources, arrivals, strict=True)
-            concurrently(self.spark, *(partial(deliver, *pair) for pair in pairs))
+        outbox, landing = self.folder.path("outbox"), self.folder.path("landing")
+
+        def prepare(source: str) -> None:
+            parts = split_into_loads(self._inputs.scan(source), _ARRIVAL[source], loads)
+            writes = [
+                partial(load.write.parquet, files.join(outbox, source, f"load_{number}"))
+                for number, load in enumerate(parts)
+            ]
+            concurrently(self.spark, *writes)
+
+        concurrently(self.spark, *(partial(prepare, source) for source in self.sources))
+        for number in range(loads):
+            for source in self.sources:
+                load = files.join(source, f"load_{number}")
+                files.move(self.spark, files.join(outbox, load), files.join(landing, load))
             self.start(landing).awaitTermination()
         return self.result()

@@ -1,4 +1,4 @@
-"""The streaming jobs, each replayed over the stored inputs in a warehouse of its own."""
+"""The streaming jobs, each started from nothing and fed the stored inputs load by load."""
 
 from __future__ import annotations
 
@@ -15,45 +15,39 @@ def stream_history_ingest(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Ingest arriving history into a clean table in which each observation stands once."""
-    run = options.screening(spark, data_dir)
-    return HistoryIngest(run.warehouse, run.config).replay(run.inputs)
+    return HistoryIngest(options.screening(spark, data_dir)).replay()
 
 
 def stream_default_alerts(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Raise first and second payment default alerts without waiting for the month's close."""
-    run = options.screening(spark, data_dir)
-    return DefaultAlerts(run.warehouse, run.config, run.portfolio_build).replay(run.inputs)
+    return DefaultAlerts(options.screening(spark, data_dir)).replay()
 
 
 def stream_never_pay_watch(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Keep each holding's latest arrears and never pay flag current."""
-    run = options.screening(spark, data_dir)
-    return NeverPayWatch(run.warehouse, run.config, run.portfolio_build).replay(run.inputs)
+    return NeverPayWatch(options.screening(spark, data_dir)).replay()
 
 
 def stream_late_windows(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Monitor each product's share of late observations over sliding four-week windows."""
-    run = options.screening(spark, data_dir)
-    return LateWindows(run.warehouse, run.config).replay(run.inputs)
+    return LateWindows(options.screening(spark, data_dir)).replay()
 
 
 def stream_arrears_cases(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Group each customer's late observations, across all their loans, into cases."""
-    run = options.screening(spark, data_dir)
-    return ArrearsCases(run.warehouse, run.config).replay(run.inputs)
+    return ArrearsCases(options.screening(spark, data_dir)).replay()
 
 
 def stream_card_conflicts(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Report where arriving card snapshots and history disagree on whether a card is late."""
-    run = options.screening(spark, data_dir)
-    return CardConflicts(run.warehouse, run.config).replay(run.inputs)
+    return CardConflicts(options.screening(spark, data_dir)).replay()

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdue.config import ScreeningConfig
 from firstdue.functions.columns import HOLDING, all_known
 from firstdue.functions.dates import days_since
 from firstdue.functions.flags import flag, indicator, never_paid
+from firstdue.functions.sightings import sighting, sighting_day, sighting_dpd
 from firstdue.operators.history import OBSERVATION, conform_history, late_days
 from firstdue.operators.rows import greatest_row
+from firstdue.plans.publishing import PublishedScreening
 from firstdue.sources import files
 from firstdue.sources.partitioned import MonthlyTable, read_or_empty
-from firstdue.sources.scratch import materialize
-from firstdue.sources.warehouse import Warehouse
+from firstdue.sources.scratch import ScratchFolder, materialize
 from firstdue.streaming.job import LARGE_STATE, StreamJob
 
 
@@ -36,9 +36,9 @@ class DefaultAlerts(StreamJob):
 
     name = "default_alerts"
 
-    def __init__(self, warehouse: Warehouse, config: ScreeningConfig, portfolio: DataFrame) -> None:
-        super().__init__(warehouse, config)
-        self.due_dates = due_dates(portfolio)
+    def __init__(self, run: PublishedScreening) -> None:
+        super().__init__(run)
+        self.due_dates = due_dates(run.portfolio_build)
         self.alerts = MonthlyTable(
             self.spark,
             self.folder.path("alerts"),
@@ -70,7 +70,8 @@ class DefaultAlerts(StreamJob):
             .drop("holds")
             .withColumnsRenamed({"obs_date": "first_late_date", "obs_dpd": "min_dpd"})
         )
-        self.alerts.merge(materialize(self._combine(triggers)), self._combine)
+        with ScratchFolder(self.spark) as scratch:
+            self.alerts.merge(scratch.store(self._combine(triggers)), self._combine)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -98,9 +99,9 @@ class NeverPayWatch(StreamJob):
         "paid_in_window int, never_pay string, batch bigint"
     )
 
-    def __init__(self, warehouse: Warehouse, config: ScreeningConfig, portfolio: DataFrame) -> None:
-        super().__init__(warehouse, config)
-        self.due_dates = due_dates(portfolio)
+    def __init__(self, run: PublishedScreening) -> None:
+        super().__init__(run)
+        self.due_dates = due_dates(run.portfolio_build)
 
     def transform(self, history: DataFrame) -> DataFrame:
         return (
@@ -108,13 +109,13 @@ class NeverPayWatch(StreamJob):
             .where(all_known(*OBSERVATION, "obs_dpd"))
             .groupBy(*HOLDING)
             .agg(
-                F.max(F.struct("obs_date", "obs_dpd")).alias("latest"),
+                F.max(sighting("obs_date", "obs_dpd")).alias("latest"),
                 F.max(F.when(F.col("obs_dpd") != 0, F.col("obs_date"))).alias("last_unclear_date"),
             )
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen, arrears = F.col("latest.obs_date"), F.col("latest.obs_dpd")
+        seen, arrears = sighting_day("latest"), sighting_dpd("latest")
         unclear = F.col("last_unclear_date")
         paid = indicator(unclear.isNull() | (unclear < F.col("first_due")))
         unpaid = never_paid(paid, days_since(seen, "first_due"), arrears, self.config.tolerance_days)
