@@ -22,10 +22,8 @@ from firstdue.streaming.ingest import HistoryIngest
 from firstdue.streaming.monitors import ArrearsCases, LateWindows
 from firstdue.streaming.signals import DefaultAlerts, NeverPayWatch
 
-STREAM_JOBS = {
-    job.name: job
-    for job in (HistoryIngest, DefaultAlerts, NeverPayWatch, LateWindows, ArrearsCases, CardConflicts)
-}
+_STREAMS = (HistoryIngest, DefaultAlerts, NeverPayWatch, LateWindows, ArrearsCases, CardConflicts)
+STREAM_JOBS = {job.name: job for job in _STREAMS}
 
 
 def run(args: Namespace) -> None:
@@ -95,7 +93,8 @@ def _parser() -> ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "DATE"}
 
     def add(command: Callable[[Namespace], None]) -> ArgumentParser:
-        own = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        own = commands.add_parser(command.__name__, help=purpose, description=purpose)
         own.set_defaults(command=command, earlier_run=EARLIER_RUN_DATE)
         return own
 

@@ -14,20 +14,21 @@ from firstdue.functions.columns import HOLDING, all_known
 from firstdue.functions.flags import is_raised
 from firstdue.functions.ids import clean_id
 from firstdue.operators.graph import connected_components, follow_pointers, nearest_source
-from firstdue.operators.rows import greatest_row, lookup_join
+from firstdue.operators.rows import greatest_row
+from firstdue.operators.skew import HotKeys, key_sample, lookup_join
 from firstdue.sources.scratch import materialize
 
 # Passes of the risk propagation that go into one plan before its lineage is cut.
 PASSES_PER_CHECKPOINT = 5
 
 
-def holdings(snapshots: DataFrame) -> DataFrame:
+def holdings(snapshots: DataFrame, hot_loans: HotKeys) -> DataFrame:
     """Each holding with known ids once, with its loan's number of `holders` and `first_holder`."""
     pairs = snapshots.where(all_known(*HOLDING)).select(HOLDING).distinct()
     loans = pairs.groupBy("loan_id").agg(
         F.count("*").alias("holders"), F.min("customer_id").alias("first_holder")
     )
-    return lookup_join(pairs, loans, ["loan_id"])
+    return lookup_join(pairs, loans, ["loan_id"], hot=hot_loans)
 
 
 def never_payers(mart: DataFrame) -> DataFrame:
@@ -89,12 +90,15 @@ def risk_propagation(
         .fillna({"never_payer": 0})
     )
     linked = customers.where(F.col("loans") > F.col("sole_loans"))
-    weight = F.when(_is_shared(), 1).otherwise(F.col("sole_loans"))
-    edges = materialize(
-        lookup_join(held, linked, ["customer_id"])
-        .where(_is_shared() | (F.col("loan_id") == F.col("stand_in")))
-        .select(*HOLDING, "never_payer", weight.alias("weight"))
+    shared = held.where(_is_shared())
+    hot_loans, hot_customers = (HotKeys.find(key_sample(shared), [name]) for name in HOLDING)
+    joint = lookup_join(shared, linked, ["customer_id"], hot=hot_customers).select(
+        *HOLDING, "never_payer", F.lit(1).alias("weight")
     )
+    sole = linked.where(all_known("stand_in")).select(
+        "stand_in", "customer_id", "never_payer", "sole_loans"
+    )
+    edges = materialize(joint.union(sole))
     from_loans = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
     blended = own_weight * F.max("never_payer") + (1 - own_weight) * from_loans
     own_score = F.col("never_payer").cast("double")
@@ -102,9 +106,9 @@ def risk_propagation(
     for done in range(passes):
         if done and done % PASSES_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-        holders = lookup_join(edges, scores, ["customer_id"])
+        holders = lookup_join(edges, scores, ["customer_id"], hot=hot_customers)
         values = holders.groupBy("loan_id").agg(F.avg("score").alias("value"))
-        loans = lookup_join(edges, values, ["loan_id"])
+        loans = lookup_join(edges, values, ["loan_id"], hot=hot_loans)
         scores = loans.groupBy("customer_id").agg(blended.alias("score"))
     return customers.join(scores, "customer_id", "left").select(
         "customer_id", "never_payer", F.coalesce("score", own_score).alias("score")

@@ -17,7 +17,7 @@ from firstdue.functions.columns import HOLDING, all_known
 from firstdue.functions.dates import days_since, month_number
 from firstdue.functions.flags import SIGNALS, any_signal_raised, indicator, is_raised
 from firstdue.functions.measures import ratio
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import lookup_join
 from firstdue.sources.scratch import materialize
 
 

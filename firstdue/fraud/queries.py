@@ -61,7 +61,7 @@ def holder_rings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS
     run = options.screening(spark, data_dir)
     members, never_payers = concurrently(
         spark,
-        lambda: network.ring_members(network.holdings(run.portfolio_union)),
+        lambda: network.ring_members(network.holdings(run.portfolio_union, run.hot_loans)),
         lambda: materialize(network.never_payers(run.default_mart)),
     )
     return network.holder_rings(members, never_payers)
@@ -72,14 +72,14 @@ def never_pay_distance(
 ) -> DataFrame:
     """Each connected customer's nearest never-payer, and the shared loans between them."""
     run = options.screening(spark, data_dir).share("portfolio_build")
-    held = network.holdings(run.portfolio_build)
+    held = network.holdings(run.portfolio_build, run.hot_loans)
     return network.never_pay_distance(held, network.never_payers(run.default_mart))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each customer's risk by association, spread from never-payers over shared loans."""
     run = options.screening(spark, data_dir).share("portfolio_build")
-    held = network.holdings(run.portfolio_build)
+    held = network.holdings(run.portfolio_build, run.hot_loans)
     return network.risk_propagation(held, network.never_payers(run.default_mart))
 
 

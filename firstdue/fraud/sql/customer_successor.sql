@@ -12,10 +12,13 @@ WITH RECURSIVE successors AS (
 ), visited(customer_id, reached_id) AS (
     FROM successors
     UNION
-    SELECT v.customer_id, successor_id FROM visited v JOIN successors s ON s.customer_id = reached_id
+    SELECT v.customer_id, successor_id
+    FROM visited v
+    JOIN successors s ON s.customer_id = reached_id
 ), chains AS (
     SELECT customer_id, count(*)::INT AS steps,
-           max(reached_id) FILTER (reached_id NOT IN (SELECT customer_id FROM successors)) AS final_id
+           max(reached_id) FILTER (reached_id NOT IN (SELECT customer_id FROM successors))
+               AS final_id
     FROM visited
     GROUP BY customer_id
 )

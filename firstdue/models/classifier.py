@@ -31,7 +31,7 @@ class Classifier:
         prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
             F.col("id").alias("label"), F.lit(0.5).alias("weight")
         )
-        weighted = examples.select(*self.categories, *self.numbers, "label", F.lit(1.0).alias("weight"))
+        weighted = examples.withColumn("weight", F.lit(1.0))
         training = self._filled(weighted.unionByName(prior, allowMissingColumns=True))
         model = self._pipeline(total_weight=examples.count() + 1).fit(training)
         model.write().overwrite().save(path)

@@ -13,7 +13,7 @@ from firstdue.functions.dates import days_since
 from firstdue.functions.flags import indicator, is_raised
 from firstdue.functions.sightings import sighting, sighting_day, sighting_dpd
 from firstdue.models.classifier import Classifier
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import HotKeys, lookup_join
 from firstdue.sources.scratch import materialize
 
 FPD_MODEL = Classifier(
@@ -46,7 +46,9 @@ def fpd_examples(fpd: DataFrame) -> DataFrame:
     )
 
 
-def never_pay_examples(mart: DataFrame, history: DataFrame, config: ScreeningConfig) -> DataFrame:
+def never_pay_examples(
+    mart: DataFrame, history: DataFrame, config: ScreeningConfig, hot: HotKeys
+) -> DataFrame:
     """Each first payment defaulter's outcome, with features of its history up to the window's end.
 
     `early_dpd` is the worst arrears on the last day observed by then. `course` compares them with
@@ -57,7 +59,7 @@ def never_pay_examples(mart: DataFrame, history: DataFrame, config: ScreeningCon
     )
     defaulters = materialize(defaulters)
     early = (
-        lookup_join(history.where(all_known("obs_dpd")), defaulters, HOLDING)
+        lookup_join(history.where(all_known("obs_dpd")), defaulters, HOLDING, hot=hot)
         .where(days_since("obs_date", "first_due") <= config.fpd_window_days)
         .groupBy(*HOLDING)
         .agg(F.max(sighting("obs_date", "obs_dpd")).alias("last_seen"))

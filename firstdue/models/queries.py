@@ -27,7 +27,9 @@ def never_pay_score(spark: SparkSession, data_dir: str, options: Options = DEFAU
     run = options.screening(spark, data_dir)
     return default_scores.score_newer_loans(
         default_scores.NEVER_PAY_MODEL,
-        default_scores.never_pay_examples(run.default_mart, run.conform_history, run.config),
+        default_scores.never_pay_examples(
+            run.default_mart, run.conform_history, run.config, run.hot_holdings
+        ),
         cutoff=date(run.config.as_of.year, 1, 1),
         path=run.warehouse.path("never_pay_model"),
     ).select(*HOLDING, "label", "early_dpd", "score")
@@ -38,7 +40,7 @@ def repayment_segments(
 ) -> DataFrame:
     """Five segments of holdings with similar arrears in their first four payment periods."""
     run = options.screening(spark, data_dir)
-    profiles = segments.repayment_profiles(run.fpd_result, run.conform_history)
+    profiles = segments.repayment_profiles(run.fpd_result, run.conform_history, run.hot_holdings)
     return segments.repayment_segments(profiles)
 
 

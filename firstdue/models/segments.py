@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firstdue.functions.columns import HOLDING, all_known, clamp
 from firstdue.functions.dates import days_since
 from firstdue.functions.flags import indicator
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import HotKeys, lookup_join
 from firstdue.sources.scratch import materialize
 
 PERIODS = ["dpd_1", "dpd_2", "dpd_3", "dpd_4"]
@@ -18,12 +18,12 @@ SEGMENTS = len(PERIODS) + 1
 Centres = tuple[tuple[float, ...], ...]
 
 
-def repayment_profiles(fpd: DataFrame, history: DataFrame) -> DataFrame:
+def repayment_profiles(fpd: DataFrame, history: DataFrame, hot: HotKeys) -> DataFrame:
     """The worst arrears in each of the `PERIODS` after first due, for holdings observed in all."""
     period = F.floor(days_since("obs_date", "first_due") / PERIOD_DAYS)
     arrears = clamp(F.col("obs_dpd"), 0, PERIOD_DAYS * len(PERIODS))
     worst = [F.max(F.when(period == n, arrears)).alias(name) for n, name in enumerate(PERIODS)]
-    observed = lookup_join(history, fpd.select(*HOLDING, "first_due"), HOLDING)
+    observed = lookup_join(history, fpd.select(*HOLDING, "first_due"), HOLDING, hot=hot)
     return observed.groupBy(*HOLDING).agg(*worst).where(all_known(*PERIODS))
 
 
@@ -37,14 +37,14 @@ def repayment_segments(profiles: DataFrame) -> DataFrame:
     profiles = materialize(profiles)
     points = materialize(profiles.groupBy(PERIODS).agg(F.count("*").alias("weight")))
     late_periods = sum(indicator(F.col(name) > 0) for name in PERIODS)
-    centres = _recentre(points, F.struct(F.lit(0.0).alias("distance"), late_periods.alias("segment")))
-    if not centres:
-        return profiles.withColumn("segment", F.lit(1))
+    obvious = F.struct(F.lit(0.0).alias("distance"), late_periods.alias("segment"))
+    centres = _recentre(points, obvious)
     nearest, tried = _nearest_centre(), set()
     while centres not in tried:
         tried.add(centres)
         centres = _recentre(_with_centres(points, centres), nearest)
-    return _with_centres(profiles, centres).withColumn("segment", nearest["segment"]).drop("centres")
+    segment = nearest["segment"].alias("segment")
+    return _with_centres(profiles, centres).select(*profiles.columns, segment)
 
 
 def _recentre(points: DataFrame, assignment: Column) -> Centres:

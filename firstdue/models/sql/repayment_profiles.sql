@@ -6,7 +6,8 @@ SELECT loan_id, customer_id,
        max(arrears) FILTER (age BETWEEN 60 AND 89) AS dpd_3,
        max(arrears) FILTER (age BETWEEN 90 AND 119) AS dpd_4
 FROM (
-    SELECT loan_id, customer_id, obs_date - first_due AS age, least(greatest(dpd, 0), 120) AS arrears
+    SELECT loan_id, customer_id, obs_date - first_due AS age,
+           least(greatest(dpd, 0), 120) AS arrears
     FROM default_mart
     JOIN daily_dpd USING (loan_id, customer_id)
 )

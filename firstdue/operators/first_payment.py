@@ -10,7 +10,7 @@ from firstdue.functions.columns import HOLDING
 from firstdue.functions.dates import report_period, same_month
 from firstdue.functions.flags import flag, indicator, is_raised
 from firstdue.operators.history import OBSERVATION
-from firstdue.operators.rows import lookup_join, repeat_rows
+from firstdue.operators.skew import NONE_KNOWN, HotKeys, lookup_join, repeat_rows
 from firstdue.operators.windows import window_join
 
 FPD_COLUMNS = [
@@ -47,11 +47,11 @@ def fpd_at_close(portfolio: DataFrame) -> DataFrame:
 
 
 def fpd_window_join(
-    observations: DataFrame, at_close: DataFrame, config: ScreeningConfig
+    observations: DataFrame, at_close: DataFrame, config: ScreeningConfig, hot: HotKeys = NONE_KNOWN
 ) -> DataFrame:
     """The observations in a loan's first payment windows. Any holder's window counts."""
     windows = at_close.select("loan_id", "first_due")
-    return window_join(observations, windows, ["loan_id"], "first_due", config.fpd_window_days)
+    return window_join(observations, windows, ["loan_id"], "first_due", config.fpd_window_days, hot)
 
 
 def fpd_evidence(late_days: DataFrame, at_close: DataFrame, config: ScreeningConfig) -> DataFrame:
@@ -68,10 +68,10 @@ def fpd_evidence(late_days: DataFrame, at_close: DataFrame, config: ScreeningCon
     )
 
 
-def fpd_confirm(at_close: DataFrame, evidence: DataFrame) -> DataFrame:
+def fpd_confirm(at_close: DataFrame, evidence: DataFrame, hot: HotKeys) -> DataFrame:
     """Audit view: every snapshot's flag and arrears before and after its window is consulted."""
     upgraded = ~is_raised("fpd") & _has_evidence()
-    return lookup_join(at_close, evidence.select(*HOLDING, "min_dpd"), HOLDING, "left").select(
+    return lookup_join(at_close, evidence.select(*HOLDING, "min_dpd"), HOLDING, "left", hot).select(
         *HOLDING,
         "close_date",
         "first_due",
@@ -122,7 +122,7 @@ def fpd_result(at_close: DataFrame, evidence: DataFrame) -> DataFrame:
 
 
 def observation_sequence(
-    history: DataFrame, at_close: DataFrame, config: ScreeningConfig
+    history: DataFrame, at_close: DataFrame, config: ScreeningConfig, hot_loans: HotKeys
 ) -> DataFrame:
     """Audit view: every observation in a first payment window, numbered by day and arrears.
 
@@ -133,13 +133,13 @@ def observation_sequence(
         "obs_date", F.desc_nulls_last("obs_dpd")
     )
     blocks = (
-        fpd_window_join(history, at_close, config)
+        fpd_window_join(history, at_close, config, hot_loans)
         .groupBy(*OBSERVATION, "obs_dpd", "first_due", "day_offset")
         .agg(F.count("*").alias("copies"))
         .withColumn("earlier", F.sum("copies").over(in_order) - F.col("copies"))
     )
     seq = (F.col("earlier") + F.col("copy")).cast("int")
-    return repeat_rows(blocks, "copies").select(
+    return repeat_rows(blocks, "copies", spread=bool(hot_loans)).select(
         *HOLDING, "first_due", seq.alias("seq"), "obs_date", "obs_dpd", "day_offset"
     )
 

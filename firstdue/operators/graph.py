@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import lookup_join
 from firstdue.sources.scratch import ScratchFolder, materialize
 
 
@@ -37,9 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def move_to_parents(links: DataFrame) -> DataFrame:
         parents = links.groupBy("high").agg(F.min("low").alias("high_parent"))
-        joined = lookup_join(
-            lookup_join(links, parents, ["high"]), parents.toDF("low", "low_parent"), ["low"], "left"
-        )
+        joined = lookup_join(links, parents, ["high"])
+        joined = lookup_join(joined, parents.toDF("low", "low_parent"), ["low"], "left")
         holds_parent = F.col("low") == F.col("high_parent")
         one = F.when(holds_parent, F.col("high")).otherwise(F.col("high_parent"))
         other = F.coalesce("low_parent", "low")
@@ -65,7 +64,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """
 
     def jump(paths: DataFrame) -> DataFrame:
-        ahead = paths.select(F.col("node").alias("end"), F.struct("end", "hops", "done").alias("on"))
+        ahead = paths.select("node", F.struct("end", "hops", "done")).toDF("end", "on")
         done = F.coalesce("on.done", F.lit(True))
         jumped = lookup_join(paths.where(~F.col("done")), ahead, ["end"], "left").select(
             "node",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstdue.config import ScreeningConfig
@@ -17,7 +17,7 @@ from firstdue.functions.ids import clean_id, plain_id
 from firstdue.functions.labels import fold_product, normalize_label
 from firstdue.functions.sightings import sighting, sighting_day, sighting_dpd
 from firstdue.operators.portfolio import opened_in_scope
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import HotKeys, lookup_join
 
 OBSERVATION = [*HOLDING, "obs_date"]
 
@@ -107,18 +107,24 @@ def last_observation(marks: DataFrame) -> DataFrame:
     return marks.groupBy(*HOLDING, "product").agg(last_day.alias("last_obs_date"))
 
 
-def last_day_rows(history: DataFrame, last_days: DataFrame) -> DataFrame:
-    """For each `last_observation` row, all rows of that holding and day, whatever their product."""
+def last_day_rows(history: DataFrame, last_days: DataFrame, hot: HotKeys) -> DataFrame:
+    """What was observed of a holding on each of its `last_observation` days, under any product.
+
+    Each distinct observation stands once, with the number of times that it matched as `copies`.
+    """
     observed = history.select(
         *HOLDING,
         F.col("obs_date").alias("last_obs_date"),
         F.col("obs_dpd").alias("latest_dpd"),
         "loan_status",
     )
-    return lookup_join(observed, last_days.drop("product"), [*HOLDING, "last_obs_date"])
+    matches = lookup_join(observed, last_days, [*HOLDING, "last_obs_date"], hot=hot)
+    return matches.groupBy(observed.columns).agg(F.count("*").alias("copies"))
 
 
-def history_summary(history: DataFrame, marks: DataFrame, config: ScreeningConfig) -> DataFrame:
+def history_summary(
+    history: DataFrame, marks: DataFrame, config: ScreeningConfig, hot: HotKeys
+) -> DataFrame:
     """All that the never pay rule needs of the history, in one row per holding.
 
     Only rows in scope decide when a holding was last observed. Its other rows count as well, up to
@@ -140,7 +146,7 @@ def history_summary(history: DataFrame, marks: DataFrame, config: ScreeningConfi
     )
     out_of_scope = history.where(F.col("opened_date").isNull() | ~opened_in_scope(config))
     others = (
-        lookup_join(out_of_scope, marks.groupBy(*HOLDING).agg(last_day), HOLDING)
+        lookup_join(out_of_scope, marks.groupBy(*HOLDING).agg(last_day), HOLDING, hot=hot)
         .where(F.col("obs_date") <= F.col("last_day"))
         .withColumns(_mark_columns())
         .select(*HOLDING, state.alias("state"), "clear", "unclear")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from firstdue.config import ScreeningConfig
 from firstdue.functions.columns import HOLDING, all_known
 from firstdue.functions.flags import flag, is_raised
-from firstdue.operators.rows import ordered_output, repeat_rows
+from firstdue.operators.rows import ordered_output
+from firstdue.operators.skew import HotKeys, repeat_rows
 
 FPD_SPD_COLUMNS = [
     "row_rank",
@@ -36,7 +37,7 @@ MART_COLUMNS = [
 ]
 
 
-def fpd_spd(fpd: DataFrame, spd: DataFrame) -> DataFrame:
+def fpd_spd(fpd: DataFrame, spd: DataFrame, hot: HotKeys) -> DataFrame:
     """Each first payment row once per second payment row of its holding and product, or alone.
 
     Spark cannot split the optional side of an outer join, so that side is counted instead.
@@ -46,7 +47,7 @@ def fpd_spd(fpd: DataFrame, spd: DataFrame) -> DataFrame:
     joined = fpd.join(counted, match, "left").select(
         *FPD_SPD_COLUMNS, F.coalesce("copies", F.lit(1)).alias("copies")
     )
-    return repeat_rows(joined, "copies").drop("copy")
+    return repeat_rows(joined, "copies", spread=bool(hot)).drop("copy")
 
 
 def takes_spd_test(defaulted_first: Column, config: ScreeningConfig) -> Column:

@@ -14,7 +14,7 @@ from firstdue.config import ScreeningConfig
 from firstdue.functions.columns import HOLDING
 from firstdue.functions.dates import days_since, report_period
 from firstdue.functions.flags import flag, indicator, never_paid, risk_class
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import HotKeys, lookup_join, repeat_rows
 
 STATE_COLUMNS = [
     "snapshot_date",
@@ -47,9 +47,10 @@ _SNAPSHOT_ORDER = [
 ]
 
 
-def latest_state(portfolio: DataFrame, last_day_rows: DataFrame) -> DataFrame:
+def latest_state(portfolio: DataFrame, last_day_rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Every snapshot with each of its holding's last observations. Nothing is deduplicated."""
-    return lookup_join(portfolio, last_day_rows, HOLDING).select(STATE_COLUMNS)
+    states = lookup_join(portfolio, last_day_rows, HOLDING, hot=hot)
+    return repeat_rows(states, "copies", spread=bool(hot)).select(STATE_COLUMNS)
 
 
 def loan_standing(portfolio: DataFrame, summary: DataFrame, config: ScreeningConfig) -> DataFrame:
@@ -80,7 +81,7 @@ def never_pay_flag(
 
     Each side loses its repeats before they are paired, so copies do not multiply.
     """
-    observed = lookup_join(last_day_rows.distinct(), evidence, HOLDING)
+    observed = lookup_join(last_day_rows, evidence, HOLDING)
     states = lookup_join(portfolio.distinct(), observed, HOLDING)
     return _with_flag(states.select(*STATE_COLUMNS, "paid_in_window"), config)
 

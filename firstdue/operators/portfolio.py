@@ -10,7 +10,7 @@ from firstdue.functions.columns import HOLDING
 from firstdue.functions.dates import conform_date, due_date_offset, packed_date
 from firstdue.functions.ids import clean_id, plain_id
 from firstdue.functions.labels import product_family
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import HotKeys, lookup_join
 from firstdue.sources.schemas import CARDS, FINANCE, RETAIL
 
 FEEDS = (FINANCE, CARDS, RETAIL)
@@ -38,42 +38,38 @@ def at_closes(rows: DataFrame, closes: DataFrame, day: str) -> DataFrame:
     return rows.join(F.broadcast(closes), F.col(day) == F.col("close_date"), "left_semi")
 
 
-def feed_columns(feed: str, config: ScreeningConfig) -> dict[str, Column]:
-    """How to read the three columns in which the feeds differ.
+def customer_id(source: str, config: ScreeningConfig) -> Column:
+    """How an input's customer id is read. The finance feed's is not cleaned of noise."""
+    if source == FINANCE:
+        return plain_id("customer_id")
+    return clean_id("customer_id", config.id_noise)
 
-    The finance feed packs its due date into an integer, and its customer ids are taken as they
-    are: one that holds noise is unreadable. Only the retail feed names a product.
-    """
-    if feed == FINANCE:
-        return {
-            "customer_id": plain_id("customer_id"),
-            "source_first_due": packed_date("source_first_due"),
-            "product": F.lit(config.finance_product),
-        }
-    return {
-        "customer_id": clean_id("customer_id", config.id_noise),
-        "source_first_due": conform_date("source_first_due"),
-        "product": (
-            F.lit(config.card_product)
-            if feed == CARDS
-            else product_family("product", config.product_aliases)
-        ),
-    }
+
+def reported_first_due(feed: str) -> Column:
+    """How a feed's first due date is read. The finance feed packs it into an integer."""
+    return packed_date("source_first_due") if feed == FINANCE else conform_date("source_first_due")
+
+
+def feed_product(feed: str, config: ScreeningConfig) -> Column:
+    """The product of a feed's rows. Only the retail feed has more than one."""
+    if feed == RETAIL:
+        return product_family("product", config.product_aliases)
+    return F.lit(config.finance_product if feed == FINANCE else config.card_product)
 
 
 def read_feed(rows: DataFrame, feed: str, config: ScreeningConfig) -> DataFrame:
     """Every row of one of the `FEEDS` in the portfolio's columns. Unreadable values become null."""
-    own = feed_columns(feed, config)
+    first_due = reported_first_due(feed)
     return rows.select(
         conform_date("snapshot_date").alias("snapshot_date"),
-        own["customer_id"].alias("customer_id"),
+        customer_id(feed, config).alias("customer_id"),
         "loan_id",
         "balance",
         "dpd",
         conform_date("opened_date").alias("opened_date"),
-        own["source_first_due"].alias("source_first_due"),
-        due_date_offset(own["source_first_due"], config.installment_days).alias("second_due"),
-        own["product"].alias("product"),
+        first_due.alias("source_first_due"),
+        due_date_offset(first_due, config.installment_days).alias("second_due"),
+        feed_product(feed, config).alias("product"),
         "amount",
     )
 
@@ -92,7 +88,7 @@ def conform_feed(
 
 
 def resolve_first_due(
-    snapshots: DataFrame, inferred: DataFrame, config: ScreeningConfig
+    snapshots: DataFrame, inferred: DataFrame, config: ScreeningConfig, hot: HotKeys
 ) -> DataFrame:
     """The portfolio: all snapshots, each with its effective `first_due`.
 
@@ -101,4 +97,5 @@ def resolve_first_due(
     """
     is_card = F.col("product").eqNullSafe(config.card_product)
     reported = snapshots.where(~is_card).withColumn("first_due", F.col("source_first_due"))
-    return reported.unionByName(lookup_join(snapshots.where(is_card), inferred, HOLDING, "left"))
+    cards = lookup_join(snapshots.where(is_card), inferred, HOLDING, "left", hot)
+    return reported.unionByName(cards)

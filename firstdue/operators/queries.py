@@ -53,7 +53,7 @@ def fpd_evidence(spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 def fpd_confirm(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each snapshot's first payment flag before and after its window is consulted."""
     run = options.screening(spark, data_dir).share("fpd_at_close")
-    return first_payment.fpd_confirm(run.fpd_at_close, run.fpd_evidence)
+    return first_payment.fpd_confirm(run.fpd_at_close, run.fpd_evidence, run.hot_holdings)
 
 
 def observation_sequence(
@@ -61,13 +61,17 @@ def observation_sequence(
 ) -> DataFrame:
     """Every observation in a first payment window, numbered and with its day offset."""
     run = options.screening(spark, data_dir)
-    return first_payment.observation_sequence(run.conform_history, run.fpd_at_close, run.config)
+    return first_payment.observation_sequence(
+        run.conform_history, run.fpd_at_close, run.config, run.hot_loans
+    )
 
 
 def spd_window_join(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every observation in a second payment window, with its day offset."""
     run = options.screening(spark, data_dir)
-    rows = second_payment.spd_window_join(run.conform_history, run.spd_candidates, run.config)
+    rows = second_payment.spd_window_join(
+        run.conform_history, run.spd_candidates, run.config, run.hot_holdings
+    )
     return rows.select(*HOLDING, "second_due", "obs_date", "obs_dpd", "day_offset")
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import lookup_join
 from firstdue.sources.scratch import materialize
 
 
@@ -20,9 +20,9 @@ def rank_descending(rows: DataFrame, scores: Sequence[str], name: str) -> DataFr
     """
     rows = materialize(rows)
     order = [F.desc(score) for score in scores]
-    ties = rows.groupBy(*scores).agg(F.count("*").alias("tied"))
+    ties = rows.groupBy(*scores).agg(F.count("*").alias("tied")).repartitionByRange(*order)
     # Range boundaries are sampled, so the ranges are stored before they are read twice.
-    ranges = materialize(ties.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranges = materialize(ties.withColumn("range", F.spark_partition_id()))
     sizes = dict(ranges.groupBy("range").sum("tied").collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     ahead = F.sum("tied").over(Window.partitionBy("range").orderBy(*order)) - F.col("tied")

@@ -1,4 +1,4 @@
-"""General row operators that stay parallel when one key holds a large share of the rows."""
+"""Combining, choosing and ordering rows, without ever gathering a group in one task."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COPIES_PER_CHUNK = 10_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames with the same column names, repeats kept."""
@@ -41,45 +39,6 @@ def first_rows(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split over several tasks.
-
-    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
-    after the join relies on its partitioning. Neither holds next to an aggregate on the same
-    keys. Joining on a hash of the keys as well matches the same rows, but gives the join shuffles
-    of its own.
-    """
-    ours, theirs = dict(rows.dtypes), dict(lookup.dtypes)
-    alike = [key if ours[key] == theirs[key] else F.col(key).try_cast(ours[key]) for key in keys]
-    return (
-        rows.withColumn("_route", F.hash(*keys))
-        .join(lookup.withColumn("_route", F.hash(*alike)), [*keys, "_route"], how)
-        .drop("_route")
-    )
-
-
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as many times as its positive `copies` column says, numbered from 1 as `copy`.
-
-    This undoes a count of repeated rows. Large counts are cut into chunks that go to different
-    tasks, so no task builds all the copies of a row.
-    """
-    count = F.col(copies)
-    chunk_start = F.col("_chunk_start")
-    chunk_end = F.least(chunk_start + (COPIES_PER_CHUNK - 1), count)
-    chunks = rows.withColumn(
-        "_chunk_start", F.explode(F.sequence(F.lit(1), count, F.lit(COPIES_PER_CHUNK)))
-    )
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return (
-        chunks.repartition(tasks, *chunks.columns)
-        .withColumn("copy", F.explode(F.sequence(chunk_start, chunk_end)))
-        .drop("_chunk_start", copies)
-    )
-
-
 def ordered_output(rows: DataFrame, *order: Column | str) -> DataFrame:
     """All rows in one total order, for writing or delivering.
 

@@ -9,7 +9,7 @@ from firstdue.config import ScreeningConfig
 from firstdue.functions.columns import HOLDING
 from firstdue.functions.dates import report_period
 from firstdue.functions.flags import flag, indicator, is_raised
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import NONE_KNOWN, HotKeys, lookup_join
 from firstdue.operators.windows import window_join
 
 
@@ -30,18 +30,21 @@ def spd_candidates(at_close: DataFrame) -> DataFrame:
     )
 
 
-def without_first_defaulters(candidates: DataFrame, fpd: DataFrame) -> DataFrame:
+def without_first_defaulters(candidates: DataFrame, fpd: DataFrame, hot: HotKeys) -> DataFrame:
     """The candidates whose holding did not default on the first payment."""
     defaulters = fpd.where(is_raised("fpd")).select(HOLDING)
-    return lookup_join(candidates, defaulters, HOLDING, "left_anti").select(candidates.columns)
+    return lookup_join(candidates, defaulters, HOLDING, "left_anti", hot).select(candidates.columns)
 
 
 def spd_window_join(
-    observations: DataFrame, candidates: DataFrame, config: ScreeningConfig
+    observations: DataFrame,
+    candidates: DataFrame,
+    config: ScreeningConfig,
+    hot: HotKeys = NONE_KNOWN,
 ) -> DataFrame:
     """The observations in a holding's own second payment windows."""
     windows = candidates.select(*HOLDING, "second_due")
-    return window_join(observations, windows, HOLDING, "second_due", config.spd_window_days)
+    return window_join(observations, windows, HOLDING, "second_due", config.spd_window_days, hot)
 
 
 def spd_audit_trail(
@@ -75,13 +78,13 @@ def spd_evidence(late_days: DataFrame, candidates: DataFrame, config: ScreeningC
     )
 
 
-def spd_result(candidates: DataFrame, evidence: DataFrame) -> DataFrame:
+def spd_result(candidates: DataFrame, evidence: DataFrame, hot: HotKeys) -> DataFrame:
     """Every candidate with its flag and audit trail, reported under its second due month."""
     snapshots = candidates.drop("source_first_due")
     trail = evidence.select(*HOLDING, "spd_first_date", "spd_dpd")
     was_late = F.col("spd_first_date").isNotNull()
     return (
-        lookup_join(snapshots, trail, HOLDING, "left")
+        lookup_join(snapshots, trail, HOLDING, "left", hot)
         .select(
             *snapshots.columns,
             indicator(was_late).alias("spd_in_window"),

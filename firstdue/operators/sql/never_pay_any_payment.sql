@@ -8,7 +8,8 @@ WITH payers AS (
 ), retested AS (
     SELECT r.* REPLACE (
         coalesce(paid, 0) AS paid_in_window,
-        if(paid IS NULL AND days_since_first_due::BIGINT - latest_dpd <= 15, 'Si', 'No') AS never_pay
+        if(paid IS NULL AND days_since_first_due::BIGINT - latest_dpd <= 15, 'Si', 'No')
+            AS never_pay
     )
     FROM never_pay_result r
     LEFT JOIN payers USING (loan_id, customer_id)

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from firstdue.functions.columns import ColumnOrName, all_known
 from firstdue.functions.dates import days_since, due_date_offset
+from firstdue.operators.skew import NONE_KNOWN, HotKeys, lookup_join
 
 
 def window_join(
-    observations: DataFrame, windows: DataFrame, keys: Sequence[str], start: str, days: int
+    observations: DataFrame,
+    windows: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    days: int,
+    hot: HotKeys = NONE_KNOWN,
 ) -> DataFrame:
     """One row per observation and distinct window of its key that holds it.
 
@@ -21,7 +27,7 @@ def window_join(
 
     Time is cut into periods as long as a window, and the period is part of the join key. A window
     touches at most two, so an observation meets only windows that start near it, however many its
-    key has, and a hot key is spread over its periods.
+    key has.
     """
 
     def period(day: ColumnOrName) -> Column:
@@ -31,9 +37,9 @@ def window_join(
     by_period = (
         windows.where(all_known(*keys, start)).distinct().withColumn("_period", F.explode(touched))
     )
+    dated = observations.withColumn("_period", period("obs_date"))
     return (
-        observations.withColumn("_period", period("obs_date"))
-        .join(by_period, [*keys, "_period"])
+        lookup_join(dated, by_period, [*keys, "_period"], hot=hot)
         .withColumn("day_offset", days_since("obs_date", start))
         .where(F.col("day_offset").between(0, days))
         .drop("_period")

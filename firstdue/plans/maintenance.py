@@ -103,7 +103,8 @@ def backfill_portfolio(
     withdrawn = []
     if files.exists(spark, path):
         stored = spark.read.schema(portfolio.schema).parquet(path).where(close.between(first, last))
-        withdrawn = stored.select(close).distinct().subtract(reloaded.select(close).distinct()).collect()
+        before, after = (rows.select(close).distinct() for rows in (stored, reloaded))
+        withdrawn = before.subtract(after).collect()
     write_partitions(reloaded, path, "snapshot_date")
     for (day,) in withdrawn:
         nothing = reloaded.drop("snapshot_date").limit(0)

@@ -11,14 +11,17 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from firstdue.config import ScreeningConfig
+from firstdue.functions.columns import HOLDING
 from firstdue.operators import first_payment, history, mart, never_pay, portfolio, second_payment
 from firstdue.operators.rows import union_all
+from firstdue.operators.skew import HotKeys, key_sample
 from firstdue.session import concurrently
 from firstdue.sources.inputs import Inputs
-from firstdue.sources.schemas import CARDS, FINANCE, RETAIL
+from firstdue.sources.schemas import CARDS, FINANCE, HISTORY, RETAIL
 from firstdue.sources.scratch import materialize
 
-Builder = Callable[["Screening"], DataFrame]
+Stage = DataFrame | HotKeys
+Builder = Callable[["Screening"], Stage]
 
 
 def stage(build: Builder) -> property:
@@ -35,7 +38,7 @@ class Screening:
     def __init__(self, inputs: Inputs, config: ScreeningConfig) -> None:
         self.inputs = inputs
         self.config = config
-        self._plans: dict[str, DataFrame] = {}
+        self._plans: dict[str, Stage] = {}
         self._computed: dict[str, DataFrame] = {}
         self._shared: set[str] = set()
         self._locks: dict[str, Lock] = defaultdict(Lock)
@@ -45,11 +48,11 @@ class Screening:
         self._shared.update(names)
         return self
 
-    def stages(self, *names: str) -> list[DataFrame]:
+    def stages(self, *names: str) -> list[Stage]:
         """Several stages, with whatever they need computed side by side."""
         return concurrently(self.inputs.spark, *(partial(getattr, self, name) for name in names))
 
-    def _stage(self, build: Builder) -> DataFrame:
+    def _stage(self, build: Builder) -> Stage:
         name = build.__name__
         with self._locks[name]:
             if name not in self._computed and self._is_kept(name):
@@ -125,10 +128,31 @@ class Screening:
         """First due dates according to the history."""
         return history.infer_first_due(self.raw_history, self.config)
 
+    @stage
+    def sampled_holdings(self) -> DataFrame:
+        """The ids on a sample of all raw rows."""
+        return union_all(
+            key_sample(self.inputs.scan(source).select(HOLDING)).withColumn(
+                "customer_id", portfolio.customer_id(source, self.config)
+            )
+            for source in (*portfolio.FEEDS, HISTORY)
+        )
+
+    @stage
+    def hot_holdings(self) -> HotKeys:
+        """The holdings with so many raw rows that joins have to salt them."""
+        return HotKeys.find(self.sampled_holdings, HOLDING)
+
+    @stage
+    def hot_loans(self) -> HotKeys:
+        """The same for the few joins on the loan alone."""
+        return HotKeys.find(self.sampled_holdings, ["loan_id"])
+
     @stage
     def portfolio_build(self) -> DataFrame:
         """All snapshots with their effective first due date."""
-        return portfolio.resolve_first_due(self.portfolio_union, self.infer_first_due, self.config)
+        hot, snapshots = self.stages("hot_holdings", "portfolio_union")
+        return portfolio.resolve_first_due(snapshots, self.infer_first_due, self.config, hot)
 
     @stage
     def fpd_at_close(self) -> DataFrame:
@@ -151,10 +175,9 @@ class Screening:
         """The snapshots that take the second payment test."""
         if not self.config.spd_excludes_fpd:
             return second_payment.spd_candidates(self.fpd_at_close)
-        fpd = self.fpd_result
-        return second_payment.without_first_defaulters(
-            second_payment.spd_candidates(self.fpd_at_close), fpd
-        )
+        self.share("fpd_at_close")
+        everyone = second_payment.spd_candidates(self.fpd_at_close)
+        return second_payment.without_first_defaulters(everyone, self.fpd_result, self.hot_holdings)
 
     @stage
     def spd_evidence(self) -> DataFrame:
@@ -165,12 +188,12 @@ class Screening:
     def spd_result(self) -> DataFrame:
         """The second payment flag of each candidate."""
         self.share("spd_candidates")
-        return second_payment.spd_result(self.spd_candidates, self.spd_evidence)
+        return second_payment.spd_result(self.spd_candidates, self.spd_evidence, self.hot_holdings)
 
     @stage
     def fpd_spd(self) -> DataFrame:
         """The first and second payment flags side by side."""
-        return mart.fpd_spd(self.fpd_result, self.spd_result)
+        return mart.fpd_spd(self.fpd_result, self.spd_result, self.hot_holdings)
 
     @stage
     def history_marks(self) -> DataFrame:
@@ -185,18 +208,20 @@ class Screening:
     @stage
     def last_day_rows(self) -> DataFrame:
         """What was observed on those days."""
-        return history.last_day_rows(self.conform_history, self.last_observation)
+        return history.last_day_rows(self.conform_history, self.last_observation, self.hot_holdings)
 
     @stage
     def latest_state(self) -> DataFrame:
         """Every snapshot with its holding's last observations."""
-        return never_pay.latest_state(self.portfolio_build, self.last_day_rows)
+        return never_pay.latest_state(self.portfolio_build, self.last_day_rows, self.hot_holdings)
 
     @stage
     def history_summary(self) -> DataFrame:
         """Each holding's history in one row."""
         self.share("history_marks")
-        return history.history_summary(self.conform_history, self.history_marks, self.config)
+        return history.history_summary(
+            self.conform_history, self.history_marks, self.config, self.hot_holdings
+        )
 
     @stage
     def loan_standing(self) -> DataFrame:

@@ -9,7 +9,7 @@ from firstdue.functions.columns import HOLDING, all_known
 from firstdue.functions.dates import days_since
 from firstdue.operators.history import daily_dpd
 from firstdue.operators.portfolio import at_closes
-from firstdue.operators.rows import lookup_join
+from firstdue.operators.skew import HotKeys, lookup_join
 
 
 def card_due_mismatch(cards: DataFrame, inferred: DataFrame) -> DataFrame:
@@ -30,14 +30,16 @@ def card_due_mismatch(cards: DataFrame, inferred: DataFrame) -> DataFrame:
     )
 
 
-def dpd_reconciliation(portfolio: DataFrame, history: DataFrame, closes: DataFrame) -> DataFrame:
+def dpd_reconciliation(
+    portfolio: DataFrame, history: DataFrame, closes: DataFrame, hot: HotKeys
+) -> DataFrame:
     """Per close and product, how many snapshots agree with the history's arrears on that day."""
     observed = daily_dpd(at_closes(history, closes, "obs_date")).select(
         *HOLDING, F.col("obs_date").alias("snapshot_date"), F.col("dpd").alias("observed")
     )
     ours, theirs = F.col("dpd"), F.col("observed")
     return (
-        lookup_join(portfolio, observed, [*HOLDING, "snapshot_date"], "left")
+        lookup_join(portfolio, observed, [*HOLDING, "snapshot_date"], "left", hot)
         .groupBy("snapshot_date", "product")
         .agg(
             F.count("*").alias("row_count"),

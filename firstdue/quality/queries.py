@@ -37,7 +37,7 @@ def history_labels(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 
 
 def late_load_profile(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """How late each month's history arrived, to judge when its flags are final."""
+    """How late each month's history arrived, to tell when its flags are final."""
     return profiles.late_load_profile(options.screening(spark, data_dir).raw_history)
 
 
@@ -73,7 +73,7 @@ def dpd_reconciliation(
     """How far the snapshots and the history agree on days past due at each close."""
     run = options.screening(spark, data_dir)
     return consistency.dpd_reconciliation(
-        run.portfolio_build, run.conform_history, run.close_calendar
+        run.portfolio_build, run.conform_history, run.close_calendar, run.hot_holdings
     )
 
 

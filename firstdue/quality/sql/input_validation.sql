@@ -21,7 +21,8 @@ WITH delivered AS (
     FROM delivered
 ), rules AS (
     SELECT source,
-           unnest(['no_date', 'no_loan', 'bad_customer', 'bad_dpd', 'no_opened', 'any'] || own) AS rule
+           unnest(['no_date', 'no_loan', 'bad_customer', 'bad_dpd', 'no_opened', 'any'] || own)
+               AS rule
     FROM (VALUES
         ('finance_snapshots', ['bad_first_due']),
         ('card_snapshots', ['bad_first_due']),

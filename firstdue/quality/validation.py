@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from firstdue.config import ScreeningConfig
 from firstdue.functions.dates import conform_date
-from firstdue.functions.ids import clean_id
-from firstdue.operators.portfolio import FEEDS, feed_columns
+from firstdue.operators.portfolio import FEEDS, customer_id, feed_product, reported_first_due
 from firstdue.operators.rows import union_labelled
 from firstdue.session import concurrently
 from firstdue.sources.inputs import Inputs
@@ -23,21 +22,26 @@ SOURCES = (*FEEDS, HISTORY)
 
 def failure_rules(source: str, config: ScreeningConfig) -> dict[str, Column]:
     """Each rule that applies to one of the `SOURCES`, as a condition that failing rows meet."""
-    if source == HISTORY:
-        return _common_rules("obs_date", "obs_dpd", clean_id("customer_id", config.id_noise))
-    read = feed_columns(source, config)
-    rules = _common_rules("snapshot_date", "dpd", read["customer_id"])
-    due = read["source_first_due"]
-    rules["bad_first_due"] = due.isNull() | (due < conform_date("opened_date"))
+    day, dpd = ("obs_date", "obs_dpd") if source == HISTORY else ("snapshot_date", "dpd")
+    rules = {
+        "no_date": F.col(day).isNull(),
+        "no_loan": F.col("loan_id").isNull(),
+        "bad_customer": customer_id(source, config).isNull(),
+        "bad_dpd": F.col(dpd).isNull() | (F.col(dpd) < 0),
+        "no_opened": F.col("opened_date").isNull(),
+    }
+    if source in FEEDS:
+        due = reported_first_due(source)
+        rules["bad_first_due"] = due.isNull() | (due < conform_date("opened_date"))
     if source == RETAIL:
-        rules["no_family"] = read["product"].isNull()
+        rules["no_family"] = feed_product(source, config).isNull()
     return rules
 
 
 def failing_rows(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """The rows that fail a rule, unchanged, with the names of their `failed_rules`."""
-    names = F.array(*(F.when(fails, name) for name, fails in rules.items()))
-    return rows.where(reduce(or_, rules.values())).withColumn("failed_rules", F.array_compact(names))
+    names = F.array_compact(F.array(*(F.when(fails, name) for name, fails in rules.items())))
+    return rows.where(reduce(or_, rules.values())).withColumn("failed_rules", names)
 
 
 def validate_inputs(inputs: Inputs, config: ScreeningConfig, warehouse: Warehouse) -> DataFrame:
@@ -60,13 +64,3 @@ def validate_inputs(inputs: Inputs, config: ScreeningConfig, warehouse: Warehous
 
     reports = concurrently(inputs.spark, *(partial(validate, source) for source in SOURCES))
     return union_labelled(dict(zip(SOURCES, reports, strict=True)), "source")
-
-
-def _common_rules(day: str, dpd: str, customer: Column) -> dict[str, Column]:
-    return {
-        "no_date": F.col(day).isNull(),
-        "no_loan": F.col("loan_id").isNull(),
-        "bad_customer": customer.isNull(),
-        "bad_dpd": F.col(dpd).isNull() | (F.col(dpd) < 0),
-        "no_opened": F.col("opened_date").isNull(),
-    }

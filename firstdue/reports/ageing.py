@@ -155,5 +155,6 @@ def _default_chances(moves: Column, months: Column) -> Column:
         return F.transform_values(chances, chance_from)
 
     states = [*BUCKETS, GONE]
-    now = F.map_from_arrays(F.lit(states), F.lit([float(state == DEFAULTED) for state in states]))
-    return F.aggregate(F.sequence(F.lit(1), months), now.cast("map<string,double>"), one_month_earlier)
+    defaulted = [float(state == DEFAULTED) for state in states]
+    at_the_end = F.map_from_arrays(F.lit(states), F.lit(defaulted)).cast("map<string,double>")
+    return F.aggregate(F.sequence(F.lit(1), months), at_the_end, one_month_earlier)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstdue.functions.columns import HOLDING, all_known
@@ -12,7 +12,8 @@ from firstdue.functions.dates import days_since, month_start
 from firstdue.functions.flags import is_raised
 from firstdue.functions.measures import ratio, total
 from firstdue.operators.history import daily_dpd
-from firstdue.operators.rows import lookup_join, union_all
+from firstdue.operators.rows import union_all
+from firstdue.operators.skew import HotKeys, lookup_join
 from firstdue.sources.schemas import MONEY
 from firstdue.sources.scratch import materialize
 
@@ -49,14 +50,14 @@ def late_episodes(daily: DataFrame) -> DataFrame:
     )
 
 
-def fpd_cure_curve(fpd: DataFrame, history: DataFrame) -> DataFrame:
+def fpd_cure_curve(fpd: DataFrame, history: DataFrame, hot: HotKeys) -> DataFrame:
     """Per product, the Kaplan-Meier estimate of first payment defaulters still in arrears.
 
     A case is a defaulter's first episode that reaches the first due date. One that is not cured
     yet counts as at risk for as long as it has been observed.
     """
     defaulters = materialize(fpd.where(is_raised("fpd")).select(*HOLDING, "product", "first_due"))
-    episodes = late_episodes(daily_dpd(lookup_join(history, defaulters, HOLDING, "left_semi")))
+    episodes = late_episodes(daily_dpd(lookup_join(history, defaulters, HOLDING, "left_semi", hot)))
     duration = days_since(F.coalesce("cure_date", "end_date"), "start_date")
     cases = (
         defaulters.join(episodes, HOLDING)
@@ -108,25 +109,22 @@ def arrears_quantiles(snapshots: DataFrame, percentiles: Sequence[int] = PERCENT
     KLL sketches of whole cents and days merge across tasks and return values that really occur.
     """
     ranks = F.lit([percentile / 100 for percentile in percentiles])
-    values = {"cents": (F.col("balance") * 100).cast("bigint"), "dpd": F.col("dpd")}
-    estimates = [
-        F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(value, KLL_ACCURACY), ranks).alias(name)
-        for name, value in values.items()
-    ]
+    cents = (F.col("balance") * 100).cast("bigint")
+
+    def estimates(value: Column) -> Column:
+        return F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(value, KLL_ACCURACY), ranks)
+
+    group = ["snapshot_date", "product"]
+    balance = (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY)
     return (
         snapshots.where((F.col("dpd") > 0) & all_known("balance"))
-        .groupBy("snapshot_date", "product")
-        .agg(F.count("*").alias("row_count"), *estimates)
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select(
-            "snapshot_date", "product", "row_count", F.inline(F.arrays_zip("percentile", *values))
-        )
-        .select(
-            "snapshot_date",
-            "product",
-            "percentile",
-            "row_count",
-            (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("balance"),
-            F.col("dpd").cast("int"),
+        .groupBy(group)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.lit(list(percentiles)).alias("percentile"),
+            estimates(cents).alias("cents"),
+            estimates(F.col("dpd")).cast("array<int>").alias("dpd"),
         )
+        .select(*group, "row_count", F.inline(F.arrays_zip("percentile", "cents", "dpd")))
+        .select(*group, "percentile", "row_count", balance.alias("balance"), "dpd")
     )

@@ -86,7 +86,7 @@ def late_episodes(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 def fpd_cure_curve(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How long first payment defaulters stay in arrears, allowing for those not yet cured."""
     run = options.screening(spark, data_dir)
-    return arrears.fpd_cure_curve(run.fpd_result, run.conform_history)
+    return arrears.fpd_cure_curve(run.fpd_result, run.conform_history, run.hot_holdings)
 
 
 def approx_late_customers(

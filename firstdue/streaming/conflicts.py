@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firstdue.functions.columns import HOLDING, all_known
 from firstdue.operators.history import OBSERVATION, conform_history
 from firstdue.operators.portfolio import read_feed
+from firstdue.operators.skew import HotKeys, key_sample
 from firstdue.operators.windows import window_join
 from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import concurrently
@@ -24,8 +25,9 @@ _OBSERVED = [*OBSERVATION, "obs_dpd"]
 def card_conflicts(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
     """The distinct snapshots and observations, of that day or just before, of which one is late."""
     windows = snapshots.withColumn("since", F.date_sub("snapshot_date", LOOKBACK_DAYS))
+    hot = HotKeys.find(key_sample(observations), HOLDING)
     return (
-        window_join(observations, windows, HOLDING, "since", LOOKBACK_DAYS)
+        window_join(observations, windows, HOLDING, "since", LOOKBACK_DAYS, hot)
         .where((F.col("dpd") > 0) != (F.col("obs_dpd") > 0))
         .select(*_SNAPSHOT, "obs_date", "obs_dpd")
         .distinct()

@@ -37,11 +37,12 @@ class HistoryIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         has_key = all_known(*OBSERVATION)
+        clean = batch.where(has_key).select(*OBSERVATION, "obs_dpd")
         rejects = files.join(self.rejects, f"batch={batch_id}")
         concurrently(
             self.spark,
             lambda: batch.where(~has_key).write.parquet(rejects, mode="overwrite"),
-            lambda: self.observations.add_missing(batch.where(has_key).select(*OBSERVATION, "obs_dpd")),
+            lambda: self.observations.add_missing(clean),
         )
 
     def result(self) -> DataFrame:

@@ -118,7 +118,8 @@ class NeverPayWatch(StreamJob):
         seen, arrears = sighting_day("latest"), sighting_dpd("latest")
         unclear = F.col("last_unclear_date")
         paid = indicator(unclear.isNull() | (unclear < F.col("first_due")))
-        unpaid = never_paid(paid, days_since(seen, "first_due"), arrears, self.config.tolerance_days)
+        age = days_since(seen, "first_due")
+        unpaid = never_paid(paid, age, arrears, self.config.tolerance_days)
         changed = (
             batch.join(self.due_dates, HOLDING)
             .where(seen >= F.col("first_due"))

@@ -50,9 +50,12 @@ def tangled_tables(seed: int, loans: int = 120) -> Tables:
     flags = {date(2025, 3, 31): ["npp", None], date(2024, 9, 30): ["BPP", "NPP", "NPP"]}
     tables: Tables = {name: [] for name in SCHEMAS}
     tables[CALENDAR] = [
-        {"close_date": day, "flag": flag} for day in [*closes, None] for flag in flags.get(day, ["BPP"])
+        {"close_date": day, "flag": flag}
+        for day in [*closes, None]
+        for flag in flags.get(day, ["BPP"])
     ]
     products = ["PRESTAMO AUTO", " prestamo de auto/moto", "Financomer ", "LEASING", ""]
+    balances = [Decimal(text) for text in ("90", "90", "90", "89.99", "50", "-50")]
     arrears = [0, 0, 0, 0, 0, 1, 5, 5, 30, 31, 61, 95, -1]
 
     def mostly(value: Any, *others: Any) -> Any:
@@ -79,7 +82,7 @@ def tangled_tables(seed: int, loans: int = 120) -> Tables:
                     "snapshot_date": mostly(day, day - timedelta(1)),
                     "customer_id": spelled(customer),
                     "loan_id": mostly(loan, loan, loan),
-                    "balance": mostly(Decimal(rng.choice([90, 90, 50])), Decimal("-50"), Decimal("89.99")),
+                    "balance": mostly(rng.choice(balances)),
                     "dpd": mostly(rng.choice(habit or arrears)),
                     "opened_date": mostly(opened, date(2022, 12, 31), opened + timedelta(1)),
                     "source_first_due": mostly(due, due + timedelta(3), due - timedelta(40)),
@@ -90,13 +93,15 @@ def tangled_tables(seed: int, loans: int = 120) -> Tables:
             offsets = [-5, 0, 1, 7, 15, 16, 29, 30, 31, 33, 45, 60, 61, 89, 90, 119]
             days = [due + timedelta(n) for n in offsets[: rng.choice([2, 6, 16, 16])]]
             for day in rng.choices(days + near_due[:2], k=rng.randrange(24)):
-                dpd = rng.choice(habit) if habit else max((day - due).days - rng.choice([0, 15, 16]), 0)
+                unpaid_days = max((day - due).days - rng.choice([0, 15, 16]), 0)
+                dpd = rng.choice(habit) if habit else unpaid_days
+                new_number = customer if rng.random() < 0.95 else rng.randrange(loans)
                 loaded = datetime.combine(day, time()) + timedelta(rng.choice([0, 1, 1, 1, 2, 80]))
                 observation = {
                     "obs_date": mostly(day, day, day - timedelta(3)),
                     "loan_id": mostly(loan, loan, loan),
                     "customer_id": spelled(customer),
-                    "customer_id_new": spelled(customer if rng.random() < 0.95 else rng.randrange(loans)),
+                    "customer_id_new": spelled(new_number),
                     "product": mostly(product, product.lower(), *products),
                     "obs_dpd": mostly(dpd, dpd, dpd, dpd, dpd),
                     "next_due": mostly(due, due + timedelta(30)),

@@ -47,11 +47,15 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
         assert row == other or all(map(_close, row, other)), f"{row} != {other}"
 
 
-def final_plan(result: DataFrame) -> str:
-    """The physical plan as adaptive execution ended up running it."""
-    execution = result._jdf.queryExecution()
-    execution.toRdd().count()
-    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+def planned(result: DataFrame) -> str:
+    """The physical plan that Spark starts from."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def executed(result: DataFrame) -> str:
+    """The physical plan after adaptive execution has run it."""
+    result._jdf.queryExecution().toRdd().count()
+    return planned(result).split("== Initial Plan ==")[0]
 
 
 def _as_table(result: DataFrame | pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ def assert_quantiles(result, snapshots):
         if balance is not None and (dpd or 0) > 0:
             groups[day, product].append((balance, dpd))
     estimates = {tuple(row[:3]): row[3:] for row in rows_of(result)}
-    assert set(estimates) == {(*group, percentile) for group in groups for percentile in PERCENTILES}
+    assert set(estimates) == {(*group, level) for group in groups for level in PERCENTILES}
     for (day, product, percentile), (size, *values) in estimates.items():
         assert size == len(groups[day, product])
         target, slack = size * percentile / 100, size / 100 + 1
@@ -31,16 +31,18 @@ def assert_quantiles(result, snapshots):
 
 
 def test_quantiles_of_the_sample(spark, sample):
-    snapshots = expected("portfolio_union", sample).select(["snapshot_date", "product", "balance", "dpd"])
+    columns = ["snapshot_date", "product", "balance", "dpd"]
+    snapshots = expected("portfolio_union", sample).select(columns)
     assert_quantiles(queries.approx_arrears_quantiles(spark, sample), rows_of(snapshots))
 
 
 def test_quantiles_of_a_large_group_and_of_balances_too_long_for_a_double(spark):
     rng, close = random.Random(1), date(2024, 1, 31)
-    rows = [(close, None, Decimal(rng.randrange(-99, 10**7)) / 100, rng.randrange(900)) for _ in range(60_000)]
+    balances = [Decimal(rng.randrange(-99, 10**7)) / 100 for _ in range(60_000)]
+    rows = [(close, None, balance, rng.randrange(900)) for balance in balances]
     rows += [(close, "A", Decimal("9999999999999999.99"), 1), (close, "B", None, 1)]
-    frame = spark.createDataFrame(rows, "snapshot_date date, product string, balance decimal(18,2), dpd int")
-    assert_quantiles(arrears_quantiles(frame), rows)
+    schema = "snapshot_date date, product string, balance decimal(18,2), dpd int"
+    assert_quantiles(arrears_quantiles(spark.createDataFrame(rows, schema)), rows)
 
 
 def test_late_customers_per_period(spark, data_root):

@@ -42,12 +42,12 @@ def test_plain_id_reads_only_signed_ascii_digits(evaluate):
 
 
 def test_clean_id_removes_only_the_exact_noise(evaluate):
-    texts = ["á12", "1á2áá", "á", "12Á", "12á"]
+    texts = ["á12", "1á2áá", "á", "12Á", "12a\N{COMBINING ACUTE ACCENT}"]
     assert evaluate(clean_id("x", "á"), "x string", texts) == [12, 12, None, None, None]
 
 
 @few_examples
-@given(st.lists(st.text("0123456789999+- \t\n\x0b\x1c.eá", max_size=22), min_size=100, max_size=200))
+@given(st.lists(st.text("0123456789999+- \t\n\x0b\x1c.eá", max_size=22), min_size=100))
 def test_clean_id_agrees_with_a_plain_reading(evaluate, texts):
     def read(text):
         match = re.fullmatch(r"\s*([+-]?\d+)\s*", text.replace("á", ""), re.ASCII)
@@ -84,7 +84,8 @@ def test_family_maps_all_aliases_and_folding_only_vehicles(evaluate):
 
 
 def test_never_paid_takes_extreme_arrears(evaluate):
-    rows = [(0, 90, 75), (0, 90, 74), (1, 90, 90), (0, 90, INT_MIN), (0, -90, INT_MAX), (0, 1, None)]
+    rows = [(0, 90, 75), (0, 90, 74), (1, 90, 90)]
+    rows += [(0, 90, INT_MIN), (0, -90, INT_MAX), (0, 1, None)]
     outcome = evaluate(never_paid("paid", "age", "dpd", 15), "paid int, age int, dpd int", rows)
     assert outcome == [True, False, False, False, True, None]
 
@@ -112,6 +113,7 @@ def test_sightings_keep_their_order_and_their_parts(evaluate):
     pairs = [(day, dpd) for day in days for dpd in (None, INT_MIN, -1, 0, 1, INT_MAX)]
     packed = sighting("day", "dpd")
     numbers = evaluate(packed, "day date, dpd int", pairs)
-    parts = evaluate(F.struct(sighting_day(packed), sighting_dpd(packed)), "day date, dpd int", pairs)
+    unpacked = F.struct(sighting_day(packed), sighting_dpd(packed))
+    parts = evaluate(unpacked, "day date, dpd int", pairs)
     assert numbers == sorted(set(numbers))
     assert list(map(tuple, parts)) == pairs

@@ -73,7 +73,8 @@ def test_nearest_source_crosses_long_chains_in_few_passes(spark, edges, passes):
         spark.createDataFrame(edges, "a bigint, b bigint"),
         spark.createDataFrame([(node,) for node in sources * 2], "node bigint"),
     )
-    assert rows_of(found) == ordered((node, *label) for node, label in search(edges, sources).items())
+    wanted = search(edges, sources)
+    assert rows_of(found) == ordered((node, *label) for node, label in wanted.items())
     assert len(passes) < 25
 
 

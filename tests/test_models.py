@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstdue import Options
-from firstdue.functions.columns import HOLDING
 from firstdue.models import queries
 from firstdue.models.default_scores import FPD_MODEL, fpd_examples, score_newer_loans
 from firstdue.models.segments import PERIODS, repayment_segments
@@ -89,7 +88,8 @@ def test_odd_loans_get_a_score_that_ignores_their_own_outcome(spark, tmp_path, o
     terms = [(None, None, 0), ("NEW", Decimal(0), -400), ("A", Decimal(-5), 9000)]
     for loan, (product, amount, wait) in enumerate(terms, 1):
         opened = CUTOFF - timedelta(wait)
-        rows += [(loan, n, product, amount, opened, CUTOFF, fpd) for n, fpd in enumerate(["Si", "No"])]
+        for customer, fpd in enumerate(["Si", "No"]):
+            rows.append((loan, customer, product, amount, opened, CUTOFF, fpd))
     examples = fpd_examples(spark.createDataFrame(rows, FPD_SCHEMA))
     scored = score_newer_loans(FPD_MODEL, examples, CUTOFF, str(tmp_path / "model")).toPandas()
     assert len(scored) == 6 and scored.score.between(0, 1, inclusive="neither").all()

@@ -6,13 +6,12 @@ import random
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from firstdue.operators.ranking import rank_descending
-from firstdue.operators.rows import first_rows, greatest_row, lookup_join, repeat_rows
+from firstdue.operators.rows import first_rows, greatest_row
 from firstdue.operators.windows import window_join
 from firstdue.session import settings
-from tests.support.results import assert_same, ordered, rows_of
+from tests.support.results import ordered, rows_of
 
 
 def test_greatest_row_takes_null_as_least_and_text_by_code_point(spark):
@@ -27,26 +26,6 @@ def test_first_rows_numbers_each_key_without_gaps(spark):
     assert rows_of(first_rows(frame, ["key"], ["value"], 2)) == [(None, 9, 1), (1, 2, 1), (1, 2, 2)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_matches_like_a_plain_join(spark, how):
-    rows = spark.createDataFrame([(1, 1), (1, 1), (1, None), (2, 1)], "a int, b int")
-    lookup = spark.createDataFrame([(1, 1, "x"), (1, None, "y")], "a int, b int, found string")
-    assert_same(lookup_join(rows, lookup, ["a", "b"], how), rows.join(lookup, ["a", "b"], how))
-
-
-def test_lookup_join_matches_keys_of_different_width(spark):
-    rows = spark.createDataFrame([(1,), (2,)], "key int")
-    lookup = spark.createDataFrame([(1, "x")], "key bigint, found string")
-    assert rows_of(lookup_join(rows, lookup, ["key"])) == [(1, "x")]
-
-
-def test_repeat_rows_numbers_every_copy_across_chunks(spark):
-    counts = {"a": 1, None: 2, "b": 10_000, "c": 20_001}
-    frame = spark.createDataFrame(counts.items(), "name string, copies bigint")
-    wanted = [(name, copy + 1) for name, copies in counts.items() for copy in range(copies)]
-    assert rows_of(repeat_rows(frame, "copies")) == ordered(wanted)
-
-
 @pytest.mark.parametrize("days", [0, 3, 30])
 def test_window_join_finds_each_match_once_on_both_sides_of_1970(spark, days):
     rng = random.Random(days)
@@ -80,4 +59,3 @@ def test_rank_is_right_across_many_ranges_with_a_large_tie(spark):
     assert rows_of(ranked) == ordered(
         (*score, 1 + sum(other > score for other in scores)) for score in scores
     )
-    assert rows_of(ranked.agg(F.min("rank"))) == [(1,)]

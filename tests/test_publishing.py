@@ -27,7 +27,8 @@ def files_by_table(run):
 
 def assert_whole(run, data_dir):
     for name in TABLES:
-        assert_same(run.inputs.spark.read.parquet(run.warehouse.path(name)), expected(name, data_dir))
+        stored = run.inputs.spark.read.parquet(run.warehouse.path(name))
+        assert_same(stored, expected(name, data_dir))
         assert run.warehouse.has_statistics(name)
 
 
@@ -115,7 +116,8 @@ def test_restart_on_top_of_an_earlier_run(spark, tangled, tmp_path, step, table)
 def test_changed_input_is_another_run(spark, tmp_path):
     options = Options(warehouse=str(tmp_path / "warehouse"))
     for close in (date(2024, 1, 31), date(2024, 2, 29)):
-        data_dir = write_inputs(tmp_path / "inputs", {CALENDAR: [{"close_date": close, "flag": "BPP"}]})
+        calendar = [{"close_date": close, "flag": "BPP"}]
+        data_dir = write_inputs(tmp_path / "inputs", {CALENDAR: calendar})
         assert queries.close_calendar(spark, data_dir, options).collect() == [(close,)]
 
 

@@ -1,16 +1,19 @@
-"""Every query runs on realistic, tangled and empty inputs, and equals its SQL statement."""
+"""On realistic, tangled and empty inputs, every query equals its SQL and has scalable plans."""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from firstdue import specs
 from firstdue.catalogue import all_queries
-from tests.support.results import assert_same, expected
+from tests.support.results import assert_same, expected, planned
 
 QUERIES = all_queries()
 INPUTS = ("sample", "tangled", "empty")
@@ -26,31 +29,48 @@ ESTIMATES = {
     "origination_anomalies",
 }
 
+# Operators that pair all rows, run Python per row, or sort a whole table in one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Sort \[.*\n.*Exchange SinglePartition"
+)
+
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected tests' queries, run a few at a time: each mostly waits for Spark's planner."""
+    """The rows and all plans of the selected queries.
+
+    They run a few at a time, as each mostly waits for Spark's planner.
+    """
+    written, start_write = defaultdict(list), DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written[rows.sparkSession].append(planned(rows))
+        start_write(writer, rows)
 
-    def run(name: str, data_dir: str) -> pa.Table:
-        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+    def run(name: str, data_dir: str) -> tuple[pa.Table, list[str]]:
+        session = spark.newSession()
+        result = QUERIES[name](session, data_dir)
+        return result.toArrow(), [*written.pop(session, []), planned(result)]
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["inputs"])
         for item in request.session.items
         if item.module is request.module and "results" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (name, inputs): pool.submit(run, name, request.getfixturevalue(inputs))
-        for name, inputs in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", record)
+        yield {
+            (name, inputs): pool.submit(run, name, request.getfixturevalue(inputs))
+            for name, inputs in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("inputs", INPUTS)
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(request, results, name, inputs):
-    result = results[name, inputs].result()
+    result, plans = results[name, inputs].result()
+    assert [plan for plan in plans if UNSCALABLE.search(plan)] == []
     assert result.num_rows > 0 or inputs == "empty"
     if name not in ESTIMATES:
         assert_same(result, expected(name, request.getfixturevalue(inputs)))

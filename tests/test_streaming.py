@@ -47,7 +47,8 @@ class Feed:
 
 @pytest.fixture
 def one_loan(spark, tmp_path):
-    return lambda job_type: Feed(spark, tmp_path, job_type, loan_tables([Loan(1, (0, 0), "")]), CONFIG)
+    tables = loan_tables([Loan(1, (0, 0), "")])
+    return lambda job_type: Feed(spark, tmp_path, job_type, tables, CONFIG)
 
 
 @pytest.mark.parametrize("job_type", JOBS, ids=lambda job_type: job_type.name)
