@@ -50,7 +50,10 @@ def holder_rings(members: DataFrame, suspects: DataFrame) -> DataFrame:
         .groupBy("ring_id")
         .agg(F.count("*").alias("ring_size"), F.count("never_payer").alias("never_pay_members"))
     )
-    return lookup_join(members, rings, ["ring_id"]).select(*members.columns, *rings.columns[1:])
+    large_rings = HotKeys.find(key_sample(members), ["ring_id"])
+    return lookup_join(members, rings, ["ring_id"], hot=large_rings).select(
+        "customer_id", *rings.columns
+    )
 
 
 def never_pay_distance(held: DataFrame, suspects: DataFrame) -> DataFrame:

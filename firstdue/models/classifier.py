@@ -5,9 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,11 @@ PRIOR_SPREAD = 0.5
 
 @dataclass(frozen=True)
 class Classifier:
-    """A ridge logistic regression of a 0/1 `label` on some columns, any of which may be null."""
+    """A ridge logistic regression of a 0/1 `label` on some columns, any of which may be null.
+
+    With a few dozen features, reweighted least squares needs a tenth of the passes over the
+    examples that a gradient method does.
+    """
 
     categories: tuple[str, ...]
     numbers: tuple[str, ...]
@@ -33,18 +36,16 @@ class Classifier:
         )
         weighted = examples.withColumn("weight", F.lit(1.0))
         training = self._filled(weighted.unionByName(prior, allowMissingColumns=True))
-        model = self._pipeline(total_weight=examples.count() + 1).fit(training)
-        model.write().overwrite().save(path)
+        self._pipeline(_penalty(training)).fit(training).write().overwrite().save(path)
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the stored model's probability of label 1 as `score`."""
-        scored = PipelineModel.load(path).transform(self._filled(rows))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+        return PipelineModel.load(path).transform(self._filled(rows)).select(*rows.columns, "score")
 
     def _filled(self, rows: DataFrame) -> DataFrame:
         return rows.fillna(UNKNOWN, self.categories).fillna(0, self.numbers)
 
-    def _pipeline(self, total_weight: float) -> Pipeline:
+    def _pipeline(self, penalty: float) -> Pipeline:
         indexes = [f"{name}_index" for name in self.categories]
         levels = [f"{name}_level" for name in self.categories]
         return Pipeline(
@@ -54,11 +55,20 @@ class Classifier:
                 ),
                 OneHotEncoder(inputCols=indexes, outputCols=levels),
                 VectorAssembler(inputCols=[*levels, *self.numbers], outputCol="features"),
-                LogisticRegression(
+                GeneralizedLinearRegression(
+                    family="binomial",
                     weightCol="weight",
-                    regParam=1 / (total_weight * PRIOR_SPREAD**2),
-                    standardization=False,
-                    tol=1e-4,
+                    predictionCol="score",
+                    regParam=penalty,
+                    tol=1e-3,
                 ),
             ]
         )
+
+
+def _penalty(training: DataFrame) -> float:
+    """`PRIOR_SPREAD` on Spark's scale, which divides the loss by the outcomes' total variance."""
+    weight = F.col("weight")
+    cases, positives = training.agg(F.sum(weight), F.sum(weight * F.col("label"))).first()
+    variance = positives * (1 - positives / cases)
+    return 1 / (variance * PRIOR_SPREAD**2)

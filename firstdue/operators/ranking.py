@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstdue.operators.skew import lookup_join
+from firstdue.operators.skew import HotKeys, key_sample, lookup_join
 from firstdue.sources.scratch import materialize
 
 
@@ -27,4 +27,5 @@ def rank_descending(rows: DataFrame, scores: Sequence[str], name: str) -> DataFr
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     ahead = F.sum("tied").over(Window.partitionBy("range").orderBy(*order)) - F.col("tied")
     ranks = ranges.select(*scores, (F.get(F.lit(list(starts)), "range") + ahead).alias(name))
-    return lookup_join(rows, ranks, scores).select(*rows.columns, name)
+    large_ties = HotKeys.find(key_sample(rows), scores)
+    return lookup_join(rows, ranks, scores, hot=large_ties).select(*rows.columns, name)

@@ -11,9 +11,9 @@ from firstdue.functions.columns import ColumnOrName
 from firstdue.sources import files
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table, which has no rows as long as nothing was written to it."""
-    return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
+def read_or_empty(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+    """The Parquet rows in those of the folders that have been written so far."""
+    return spark.read.schema(schema).parquet(*(path for path in paths if files.exists(spark, path)))
 
 
 def write_partitions(rows: DataFrame, path: str, partition: str, mode: str = "overwrite") -> None:
@@ -61,11 +61,11 @@ class MonthlyTable:
         self._journal = f"{path}_journal.json"
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some months."""
-        rows = read_or_empty(self.spark, self.path, f"{self._schema}, month int")
-        if months is not None:
-            rows = rows.where(F.col("month").isin(sorted(months)))
-        return rows.drop("month")
+        """The stored rows, or those of some months, in which case no others are even listed."""
+        if months is None:
+            return read_or_empty(self.spark, self._schema, self.path).drop("month")
+        folders = [files.join(self.path, f"month={month}") for month in months]
+        return read_or_empty(self.spark, self._schema, *folders)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as they are. Unlike the other changes, repeating this stores them twice."""

@@ -46,7 +46,10 @@ class StreamJob(ABC):
         self.spark = run.inputs.spark
         self.config = run.config
         self.folder = run.warehouse.section(self.name)
-        self._inputs = run.inputs
+        self.run = run
+
+    def prepare(self) -> None:
+        """Fix whatever the job reads besides its streams. This may be called more than once."""
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -70,6 +73,7 @@ class StreamJob(ABC):
                 the query ends once it has caught up.
             max_batch_bytes: A backlog is worked off in batches of at most this size per source.
         """
+        self.prepare()
         reader = self.spark.readStream.options(**_FILE_SOURCE, maxBytesPerTrigger=max_batch_bytes)
         streams = []
         for source in self.sources:
@@ -96,15 +100,15 @@ class StreamJob(ABC):
             raise FileExistsError(f"{self.folder.root} already holds a job; rows would count twice")
         outbox, landing = self.folder.path("outbox"), self.folder.path("landing")
 
-        def prepare(source: str) -> None:
-            parts = split_into_loads(self._inputs.scan(source), _ARRIVAL[source], loads)
+        def split(source: str) -> None:
+            parts = split_into_loads(self.run.inputs.scan(source), _ARRIVAL[source], loads)
             writes = [
                 partial(load.write.parquet, files.join(outbox, source, f"load_{number}"))
                 for number, load in enumerate(parts)
             ]
             concurrently(self.spark, *writes)
 
-        concurrently(self.spark, *(partial(prepare, source) for source in self.sources))
+        concurrently(self.spark, self.prepare, *(partial(split, source) for source in self.sources))
         for number in range(loads):
             for source in self.sources:
                 load = files.join(source, f"load_{number}")

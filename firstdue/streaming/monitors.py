@@ -25,7 +25,7 @@ class Monitor(StreamJob):
         batch.write.parquet(self.folder.path("current"), mode="overwrite")
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self.folder.path("current"), self.SCHEMA)
+        return read_or_empty(self.spark, self.SCHEMA, self.folder.path("current"))
 
 
 class LateWindows(Monitor):

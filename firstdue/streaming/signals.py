@@ -18,16 +18,21 @@ from firstdue.sources.scratch import ScratchFolder, materialize
 from firstdue.streaming.job import LARGE_STATE, StreamJob
 
 
-def due_dates(portfolio: DataFrame) -> DataFrame:
-    """Each holding's earliest first and second due date, fixed for as long as a job runs."""
-    return materialize(
-        portfolio.where(all_known(*HOLDING))
-        .groupBy(*HOLDING)
-        .agg(F.min("first_due").alias("first_due"), F.min("second_due").alias("second_due"))
-    )
+class PortfolioJob(StreamJob):
+    """A job that needs each holding's earliest due dates, fixed when the job first starts."""
+
+    due_dates: DataFrame | None = None
+
+    def prepare(self) -> None:
+        if self.due_dates is None:
+            self.due_dates = materialize(
+                self.run.portfolio_build.where(all_known(*HOLDING))
+                .groupBy(*HOLDING)
+                .agg(F.min("first_due").alias("first_due"), F.min("second_due").alias("second_due"))
+            )
 
 
-class DefaultAlerts(StreamJob):
+class DefaultAlerts(PortfolioJob):
     """Raises an alert when a holding is seen late in its first or second payment window.
 
     An alert holds only minima, so merging a batch into the stored ones twice changes nothing, and
@@ -38,7 +43,6 @@ class DefaultAlerts(StreamJob):
 
     def __init__(self, run: PublishedScreening) -> None:
         super().__init__(run)
-        self.due_dates = due_dates(run.portfolio_build)
         self.alerts = MonthlyTable(
             self.spark,
             self.folder.path("alerts"),
@@ -83,8 +87,8 @@ class DefaultAlerts(StreamJob):
         )
 
 
-class NeverPayWatch(StreamJob):
-    """Publishes the latest arrears and never pay flag of the holdings that each batch touches.
+class NeverPayWatch(PortfolioJob):
+    """Keeps each holding's latest arrears and never pay flag, and publishes each batch's changes.
 
     The state is a holding's last observation and its last day with arrears other than 0. Neither
     depends on the due date, so rows are aggregated before they meet the portfolio.
@@ -101,7 +105,9 @@ class NeverPayWatch(StreamJob):
 
     def __init__(self, run: PublishedScreening) -> None:
         super().__init__(run)
-        self.due_dates = due_dates(run.portfolio_build)
+        self.current = MonthlyTable(
+            self.spark, self.folder.path("current"), self.SCHEMA, day="first_due"
+        )
 
     def transform(self, history: DataFrame) -> DataFrame:
         return (
@@ -130,16 +136,23 @@ class NeverPayWatch(StreamJob):
                 arrears.alias("latest_dpd"),
                 paid.alias("paid_in_window"),
                 flag(unpaid).alias("never_pay"),
+                F.lit(batch_id).cast("bigint").alias("batch"),
             )
         )
-        path = files.join(self.folder.path("changes"), f"batch={batch_id}")
-        changed.write.parquet(path, mode="overwrite")
+        changed.write.parquet(self._changes_path(batch_id), mode="overwrite")
+        self.current.merge(self.changes(batch_id), self._newest)
 
-    def changes(self) -> DataFrame:
-        """Everything published so far, with the number of its `batch`."""
-        return read_or_empty(self.spark, self.folder.path("changes"), self.SCHEMA)
+    def changes(self, batch_id: int) -> DataFrame:
+        """The holdings that one batch touched, as they stood after it."""
+        return read_or_empty(self.spark, self.SCHEMA, self._changes_path(batch_id))
 
     def result(self) -> DataFrame:
-        changes = self.changes()
-        values = changes.drop(*HOLDING, "batch").columns
-        return greatest_row(changes, HOLDING, ["batch", *values]).drop("batch")
+        return self.current.read().drop("batch")
+
+    def _changes_path(self, batch_id: int) -> str:
+        return files.join(self.folder.path("changes"), f"batch_{batch_id}")
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        values = rows.drop(*HOLDING, "batch").columns
+        return greatest_row(rows, HOLDING, ["batch", *values]).select(rows.columns)

@@ -93,7 +93,8 @@ def test_late_row_counts_but_does_not_displace_a_newer_one(one_loan):
     for row in (observation(1, 10, 0), observation(1, 3, 3)):
         feed.deliver(HISTORY, [row])
         job = feed.catch_up()
-    assert rows_of(job.changes().select("batch", "last_obs_date", "latest_dpd", "never_pay")) == [
+    published = job.changes(0).union(job.changes(1))
+    assert rows_of(published.select("batch", "last_obs_date", "latest_dpd", "never_pay")) == [
         (0, day(10), 0, "No"),
         (1, day(10), 0, "Si"),
     ]
