@@ -80,7 +80,6 @@ def risk_propagation(
     with the mean of their loans. Only customers who share a loan can change, so only they take
     part, and all the loans that one of them holds alone act as a single, heavier one.
     """
-    held = materialize(held.drop("first_holder"))
     alone = F.when(~_is_shared(), F.col("loan_id"))
     customers = materialize(
         held.groupBy("customer_id")
@@ -136,5 +135,23 @@ def customer_successor(raw_history: DataFrame, config: ScreeningConfig) -> DataF
     )
 
 
+def never_payer_aliases(successors: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Customer numbers without a never-paid loan of their own that belong to a never-payer.
+
+    All numbers whose successors lead to the same `final_id` are one person. `never_payer_id` is
+    the smallest of that person's numbers that has such a loan.
+    """
+    resolved = successors.where(~F.col("in_loop"))
+    finals = resolved.select(F.col("final_id").alias("customer_id"), "final_id").distinct()
+    numbers = materialize(
+        resolved.select(finals.columns).union(finals).join(suspects, "customer_id", "left")
+    )
+    is_suspect = all_known("never_payer")
+    people = numbers.where(is_suspect).groupBy("final_id").min("customer_id")
+    return lookup_join(
+        numbers.where(~is_suspect), people.toDF("final_id", "never_payer_id"), ["final_id"]
+    ).select("customer_id", "final_id", "never_payer_id")
+
+
 def _is_shared() -> Column:
     return F.col("holders") > 1

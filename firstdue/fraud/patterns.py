@@ -18,7 +18,6 @@ from firstdue.functions.dates import days_since, month_number
 from firstdue.functions.flags import SIGNALS, any_signal_raised, indicator, is_raised
 from firstdue.functions.measures import ratio
 from firstdue.operators.skew import lookup_join
-from firstdue.sources.scratch import materialize
 
 
 def fpd_spikes(
@@ -77,23 +76,28 @@ def loan_stacking(opened: DataFrame, mart: DataFrame, min_recent: int = 2) -> Da
     return _with_outcome(stacked, "recent_loans", mart)
 
 
-def opened_while_late(
-    opened: DataFrame, daily: DataFrame, mart: DataFrame, valid_days: int = 31
-) -> DataFrame:
-    """Loans opened while the customer was known to be late on other loans, and on how many.
+def late_spans(daily: DataFrame, valid_days: int = 31) -> DataFrame:
+    """The days, from `start` and before `stop`, on which a holding was known to be late.
 
-    A late observation holds from the next day until the loan has been observed again, and for at
-    most `valid_days`. Each such span adds one to its customer's count when it starts and takes it
-    off when it ends.
+    A late observation holds from the next day until the holding has been observed again, and for
+    at most `valid_days`. The spans of one holding do not overlap.
     """
     next_seen = F.lead("obs_date").over(Window.partitionBy(*HOLDING).orderBy("obs_date"))
     last_valid = F.least(next_seen, F.date_add("obs_date", valid_days))
-    spans = materialize(
+    return (
         daily.withColumns({"start": F.date_add("obs_date", 1), "stop": F.date_add(last_valid, 1)})
         .where(F.col("dpd") > 0)
         .select(*HOLDING, "start", "stop")
     )
 
+
+def opened_while_late(opened: DataFrame, spans: DataFrame, mart: DataFrame) -> DataFrame:
+    """Loans opened while the customer was known to be late on other loans, and on how many.
+
+    Each of the `late_spans` adds one to its customer's count when it starts, and takes it off when
+    it stops.
+    """
+
     def step(day: str, change: int) -> Column:
         return F.struct(F.col(day).alias("opened_date"), F.lit(change).alias("change"))
 
@@ -141,6 +145,30 @@ def card_bust_out(
     )
 
 
+def reaged_loans(book: DataFrame, late_days: int = 30) -> DataFrame:
+    """Loans of the monthly book whose serious arrears vanished although their balance did not fall.
+
+    Catching up takes a payment. Arrears that are reset without one hide a default.
+    """
+    before = F.lag(F.struct("snapshot_date", "dpd", "balance")).over(
+        Window.partitionBy("loan_id").orderBy("month_start")
+    )
+    was_reset = (F.col("before.dpd") > late_days) & (F.col("dpd") == 0)
+    return (
+        book.withColumn("before", before)
+        .where(was_reset & (F.col("balance") >= F.col("before.balance")))
+        .select(
+            "loan_id",
+            "product",
+            "snapshot_date",
+            "balance",
+            F.col("before.snapshot_date").alias("previous_date"),
+            F.col("before.dpd").alias("previous_dpd"),
+            F.col("before.balance").alias("previous_balance"),
+        )
+    )
+
+
 def _with_outcome(loans: DataFrame, measure: str, mart: DataFrame) -> DataFrame:
     outcomes = mart.select(*HOLDING, "fpd", "never_pay")
     return loans.select(*HOLDING, "opened_date", measure).join(outcomes, HOLDING, "left")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstdue.fraud import network, patterns, suspects
 from firstdue.plans.options import DEFAULTS, Options
+from firstdue.plans.screening import Screening
+from firstdue.reports.ageing import monthly_book
 from firstdue.session import concurrently
 from firstdue.sources.scratch import materialize
 
@@ -39,15 +41,19 @@ def fpd_spikes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
 
 def loan_stacking(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Loans that one customer opened in quick succession."""
-    run = options.screening(spark, data_dir).share("portfolio_build")
-    return patterns.loan_stacking(patterns.openings(run.portfolio_build), run.default_mart)
+    mart, portfolio = _mart_and_portfolio(options.screening(spark, data_dir))
+    return patterns.loan_stacking(patterns.openings(portfolio), mart)
 
 
 def opened_while_late(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Loans granted to customers who were already late on another loan."""
-    run = options.screening(spark, data_dir).share("portfolio_build")
-    opened = patterns.openings(run.portfolio_build)
-    return patterns.opened_while_late(opened, run.daily_dpd, run.default_mart)
+    run = options.screening(spark, data_dir)
+    spans, (mart, portfolio) = concurrently(
+        spark,
+        lambda: materialize(patterns.late_spans(run.daily_dpd)),
+        lambda: _mart_and_portfolio(run),
+    )
+    return patterns.opened_while_late(patterns.openings(portfolio), spans, mart)
 
 
 def card_bust_out(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -56,6 +62,11 @@ def card_bust_out(spark: SparkSession, data_dir: str, options: Options = DEFAULT
     return patterns.card_bust_out(run.default_mart, run.conform_cards, run.config)
 
 
+def reaged_loans(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Loans whose arrears were reset without any sign of a payment."""
+    return patterns.reaged_loans(monthly_book(options.screening(spark, data_dir).portfolio_union))
+
+
 def holder_rings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Groups of customers connected through shared loans, with their number of never-payers."""
     run = options.screening(spark, data_dir)
@@ -71,16 +82,12 @@ def never_pay_distance(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Each connected customer's nearest never-payer, and the shared loans between them."""
-    run = options.screening(spark, data_dir).share("portfolio_build")
-    held = network.holdings(run.portfolio_build, run.hot_loans)
-    return network.never_pay_distance(held, network.never_payers(run.default_mart))
+    return network.never_pay_distance(*_holdings_and_suspects(options.screening(spark, data_dir)))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each customer's risk by association, spread from never-payers over shared loans."""
-    run = options.screening(spark, data_dir).share("portfolio_build")
-    held = network.holdings(run.portfolio_build, run.hot_loans)
-    return network.risk_propagation(held, network.never_payers(run.default_mart))
+    return network.risk_propagation(*_holdings_and_suspects(options.screening(spark, data_dir)))
 
 
 def customer_successor(
@@ -89,3 +96,28 @@ def customer_successor(
     """The final id of each renumbered customer, so that a defaulter can't hide behind it."""
     run = options.screening(spark, data_dir)
     return network.customer_successor(run.raw_history, run.config)
+
+
+def never_payer_aliases(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """The other customer numbers of never-payers, to refuse new credit under those too."""
+    run = options.screening(spark, data_dir)
+    successors, never_payers = concurrently(
+        spark,
+        lambda: network.customer_successor(run.raw_history, run.config),
+        lambda: network.never_payers(run.default_mart),
+    )
+    return network.never_payer_aliases(successors, never_payers)
+
+
+def _mart_and_portfolio(run: Screening) -> list[DataFrame]:
+    return run.share("portfolio_build").stages("default_mart", "portfolio_build")
+
+
+def _holdings_and_suspects(run: Screening) -> list[DataFrame]:
+    return concurrently(
+        run.inputs.spark,
+        lambda: materialize(network.holdings(run.portfolio_union, run.hot_loans)),
+        lambda: materialize(network.never_payers(run.default_mart)),
+    )

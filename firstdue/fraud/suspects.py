@@ -29,7 +29,7 @@ def customer_watchlist(mart: DataFrame) -> DataFrame:
         .where(F.col("flagged_loans") > 0)
     )
     scores = ["never_pay_loans", "flagged_loans", "flagged_balance"]
-    return rank_descending(suspects, scores, "priority")
+    return rank_descending(materialize(suspects), scores, "priority")
 
 
 def top_never_pay(mart: DataFrame, count: int = 10) -> DataFrame:

@@ -78,7 +78,7 @@ def origination_anomalies(loans: DataFrame) -> DataFrame:
         sum(bits.values()).alias("score"),
         F.when(rarest["bits"] > 0, rarest["trait"]).alias("main_reason"),
     )
-    return rank_descending(scored, ["score"], "rank")
+    return rank_descending(materialize(scored), ["score"], "rank")
 
 
 def _rarities(loans: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firstdue.functions.columns import HOLDING
-from firstdue.models import anomalies, default_scores, segments
+from firstdue.models import anomalies, backtest, default_scores, segments
 from firstdue.plans.options import DEFAULTS, Options
 
 
@@ -22,6 +22,13 @@ def fpd_score(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -
     ).select(*HOLDING, "label", "score")
 
 
+def fpd_score_backtest(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Predicted against actual first payment defaults of this year's loans, by score decile."""
+    return backtest.score_bands(fpd_score(spark, data_dir, options))
+
+
 def never_pay_score(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store a model of which first payment defaulters never pay, and score this year's."""
     run = options.screening(spark, data_dir)

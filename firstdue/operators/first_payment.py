@@ -10,7 +10,7 @@ from firstdue.functions.columns import HOLDING
 from firstdue.functions.dates import report_period, same_month
 from firstdue.functions.flags import flag, indicator, is_raised
 from firstdue.operators.history import OBSERVATION
-from firstdue.operators.skew import NONE_KNOWN, HotKeys, lookup_join, repeat_rows
+from firstdue.operators.skew import HotKeys, lookup_join, repeat_rows
 from firstdue.operators.windows import window_join
 
 FPD_COLUMNS = [
@@ -47,17 +47,19 @@ def fpd_at_close(portfolio: DataFrame) -> DataFrame:
 
 
 def fpd_window_join(
-    observations: DataFrame, at_close: DataFrame, config: ScreeningConfig, hot: HotKeys = NONE_KNOWN
+    observations: DataFrame, at_close: DataFrame, config: ScreeningConfig, hot_loans: HotKeys
 ) -> DataFrame:
     """The observations in a loan's first payment windows. Any holder's window counts."""
-    windows = at_close.select("loan_id", "first_due")
-    return window_join(observations, windows, ["loan_id"], "first_due", config.fpd_window_days, hot)
+    windows, days = at_close.select("loan_id", "first_due"), config.fpd_window_days
+    return window_join(observations, windows, ["loan_id"], "first_due", days, hot_loans)
 
 
-def fpd_evidence(late_days: DataFrame, at_close: DataFrame, config: ScreeningConfig) -> DataFrame:
+def fpd_evidence(
+    late_days: DataFrame, at_close: DataFrame, config: ScreeningConfig, hot_loans: HotKeys
+) -> DataFrame:
     """One row per holding that was late in a first payment window."""
     return (
-        fpd_window_join(late_days, at_close, config)
+        fpd_window_join(late_days, at_close, config, hot_loans)
         .groupBy(*HOLDING)
         .agg(
             F.min("obs_date").alias("first_late_date"),

@@ -92,7 +92,7 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Edges (`a`, `b`) are undirected and distinct. Of equally near sources the smallest wins.
     Distances spread outward one junction per pass, as plain chains are crossed in a single step.
     """
-    sources = materialize(sources.select("node").distinct())
+    sources = sources.select("node")
     corridors = materialize(_corridors(edges, sources))
 
     def spread(labels: DataFrame) -> DataFrame:

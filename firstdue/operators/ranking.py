@@ -17,8 +17,9 @@ def rank_descending(rows: DataFrame, scores: Sequence[str], name: str) -> DataFr
 
     Tied rows are counted, and the distinct scores are cut into ranges that are ranked in parallel.
     Only the size of each range is collected, to tell where its ranks begin.
+
+    `rows` are read several times, so they should be stored.
     """
-    rows = materialize(rows)
     order = [F.desc(score) for score in scores]
     ties = rows.groupBy(*scores).agg(F.count("*").alias("tied")).repartitionByRange(*order)
     # Range boundaries are sampled, so the ranges are stored before they are read twice.

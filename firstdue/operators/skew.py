@@ -13,6 +13,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstdue.session import shuffle_partitions
+
 SAMPLE_SHARE = 0.01
 ROWS_PER_PIECE = 20_000
 MOST_SALTED_KEYS = 100
@@ -47,7 +49,7 @@ class HotKeys:
             .orderBy(F.desc("pieces"))
             .take(MOST_SALTED_KEYS)
         )
-        tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(sample.sparkSession)
         return cls(columns, {row.key: min(ceil(row.pieces), tasks) for row in hottest})
 
     def __bool__(self) -> bool:
@@ -112,7 +114,8 @@ def repeat_rows(rows: DataFrame, copies: str, spread: bool) -> DataFrame:
     starts = F.sequence(F.lit(1), count, F.lit(ROWS_PER_PIECE))
     pieces = rows.withColumn("_first", F.explode(starts))
     if spread:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pieces = pieces.repartition(tasks, *pieces.columns)
+        tasks = shuffle_partitions(rows.sparkSession)
+        pieces = pieces.withColumn("_origin", F.spark_partition_id())
+        pieces = pieces.repartition(tasks, *pieces.columns).drop("_origin")
     numbers = F.sequence(first, F.least(first + (ROWS_PER_PIECE - 1), count))
     return pieces.withColumn("copy", F.explode(numbers)).drop("_first", copies)

@@ -92,8 +92,7 @@ class PublishedScreening(Screening):
         self.share(*shared)
         concurrently(
             self.inputs.spark,
-            lambda: log.info("run %s publishes %s", self.run_id, ", ".join(names)),
-            *(partial(getattr, self, name) for name in shared),
+            *(partial(getattr, self, name) for name in ("run_id", *shared)),
             *(partial(self._publish, name) for name in names),
         )
         return getattr(self, names[-1])

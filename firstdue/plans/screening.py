@@ -32,7 +32,8 @@ def stage(build: Builder) -> property:
 class Screening:
     """The stages of one run as DataFrames, each built when it is first asked for.
 
-    Stages are plain lazy plans, unless `share` has marked them as having several readers.
+    Stages are lazy plans, unless `share` has marked them as having several readers. Asking for a
+    stage computes the shared ones that it reads, and looks for hot keys if it has to join raw rows.
     """
 
     def __init__(self, inputs: Inputs, config: ScreeningConfig) -> None:
@@ -45,6 +46,9 @@ class Screening:
 
     def share(self, *names: str) -> Self:
         """Compute these stages once, into the shared folder, when they are first asked for."""
+        unknown = [name for name in names if not hasattr(Screening, name)]
+        if unknown:
+            raise ValueError(f"not stages of a run: {', '.join(unknown)}")
         self._shared.update(names)
         return self
 
@@ -162,13 +166,15 @@ class Screening:
     @stage
     def fpd_evidence(self) -> DataFrame:
         """Holdings that were late in a first payment window."""
-        return first_payment.fpd_evidence(self.late_days, self.fpd_at_close, self.config)
+        late_days, at_close, hot_loans = self.stages("late_days", "fpd_at_close", "hot_loans")
+        return first_payment.fpd_evidence(late_days, at_close, self.config, hot_loans)
 
     @stage
     def fpd_result(self) -> DataFrame:
         """The first payment flag of each holding."""
-        self.share("portfolio_build")
-        return first_payment.fpd_result(self.fpd_at_close, self.fpd_evidence)
+        if not self._is_kept("portfolio_build"):
+            self.share("fpd_at_close")
+        return first_payment.fpd_result(*self.stages("fpd_at_close", "fpd_evidence"))
 
     @stage
     def spd_candidates(self) -> DataFrame:

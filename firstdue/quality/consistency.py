@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from firstdue.functions.columns import HOLDING, all_known
 from firstdue.functions.dates import days_since
 from firstdue.operators.history import daily_dpd
 from firstdue.operators.portfolio import at_closes
+from firstdue.operators.rows import union_labelled
 from firstdue.operators.skew import HotKeys, lookup_join
 
 
@@ -67,3 +70,22 @@ def history_breaks(daily: DataFrame, longest_gap_days: int = 31) -> DataFrame:
         .withColumns({"gap_days": gap, "is_gap": gap > longest_gap_days, "is_jump": rise > gap})
         .where(F.col("is_gap") | F.col("is_jump"))
     )
+
+
+def cross_feed_loans(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Loans that several conformed feeds report at the same close, so that they count twice.
+
+    `excess_balance` is what the feeds report together beyond the largest of their balances.
+    """
+    return (
+        union_labelled(feeds, "source")
+        .where(all_known("loan_id"))
+        .groupBy("loan_id", "snapshot_date", "source")
+        .agg(F.coalesce(F.max("balance"), F.lit(0)).alias("balance"))
+        .groupBy("loan_id", "snapshot_date")
+        .agg(
+            F.count("*").alias("feeds"),
+            (F.sum("balance") - F.max("balance")).cast("decimal(28,2)").alias("excess_balance"),
+        )
+        .where(F.col("feeds") > 1)
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstdue.config import ScreeningConfig
-from firstdue.functions.columns import HOLDING
+from firstdue.functions.columns import HOLDING, all_known
 from firstdue.operators.first_payment import in_first_due_month
 from firstdue.operators.portfolio import opened_in_scope
 from firstdue.operators.rows import union_labelled
@@ -79,3 +79,19 @@ def close_completeness(feeds: Mapping[str, DataFrame], closes: DataFrame) -> Dat
         .withColumn("missing_loans", expected - F.col("loans"))
         .drop("leaving")
     )
+
+
+def unclassified_loans(fpd: DataFrame, never_pay: DataFrame) -> DataFrame:
+    """The holdings that reach the mart but get no never pay flag or risk class there, and why."""
+    tested = never_pay.select(*HOLDING, F.struct("product").alias("latest"))
+    reason = (
+        F.when(~all_known(*HOLDING), "unknown_id")
+        .when(F.col("product").isNull(), "no_family")
+        .when(F.col("latest").isNull(), "no_history")
+        .when(~F.col("product").eqNullSafe(F.col("latest.product")), "product_changed")
+    )
+    return (
+        fpd.join(tested, HOLDING, "left")
+        .select(*HOLDING, "product", "balance", "fpd", reason.alias("reason"))
+        .where(all_known("reason"))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firstdue.operators.portfolio import FEEDS, read_feed
 from firstdue.operators.rows import union_all
 from firstdue.plans.options import DEFAULTS, Options
+from firstdue.plans.screening import Screening
 from firstdue.quality import consistency, coverage, profiles, validation
 
 
@@ -48,17 +49,25 @@ def mart_exclusions(spark: SparkSession, data_dir: str, options: Options = DEFAU
     return coverage.mart_exclusions(snapshots, run.portfolio_build, run.close_calendar, run.config)
 
 
+def unclassified_loans(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """The mart's holdings that have no risk class, each with the reason."""
+    run = options.screening(spark, data_dir).share("portfolio_build")
+    return coverage.unclassified_loans(*run.stages("fpd_result", "never_pay_result"))
+
+
 def close_completeness(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Whether each feed delivered all its loans at each close."""
     run = options.screening(spark, data_dir)
-    feeds = {
-        "finance": run.conform_finance,
-        "cards": run.conform_cards,
-        "retail": run.conform_retail,
-    }
-    return coverage.close_completeness(feeds, run.close_calendar)
+    return coverage.close_completeness(_feeds(run), run.close_calendar)
+
+
+def cross_feed_loans(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """The loans that stand in more than one feed at a close, and the balance counted twice."""
+    return consistency.cross_feed_loans(_feeds(options.screening(spark, data_dir)))
 
 
 def card_due_mismatch(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -80,3 +89,11 @@ def dpd_reconciliation(
 def history_breaks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Gaps in a holding's history that could hide a default, and impossible jumps in arrears."""
     return consistency.history_breaks(options.screening(spark, data_dir).daily_dpd)
+
+
+def _feeds(run: Screening) -> dict[str, DataFrame]:
+    return {
+        "finance": run.conform_finance,
+        "cards": run.conform_cards,
+        "retail": run.conform_retail,
+    }

@@ -17,10 +17,9 @@ def default_rates(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 
 def signals_by_month(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each signal counted under its own report month."""
-    run = options.screening(spark, data_dir)
-    return signals.signals_by_month(
-        {"fpd": run.fpd_result, "spd": run.spd_result, "never_pay": run.never_pay_result}
-    )
+    run = options.screening(spark, data_dir).share("portfolio_build", "late_days")
+    fpd, spd, never_pay = run.stages("fpd_result", "spd_result", "never_pay_result")
+    return signals.signals_by_month({"fpd": fpd, "spd": spd, "never_pay": never_pay})
 
 
 def signal_overlap(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -40,8 +39,9 @@ def class_migration(spark: SparkSession, data_dir: str, options: Options = DEFAU
 
 def window_sweep(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How the default counts depend on the length of the payment windows."""
-    run = options.screening(spark, data_dir).share("fpd_at_close")
-    return sensitivity.window_sweep(run.fpd_at_close, run.late_days, run.config)
+    run = options.screening(spark, data_dir).share("fpd_at_close", "late_days")
+    at_close, late_days, hot_loans = run.stages("fpd_at_close", "late_days", "hot_loans")
+    return sensitivity.window_sweep(at_close, late_days, run.config, hot_loans)
 
 
 def tolerance_sweep(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -15,6 +15,7 @@ from firstdue.functions.measures import total
 from firstdue.operators.first_payment import fpd_window_join, leading_snapshots
 from firstdue.operators.mart import takes_spd_test
 from firstdue.operators.second_payment import spd_window_join
+from firstdue.operators.skew import HotKeys
 
 WINDOW_DAYS = (0, 7, 15, 30, 45, 60)
 TOLERANCE_DAYS = (0, 5, 10, 15, 20, 30)
@@ -24,6 +25,7 @@ def window_sweep(
     at_close: DataFrame,
     late_days: DataFrame,
     config: ScreeningConfig,
+    hot_loans: HotKeys,
     lengths: Sequence[int] = WINDOW_DAYS,
 ) -> DataFrame:
     """The mart's counts of first and second payment defaults for each window length.
@@ -47,7 +49,7 @@ def window_sweep(
             F.count_if(fpd & spd).alias("both_loans"),
         )
 
-    first = first_offset(fpd_window_join(late_days, at_close, longest), "fpd_offset")
+    first = first_offset(fpd_window_join(late_days, at_close, longest, hot_loans), "fpd_offset")
     second = first_offset(spd_window_join(late_days, at_close, longest), "spd_offset")
     return (
         leading_snapshots(at_close)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from firstdue.plans.publishing import PublishedScreening
-from firstdue.session import concurrently, settings
+from firstdue.session import SHUFFLE_PARTITIONS, concurrently, settings, shuffle_partitions
 from firstdue.sources import files
 from firstdue.sources.loads import split_into_loads
 from firstdue.sources.schemas import CARDS, HISTORY, SCHEMAS
@@ -64,7 +64,11 @@ class StreamJob(ABC):
         """The job's current result, as stored."""
 
     def start(
-        self, landing: str, every: str | None = None, max_batch_bytes: int = 256 * 2**30
+        self,
+        landing: str,
+        every: str | None = None,
+        max_batch_bytes: int = 256 * 2**30,
+        partitions: int | None = None,
     ) -> StreamingQuery:
         """Process the Parquet files below `<landing>/<source>` that the job has not seen yet.
 
@@ -72,6 +76,8 @@ class StreamJob(ABC):
             every: Keep running, with a batch at this interval, such as "10 minutes". By default
                 the query ends once it has caught up.
             max_batch_bytes: A backlog is worked off in batches of at most this size per source.
+            partitions: Shuffle partitions, if not the session's. The first start fixes their
+                number for the job's state.
         """
         self.prepare()
         reader = self.spark.readStream.options(**_FILE_SOURCE, maxBytesPerTrigger=max_batch_bytes)
@@ -81,7 +87,8 @@ class StreamJob(ABC):
             files.make_folder(self.spark, folder)
             streams.append(reader.schema(SCHEMAS[source]).parquet(folder))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with settings(self.spark, self.spark_settings):
+        sized = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        with settings(self.spark, {**sized, **self.spark_settings}):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)
@@ -109,9 +116,11 @@ class StreamJob(ABC):
             concurrently(self.spark, *writes)
 
         concurrently(self.spark, self.prepare, *(partial(split, source) for source in self.sources))
+        # Every state partition is committed in every batch, so more than one per core only costs.
+        partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
         for number in range(loads):
             for source in self.sources:
                 load = files.join(source, f"load_{number}")
                 files.move(self.spark, files.join(outbox, load), files.join(landing, load))
-            self.start(landing).awaitTermination()
+            self.start(landing, partitions=partitions).awaitTermination()
         return self.result()

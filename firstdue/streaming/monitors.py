@@ -11,6 +11,7 @@ from firstdue.functions.columns import all_known
 from firstdue.functions.labels import product_family
 from firstdue.functions.measures import ratio
 from firstdue.operators.history import conform_history
+from firstdue.session import SHUFFLE_PARTITIONS
 from firstdue.sources.partitioned import read_or_empty
 from firstdue.streaming.job import LARGE_STATE, StreamJob
 
@@ -31,11 +32,12 @@ class Monitor(StreamJob):
 class LateWindows(Monitor):
     """The share of late observations per product, in four-week windows that start every Monday.
 
-    The state is one entry per week and product. Weeks are added up to windows only when they are
-    stored, so that a row is counted once rather than once per window.
+    The state is one entry per week and product, which a few partitions hold at any scale. Weeks are
+    added up to windows only when stored, so that a row is counted once rather than once per window.
     """
 
     name = "late_windows"
+    spark_settings: ClassVar = {SHUFFLE_PARTITIONS: "4"}
     WEEKS = 4
     SCHEMA = (
         "window_start date, product string, row_count bigint, past_due_rows bigint, "

@@ -48,6 +48,12 @@ def sample(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(data_root: Path) -> str:
+    """Realistic inputs of some twenty thousand loans."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tangled(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small inputs full of ties, repeats, nulls and contradictions."""

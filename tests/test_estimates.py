@@ -45,14 +45,14 @@ def test_quantiles_of_a_large_group_and_of_balances_too_long_for_a_double(spark)
     assert_quantiles(arrears_quantiles(spark.createDataFrame(rows, schema)), rows)
 
 
-def test_late_customers_per_period(spark, data_root):
-    data_dir, late = str(data_root / "sf0.1"), defaultdict(list)
-    history = expected("conform_history", data_dir).select(["obs_date", "customer_id", "obs_dpd"])
+def test_late_customers_per_period(spark, large):
+    late = defaultdict(list)
+    history = expected("conform_history", large).select(["obs_date", "customer_id", "obs_dpd"])
     for row in history.drop_null().to_pylist():
         if row["obs_dpd"] > 0:
             for period in (f"{row['obs_date']:%Y-%m}", f"{row['obs_date']:%Y}", "all"):
                 late[period].append(row["customer_id"])
-    assert rows_of(queries.approx_late_customers(spark, data_dir)) == [
+    assert rows_of(queries.approx_late_customers(spark, large)) == [
         (period, len(customers), pytest.approx(len(set(customers)), rel=0.03, abs=2))
         for period, customers in sorted(late.items())
     ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from firstdue import Options
 from firstdue.models import queries
+from firstdue.models.backtest import score_bands
 from firstdue.models.default_scores import FPD_MODEL, fpd_examples, score_newer_loans
 from firstdue.models.segments import PERIODS, repayment_segments
 from firstdue.sources.schemas import RETAIL
@@ -51,11 +52,6 @@ def assert_good_segments(result):
     assert spread(profiles, result.segment) <= spread(profiles, (profiles > 0).sum(axis=1))
 
 
-@pytest.fixture(scope="module")
-def large(data_root):
-    return str(data_root / "sf0.1")
-
-
 def test_fpd_score_beats_segment_rates_on_held_out_loans(spark, large):
     loans = expected("fpd_examples", large).to_pandas()
     training = loans[loans.first_due < CUTOFF]
@@ -96,6 +92,26 @@ def test_odd_loans_get_a_score_that_ignores_their_own_outcome(spark, tmp_path, o
     assert (scored.groupby("loan_id").score.nunique() == 1).all()
 
 
+def test_score_learns_segments_that_separate_the_outcomes_crosswise(spark, tmp_path):
+    rng, rows = random.Random(1), []
+    for loan in range(4000):
+        amount, wait, due = rng.randrange(5000), rng.randrange(20, 60), rng.choice([day(0), CUTOFF])
+        fpd = "Si" if (amount > 2500) != (wait > 40) else "No"
+        rows.append((loan, 1, "A", Decimal(amount), due - timedelta(wait), due, fpd))
+    examples = fpd_examples(spark.createDataFrame(rows, FPD_SCHEMA))
+    scored = score_newer_loans(FPD_MODEL, examples, CUTOFF, str(tmp_path / "model")).toPandas()
+    assert (scored.label - scored.score).abs().max() < 0.1
+
+
+def test_backtest_bands_keep_equal_scores_together(spark):
+    rows = [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.5), (0, 0.2), (0, 0.1)]
+    bands = score_bands(spark.createDataFrame(rows, "label int, score double"), bands=3)
+    assert rows_of(bands) == [
+        pytest.approx((1, 4, 2, 0.5, 0.6, 0.5, 1.5)),
+        pytest.approx((3, 2, 0, 0.1, 0.15, 0.0, 0.0)),
+    ]
+
+
 @pytest.mark.parametrize("inputs", ["sample", "tangled"])
 def test_segments_are_converged_and_tighter_than_counting_late_periods(request, spark, inputs):
     data_dir = request.getfixturevalue(inputs)

@@ -16,7 +16,10 @@ from firstdue.catalogue import all_queries
 from tests.support.results import assert_same, expected, planned
 
 QUERIES = all_queries()
-INPUTS = ("sample", "tangled", "empty")
+
+# The smaller sample has no renumbered never-payer, so comparing on it would prove little.
+REALISTIC = dict.fromkeys(QUERIES, "sample") | {"never_payer_aliases": "large"}
+CASES = [(name, inputs) for name in QUERIES for inputs in (REALISTIC[name], "tangled", "empty")]
 
 # Estimates and models have no exact statement; their own tests hold them to their error bounds.
 ESTIMATES = {
@@ -24,6 +27,7 @@ ESTIMATES = {
     "approx_late_customers",
     "approx_arrears_quantiles",
     "fpd_score",
+    "fpd_score_backtest",
     "never_pay_score",
     "repayment_segments",
     "origination_anomalies",
@@ -66,8 +70,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("inputs", INPUTS)
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize(("name", "inputs"), CASES)
 def test_query(request, results, name, inputs):
     result, plans = results[name, inputs].result()
     assert [plan for plan in plans if UNSCALABLE.search(plan)] == []

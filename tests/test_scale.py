@@ -98,9 +98,10 @@ def test_repeat_rows_numbers_every_copy_across_pieces(spark, spread):
     assert rows_of(repeat_rows(frame, "copies", spread)) == ordered(wanted)
 
 
-def test_repeat_rows_spreads_a_large_count(cluster):
-    one = cluster.range(1).withColumn("copies", F.lit(10 * ROWS))
-    assert largest_share(repeat_rows(one, "copies", spread=True)) < 0.2
+@pytest.mark.parametrize(("rows", "copies"), [(1, 10 * ROWS), (ROWS, 1)])
+def test_repeat_rows_spreads_large_counts_and_equal_rows(cluster, rows, copies):
+    equal = cluster.range(0, rows, numPartitions=200).select(F.lit(copies).alias("copies"))
+    assert largest_share(repeat_rows(equal, "copies", spread=True)) < 0.2
 
 
 @pytest.mark.parametrize(
