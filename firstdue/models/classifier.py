@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -10,6 +12,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstdue.sources import files
+
+log = logging.getLogger(__name__)
+
 UNKNOWN = "unknown"
 
 # Each coefficient is expected to shift the log-odds by about this much. A category needs some
@@ -28,15 +34,18 @@ class Classifier:
     categories: tuple[str, ...]
     numbers: tuple[str, ...]
 
-    def fit(self, examples: DataFrame, path: str) -> None:
-        """Learn from all `examples` and store the model, in place of any earlier one."""
+    def fit(self, examples: DataFrame, folder: str) -> str:
+        """Learn from all `examples`, store the model beside earlier ones, and return its path."""
         # Half a case of each outcome keeps the fit defined when examples lack one, or are absent.
         prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
             F.col("id").alias("label"), F.lit(0.5).alias("weight")
         )
         weighted = examples.withColumn("weight", F.lit(1.0))
         training = self._filled(weighted.unionByName(prior, allowMissingColumns=True))
-        self._pipeline(_penalty(training)).fit(training).write().overwrite().save(path)
+        path = files.join(folder, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        self._pipeline(_penalty(training)).fit(training).save(path)
+        log.info("stored the model in %s", path)
+        return path
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the stored model's probability of label 1 as `score`."""

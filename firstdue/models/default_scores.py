@@ -88,10 +88,12 @@ def never_pay_examples(
     )
 
 
-def score_newer_loans(model: Classifier, examples: DataFrame, cutoff: date, path: str) -> DataFrame:
+def score_newer_loans(
+    model: Classifier, examples: DataFrame, cutoff: date, folder: str
+) -> DataFrame:
     """Fit on the loans first due before `cutoff`, store the model, and score the rest with it."""
     examples = materialize(examples)
-    model.fit(examples.where(F.col("first_due") < cutoff), path)
+    path = model.fit(examples.where(F.col("first_due") < cutoff), folder)
     return model.score(examples.where(F.col("first_due") >= cutoff), path)
 
 

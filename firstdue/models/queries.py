@@ -18,7 +18,7 @@ def fpd_score(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -
         default_scores.FPD_MODEL,
         default_scores.fpd_examples(run.fpd_result),
         cutoff=date(run.config.as_of.year, 1, 1),
-        path=run.warehouse.path("fpd_model"),
+        folder=run.warehouse.path("fpd_models"),
     ).select(*HOLDING, "label", "score")
 
 
@@ -38,7 +38,7 @@ def never_pay_score(spark: SparkSession, data_dir: str, options: Options = DEFAU
             run.default_mart, run.conform_history, run.config, run.hot_holdings
         ),
         cutoff=date(run.config.as_of.year, 1, 1),
-        path=run.warehouse.path("never_pay_model"),
+        folder=run.warehouse.path("never_pay_models"),
     ).select(*HOLDING, "label", "early_dpd", "score")
 
 

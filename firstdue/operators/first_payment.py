@@ -141,7 +141,7 @@ def observation_sequence(
         .withColumn("earlier", F.sum("copies").over(in_order) - F.col("copies"))
     )
     seq = (F.col("earlier") + F.col("copy")).cast("int")
-    return repeat_rows(blocks, "copies", spread=bool(hot_loans)).select(
+    return repeat_rows(blocks, "copies", spread=hot_loans.can_match).select(
         *HOLDING, "first_due", seq.alias("seq"), "obs_date", "obs_dpd", "day_offset"
     )
 

@@ -47,7 +47,7 @@ def fpd_spd(fpd: DataFrame, spd: DataFrame, hot: HotKeys) -> DataFrame:
     joined = fpd.join(counted, match, "left").select(
         *FPD_SPD_COLUMNS, F.coalesce("copies", F.lit(1)).alias("copies")
     )
-    return repeat_rows(joined, "copies", spread=bool(hot)).drop("copy")
+    return repeat_rows(joined, "copies", spread=hot.can_match).drop("copy")
 
 
 def takes_spd_test(defaulted_first: Column, config: ScreeningConfig) -> Column:

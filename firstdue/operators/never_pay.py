@@ -50,7 +50,7 @@ _SNAPSHOT_ORDER = [
 def latest_state(portfolio: DataFrame, last_day_rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Every snapshot with each of its holding's last observations. Nothing is deduplicated."""
     states = lookup_join(portfolio, last_day_rows, HOLDING, hot=hot)
-    return repeat_rows(states, "copies", spread=bool(hot)).select(STATE_COLUMNS)
+    return repeat_rows(states, "copies", spread=hot.can_match).select(STATE_COLUMNS)
 
 
 def loan_standing(portfolio: DataFrame, summary: DataFrame, config: ScreeningConfig) -> DataFrame:

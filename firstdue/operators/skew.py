@@ -13,6 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstdue.functions.columns import all_known
 from firstdue.session import shuffle_partitions
 
 SAMPLE_SHARE = 0.01
@@ -34,23 +35,26 @@ class HotKeys:
 
     Attributes:
         pieces: For the hash of each hot key, the number of pieces that its rows are cut into.
+        can_match: Whether any of them is free of nulls, and so can find a partner in a join.
     """
 
     columns: Sequence[str] = ()
     pieces: Mapping[int, int] = field(default_factory=dict)
+    can_match: bool = False
 
     @classmethod
     def find(cls, sample: DataFrame, columns: Sequence[str]) -> HotKeys:
         """The hottest keys of a `key_sample`. Any others are left to adaptive execution."""
         hottest = (
-            sample.groupBy(F.xxhash64(*columns).alias("key"))
+            sample.groupBy(F.xxhash64(*columns).alias("key"), all_known(*columns).alias("known"))
             .agg((F.count("*") / (SAMPLE_SHARE * ROWS_PER_PIECE)).alias("pieces"))
             .where(F.col("pieces") > 1)
             .orderBy(F.desc("pieces"))
             .take(MOST_SALTED_KEYS)
         )
         tasks = shuffle_partitions(sample.sparkSession)
-        return cls(columns, {row.key: min(ceil(row.pieces), tasks) for row in hottest})
+        pieces = {row.key: min(ceil(row.pieces), tasks) for row in hottest}
+        return cls(columns, pieces, can_match=any(row.known for row in hottest))
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -91,16 +95,16 @@ def lookup_join(
     casts = {key: F.col(key).try_cast(ours[key]) for key in keys if ours[key] != theirs[key]}
     if casts:
         lookup = lookup.withColumns(casts)
-    one_route = every_route = F.hash(*keys)
+    route = F.hash(*keys)
     if hot:
         pieces = hot.piece_count()
-        one_route = F.hash(*keys).bitwiseXOR(F.spark_partition_id() % pieces)
-        salts = F.sequence(F.lit(0), pieces - 1)
-        every_route = F.explode(F.transform(salts, lambda salt: F.hash(*keys).bitwiseXOR(salt)))
+        rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        route = route.bitwiseXOR(F.col("_salt"))
     return (
-        rows.withColumn("_route", one_route)
-        .join(lookup.withColumn("_route", every_route), [*keys, "_route"], how)
-        .drop("_route")
+        rows.withColumn("_route", route)
+        .join(lookup.withColumn("_route", route), [*keys, "_route"], how)
+        .drop("_route", "_salt")
     )
 
 

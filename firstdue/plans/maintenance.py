@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,12 @@ from firstdue.operators.mart import mart_changes
 from firstdue.operators.rows import greatest_row
 from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import concurrently
-from firstdue.sources import files
 from firstdue.sources.partitioned import MonthlyTable, write_partitions
 from firstdue.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+CLOSE = "snapshot_date"
 MART = "default_mart"
 MART_CHANGES = "mart_changes"
 
@@ -94,22 +97,16 @@ def backfill_portfolio(
 ) -> DataFrame:
     """Reload the closes from `first` through `last` in the portfolio stored by close.
 
-    Files of other closes are not touched. A stored close in the range that `portfolio` no longer
-    has is emptied. Returns the whole table as stored.
+    Files of other closes are not touched, and no close is ever removed: a stored one in the range
+    that `portfolio` no longer has is reported in a warning. Returns the whole table as stored.
     """
-    spark, path = warehouse.spark, warehouse.path("portfolio_by_close")
-    close = F.col("snapshot_date")
-    reloaded = portfolio.where(close.between(first, last))
-    withdrawn = []
-    if files.exists(spark, path):
-        stored = spark.read.schema(portfolio.schema).parquet(path).where(close.between(first, last))
-        before, after = (rows.select(close).distinct() for rows in (stored, reloaded))
-        withdrawn = before.subtract(after).collect()
-    write_partitions(reloaded, path, "snapshot_date")
-    for (day,) in withdrawn:
-        nothing = reloaded.drop("snapshot_date").limit(0)
-        nothing.write.parquet(files.join(path, f"snapshot_date={day}"), mode="overwrite")
-    return spark.read.schema(portfolio.schema).parquet(path).select(portfolio.columns)
+    path, in_range = warehouse.path("portfolio_by_close"), F.col(CLOSE).between(first, last)
+    write_partitions(portfolio.where(in_range), path, CLOSE)
+    stored = warehouse.spark.read.schema(portfolio.schema).parquet(path).select(portfolio.columns)
+    kept, loaded = (rows.where(in_range).select(CLOSE).distinct() for rows in (stored, portfolio))
+    for (close,) in kept.subtract(loaded).collect():
+        log.warning("close %s was not reloaded and keeps its earlier rows in %s", close, path)
+    return stored
 
 
 def portfolio_totals(portfolio: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from firstdue.config import ScreeningConfig
 from firstdue.functions.columns import HOLDING
 from firstdue.operators import first_payment, history, mart, never_pay, portfolio, second_payment
 from firstdue.operators.rows import union_all
-from firstdue.operators.skew import HotKeys, key_sample
+from firstdue.operators.skew import NONE_KNOWN, HotKeys, key_sample
 from firstdue.session import concurrently
 from firstdue.sources.inputs import Inputs
 from firstdue.sources.schemas import CARDS, FINANCE, HISTORY, RETAIL
@@ -33,7 +33,7 @@ class Screening:
     """The stages of one run as DataFrames, each built when it is first asked for.
 
     Stages are lazy plans, unless `share` has marked them as having several readers. Asking for a
-    stage computes the shared ones that it reads, and looks for hot keys if it has to join raw rows.
+    stage computes the shared ones that it reads, and a few small figures that shape its joins.
     """
 
     def __init__(self, inputs: Inputs, config: ScreeningConfig) -> None:
@@ -142,16 +142,16 @@ class Screening:
             for source in (*portfolio.FEEDS, HISTORY)
         )
 
-    @stage
-    def hot_holdings(self) -> HotKeys:
-        """The holdings with so many raw rows that joins have to salt them."""
-        return HotKeys.find(self.sampled_holdings, HOLDING)
-
     @stage
     def hot_loans(self) -> HotKeys:
-        """The same for the few joins on the loan alone."""
+        """The loans with so many raw rows that joins have to salt them."""
         return HotKeys.find(self.sampled_holdings, ["loan_id"])
 
+    @stage
+    def hot_holdings(self) -> HotKeys:
+        """The same for holdings. Without a hot loan there are none, which spares a second scan."""
+        return HotKeys.find(self.sampled_holdings, HOLDING) if self.hot_loans else NONE_KNOWN
+
     @stage
     def portfolio_build(self) -> DataFrame:
         """All snapshots with their effective first due date."""

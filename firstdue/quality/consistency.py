@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firstdue.functions.columns import HOLDING, all_known
 from firstdue.functions.dates import days_since
 from firstdue.operators.history import daily_dpd
-from firstdue.operators.portfolio import at_closes
+from firstdue.operators.portfolio import at_closes, in_loan_range_of
 from firstdue.operators.rows import union_labelled
 from firstdue.operators.skew import HotKeys, lookup_join
 
@@ -27,7 +27,7 @@ def card_due_mismatch(cards: DataFrame, inferred: DataFrame) -> DataFrame:
         cards.where(all_known(*HOLDING))
         .select(*HOLDING, reported)
         .distinct()
-        .join(inferred, HOLDING, "left")
+        .join(inferred.where(in_loan_range_of(cards)), HOLDING, "left")
         .withColumns({"kind": kind, "gap_days": days_since(effective, reported)})
         .where(all_known("kind"))
     )

@@ -49,7 +49,7 @@ def validate_inputs(inputs: Inputs, config: ScreeningConfig, warehouse: Warehous
 
     The rules are evaluated once, while quarantining; the counts come from the quarantine.
     """
-    inputs.check_schemas()
+    inputs.check_schemas(SOURCES)
     quarantine = warehouse.section("quarantine")
 
     def validate(source: str) -> DataFrame:

@@ -6,7 +6,7 @@ import hashlib
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +69,11 @@ class Inputs(ABC):
         """Dated observations of days past due, for all three feeds."""
         return self.scan(HISTORY)
 
-    def check_schemas(self) -> None:
+    def check_schemas(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Fail, naming every column that is missing or has another type than declared."""
         problems = [
             problem
-            for name in SCHEMAS
+            for name in names
             for problem in schema_problems(name, self.delivered_schema(name))
         ]
         if problems:

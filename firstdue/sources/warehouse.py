@@ -45,8 +45,14 @@ class Warehouse:
         return f"{self.database}.{_identifier(name)}"
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store `rows` in place of any earlier table, and return them as stored."""
-        files.write_note(self.spark, self._receipt_path(name), {})
+        """Store `rows` in place of any earlier table, and return them as stored.
+
+        A folder that is in the way but was never a table of this warehouse is left alone.
+        """
+        receipt = self._receipt_path(name)
+        if files.exists(self.spark, self.path(name)) and not files.exists(self.spark, receipt):
+            raise FileExistsError(f"{self.path(name)} exists and is not a table of this warehouse")
+        files.write_note(self.spark, receipt, {})
         self._create_database()
         rows.write.saveAsTable(
             self.table_name(name), format="parquet", mode="overwrite", path=self.path(name)

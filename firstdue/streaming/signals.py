@@ -121,33 +121,37 @@ class NeverPayWatch(PortfolioJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # State is committed only when its output is read to the end, which a join need not do.
+        with ScratchFolder(self.spark) as scratch:
+            changed = self._verdicts(scratch.store(batch))
+            changed = changed.withColumn("batch", F.lit(batch_id).cast("bigint"))
+            changed.write.parquet(self._changes_path(batch_id), mode="overwrite")
+        self.current.merge(self.changes(batch_id), self._newest)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The holdings that one batch touched, as they stood after it."""
+        return read_or_empty(self.spark, self.SCHEMA, self._changes_path(batch_id))
+
+    def result(self) -> DataFrame:
+        return self.current.read().drop("batch")
+
+    def _verdicts(self, states: DataFrame) -> DataFrame:
         seen, arrears = sighting_day("latest"), sighting_dpd("latest")
         unclear = F.col("last_unclear_date")
         paid = indicator(unclear.isNull() | (unclear < F.col("first_due")))
         age = days_since(seen, "first_due")
-        unpaid = never_paid(paid, age, arrears, self.config.tolerance_days)
-        changed = (
-            batch.join(self.due_dates, HOLDING)
-            .where(seen >= F.col("first_due"))
+        return (
+            self.due_dates.join(states, HOLDING)
+            .where(age >= 0)
             .select(
                 *HOLDING,
                 "first_due",
                 seen.alias("last_obs_date"),
                 arrears.alias("latest_dpd"),
                 paid.alias("paid_in_window"),
-                flag(unpaid).alias("never_pay"),
-                F.lit(batch_id).cast("bigint").alias("batch"),
+                flag(never_paid(paid, age, arrears, self.config.tolerance_days)).alias("never_pay"),
             )
         )
-        changed.write.parquet(self._changes_path(batch_id), mode="overwrite")
-        self.current.merge(self.changes(batch_id), self._newest)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The holdings that one batch touched, as they stood after it."""
-        return read_or_empty(self.spark, self.SCHEMA, self._changes_path(batch_id))
-
-    def result(self) -> DataFrame:
-        return self.current.read().drop("batch")
 
     def _changes_path(self, batch_id: int) -> str:
         return files.join(self.folder.path("changes"), f"batch_{batch_id}")

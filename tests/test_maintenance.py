@@ -97,7 +97,7 @@ def test_upsert_that_stopped_while_replacing_a_month_loses_nothing(spark, wareho
     assert data_files(f"{current.table.path}/month=202404") == april != []
 
 
-def test_backfill_replaces_only_its_range(warehouse, run):
+def test_backfill_replaces_only_its_range(warehouse, run, caplog):
     portfolio, first, last = run.portfolio_build, date(2025, 1, 1), date(2025, 8, 8)
 
     def earlier_files():
@@ -108,5 +108,6 @@ def test_backfill_replaces_only_its_range(warehouse, run):
     for _ in range(2):
         assert_same(backfill_portfolio(warehouse, portfolio, first, last), portfolio)
     withdrawn = portfolio.where(F.col("snapshot_date") != date(2025, 1, 31))
-    assert_same(backfill_portfolio(warehouse, withdrawn, first, last), withdrawn)
+    assert_same(backfill_portfolio(warehouse, withdrawn, first, last), portfolio)
+    assert [message[:16] for message in caplog.messages] == ["close 2025-01-31"]
     assert earlier_files() == before != []

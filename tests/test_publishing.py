@@ -154,3 +154,12 @@ def test_kept_statistics_are_exact_or_close(spark, sample):
 def test_names_cannot_leave_the_warehouse(run, name):
     with pytest.raises(ValueError, match="not a valid"):
         run.warehouse.path(name)
+
+
+def test_a_folder_that_is_not_ours_is_never_replaced(spark, tmp_path):
+    theirs = tmp_path / "default_mart" / "notes.txt"
+    theirs.parent.mkdir()
+    theirs.touch()
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, tmp_path).replace("default_mart", spark.range(1))
+    assert theirs.exists()

@@ -13,7 +13,7 @@ from firstdue.operators import skew
 from firstdue.operators.rows import ordered_output
 from firstdue.operators.skew import HotKeys, key_sample, lookup_join, repeat_rows
 from firstdue.plans.options import DEFAULTS
-from firstdue.sources.schemas import SCHEMAS
+from firstdue.sources.schemas import HISTORY, SCHEMAS
 from tests.support.results import assert_same, executed, expected, ordered, planned, rows_of
 
 ROWS = 600_000
@@ -143,6 +143,14 @@ def test_portfolio_reads_each_feed_once_within_its_date_ranges(cluster, tangled)
         assert all(f"GreaterThanOrEqual({column}," in filters for filters in feeds)
 
 
+def test_portfolio_reads_only_the_history_in_the_cards_id_range(cluster, sample):
+    cards = FolderInputs(cluster, sample).cards
+    portfolio = DEFAULTS.screening(cluster, sample).portfolio_build
+    [filters] = [filters for name, _, filters in scans(portfolio) if name == HISTORY]
+    lowest = int(re.search(r"GreaterThanOrEqual\(loan_id,(\d+)\)", filters)[1])
+    assert lowest >= cards.agg(F.min("loan_id")).first()[0]
+
+
 def test_late_days_read_four_columns_of_the_late_rows(cluster, tangled):
     [(_, columns, filters)] = scans(DEFAULTS.screening(cluster, tangled).late_days)
     assert columns == {"loan_id", "customer_id", "obs_date", "obs_dpd"}

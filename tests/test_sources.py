@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firstdue import CatalogInputs, FolderInputs, Options, Screening
 from firstdue.plans.options import DEFAULTS
 from firstdue.quality.queries import input_validation
-from firstdue.sources.schemas import CALENDAR, HISTORY, RETAIL, SCHEMAS, SchemaMismatchError
+from firstdue.sources.schemas import HISTORY, RETAIL, SCHEMAS, SchemaMismatchError
 from firstdue.sources.scratch import ScratchFolder, shared_folder
 from tests.support.inputs import write_inputs
 from tests.support.loans import observation
@@ -40,11 +40,13 @@ def test_catalog_tables_may_have_their_own_names_and_types(spark, tangled):
 
 def test_validation_names_every_schema_mismatch(spark, tmp_path):
     data_dir = write_inputs(tmp_path, {})
-    pq.write_table(pa.table({"close_date": ["2024-01-31"]}), tmp_path / f"{CALENDAR}.parquet")
+    path = tmp_path / f"{RETAIL}.parquet"
+    retail = pq.read_table(path).drop_columns(["dpd", "amount"])
+    pq.write_table(retail.append_column("DPD", pa.array([], pa.string())), path)
     with pytest.raises(SchemaMismatchError) as error:
         input_validation(spark, data_dir)
     assert str(error.value) == (
-        "reporting_calendar.close_date is string, expected date; reporting_calendar.flag is missing"
+        "retail_snapshots.dpd is string, expected int; retail_snapshots.amount is missing"
     )
 
 
