@@ -62,7 +62,15 @@ def never_pay_distance(held: DataFrame, suspects: DataFrame) -> DataFrame:
     def node(name: str) -> Column:
         return F.struct(F.lit(name == "loan_id").alias("is_loan"), F.col(name).alias("id"))
 
-    edges = held.where(_is_shared()).select(node("customer_id"), node("loan_id")).toDF("a", "b")
+    # Two people often share several loans. Keeping one leaves a chain of such couples a plain one.
+    couples = (
+        held.where((F.col("holders") == 2) & (F.col("customer_id") != F.col("first_holder")))
+        .groupBy("first_holder", "customer_id")
+        .agg(F.min("loan_id").alias("loan_id"))
+        .select("loan_id", F.explode(F.array("first_holder", "customer_id")))
+    )
+    links = held.where(F.col("holders") > 2).select(HOLDING).union(couples)
+    edges = links.select(node("customer_id"), node("loan_id")).toDF("a", "b")
     nearest = nearest_source(edges, suspects.select(node("customer_id").alias("node")))
     return nearest.where(~F.col("node.is_loan")).select(
         F.col("node.id").alias("customer_id"),

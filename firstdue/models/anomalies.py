@@ -24,8 +24,9 @@ from firstdue.sources.scratch import materialize
 
 TRAITS = ("amount", "wait_days", "holders", "recent_loans")
 
-# A bin is common if it holds at least this share of what the fullest one holds.
+# A bin is common if it holds this share of what the fullest one holds, and this many loans.
 COMMON_SHARE_OF_PEAK = 0.02
+COMMON_LOANS = 3
 
 # The source systems write this day where they have no due date.
 NO_DATE = date(1900, 1, 1)
@@ -67,16 +68,16 @@ def origination_anomalies(loans: DataFrame) -> DataFrame:
     """
     loans = materialize(loans)
     histograms = _rarities(loans)
-    bits = {trait: F.coalesce(F.col("rarities")[_bin(trait)], F.lit(0.0)) for trait in TRAITS}
+    points = {trait: F.coalesce(F.col("rarities")[_bin(trait)], F.lit(0.0)) for trait in TRAITS}
     rarest = F.greatest(
-        *(F.struct(bits[trait].alias("bits"), F.lit(trait).alias("trait")) for trait in TRAITS)
+        *(F.struct(points[trait].alias("points"), F.lit(trait).alias("trait")) for trait in TRAITS)
     )
     scored = loans.join(
         F.broadcast(histograms), F.col("product").eqNullSafe(F.col("peers")), "left"
     ).select(
         *loans.columns,
-        sum(bits.values()).alias("score"),
-        F.when(rarest["bits"] > 0, rarest["trait"]).alias("main_reason"),
+        sum(points.values()).alias("score"),
+        F.when(rarest["points"] > 0, rarest["trait"]).alias("main_reason"),
     )
     return rank_descending(materialize(scored), ["score"], "rank")
 
@@ -86,7 +87,8 @@ def _rarities(loans: DataFrame) -> DataFrame:
     number, count = F.col("bin.number"), F.col("count")
     histogram = Window.partitionBy("peers", "bin.trait")
     peak = F.max(count).over(histogram)
-    common = F.when(count >= F.col("peak") * COMMON_SHARE_OF_PEAK, number)
+    enough = F.greatest(F.col("peak") * COMMON_SHARE_OF_PEAK, F.lit(COMMON_LOANS))
+    common = F.when(count >= F.least(enough, "peak"), number)
     from_below = number - F.max(common).over(histogram.orderBy(number))
     from_above = F.min(common).over(histogram.orderBy(number.desc())) - number
     bins = F.explode(F.array(*map(_bin, TRAITS)))

@@ -21,9 +21,9 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], go_on: Col
     state = folder.store(state)
     while True:
         superseded, folder = folder, ScratchFolder(state.sparkSession)
-        state, measured = folder.store_and_measure(step(state), go_on=go_on)
+        state = folder.store(step(state))
         superseded.release()
-        if not measured["go_on"]:
+        if not state.agg(go_on).first()[0]:
             return state
 
 

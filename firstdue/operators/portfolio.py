@@ -90,8 +90,8 @@ def conform_feed(
 def in_loan_range_of(rows: DataFrame) -> Column:
     """Whether a loan id lies between the smallest and the greatest in `rows`, which are read now.
 
-    A feed tends to number its loans in a range of its own. As a filter before a join with that
-    feed, this sinks to the history's scan and keeps the other feeds' loans out of its shuffle.
+    As a filter before a join with `rows`, this loses nothing that could match. A feed tends to
+    number its loans in a range of its own, so it keeps other feeds' history out of the shuffle.
     """
     lowest, highest = rows.agg(F.min("loan_id"), F.max("loan_id")).first()
     return F.col("loan_id").between(F.lit(lowest), F.lit(highest))

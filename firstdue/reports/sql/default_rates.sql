@@ -5,9 +5,9 @@ SELECT ['month_product', 'month', 'product', 'all'][grouping(report_year, produc
        count(*) FILTER (fpd = 'Si') AS fpd_loans,
        count(*) FILTER (spd = 'Si') AS spd_loans,
        count(*) FILTER (never_pay = 'Si') AS never_pay_loans,
-       avg((fpd = 'Si')::INT) AS fpd_rate,
-       avg((spd = 'Si')::INT) AS spd_rate,
-       avg((never_pay = 'Si')::INT) AS never_pay_rate
+       fpd_loans / nullif(count(fpd), 0) AS fpd_rate,
+       spd_loans / nullif(count(spd), 0) AS spd_rate,
+       never_pay_loans / nullif(count(never_pay), 0) AS never_pay_rate
 FROM default_mart
 GROUP BY GROUPING SETS (
     (report_year, report_month, product), (report_year, report_month), (product), ()

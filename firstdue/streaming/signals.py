@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstdue.functions.columns import HOLDING, all_known
@@ -14,22 +14,39 @@ from firstdue.operators.rows import greatest_row
 from firstdue.plans.publishing import PublishedScreening
 from firstdue.sources import files
 from firstdue.sources.partitioned import MonthlyTable, read_or_empty
-from firstdue.sources.scratch import ScratchFolder, materialize
+from firstdue.sources.scratch import ScratchFolder
 from firstdue.streaming.job import LARGE_STATE, StreamJob
 
 
 class PortfolioJob(StreamJob):
-    """A job that needs each holding's earliest due dates, fixed when the job first starts."""
+    """A job that needs each holding's earliest due date for the first and the second payment.
 
-    due_dates: DataFrame | None = None
+    The dates are stored with the job. A later start adds those of new holdings but keeps the ones
+    that the job's results already rest on, even if the portfolio has restated them since.
+    """
+
+    DUE_DATES = "loan_id bigint, customer_id bigint, signal string, due_date date"
+
+    def __init__(self, run: PublishedScreening) -> None:
+        super().__init__(run)
+        self._is_prepared = False
 
     def prepare(self) -> None:
-        if self.due_dates is None:
-            self.due_dates = materialize(
-                self.run.portfolio_build.where(all_known(*HOLDING))
-                .groupBy(*HOLDING)
-                .agg(F.min("first_due").alias("first_due"), F.min("second_due").alias("second_due"))
-            )
+        if self._is_prepared:
+            return
+        new_dates = (
+            self.run.portfolio_build.groupBy(*HOLDING)
+            .agg(F.min("first_due").alias("fpd"), F.min("second_due").alias("spd"))
+            .unpivot(HOLDING, None, "signal", "due_date")
+            .where(all_known(*HOLDING, "due_date"))
+            .join(self.due_dates(), [*HOLDING, "signal"], "left_anti")
+        )
+        new_dates.write.parquet(self.folder.path("due_dates"), mode="append")
+        self._is_prepared = True
+
+    def due_dates(self) -> DataFrame:
+        """The stored dates, one per holding and signal."""
+        return read_or_empty(self.spark, self.DUE_DATES, self.folder.path("due_dates"))
 
 
 class DefaultAlerts(PortfolioJob):
@@ -46,8 +63,7 @@ class DefaultAlerts(PortfolioJob):
         self.alerts = MonthlyTable(
             self.spark,
             self.folder.path("alerts"),
-            "loan_id bigint, customer_id bigint, signal string, due_date date, "
-            "first_late_date date, min_dpd int",
+            f"{self.DUE_DATES}, first_late_date date, min_dpd int",
             day="due_date",
         )
 
@@ -56,22 +72,13 @@ class DefaultAlerts(PortfolioJob):
         return late.select(*OBSERVATION, "obs_dpd")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def window(signal: str, due: str, days: int) -> Column:
-            holds = days_since("obs_date", due).between(0, days)
-            return F.struct(
-                F.lit(signal).alias("signal"), F.col(due).alias("due_date"), holds.alias("holds")
-            )
-
-        windows = F.array(
-            window("fpd", "first_due", self.config.fpd_window_days),
-            window("spd", "second_due", self.config.spd_window_days),
+        window_days = F.when(F.col("signal") == "fpd", self.config.fpd_window_days).otherwise(
+            self.config.spd_window_days
         )
         triggers = (
             late_days(batch)
-            .join(self.due_dates, HOLDING)
-            .select(*HOLDING, F.inline(windows), "obs_date", "obs_dpd")
-            .where("holds")
-            .drop("holds")
+            .join(self.due_dates(), HOLDING)
+            .where(days_since("obs_date", "due_date").between(0, window_days))
             .withColumnsRenamed({"obs_date": "first_late_date", "obs_dpd": "min_dpd"})
         )
         with ScratchFolder(self.spark) as scratch:
@@ -141,7 +148,10 @@ class NeverPayWatch(PortfolioJob):
         paid = indicator(unclear.isNull() | (unclear < F.col("first_due")))
         age = days_since(seen, "first_due")
         return (
-            self.due_dates.join(states, HOLDING)
+            self.due_dates()
+            .where(F.col("signal") == "fpd")
+            .withColumnRenamed("due_date", "first_due")
+            .join(states, HOLDING)
             .where(age >= 0)
             .select(
                 *HOLDING,

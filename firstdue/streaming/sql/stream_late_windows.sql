@@ -8,7 +8,7 @@ WITH placed AS (
 )
 SELECT window_start, if(label = 'TARJETA DE CREDITO', label, m.family) AS product,
        count(*) AS row_count, count(*) FILTER (obs_dpd > 0) AS past_due_rows,
-       avg((obs_dpd > 0)::INT) AS past_due_share, max(obs_dpd) AS max_dpd
+       count(*) FILTER (obs_dpd > 0) / count(*) AS past_due_share, max(obs_dpd) AS max_dpd
 FROM placed
 LEFT JOIN product_mapping m ON m.alias = label
 GROUP BY ALL

@@ -18,13 +18,13 @@ CHAIN = 1500
 @pytest.fixture
 def passes(monkeypatch):
     """A list that gains an entry for each pass that an algorithm makes."""
-    made, store = [], ScratchFolder.store_and_measure
+    made, release = [], ScratchFolder.release
 
-    def counted(folder, rows, **measures):
+    def counted(folder):
         made.append(folder.path)
-        return store(folder, rows, **measures)
+        release(folder)
 
-    monkeypatch.setattr(ScratchFolder, "store_and_measure", counted)
+    monkeypatch.setattr(ScratchFolder, "release", counted)
     return made
 
 
@@ -64,7 +64,7 @@ def test_components_are_found_in_few_passes(spark, edges, passes):
     untidy = [*edges, *((b, a) for a, b in edges[::7]), (99_999, 99_999), (5, None)]
     found = connected_components(spark.createDataFrame(untidy, "a bigint, b bigint"))
     assert rows_of(found) == ordered(wanted.items())
-    assert len(passes) < 25
+    assert 0 < len(passes) < 25
 
 
 def test_nearest_source_crosses_long_chains_in_few_passes(spark, edges, passes):
@@ -75,7 +75,7 @@ def test_nearest_source_crosses_long_chains_in_few_passes(spark, edges, passes):
     )
     wanted = search(edges, sources)
     assert rows_of(found) == ordered((node, *label) for node, label in wanted.items())
-    assert len(passes) < 25
+    assert 0 < len(passes) < 25
 
 
 def test_pointers_are_followed_to_their_end_or_into_a_loop(spark, passes):
@@ -93,4 +93,4 @@ def test_pointers_are_followed_to_their_end_or_into_a_loop(spark, passes):
 
     found = follow_pointers(spark.createDataFrame(pointers.items(), "node bigint, next bigint"))
     assert rows_of(found) == ordered((node, to, *walk(node)) for node, to in pointers.items())
-    assert len(passes) < 15
+    assert 0 < len(passes) < 15

@@ -88,6 +88,19 @@ def test_late_row_revises_an_alert(one_loan):
     assert rows_of(feed.catch_up().result()) == [(1, 1001, "fpd", DUE, day(2), 2)]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "due"), [(DefaultAlerts, "due_date"), (NeverPayWatch, "first_due")]
+)
+def test_restart_learns_new_loans_and_keeps_known_due_dates(one_loan, tmp_path, job_type, due):
+    feed = one_loan(job_type)
+    feed.deliver(HISTORY, [observation(1, 5, 5)])
+    feed.catch_up()
+    restated = [Loan(1, (0, 0), "", reported_due=day(25)), Loan(2, (0, 0), "")]
+    write_inputs(tmp_path / "inputs", loan_tables(restated))
+    feed.deliver(HISTORY, [observation(1, 28, 3), observation(2, 28, 28)])
+    assert rows_of(feed.catch_up().result().select("loan_id", due)) == [(1, DUE), (2, DUE)]
+
+
 def test_late_row_counts_but_does_not_displace_a_newer_one(one_loan):
     feed = one_loan(NeverPayWatch)
     for row in (observation(1, 10, 0), observation(1, 3, 3)):
