@@ -86,7 +86,7 @@ def never_pay_result(spark: SparkSession, data_dir: str, options: Options = DEFA
 
 
 def mart_extract(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """The stored mart. If the warehouse lacks it, it is built without the other 12 tables."""
+    """This run's stored mart, built without the other 12 tables if the warehouse lacks it."""
     return options.screening(spark, data_dir).publish("default_mart")
 
 

@@ -47,13 +47,14 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of any earlier table, and return them as stored.
 
-        A folder that is in the way but was never a table of this warehouse is left alone.
+        A folder or catalog table that is in the way, but is not this warehouse's, is left alone.
         """
         receipt = self._receipt_path(name)
         if files.exists(self.spark, self.path(name)) and not files.exists(self.spark, receipt):
             raise FileExistsError(f"{self.path(name)} exists and is not a table of this warehouse")
+        if not self._is_registered(name):
+            self._create_database()
         files.write_note(self.spark, receipt, {})
-        self._create_database()
         rows.write.saveAsTable(
             self.table_name(name), format="parquet", mode="overwrite", path=self.path(name)
         )
@@ -62,7 +63,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """A stored table. One that the catalog has forgotten is registered again."""
         table = self.table_name(name)
-        if self.spark.catalog.tableExists(table):
+        if self._is_registered(name):
             self.spark.catalog.refreshTable(table)
             return self.spark.table(table)
         self._create_database()
@@ -75,17 +76,11 @@ class Warehouse:
 
     def has_statistics(self, name: str) -> bool:
         """Whether the catalog holds a row count for a registered table."""
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.table_name(name)}").collect()
-        return any(row.col_name == "Statistics" and "rows" in row.data_type for row in details)
+        return self._row_count(name) is not None
 
     def statistics(self, name: str) -> DataFrame:
         """Rows, nulls and estimated distinct values per column, as `analyze` kept them."""
         table = self.table_name(name)
-        row_count = (
-            self.spark.sql(f"DESCRIBE EXTENDED {table}")
-            .where(F.col("col_name") == "Statistics")
-            .select(F.regexp_extract("data_type", r"(\d+) rows", 1).try_cast("bigint"))
-        )
         facts = union_all(
             self.spark.sql(f"DESCRIBE EXTENDED {table} `{column}`").withColumn(
                 "column_name", F.lit(column)
@@ -98,7 +93,7 @@ class Warehouse:
             .agg(F.max(F.col("info_value").try_cast("bigint")))
             .select(
                 "column_name",
-                row_count.scalar().alias("row_count"),
+                F.lit(self._row_count(name)).cast("bigint").alias("row_count"),
                 F.col("num_nulls").alias("null_count"),
                 "distinct_count",
             )
@@ -116,6 +111,23 @@ class Warehouse:
             return receipt["run_id"]
         return None
 
+    def _is_registered(self, name: str) -> bool:
+        """Whether the catalog knows a table. Its name must not stand for any other folder."""
+        if not self.spark.catalog.tableExists(self.table_name(name)):
+            return False
+        location = self._details(name).get("Location")
+        if location != self.path(name):
+            raise FileExistsError(f"{self.table_name(name)} is in {location}, not this warehouse")
+        return True
+
+    def _row_count(self, name: str) -> int | None:
+        counted = re.search(r"(\d+) rows", self._details(name).get("Statistics", ""))
+        return int(counted[1]) if counted else None
+
+    def _details(self, name: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.table_name(name)}")
+        return {row.col_name: row.data_type for row in described.collect()}
+
     def _receipt_path(self, name: str) -> str:
         return files.join(self.root, "_receipts", f"{_identifier(name)}.json")
 

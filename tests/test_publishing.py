@@ -163,3 +163,14 @@ def test_a_folder_that_is_not_ours_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Warehouse(spark, tmp_path).replace("default_mart", spark.range(1))
     assert theirs.exists()
+
+
+def test_two_warehouses_cannot_share_a_catalog_table(spark, tmp_path):
+    ours, theirs = (Warehouse(spark, tmp_path / name, "contested") for name in ("a", "año 100%"))
+    for count in (1, 2):
+        theirs.replace("loans", spark.range(count))
+    with pytest.raises(FileExistsError):
+        ours.replace("loans", spark.range(3))
+    with pytest.raises(FileExistsError):
+        ours.read("loans")
+    assert theirs.read("loans").count() == 2

@@ -9,6 +9,7 @@ import pytest
 
 from firstdue import FolderInputs, Screening
 from firstdue.operators.mart import duplicate_loans
+from firstdue.reports.sensitivity import window_sweep
 from firstdue.sources.schemas import CALENDAR, CARDS, FINANCE, HISTORY, RETAIL
 from tests.support.inputs import write_inputs
 from tests.support.loans import CONFIG, DUE, Loan, day, loan_tables, observation
@@ -188,6 +189,23 @@ def test_windows_tolerance_and_aliases_are_parameters(inputs):
     assert (mart[16].product, mart[16].risk_class) == ("PRESTAMO AUTO", "Nunca pago")
 
 
+@pytest.mark.parametrize("exclusive", [False, True])
+def test_window_sweep_agrees_with_a_real_run_of_that_length(inputs, exclusive):
+    config = replace(CONFIG, spd_excludes_fpd=exclusive)
+    run = Screening(inputs, config)
+    swept = window_sweep(run.fpd_at_close, run.late_days, config, run.hot_loans, lengths=(2, 40))
+    rerun = Screening(inputs, replace(config, fpd_window_days=2, spd_window_days=2))
+    flags = [(row.fpd == "Si", row.spd == "Si") for row in rerun.default_mart.collect()]
+    first, second = map(sum, zip(*flags, strict=True))
+    assert rows_of(swept)[0] == (2, len(flags), first, second, flags.count((True, True)))
+
+
+def test_alias_into_the_card_family_takes_the_inferred_due_date(screen):
+    config = replace(CONFIG, product_aliases={"PRESTAMO PERSONAL": CONFIG.card_product})
+    run = screen(loan_tables([Loan(1, (0, 0), CURRENT, reported_due=day(5))]), config)
+    assert rows_of(run.portfolio_build.select("first_due")) == [(DUE,), (DUE,)]
+
+
 def test_first_window_counts_for_any_holder_and_second_only_for_its_own(screen):
     tables = loan_tables([Loan(1, (0, 0), CURRENT)])
     tables[HISTORY].append(observation(1, 30, 4, customer_id="9"))
