@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from firstdue.functions.columns import HOLDING, all_known
 from firstdue.operators.history import OBSERVATION, conform_history
 from firstdue.operators.portfolio import read_feed
-from firstdue.operators.skew import HotKeys, key_sample
 from firstdue.operators.windows import window_join
 from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import concurrently
@@ -25,9 +24,8 @@ _OBSERVED = [*OBSERVATION, "obs_dpd"]
 def card_conflicts(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
     """The distinct snapshots and observations, of that day or just before, of which one is late."""
     windows = snapshots.withColumn("since", F.date_sub("snapshot_date", LOOKBACK_DAYS))
-    hot = HotKeys.find(key_sample(observations), HOLDING)
     return (
-        window_join(observations, windows, HOLDING, "since", LOOKBACK_DAYS, hot)
+        window_join(observations, windows, HOLDING, "since", LOOKBACK_DAYS)
         .where((F.col("dpd") > 0) != (F.col("obs_dpd") > 0))
         .select(*_SNAPSHOT, "obs_date", "obs_dpd")
         .distinct()
@@ -37,8 +35,8 @@ def card_conflicts(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
 class CardConflicts(StreamJob):
     """Keeps the `card_conflicts` between two streams, either of which may lag by any time.
 
-    Both sides are stored by month, and a batch works out anew the months that it can affect.
-    Conflicts are a set, so rows that a repeated batch stores twice do no harm.
+    A batch stores the distinct rows of both sides by month, and works out anew the months that it
+    can affect. Conflicts are a set, so rows that another batch stores again do no harm.
     """
 
     name = "card_conflicts"
@@ -62,12 +60,15 @@ class CardConflicts(StreamJob):
         return snapshots.unionByName(observations, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        def side(columns: list[str]) -> DataFrame:
+            return batch.select(columns).where(all_known(*columns)).distinct()
+
         seen = F.coalesce("snapshot_date", "obs_date")
         affected, *_ = concurrently(
             self.spark,
             lambda: months_of(batch, seen, F.date_add("obs_date", LOOKBACK_DAYS)),
-            lambda: self.snapshots.append(batch.select(_SNAPSHOT).where(all_known(*_SNAPSHOT))),
-            lambda: self.observations.append(batch.select(_OBSERVED).where(all_known(*_OBSERVED))),
+            lambda: self.snapshots.append(side(_SNAPSHOT)),
+            lambda: self.observations.append(side(_OBSERVED)),
         )
         observations = self.observations.read(affected | set(map(month_before, affected)))
         self.conflicts.replace_months(card_conflicts(self.snapshots.read(affected), observations))
