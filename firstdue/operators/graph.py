@@ -1,17 +1,18 @@
 """Graph algorithms as repeated joins and aggregates.
 
-All run until they have converged, however long the chains. No neighbourhood is ever gathered in
-one task, and each pass is stored in the shared folder, so a lost executor repeats only that pass.
+All run until they have converged, however long the chains. Hubs, which passes may create,
+are salted. Each pass is stored in the shared folder, so a lost executor repeats only that pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdue.operators.skew import lookup_join
+from firstdue.operators.skew import HotKeys, key_sample, lookup_join
 from firstdue.sources.scratch import ScratchFolder, materialize
 
 
@@ -36,9 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def move_to_parents(links: DataFrame) -> DataFrame:
-        parents = links.groupBy("high").agg(F.min("low").alias("high_parent"))
-        joined = lookup_join(links, parents, ["high"])
-        joined = lookup_join(joined, parents.toDF("low", "low_parent"), ["low"], "left")
+        parents = links.groupBy("high").min("low")
+        ends = key_sample(links).select(F.explode(F.array("high", "low")).alias("node"))
+        hubs, joined = HotKeys.find(ends, ["node"]), links
+        for end in ("high", "low"):
+            parent = parents.toDF(end, f"{end}_parent")
+            joined = lookup_join(joined, parent, [end], "left", replace(hubs, columns=[end]))
         holds_parent = F.col("low") == F.col("high_parent")
         one = F.when(holds_parent, F.col("high")).otherwise(F.col("high_parent"))
         other = F.coalesce("low_parent", "low")
@@ -66,7 +70,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     def jump(paths: DataFrame) -> DataFrame:
         ahead = paths.select("node", F.struct("end", "hops", "done")).toDF("end", "on")
         done = F.coalesce("on.done", F.lit(True))
-        jumped = lookup_join(paths.where(~F.col("done")), ahead, ["end"], "left").select(
+        unfinished = paths.where(~F.col("done"))
+        hubs = HotKeys.find(key_sample(unfinished), ["end"])
+        jumped = lookup_join(unfinished, ahead, ["end"], "left", hubs).select(
             "node",
             "next",
             F.coalesce("on.end", "end").alias("end"),
@@ -94,10 +100,11 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     sources = sources.select("node")
     corridors = materialize(_corridors(edges, sources))
+    hubs = HotKeys.find(key_sample(corridors), ["far_end"])
 
     def spread(labels: DataFrame) -> DataFrame:
         frontier = labels.where("improved").withColumnRenamed("node", "far_end")
-        offers = lookup_join(corridors, frontier, ["far_end"]).select(
+        offers = lookup_join(corridors, frontier, ["far_end"], hot=hubs).select(
             "node", (F.col("distance") + F.col("length")).alias("distance"), "source", "improved"
         )
         return (
@@ -128,8 +135,9 @@ def _corridors(edges: DataFrame, sources: DataFrame) -> DataFrame:
         .join(sources.toDF("head"), "head", "left_anti")
     )
     onward = F.when(tail == F.col("one"), F.col("other")).otherwise(F.col("one"))
+    hubs = HotKeys.find(key_sample(arcs), ["head"])
     walks = follow_pointers(
-        lookup_join(arcs, passages, ["head"]).select(
+        lookup_join(arcs, passages, ["head"], hot=hubs).select(
             arc(tail, head).alias("node"), arc(head, onward).alias("next")
         )
     )

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import pytest
 
+from firstdue.operators import skew
 from firstdue.operators.graph import connected_components, follow_pointers, nearest_source
 from firstdue.sources.scratch import ScratchFolder
 from tests.support.results import ordered, rows_of
@@ -15,6 +16,13 @@ from tests.support.results import ordered, rows_of
 CHAIN = 1500
 
 
+@pytest.fixture(autouse=True)
+def small_hubs(monkeypatch):
+    """Treat any node with more than 50 rows as a hub, so that these small graphs are salted."""
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 50)
+
+
 @pytest.fixture
 def passes(monkeypatch):
     """A list that gains an entry for each pass that an algorithm makes."""
