@@ -56,25 +56,36 @@ def footprint(spark: SparkSession, path: str) -> dict[str, int] | None:
     return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
 
-def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
-    """Store a small JSON object."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Store a small JSON object."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     """The stored JSON object, which is empty if it is missing or was cut off while written."""
-    file_system, location = resolve(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         return {}
-    stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(read_bytes(spark, path))
     except json.JSONDecodeError:
         return {}
-    finally:
-        stream.close()

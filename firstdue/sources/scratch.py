@@ -8,6 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +20,8 @@ from firstdue.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -25,8 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="firstdue-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="firstdue-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,13 +45,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class ScratchFolder:
-    """A new folder that goes away when it is released, or else when the application ends."""
+    """A new folder that goes away when it is released, or its scope or the application ends."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.path = new_folder(spark, "scratch")
         self._file_system, self._location = files.resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
+        if (scope := _scope.get()) is not None:
+            scope.append(self)
 
     def __enter__(self) -> Self:
         return self
@@ -60,6 +72,22 @@ class ScratchFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every scratch folder that is made inside the block when the block ends.
+
+    A result that has to outlive the block is stored in a folder that was made before it.
+    """
+    folders: list[ScratchFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.release()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, so that they can be read several times."""
     return ScratchFolder(rows.sparkSession).store(rows)
