@@ -10,15 +10,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from firstdue.functions.columns import all_known
 from firstdue.session import shuffle_partitions
 
 SAMPLE_SHARE = 0.01
 ROWS_PER_PIECE = 20_000
-MOST_SALTED_KEYS = 100
+PIECES_PER_TASK = 32
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
@@ -28,42 +29,55 @@ def key_sample(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that have too many rows for one task. False if there are none.
+    """All keys that have too many rows for one piece of a task. False if there are none.
+
+    A piece is `1 / PIECES_PER_TASK` of a task's share of the rows, and at least `ROWS_PER_PIECE`.
+    So the number of hot keys is bounded by the number of tasks, however large the table.
 
     Adaptive execution splits large partitions too, but it judges by compressed size and so
     overlooks copies of one row. These keys are found by counting rows.
 
     Attributes:
+        columns: The key's columns. There are none if no rows were counted.
         pieces: For the hash of each hot key, the number of pieces that its rows are cut into.
-        can_match: Whether any of them is free of nulls, and so can find a partner in a join.
+        many_unknown: Whether the keys with a null, which match nothing, fill more than a piece.
     """
 
     columns: Sequence[str] = ()
     pieces: Mapping[int, int] = field(default_factory=dict)
-    can_match: bool = False
+    many_unknown: bool = True
 
     @classmethod
     def find(cls, sample: DataFrame, columns: Sequence[str]) -> HotKeys:
-        """The hottest keys of a `key_sample`. Any others are left to adaptive execution."""
-        hottest = (
-            sample.groupBy(F.xxhash64(*columns).alias("key"), all_known(*columns).alias("known"))
-            .agg((F.count("*") / (SAMPLE_SHARE * ROWS_PER_PIECE)).alias("pieces"))
-            .where(F.col("pieces") > 1)
-            .orderBy(F.desc("pieces"))
-            .take(MOST_SALTED_KEYS)
-        )
+        """The hot keys of a `key_sample`."""
+        return cls.find_each(sample, [columns])[0]
+
+    @classmethod
+    def find_each(cls, sample: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+        """The hot values of several keys, from one pass over a `key_sample`."""
         tasks = shuffle_partitions(sample.sparkSession)
-        pieces = {row.key: min(ceil(row.pieces), tasks) for row in hottest}
-        return cls(columns, pieces, can_match=any(row.known for row in hottest))
+        hashes = F.array(*(F.when(all_known(*columns), F.xxhash64(*columns)) for columns in keys))
+        counts = sample.select(F.posexplode(hashes)).groupBy("pos", "col").count()
+        task_share = counts.agg(F.sum("count") / (len(keys) * tasks)).scalar()
+        piece = F.greatest(task_share / PIECES_PER_TASK, F.lit(SAMPLE_SHARE * ROWS_PER_PIECE))
+        sized = counts.withColumn("count", F.col("count") / piece)
+        found: list[dict[int | None, int]] = [{} for _ in keys]
+        for index, value, pieces in sized.where(F.col("count") > 1).collect():
+            found[index][value] = min(ceil(pieces), tasks)
+        unknown = [pieces.pop(None, 0) > 0 for pieces in found]
+        return [cls(*fields) for fields in zip(keys, found, unknown)]
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def piece_count(self) -> Column:
-        """The number of pieces of a row's key, which is 1 unless it is hot."""
-        hashes = F.lit(list(self.pieces)).cast("array<bigint>")
-        counts = F.map_from_arrays(hashes, F.lit(list(self.pieces.values())))
-        return F.coalesce(counts[F.xxhash64(*self.columns)], F.lit(1))
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the number of `_pieces` of their key, which is 1 unless it is hot."""
+        hot = rows.sparkSession.createDataFrame(self.pieces.items(), "_hot bigint, _pieces int")
+        return (
+            rows.join(F.broadcast(hot.coalesce(1)), F.xxhash64(*self.columns) == hot["_hot"], "left")
+            .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+            .drop("_hot")
+        )
 
 
 NONE_KNOWN = HotKeys()
@@ -78,11 +92,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join any number of `rows` per key with the few that `lookup` has, keeping hot keys apart.
 
-    Both sides get a route, a hash of the keys, as one more join key. That matches the same rows,
-    and helps in two ways:
+    If counting has shown that no key is hot, this is a plain join. Otherwise both sides get a
+    route, a hash of the keys, as one more join key. That matches the same rows, and:
 
-    * The routes of `hot` keys are salted. Rows go by the partition that they come from, which a
-      retried task reproduces, and the lookup's rows are sent along all of those routes.
+    * The routes of `hot` keys are salted. Rows go by their content and the partition that they
+      come from, which a retried task reproduces, and the lookup's rows go along all routes.
+    * Rows with a null key, which can't match, stay as spread out as they came.
     * The join gets shuffles of its own. Spark splits a skewed partition only then, and not when
       the join shares its partitioning with an aggregate on the same keys.
 
@@ -95,16 +110,26 @@ def lookup_join(
     casts = {key: F.col(key).try_cast(ours[key]) for key in keys if ours[key] != theirs[key]}
     if casts:
         lookup = lookup.withColumns(casts)
-    route = F.hash(*keys)
+    spread_unknown = hot.many_unknown and how not in ("inner", "left_semi")
+    if hot.columns and not hot and not spread_unknown:
+        return rows.join(lookup, list(keys), how)
+    if how in ("inner", "left_semi"):
+        rows = rows.where(all_known(*keys))
+    lookup, route = lookup.where(all_known(*keys)), F.hash(*keys)
     if hot:
-        pieces = hot.piece_count()
-        rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        content = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
+        salt = F.pmod(F.hash(*content).cast("bigint") + F.spark_partition_id(), "_pieces")
+        all_salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        rows = hot.with_pieces(rows).withColumn("_salt", salt.cast("int"))
+        lookup = hot.with_pieces(lookup).withColumn("_salt", all_salts)
         route = route.bitwiseXOR(F.col("_salt"))
+    lookup = lookup.withColumn("_route", route)
+    if spread_unknown:
+        route = F.when(all_known(*keys), route).otherwise(F.spark_partition_id())
     return (
         rows.withColumn("_route", route)
-        .join(lookup.withColumn("_route", route), [*keys, "_route"], how)
-        .drop("_route", "_salt")
+        .join(lookup, [*keys, "_route"], how)
+        .drop("_route", "_salt", "_pieces")
     )
 
 

@@ -14,13 +14,13 @@ from firstdue.config import ScreeningConfig
 from firstdue.functions.columns import HOLDING
 from firstdue.operators import first_payment, history, mart, never_pay, portfolio, second_payment
 from firstdue.operators.rows import union_all
-from firstdue.operators.skew import NONE_KNOWN, HotKeys, key_sample
+from firstdue.operators.skew import HotKeys, key_sample
 from firstdue.session import concurrently
 from firstdue.sources.inputs import Inputs
 from firstdue.sources.schemas import CARDS, FINANCE, HISTORY, RETAIL
 from firstdue.sources.scratch import materialize
 
-Stage = DataFrame | HotKeys
+Stage = DataFrame | HotKeys | list[HotKeys]
 Builder = Callable[["Screening"], Stage]
 
 
@@ -133,24 +133,25 @@ class Screening:
         return history.infer_first_due(self.raw_history, self.config)
 
     @stage
-    def sampled_holdings(self) -> DataFrame:
-        """The ids on a sample of all raw rows."""
-        return union_all(
+    def hot_keys(self) -> list[HotKeys]:
+        """The hot loans and holdings, from one sample of the ids on all raw rows."""
+        sample = union_all(
             key_sample(self.inputs.scan(source).select(HOLDING)).withColumn(
                 "customer_id", portfolio.customer_id(source, self.config)
             )
             for source in (*portfolio.FEEDS, HISTORY)
         )
+        return HotKeys.find_each(sample, [["loan_id"], HOLDING])
 
     @stage
     def hot_loans(self) -> HotKeys:
         """The loans with so many raw rows that joins have to salt them."""
-        return HotKeys.find(self.sampled_holdings, ["loan_id"])
+        return self.hot_keys[0]
 
     @stage
     def hot_holdings(self) -> HotKeys:
-        """The same for holdings. Without a hot loan there are none, which spares a second scan."""
-        return HotKeys.find(self.sampled_holdings, HOLDING) if self.hot_loans else NONE_KNOWN
+        """The same for holdings."""
+        return self.hot_keys[1]
 
     @stage
     def portfolio_build(self) -> DataFrame:

@@ -48,10 +48,9 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("hot_key", [0, None])
-def test_copies_are_salted(cluster, hot_key):
+def test_copies_are_salted(cluster):
     cluster.conf.set("spark.sql.shuffle.partitions", "32")
-    copies = with_hot_third(cluster, hot_key).drop("id")
+    copies = with_hot_third(cluster, 0).drop("id")
     lookup = cluster.range(10).select(F.col("id").alias("key"), F.lit(1).alias("found"))
     hot = HotKeys.find(key_sample(copies), ["key"])
     assert len(hot.pieces) == 1
@@ -59,6 +58,36 @@ def test_copies_are_salted(cluster, hot_key):
     assert largest_share(lookup_join(copies, lookup, ["key"], "left", hot)) < 0.2
 
 
+def test_null_keys_are_spread_without_being_salted(cluster):
+    cluster.conf.set("spark.sql.shuffle.partitions", "32")
+    copies = with_hot_third(cluster, None).drop("id")
+    lookup = cluster.range(10).select(F.col("id").alias("key"), F.lit(1).alias("found"))
+    counted = HotKeys.find(key_sample(copies), ["key"])
+    assert not counted and counted.many_unknown
+    for hot in (counted, skew.NONE_KNOWN):
+        assert largest_share(lookup_join(copies, lookup, ["key"], "left", hot)) < 0.2
+
+
+def test_a_hot_key_in_a_single_partition_is_spread(cluster):
+    cluster.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = with_hot_third(cluster, 0).coalesce(1)
+    hot = HotKeys.find(key_sample(rows), ["key"])
+    assert largest_share(lookup_join(rows, cluster.range(10).toDF("key"), ["key"], "left", hot)) < 0.2
+
+
+def test_any_number_of_hot_keys_is_split(cluster):
+    rows = cluster.range(150 * 2 * skew.ROWS_PER_PIECE).select((F.col("id") % 150).alias("key"))
+    hot = HotKeys.find(key_sample(rows), ["key"])
+    assert len(hot.pieces) == 150 and min(hot.pieces.values()) > 1
+
+
+def test_without_a_hot_key_an_aggregated_side_is_not_shuffled_again(cluster):
+    rows = cluster.range(1000).select((F.col("id") % 10).alias("key"))
+    hot = HotKeys.find(key_sample(rows), ["key"])
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], "left", hot)
+    assert planned(joined).count("Exchange") == 2
+
+
 def test_other_large_keys_are_split_even_between_aggregates(cluster):
     cluster.conf.set("spark.sql.shuffle.partitions", "32")
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
@@ -86,7 +115,7 @@ def test_salted_join_matches_like_a_plain_one(cluster, monkeypatch, how):
     found = [(1, 1, "x"), (1, 1, "y"), (1, None, "z"), (3, 3, None), (2**32 + 2, 1, "wide")]
     lookup = cluster.createDataFrame(found, "a bigint, b int, found string")
     hot = HotKeys.find(rows, ["a", "b"])
-    assert len(hot.pieces) == 3
+    assert len(hot.pieces) == 2 and hot.many_unknown
     assert_same(lookup_join(rows, lookup, ["a", "b"], how, hot), rows.join(lookup, ["a", "b"], how))
 
 
