@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdue.operators.skew import HotKeys, key_sample, lookup_join
+from firstdue.operators.skew import NONE_KNOWN, HotKeys, key_sample, lookup_join
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_PARTIAL_SUM = 20_000
@@ -24,11 +24,29 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """`docs` with a new `text`, and with `n_chars` to match if they have that column."""
+    docs = docs.withColumn("text", text)
+    if "n_chars" not in docs.columns:
+        return docs
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Shuffle-join `rows` with `lookup`, splitting the keys that have many of the `rows`."""
-    return lookup_join(rows, lookup, keys, how, HotKeys.find(key_sample(rows.select(*keys)), keys))
+    """Shuffle-join `rows` with `lookup`, splitting keys that have many rows or many bytes.
+
+    Args:
+        counted: A table with the same keys as `rows` that is cheaper to read.
+    """
+    sample = key_sample((rows if counted is None else counted).select(*keys))
+    return lookup_join(rows, lookup, keys, how, HotKeys.find(sample, keys) or NONE_KNOWN)
 
 
 def attach(

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import cycle, islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstdue.llm.bpe import BytePairEncoding
 from firstdue.llm.language_model import score_texts
+from firstdue.llm.mixing import Source, mix_sources
+from firstdue.llm.near_duplicates import near_duplicate_groups
 from firstdue.llm.quality_classifier import fit_classifier, text_statistics
 from firstdue.llm.quality_rules import judge_quality
+from firstdue.llm.randomness import RandomnessModel, bootstrap_samples
 from firstdue.llm.runtime import tokenizer_file
+from firstdue.llm.search import quantize, top_inner_products
+from firstdue.llm.secret_scan import KINDS, RANDOM, SecretScanner
 from firstdue.llm.token_store import TokenStore
 from firstdue.llm.tokenizing import TextEncoder
 from firstdue.sources import files
@@ -19,6 +26,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 GOOD_QUALITY = 0.7
+SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +36,51 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def rotating_weights(sources: list[Source]) -> list[float]:
+    """The `SOURCE_WEIGHTS`, repeated over the sorted sources."""
+    return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document."""
+    return mix_sources(read_table(spark, data_dir, "documents"), rotating_weights).report()
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, with counts by kind and a digest of the fixed patterns' spans."""
+    docs = read_table(spark, data_dir, "documents")
+    scanner = SecretScanner(RandomnessModel.fit(bootstrap_samples(docs)))
+
+    def count(kind: str) -> Column:
+        found = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(found).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    of_patterns = F.filter("spans", lambda span: span["kind"] != RANDOM)
+    return docs.select("doc_id", scanner.spans("text").alias("spans")).select(
+        "doc_id",
+        *(count(kind) for kind in KINDS if kind != RANDOM),
+        F.sha2(listed(of_patterns), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(RANDOM),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest integer inner products of every fiftieth embedding with all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", quantize("embedding").alias("vector"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the rules of its language and source."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
