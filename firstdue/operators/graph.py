@@ -8,13 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstdue.operators.rows import first_rows
 from firstdue.operators.skew import HotKeys, key_sample, lookup_join
 from firstdue.sources.scratch import ScratchFolder, materialize
 
+# Bypassing a node links all its neighbours with each other, so it may have only a few.
+MOST_BYPASSED_NEIGHBOURS = 4
+
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], go_on: Column) -> DataFrame:
     """Apply `step` once, and again as long as the aggregate `go_on` is true of its result."""
@@ -95,54 +100,104 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `node` that is or can reach one of `sources`: the `distance` and nearest `source`.
 
-    Edges (`a`, `b`) are undirected and distinct. Of equally near sources the smallest wins.
-    Distances spread outward one junction per pass, as plain chains are crossed in a single step.
+    Edges (`a`, `b`) are undirected. Of equally near sources the smallest wins.
+
+    Each pass bypasses a share of the nodes with few neighbours, so chains and trees of any length
+    are gone after logarithmically many. Distances spread edge by edge only in the dense core that
+    remains. The bypassed nodes then take theirs from their neighbours, in reverse order.
+
+    Throughout, a way leads from a `node` either `to` a neighbour or all the way to a `source`.
     """
-    sources = sources.select("node")
-    corridors = materialize(_corridors(edges, sources))
-    hubs = HotKeys.find(key_sample(corridors), ["far_end"])
+    ends = edges.where(F.col("a") != F.col("b")).select("a", "b")
+    steps = ends.union(ends.select("b", "a")).toDF("node", "to").withColumn("distance", F.lit(1))
+    arrived = sources.select("node", F.col("node").alias("source"), F.lit(0).alias("distance"))
+    ways = steps.unionByName(arrived, allowMissingColumns=True)
+    core, layers = _contract(ways.withColumn("distance", F.col("distance").cast("bigint")))
+    labels = _search(core)
+    for layer in reversed(layers):
+        ways = layer.select("node", F.inline("ways"))
+        offers = _through_neighbours(ways, labels, HotKeys.find(key_sample(ways), ["to"]))
+        labels = labels.union(materialize(_shortest(offers.union(_direct(ways)), "node")))
+    return labels
+
+
+def _contract(ways: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The ways of the core, and for each pass the nodes that it bypassed with their `ways`."""
+    folder, layers = ScratchFolder(ways.sparkSession), []
+    ways = folder.store(_shortest(ways, "node", "to"))
+    for number in count():
+        layer = materialize(_bypassable(ways, number))
+        if layer.isEmpty():
+            break
+        layers.append(layer)
+        own = layer.select("node", "ways", F.inline("ways"))
+        inward = own.where(F.col("to").isNotNull())
+        shortcuts = inward.withColumn("on", F.explode("ways")).select(
+            "to", "on.to", F.col("distance") + F.col("on.distance"), "on.source"
+        )
+        # A negative distance wins its pair of ends, and so closes that way.
+        closed = own.select("node", "to").union(inward.select("to", "node"))
+        closed = closed.select("*", F.lit(-1), F.lit(None))
+        ways = _shortest(ways.union(shortcuts).union(closed), "node", "to")
+        is_open = (F.col("distance") >= 0) & ~F.col("node").eqNullSafe(F.col("to"))
+        superseded, folder = folder, ScratchFolder(ways.sparkSession)
+        ways = folder.store(ways.where(is_open))
+        superseded.release()
+    return ways, layers
+
+
+def _bypassable(ways: DataFrame, seed: int) -> DataFrame:
+    """Nodes with few neighbours, no two of them adjacent. Leaves go first, the others by lot."""
+    lot = F.struct(F.count("to"), F.xxhash64("node", F.lit(seed)), "node")
+    few = (
+        first_rows(ways, ["node"], [F.asc_nulls_last("to")], MOST_BYPASSED_NEIGHBOURS + 1)
+        .groupBy("node")
+        .agg(
+            F.count("to").alias("neighbours"),
+            lot.alias("lot"),
+            F.collect_list(F.struct("to", "distance", "source")).alias("ways"),
+        )
+        .where(F.col("neighbours") <= MOST_BYPASSED_NEIGHBOURS)
+    )
+    around = F.explode(F.array_append(F.array_compact("ways.to"), F.col("node")))
+    return (
+        few.withColumn("at", around)
+        .groupBy("at")
+        .agg(F.min(F.struct("lot", "ways")).alias("winner"))
+        .where(F.col("winner.lot.node") == F.col("at"))
+        .select(F.col("at").alias("node"), "winner.ways")
+    )
+
+
+def _search(ways: DataFrame) -> DataFrame:
+    """Spread distances one way per pass, until none improves."""
+    hubs = HotKeys.find(key_sample(ways), ["to"])
 
     def spread(labels: DataFrame) -> DataFrame:
-        frontier = labels.where("improved").withColumnRenamed("node", "far_end")
-        offers = lookup_join(corridors, frontier, ["far_end"], hot=hubs).select(
-            "node", (F.col("distance") + F.col("length")).alias("distance"), "source", "improved"
-        )
+        offers = _through_neighbours(ways, labels.where("improved"), hubs)
         return (
-            offers.unionByName(labels.withColumn("improved", F.lit(False)))
+            offers.withColumn("improved", F.lit(True))
+            .unionByName(labels.withColumn("improved", F.lit(False)))
             .groupBy("node")
             .agg(F.min(F.struct("distance", "source", "improved")).alias("label"))
             .select("node", "label.*")
         )
 
-    labels = sources.withColumns(
-        {"distance": F.lit(0).cast("bigint"), "source": F.col("node"), "improved": F.lit(True)}
-    )
+    labels = _direct(ways).withColumn("improved", F.lit(True))
     return iterate(labels, spread, F.bool_or("improved")).drop("improved")
 
 
-def _corridors(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Where each edge of each `node` leads: the next junction, source or dead end, and how far."""
+def _direct(ways: DataFrame) -> DataFrame:
+    return ways.where(F.col("to").isNull()).select("node", "distance", "source")
 
-    def arc(tail: Column, head: Column) -> Column:
-        return F.struct(tail.alias("tail"), head.alias("head"))
 
-    a, b, tail, head = map(F.col, ("a", "b", "tail", "head"))
-    arcs = materialize(edges.select(F.inline(F.array(arc(a, b), arc(b, a)))))
-    passages = (
-        arcs.groupBy("head")
-        .agg(F.count("*").alias("degree"), F.min(tail).alias("one"), F.max(tail).alias("other"))
-        .where(F.col("degree") == 2)
-        .join(sources.toDF("head"), "head", "left_anti")
-    )
-    onward = F.when(tail == F.col("one"), F.col("other")).otherwise(F.col("one"))
-    hubs = HotKeys.find(key_sample(arcs), ["head"])
-    walks = follow_pointers(
-        lookup_join(arcs, passages, ["head"], hot=hubs).select(
-            arc(tail, head).alias("node"), arc(head, onward).alias("next")
-        )
-    )
-    return arcs.join(walks, arc(tail, head) == F.col("node"), "left").select(
-        tail.alias("node"),
-        F.coalesce("end.head", head).alias("far_end"),
-        (F.coalesce("hops", F.lit(0)) + 1).alias("length"),
+def _through_neighbours(ways: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    ahead = labels.select("node", F.struct("distance", "source")).toDF("to", "on")
+    return lookup_join(ways, ahead, ["to"], hot=hubs).select(
+        "node", (F.col("distance") + F.col("on.distance")).alias("distance"), "on.source"
     )
+
+
+def _shortest(ways: DataFrame, *keys: str) -> DataFrame:
+    best = F.min(F.struct("distance", "source")).alias("best")
+    return ways.groupBy(*keys).agg(best).select(*keys, "best.*")

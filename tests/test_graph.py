@@ -86,6 +86,21 @@ def test_nearest_source_crosses_long_chains_in_few_passes(spark, edges, passes):
     assert 0 < len(passes) < 25
 
 
+def test_nearest_source_crosses_a_chain_of_junctions_and_a_dense_core(spark, passes):
+    """Each loan of the chain has three holders: the two that it links, and one of its own."""
+    rng = random.Random(3)
+    chain = [(-loan, node) for loan in range(1, CHAIN) for node in (loan, loan + 1, 10_000 + loan)]
+    core = [tuple(rng.sample(range(20_000, 20_100), 2)) for _ in range(500)]
+    edges, sources = [*chain, *core, (700, 20_000)], [1, 20_050, 20_051]
+    found = nearest_source(
+        spark.createDataFrame(edges, "a bigint, b bigint"),
+        spark.createDataFrame([(node,) for node in sources], "node bigint"),
+    )
+    wanted = search(edges, sources)
+    assert rows_of(found) == ordered((node, *label) for node, label in wanted.items())
+    assert 0 < len(passes) < 36
+
+
 def test_pointers_are_followed_to_their_end_or_into_a_loop(spark, passes):
     rng = random.Random(2)
     pointers = {node: rng.randrange(220) for node in range(200)}
