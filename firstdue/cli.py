@@ -17,6 +17,7 @@ from firstdue.plans.options import EARLIER_RUN_DATE, Options
 from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import build_session
 from firstdue.sources.schemas import HISTORY, SCHEMAS
+from firstdue.sources.scratch import scratch_scope
 from firstdue.streaming.conflicts import CardConflicts
 from firstdue.streaming.ingest import HistoryIngest
 from firstdue.streaming.monitors import ArrearsCases, LateWindows
@@ -56,6 +57,8 @@ def upsert(args: Namespace) -> None:
     load = screening.inputs.spark.read.schema(SCHEMAS[HISTORY]).parquet(args.load)
     current = maintenance.CurrentHistory(screening.warehouse)
     current.upsert(conform_history(load, screening.config), args.name)
+    if args.compact:
+        current.table.compact()
 
 
 def stream(args: Namespace) -> None:
@@ -84,23 +87,28 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firstdue").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.command(args)
+    with scratch_scope():
+        args.command(args)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="firstdue", description="Screen loans for early payment default.")
     commands = parser.add_subparsers(required=True)
     day = {"type": date.fromisoformat, "metavar": "DATE"}
+    renaming = {"nargs": 2, "action": "append", "default": [], "metavar": ("INPUT", "TABLE")}
 
     def add(command: Callable[[Namespace], None]) -> ArgumentParser:
         purpose = command.__doc__
         own = commands.add_parser(command.__name__, help=purpose, description=purpose)
-        own.set_defaults(command=command, earlier_run=EARLIER_RUN_DATE)
+        own.set_defaults(command=command, earlier_run=EARLIER_RUN_DATE, as_published=False)
         return own
 
     def add_job(command: Callable[[Namespace], None]) -> ArgumentParser:
         own = add(command)
-        own.add_argument("--inputs", required=True, help="folder of the five raw inputs")
+        source = own.add_mutually_exclusive_group(required=True)
+        source.add_argument("--inputs", help="folder of the five raw inputs")
+        source.add_argument("--input-database", help="catalog database of the five raw inputs")
+        own.add_argument("--input-table", **renaming, help="an input's name in that database")
         own.add_argument("--warehouse", required=command is not query, help="folder to store in")
         own.add_argument("--database", help="catalog database of the stored tables")
         own.add_argument("--config", type=Path, help="JSON file of business parameters")
@@ -115,6 +123,7 @@ def _parser() -> ArgumentParser:
     own = add_job(upsert)
     own.add_argument("--load", required=True, help="Parquet file or folder of history rows")
     own.add_argument("--name", required=True, help="name of the load's reject folder")
+    own.add_argument("--compact", action="store_true", help="also merge all waiting loads in")
     own = add_job(stream)
     own.add_argument("job", choices=STREAM_JOBS)
     own.add_argument("--landing", required=True, help="folder with one subfolder per source")
@@ -122,6 +131,7 @@ def _parser() -> ArgumentParser:
     own = add_job(query)
     own.add_argument("name", choices=all_queries(), metavar="NAME")
     own.add_argument("--earlier-run", **day, help="run date to replay or compare with")
+    own.add_argument("--as-published", action="store_true", help="read any run's stored tables")
     own.add_argument("--output", help="new folder for the result (default: print the first rows)")
     own.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     add(queries)
@@ -132,8 +142,15 @@ def _options(args: Namespace) -> Options:
     settings = json.loads(args.config.read_text(encoding="utf-8")) if args.config else {}
     if args.as_of:
         settings["as_of"] = args.as_of
-    config = ScreeningConfig.from_dict(settings)
-    return Options(config, args.warehouse, args.database, args.earlier_run)
+    return Options(
+        ScreeningConfig.from_dict(settings),
+        args.warehouse,
+        args.database,
+        args.earlier_run,
+        args.input_database,
+        dict(args.input_table),
+        args.as_published,
+    )
 
 
 def _screening(args: Namespace) -> PublishedScreening:

@@ -62,15 +62,7 @@ def never_pay_distance(held: DataFrame, suspects: DataFrame) -> DataFrame:
     def node(name: str) -> Column:
         return F.struct(F.lit(name == "loan_id").alias("is_loan"), F.col(name).alias("id"))
 
-    # Two people often share several loans. Keeping one leaves a chain of such couples a plain one.
-    couples = (
-        held.where((F.col("holders") == 2) & (F.col("customer_id") != F.col("first_holder")))
-        .groupBy("first_holder", "customer_id")
-        .agg(F.min("loan_id").alias("loan_id"))
-        .select("loan_id", F.explode(F.array("first_holder", "customer_id")))
-    )
-    links = held.where(F.col("holders") > 2).select(HOLDING).union(couples)
-    edges = links.select(node("customer_id"), node("loan_id")).toDF("a", "b")
+    edges = held.where(_is_shared()).select(node("customer_id"), node("loan_id")).toDF("a", "b")
     nearest = nearest_source(edges, suspects.select(node("customer_id").alias("node")))
     return nearest.where(~F.col("node.is_loan")).select(
         F.col("node.id").alias("customer_id"),
@@ -125,14 +117,18 @@ def risk_propagation(
     )
 
 
-def customer_successor(raw_history: DataFrame, config: ScreeningConfig) -> DataFrame:
-    """Each renumbered customer's latest new number, and the one that their chain ends at."""
+def renumberings(raw_history: DataFrame, config: ScreeningConfig) -> DataFrame:
+    """Every history row that gives a customer (`node`) another number (`next`), with its day."""
     old, new = (clean_id(name, config.id_noise) for name in ("customer_id", "customer_id_new"))
     # Comparing the texts first spares nearly all rows the parsing of both ids.
     respelled = F.col("customer_id") != F.col("customer_id_new")
-    renumbered = raw_history.where(respelled & all_known("obs_date") & (old != new)).select(
-        old.alias("node"), "obs_date", new.alias("next")
-    )
+    renumbered = raw_history.where(respelled & (old != new))
+    return renumbered.select(old.alias("node"), "obs_date", new.alias("next"))
+
+
+def customer_successor(raw_history: DataFrame, config: ScreeningConfig) -> DataFrame:
+    """Each renumbered customer's latest new number, and the one that their chain ends at."""
+    renumbered = renumberings(raw_history, config).where(all_known("obs_date"))
     pointers = greatest_row(renumbered, ["node"], ["obs_date", "next"]).drop("obs_date")
     return follow_pointers(pointers).select(
         F.col("node").alias("customer_id"),
@@ -143,22 +139,24 @@ def customer_successor(raw_history: DataFrame, config: ScreeningConfig) -> DataF
     )
 
 
-def never_payer_aliases(successors: DataFrame, suspects: DataFrame) -> DataFrame:
+def never_payer_aliases(renumbered: DataFrame, suspects: DataFrame) -> DataFrame:
     """Customer numbers without a never-paid loan of their own that belong to a never-payer.
 
-    All numbers whose successors lead to the same `final_id` are one person. `never_payer_id` is
-    the smallest of that person's numbers that has such a loan.
+    All numbers that `renumberings` connect are one person, also through loops and through numbers
+    that were superseded. `person_id` is the smallest of them, and `never_payer_id` the smallest
+    that has such a loan.
     """
-    resolved = successors.where(~F.col("in_loop"))
-    finals = resolved.select(F.col("final_id").alias("customer_id"), "final_id").distinct()
-    numbers = materialize(
-        resolved.select(finals.columns).union(finals).join(suspects, "customer_id", "left")
-    )
+    edges = renumbered.select("node", "next").distinct().toDF("a", "b")
+    people = connected_components(edges).toDF("customer_id", "person_id")
+    numbers = materialize(people.join(suspects, "customer_id", "left"))
     is_suspect = all_known("never_payer")
-    people = numbers.where(is_suspect).groupBy("final_id").min("customer_id")
+    suspected = numbers.where(is_suspect).groupBy("person_id").min("customer_id")
     return lookup_join(
-        numbers.where(~is_suspect), people.toDF("final_id", "never_payer_id"), ["final_id"]
-    ).select("customer_id", "final_id", "never_payer_id")
+        numbers.where(~is_suspect),
+        suspected.toDF("person_id", "never_payer_id"),
+        ["person_id"],
+        hot=HotKeys.find(key_sample(numbers), ["person_id"]),
+    ).select("customer_id", "person_id", "never_payer_id")
 
 
 def _is_shared() -> Column:

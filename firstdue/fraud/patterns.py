@@ -145,26 +145,32 @@ def card_bust_out(
     )
 
 
-def reaged_loans(book: DataFrame, late_days: int = 30) -> DataFrame:
-    """Loans of the monthly book whose serious arrears vanished although their balance did not fall.
+def reaged_loans(book: DataFrame, config: ScreeningConfig, late_days: int = 30) -> DataFrame:
+    """Loans of the monthly book whose serious arrears ended although their balance did not fall.
 
-    Catching up takes a payment. Arrears that are reset without one hide a default.
+    Catching up takes a payment, and arrears that are reset or restarted without one hide a default.
+    Only consecutive months are compared, and only if something was owed in the first. A finding
+    on a card is not `conclusive`, because new spending can hide a payment.
     """
-    before = F.lag(F.struct("snapshot_date", "dpd", "balance")).over(
+    before = F.lag(F.struct("month_start", "snapshot_date", "dpd", "balance")).over(
         Window.partitionBy("loan_id").orderBy("month_start")
     )
-    was_reset = (F.col("before.dpd") > late_days) & (F.col("dpd") == 0)
+    follows = F.add_months("before.month_start", 1) == F.col("month_start")
+    was_reset = (F.col("before.dpd") > late_days) & F.col("dpd").between(0, late_days)
+    unpaid = (F.col("before.balance") > 0) & (F.col("balance") >= F.col("before.balance"))
     return (
         book.withColumn("before", before)
-        .where(was_reset & (F.col("balance") >= F.col("before.balance")))
+        .where(follows & was_reset & unpaid)
         .select(
             "loan_id",
             "product",
             "snapshot_date",
+            "dpd",
             "balance",
             F.col("before.snapshot_date").alias("previous_date"),
             F.col("before.dpd").alias("previous_dpd"),
             F.col("before.balance").alias("previous_balance"),
+            (~F.col("product").eqNullSafe(config.card_product)).alias("conclusive"),
         )
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstdue.fraud import network, patterns, suspects
+from firstdue.fraud import evaluation, network, patterns, suspects
 from firstdue.plans.options import DEFAULTS, Options
 from firstdue.plans.screening import Screening
 from firstdue.reports.ageing import monthly_book
@@ -63,8 +63,9 @@ def card_bust_out(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 
 
 def reaged_loans(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Loans whose arrears were reset without any sign of a payment."""
-    return patterns.reaged_loans(monthly_book(options.screening(spark, data_dir).portfolio_union))
+    """Loans whose arrears were reset or restarted although their balance did not fall."""
+    run = options.screening(spark, data_dir)
+    return patterns.reaged_loans(monthly_book(run.portfolio_union), run.config)
 
 
 def holder_rings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -103,12 +104,29 @@ def never_payer_aliases(
 ) -> DataFrame:
     """The other customer numbers of never-payers, to refuse new credit under those too."""
     run = options.screening(spark, data_dir)
-    successors, never_payers = concurrently(
+    renumbered = network.renumberings(run.raw_history, run.config)
+    return network.never_payer_aliases(renumbered, network.never_payers(run.default_mart))
+
+
+def signal_precision(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """How well the flags, the watchlist, the rings and the patterns point to written-off loans."""
+    run = options.screening(spark, data_dir).share("default_mart")
+    (mart, portfolio), spans, members = concurrently(
         spark,
-        lambda: network.customer_successor(run.raw_history, run.config),
-        lambda: network.never_payers(run.default_mart),
+        lambda: _mart_and_portfolio(run),
+        lambda: materialize(patterns.late_spans(run.daily_dpd)),
+        lambda: network.ring_members(network.holdings(run.portfolio_union, run.hot_loans)),
     )
-    return network.never_payer_aliases(successors, never_payers)
+    opened = materialize(patterns.openings(portfolio))
+    rings = network.holder_rings(members, network.never_payers(mart))
+    leads = {
+        "customer_watchlist": suspects.customer_watchlist(mart),
+        "holder_rings": rings.where("never_pay_members > 0"),
+        "loan_stacking": patterns.loan_stacking(opened, mart),
+        "opened_while_late": patterns.opened_while_late(opened, spans, mart),
+        "card_bust_out": patterns.card_bust_out(mart, run.conform_cards, run.config),
+    }
+    return evaluation.signal_precision(mart, run.conform_history, leads)
 
 
 def _mart_and_portfolio(run: Screening) -> list[DataFrame]:

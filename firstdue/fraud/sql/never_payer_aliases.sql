@@ -1,12 +1,18 @@
--- Numbers without a never-paid loan that share their final id with a number that has one.
--- uses: customer_successor, never_payers
-WITH numbers AS (
-    SELECT customer_id, final_id FROM customer_successor
-    UNION SELECT final_id, final_id FROM customer_successor
+-- Numbers without a never-paid loan that any renumberings connect with a number that has one.
+-- uses: id_readings, never_payers
+WITH RECURSIVE links AS (
+    SELECT DISTINCT unnest([a.cleaned_id, b.cleaned_id]) AS one,
+                    unnest([b.cleaned_id, a.cleaned_id]) AS other
+    FROM delinquency_history
+    JOIN id_readings a ON a.raw_id = customer_id
+    JOIN id_readings b ON b.raw_id = customer_id_new
+    WHERE a.cleaned_id <> b.cleaned_id
+), reachable(customer_id, reached) AS (
+    SELECT one, one FROM links
+    UNION SELECT customer_id, other FROM reachable JOIN links ON reached = one
 )
-SELECT own.customer_id, final_id, min(other.customer_id) AS never_payer_id
-FROM numbers own
-JOIN numbers other USING (final_id)
-WHERE other.customer_id IN (SELECT customer_id FROM never_payers)
-  AND own.customer_id NOT IN (SELECT customer_id FROM never_payers)
-GROUP BY ALL
+SELECT customer_id, min(reached) AS person_id,
+       min(reached) FILTER (reached IN (SELECT customer_id FROM never_payers)) AS never_payer_id
+FROM reachable
+GROUP BY customer_id
+HAVING never_payer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM never_payers)

@@ -1,14 +1,14 @@
 """Cleaning the delinquency history and reducing it to what each rule needs.
 
-The history is by far the largest input. Every reduction here starts with an aggregate, so copies
-and hot keys collapse before the first shuffle.
+The history is by far the largest input. Every reduction here begins inside the tasks that read
+it, so only what is left of it is shuffled.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstdue.config import ScreeningConfig
@@ -17,20 +17,19 @@ from firstdue.functions.ids import clean_id, plain_id
 from firstdue.functions.labels import fold_product, normalize_label
 from firstdue.functions.sightings import sighting, sighting_day, sighting_dpd
 from firstdue.operators.portfolio import opened_in_scope
+from firstdue.operators.prefilter import mark_possible_matches
 from firstdue.operators.skew import HotKeys, lookup_join
 
 OBSERVATION = [*HOLDING, "obs_date"]
 
 
-def known_on(raw_history: DataFrame, day: date) -> DataFrame:
-    """The rows that had been observed and loaded by the end of `day`.
+def is_known_on(day: date) -> Column:
+    """Whether a row had been observed and loaded by the end of `day`.
 
     A row without a load time is taken to have been there.
     """
     loaded = F.col("loaded_at")
-    return raw_history.where(
-        (F.col("obs_date") <= day) & (loaded.isNull() | (loaded.cast("date") <= day))
-    )
+    return (F.col("obs_date") <= day) & (loaded.isNull() | (loaded.cast("date") <= day))
 
 
 def conform_history(raw_history: DataFrame, config: ScreeningConfig) -> DataFrame:
@@ -48,15 +47,19 @@ def conform_history(raw_history: DataFrame, config: ScreeningConfig) -> DataFram
     )
 
 
+def new_customer_id(config: ScreeningConfig) -> Column:
+    """A raw row's new customer number, cleaned only if its product is exactly the card product."""
+    return F.when(
+        F.col("product") == config.card_product, clean_id("customer_id_new", config.id_noise)
+    ).otherwise(plain_id("customer_id_new"))
+
+
 def infer_first_due(raw_history: DataFrame, config: ScreeningConfig) -> DataFrame:
     """Each holding's first due date, as the earliest next payment date in its recent history.
 
-    The holder is the customer's new number. Noise is removed from it only on rows whose product
-    is the card product, spelled exactly.
+    The holder is the customer's new number.
     """
-    customer = F.when(
-        F.col("product") == config.card_product, clean_id("customer_id_new", config.id_noise)
-    ).otherwise(plain_id("customer_id_new"))
+    customer = new_customer_id(config)
     return (
         raw_history.where((F.col("obs_date") >= config.lookback_start) & all_known("next_due"))
         .select("loan_id", evaluated_once(customer).alias("customer_id"), "next_due")
@@ -107,18 +110,33 @@ def last_observation(marks: DataFrame) -> DataFrame:
     return marks.groupBy(*HOLDING, "product").agg(last_day.alias("last_obs_date"))
 
 
-def last_day_rows(history: DataFrame, last_days: DataFrame, hot: HotKeys) -> DataFrame:
+def last_day_rows(
+    history: DataFrame, last_days: DataFrame, config: ScreeningConfig, hot: HotKeys
+) -> DataFrame:
     """What was observed of a holding on each of its `last_observation` days, under any product.
 
     Each distinct observation stands once, with the number of times that it matched as `copies`.
+
+    Each task passes on only the last day that it has of a holding and product. An earlier row can
+    matter just if it is out of scope, or lies on the last day of a product that its holding has
+    left. Those few are pinned, and pass too.
     """
-    observed = history.select(
-        *HOLDING,
-        F.col("obs_date").alias("last_obs_date"),
-        F.col("obs_dpd").alias("latest_dpd"),
-        "loan_status",
+    day = [*HOLDING, "last_obs_date"]
+    last_days = last_days.where(all_known(*day)).select(day)
+    latest = last_days.groupBy(*HOLDING).agg(F.max("last_obs_date").alias("latest"))
+    left_behind = lookup_join(last_days, latest, HOLDING, hot=hot).where("last_obs_date < latest")
+    rows = history.withColumnsRenamed({"obs_date": "last_obs_date", "obs_dpd": "latest_dpd"})
+    is_pinned = F.col("may_match") | _out_of_scope(config)
+    within = {"origin": F.spark_partition_id(), "pin": F.when(is_pinned, F.col("last_obs_date"))}
+    newest_first = Window.partitionBy(*HOLDING, "product", *within).orderBy(F.desc("last_obs_date"))
+    observed = (
+        mark_possible_matches(rows.where(all_known(*day)), left_behind, day)
+        .withColumns(within)
+        .withColumn("place", F.rank().over(newest_first))
+        .where(F.col("place") == 1)
+        .select(*day, "latest_dpd", "loan_status")
     )
-    matches = lookup_join(observed, last_days, [*HOLDING, "last_obs_date"], hot=hot)
+    matches = lookup_join(observed, last_days, day, hot=hot)
     return matches.groupBy(observed.columns).agg(F.count("*").alias("copies"))
 
 
@@ -144,7 +162,7 @@ def history_summary(
         F.max("clear").alias("clear"),
         F.max("unclear").alias("unclear"),
     )
-    out_of_scope = history.where(F.col("opened_date").isNull() | ~opened_in_scope(config))
+    out_of_scope = history.where(_out_of_scope(config))
     others = (
         lookup_join(out_of_scope, marks.groupBy(*HOLDING).agg(last_day), HOLDING, hot=hot)
         .where(F.col("obs_date") <= F.col("last_day"))
@@ -166,6 +184,10 @@ def history_summary(
     )
 
 
+def _out_of_scope(config: ScreeningConfig) -> Column:
+    return F.col("opened_date").isNull() | ~opened_in_scope(config)
+
+
 def _mark_columns() -> dict[str, Column]:
     """The mark of a single history row."""
     day, is_clear = F.col("obs_date"), F.col("obs_dpd").eqNullSafe(0)

@@ -75,14 +75,18 @@ def payment_evidence(result: DataFrame) -> DataFrame:
 
 
 def never_pay_flag(
-    portfolio: DataFrame, last_day_rows: DataFrame, evidence: DataFrame, config: ScreeningConfig
+    portfolio: DataFrame,
+    last_day_rows: DataFrame,
+    evidence: DataFrame,
+    config: ScreeningConfig,
+    hot: HotKeys,
 ) -> DataFrame:
     """The never pay test on every distinct `latest_state` row.
 
     Each side loses its repeats before they are paired, so copies do not multiply.
     """
-    observed = lookup_join(last_day_rows, evidence, HOLDING)
-    states = lookup_join(portfolio.distinct(), observed, HOLDING)
+    observed = lookup_join(last_day_rows, evidence, HOLDING, hot=hot)
+    states = lookup_join(portfolio.distinct(), observed, HOLDING, hot=hot)
     return _with_flag(states.select(*STATE_COLUMNS, "paid_in_window"), config)
 
 

@@ -87,16 +87,6 @@ def conform_feed(
     return at_closes(in_scope, closes, "snapshot_date")
 
 
-def in_loan_range_of(rows: DataFrame) -> Column:
-    """Whether a loan id lies between the smallest and the greatest in `rows`, which are read now.
-
-    As a filter before a join with `rows`, this loses nothing that could match. A feed tends to
-    number its loans in a range of its own, so it keeps other feeds' history out of the shuffle.
-    """
-    lowest, highest = rows.agg(F.min("loan_id"), F.max("loan_id")).first()
-    return F.col("loan_id").between(F.lit(lowest), F.lit(highest))
-
-
 def resolve_first_due(
     snapshots: DataFrame, inferred: DataFrame, config: ScreeningConfig, hot: HotKeys
 ) -> DataFrame:
@@ -108,5 +98,4 @@ def resolve_first_due(
     is_card = F.col("product").eqNullSafe(config.card_product)
     reported = snapshots.where(~is_card).withColumn("first_due", F.col("source_first_due"))
     cards = snapshots.where(is_card)
-    of_cards = inferred.where(in_loan_range_of(cards))
-    return reported.unionByName(lookup_join(cards, of_cards, HOLDING, "left", hot))
+    return reported.unionByName(lookup_join(cards, inferred, HOLDING, "left", hot))

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows of texts and numbers. Unlike `createDataFrame`, this starts no Python worker."""
+    columns = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(columns.names, row)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(columns)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from firstdue.functions.columns import all_known
+from firstdue.operators.rows import literal_rows
 from firstdue.session import shuffle_partitions
 
 SAMPLE_SHARE = 0.01
@@ -72,9 +73,9 @@ class HotKeys:
 
     def with_pieces(self, rows: DataFrame) -> DataFrame:
         """`rows` with the number of `_pieces` of their key, which is 1 unless it is hot."""
-        hot = rows.sparkSession.createDataFrame(self.pieces.items(), "_hot bigint, _pieces int")
+        hot = literal_rows(rows.sparkSession, self.pieces.items(), "_hot bigint, _pieces int")
         return (
-            rows.join(F.broadcast(hot.coalesce(1)), F.xxhash64(*self.columns) == hot["_hot"], "left")
+            rows.join(F.broadcast(hot), F.xxhash64(*self.columns) == F.col("_hot"), "left")
             .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
             .drop("_hot")
         )

@@ -15,7 +15,9 @@ from firstdue.operators.mart import mart_changes
 from firstdue.operators.rows import greatest_row
 from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import concurrently
-from firstdue.sources.partitioned import MonthlyTable, write_partitions
+from firstdue.sources import files
+from firstdue.sources.partitioned import month_key, write_partitions
+from firstdue.sources.upserts import UpsertTable
 from firstdue.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,10 +27,10 @@ MART = "default_mart"
 MART_CHANGES = "mart_changes"
 
 
-def replay_mart(run: PublishedScreening, day: date) -> DataFrame:
-    """Store the mart as it would have been on `day`, in a warehouse section of its own."""
+def replayed_run(run: PublishedScreening, day: date) -> PublishedScreening:
+    """The run as it would have been on `day`, publishing in a warehouse section of its own."""
     section = run.warehouse.section(f"replay_{day:%Y%m%d}")
-    return PublishedScreening(run.inputs, run.config.replayed_at(day), section).publish(MART)
+    return PublishedScreening(run.inputs, run.config.replayed_at(day), section)
 
 
 def merge_mart(warehouse: Warehouse, new_mart: DataFrame, run_id: str) -> DataFrame:
@@ -55,8 +57,7 @@ def merge_mart(warehouse: Warehouse, new_mart: DataFrame, run_id: str) -> DataFr
 def _apply_changes(warehouse: Warehouse, run_id: str) -> None:
     changes = warehouse.read(MART_CHANGES)
     warehouse.replace(MART, changes.where(F.col("action") != "delete").drop("action"))
-    warehouse.analyze(MART)
-    warehouse.seal(MART, run_id)
+    warehouse.seal(MART, run_id, warehouse.analyze(MART))
 
 
 class CurrentHistory:
@@ -70,8 +71,13 @@ class CurrentHistory:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
-        self.table = MonthlyTable(
-            self.spark, warehouse.path("current_history"), self.SCHEMA, "obs_date"
+        self.table = UpsertTable(
+            self.spark,
+            warehouse.path("current_history"),
+            self.SCHEMA,
+            keys=OBSERVATION,
+            partition=month_key("obs_date"),
+            combine=lambda versions: greatest_row(versions, OBSERVATION, self.PRECEDENCE),
         )
         self.rejects = warehouse.section("current_history_rejects")
 
@@ -85,28 +91,27 @@ class CurrentHistory:
         concurrently(
             self.spark,
             lambda: load.where(~has_key).write.parquet(self.rejects.path(name), mode="overwrite"),
-            lambda: self.table.merge(versions, self._latest_versions),
+            lambda: self.table.upsert(versions),
         )
 
-    def _latest_versions(self, versions: DataFrame) -> DataFrame:
-        return greatest_row(versions, OBSERVATION, self.PRECEDENCE)
-
 
 def backfill_portfolio(
     warehouse: Warehouse, portfolio: DataFrame, first: date, last: date
 ) -> DataFrame:
     """Reload the closes from `first` through `last` in the portfolio stored by close.
 
-    Files of other closes are not touched, and no close is ever removed: a stored one in the range
-    that `portfolio` no longer has is reported in a warning. Returns the whole table as stored.
+    Files of other closes are not touched. A stored close in the range that `portfolio` no longer
+    has is reloaded with no rows. Returns the whole table as stored.
     """
     path, in_range = warehouse.path("portfolio_by_close"), F.col(CLOSE).between(first, last)
     write_partitions(portfolio.where(in_range), path, CLOSE)
-    stored = warehouse.spark.read.schema(portfolio.schema).parquet(path).select(portfolio.columns)
-    kept, loaded = (rows.where(in_range).select(CLOSE).distinct() for rows in (stored, portfolio))
-    for (close,) in kept.subtract(loaded).collect():
-        log.warning("close %s was not reloaded and keeps its earlier rows in %s", close, path)
-    return stored
+    reader = warehouse.spark.read.schema(portfolio.schema)
+    kept, loaded = (rows.where(in_range).select(CLOSE) for rows in (reader.parquet(path), portfolio))
+    for (close,) in kept.distinct().subtract(loaded.distinct()).collect():
+        log.warning("close %s was withdrawn and is now empty in %s", close, path)
+        nothing = portfolio.drop(CLOSE).limit(0)
+        nothing.write.parquet(files.join(path, f"{CLOSE}={close}"), mode="overwrite")
+    return reader.parquet(path).select(portfolio.columns)
 
 
 def portfolio_totals(portfolio: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -10,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from firstdue.config import ScreeningConfig
 from firstdue.plans.publishing import PublishedScreening
-from firstdue.sources.inputs import FolderInputs
-from firstdue.sources.scratch import new_folder
+from firstdue.sources.inputs import CatalogInputs, FolderInputs, Inputs
+from firstdue.sources.schemas import SCHEMAS
 from firstdue.sources.warehouse import Warehouse
 
 # Queries default to fixed dates rather than today, so that their results can be reproduced.
@@ -26,30 +27,45 @@ class Options:
     Attributes:
         config: The screening's business parameters.
         warehouse: The folder for stored tables, models and stream checkpoints. Tables that the
-            same run has already finished there are read instead of built. Without one, each
-            query stores into a new folder under `spark.checkpoint.dir`.
+            same run has already finished there are read instead of built. Without one, a query
+            that stores anything uses a scratch folder under `spark.checkpoint.dir`.
         database: The catalog database of the warehouse's tables.
         earlier_run: The past run date of the queries that replay or compare runs.
+        input_database: Read the inputs from this catalog database instead of the input folder.
+        input_tables: That database's name for any input that is called differently.
+        as_published: Read the warehouse's finished tables as they stand, whichever run stored
+            them, and replace none of them.
     """
 
     config: ScreeningConfig = field(default_factory=lambda: ScreeningConfig(as_of=RUN_DATE))
     warehouse: str | None = None
     database: str | None = None
     earlier_run: date = EARLIER_RUN_DATE
+    input_database: str | None = None
+    input_tables: Mapping[str, str] = field(default_factory=dict)
+    as_published: bool = False
 
-    def screening(self, spark: SparkSession, data_dir: str) -> PublishedScreening:
-        """A run over the five inputs in `data_dir`."""
-        root = self.warehouse or new_folder(spark, "warehouse")
+    def inputs(self, spark: SparkSession, data_dir: str | None) -> Inputs:
+        """The five inputs: those of `input_database` if it is set, else those in `data_dir`."""
+        if self.input_database is None:
+            return FolderInputs(spark, data_dir)
+        names = {name: self.input_tables.get(name, name) for name in SCHEMAS}
+        return CatalogInputs(spark, {n: f"{self.input_database}.{t}" for n, t in names.items()})
+
+    def screening(self, spark: SparkSession, data_dir: str | None) -> PublishedScreening:
+        """A run over those inputs."""
         return PublishedScreening(
-            FolderInputs(spark, data_dir),
+            self.inputs(spark, data_dir),
             self.config,
-            Warehouse(spark, root, self.database),
+            Warehouse(spark, self.warehouse, self.database) if self.warehouse else self.database,
             resume=self.warehouse is not None,
+            as_published=self.as_published,
         )
 
     def in_new_warehouse(self, spark: SparkSession) -> Options:
         """The same options for a query that has to start with nothing stored."""
-        return replace(self, warehouse=new_folder(spark, "warehouse"), database=None)
+        root = Warehouse.temporary(spark).root
+        return replace(self, warehouse=root, database=None, as_published=False)
 
     def with_rules(self, **changes: Any) -> Options:
         """The same options with some business parameters changed."""

@@ -9,7 +9,6 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from firstdue.config import ScreeningConfig
-from firstdue.functions.columns import HOLDING
 from firstdue.operators.mart import duplicate_loans
 from firstdue.operators.rows import ordered_output
 from firstdue.plans.screening import Builder, Screening
@@ -32,9 +31,8 @@ _WRITE_ORDER = {
     "spd_result": ("loan_id", "snapshot_date"),
 }
 
-# People query these by any column. The other tables are only joined, so statistics on their keys
-# are all that a planner can use.
-_FULLY_ANALYZED = ("close_calendar", "product_mapping", "portfolio_build", "default_mart")
+# The one table that can be far larger than the inputs. Nothing reads it, so nothing waits for it.
+_AUDIT_TABLE = "latest_state"
 
 # Passes over the history that are worth keeping when both of their readers are published.
 _SHARED_BETWEEN = {
@@ -52,30 +50,55 @@ class PublishedScreening(Screening):
     """A run whose stages can be published to a warehouse, and are then read from there.
 
     Args:
+        warehouse: Where to publish. With only a database name, or None, a temporary warehouse is
+            made when it is first needed.
         resume: Take over tables that a run with the same configuration and inputs has finished.
             All others, whether missing, half-written or another run's, are built again.
+        as_published: When resuming, take over the finished tables of any run, and store none.
     """
 
     def __init__(
-        self, inputs: Inputs, config: ScreeningConfig, warehouse: Warehouse, resume: bool = False
+        self,
+        inputs: Inputs,
+        config: ScreeningConfig,
+        warehouse: Warehouse | str | None = None,
+        resume: bool = False,
+        as_published: bool = False,
     ) -> None:
         super().__init__(inputs, config)
-        self.warehouse = warehouse
+        self._warehouse = warehouse
         self._resume = resume
+        self._as_published = as_published
         self._to_write: set[str] = set()
 
+    @property
+    def warehouse(self) -> Warehouse:
+        """Where the run publishes."""
+        with self._locks["warehouse"]:
+            if not isinstance(self._warehouse, Warehouse):
+                self._warehouse = Warehouse.temporary(self.inputs.spark, self._warehouse)
+            return self._warehouse
+
     @cached_property
     def run_id(self) -> str:
         """Equal for two runs exactly when they are bound to produce the same tables."""
         return hashlib.sha256((self.config.to_json() + self.inputs.version()).encode()).hexdigest()
 
     def run(self) -> DataFrame:
-        """Publish all tables, report loans with several mart rows, and return the stored mart."""
-        mart = self.publish(*TABLES)
-        duplicates = duplicate_loans(mart).count()
-        if duplicates:
-            log.warning("%d loans have several mart rows; duplicate_loans lists them", duplicates)
-        return mart
+        """Publish all tables, report loans with several mart rows, and return the stored mart.
+
+        The mart is finished before the audit table is begun. Intermediate results are released.
+        """
+        warehouse = self.warehouse
+        with self._releasing_all_but(TABLES):
+            self.publish(*(name for name in TABLES if name != _AUDIT_TABLE))
+            audit = partial(self.publish, _AUDIT_TABLE)
+            concurrently(warehouse.spark, self._report_duplicates, audit)
+        return self.default_mart
+
+    def published(self, name: str) -> DataFrame:
+        """A finished table as it stands, whichever run stored it. Without one, it is built."""
+        return self.warehouse.read(name) if self.warehouse.sealed_by(name) else self.publish(name)
 
     def publish(self, *names: str) -> DataFrame:
         """Store these stages with their statistics, and return the last one as stored.
@@ -86,6 +109,9 @@ class PublishedScreening(Screening):
         if unknown:
             raise ValueError(f"not tables of a run: {', '.join(unknown)}")
         self._to_write = {name for name in names if not self._is_finished(name)}
+        if self._as_published and self._to_write:
+            missing, self._to_write = sorted(self._to_write), set()
+            raise FileNotFoundError(f"not published: {', '.join(missing)}")
         for name in names:
             self._computed.pop(name, None)
         shared = [name for name, readers in _SHARED_BETWEEN.items() if readers <= self._to_write]
@@ -99,12 +125,14 @@ class PublishedScreening(Screening):
 
     def _publish(self, name: str) -> None:
         getattr(self, name)
-        if name in self._to_write or not self.warehouse.has_statistics(name):
-            self.warehouse.analyze(name, None if name in _FULLY_ANALYZED else HOLDING)
         if name in self._to_write:
-            self.warehouse.seal(name, self.run_id)
+            self.warehouse.seal(name, self.run_id, self.warehouse.analyze(name))
             log.info("stored %s", name)
 
+    def _report_duplicates(self) -> None:
+        if duplicates := duplicate_loans(self.default_mart).count():
+            log.warning("%d loans have several mart rows; duplicate_loans lists them", duplicates)
+
     def _is_kept(self, name: str) -> bool:
         return name in self._to_write or super()._is_kept(name) or self._is_finished(name)
 
@@ -120,4 +148,6 @@ class PublishedScreening(Screening):
         return super()._compute(name, build)
 
     def _is_finished(self, name: str) -> bool:
-        return self._resume and name in TABLES and self.warehouse.sealed_by(name) == self.run_id
+        if not self._resume or name not in TABLES or not (run := self.warehouse.sealed_by(name)):
+            return False
+        return self._as_published or (run == self.run_id and self.warehouse.has_statistics(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,11 @@ from firstdue.plans.publishing import (
     tables_through,
 )
 from firstdue.session import concurrently
+from firstdue.sources import files
+from firstdue.sources.inputs import FolderInputs
 from firstdue.sources.loads import split_into_loads
+from firstdue.sources.schemas import SCHEMAS
+from firstdue.sources.warehouse import Warehouse
 
 
 def default_mart(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -86,8 +91,8 @@ def never_pay_result(spark: SparkSession, data_dir: str, options: Options = DEFA
 
 
 def mart_extract(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """This run's stored mart, built without the other 12 tables if the warehouse lacks it."""
-    return options.screening(spark, data_dir).publish("default_mart")
+    """The published mart as it stands. Only a warehouse without one gets it built, alone."""
+    return options.screening(spark, data_dir).published("default_mart")
 
 
 def duplicate_loans(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -100,12 +105,29 @@ def table_stats(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
     names = ("portfolio_build", "default_mart")
     run = options.screening(spark, data_dir)
     run.publish(*names)
-    return union_labelled({name: run.warehouse.statistics(name) for name in names}, "stage")
+    return run.warehouse.statistics(*names)
+
+
+def catalog_run(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Screen one catalog database into another, and report the statistics of all 13 tables.
+
+    Without `options.input_database`, the folder's files are first registered in a new database.
+    """
+    if options.input_database is None:
+        folder, raw = FolderInputs(spark, data_dir), Warehouse.temporary(spark)
+        for name in SCHEMAS:
+            location = files.qualified(spark, folder.path(name))
+            raw.link(options.input_tables.get(name, name), location)
+        options = replace(options, input_database=raw.database)
+    run = options.screening(spark, None)
+    run.run()
+    return run.warehouse.statistics(*TABLES)
 
 
 def mart_replay(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the mart of the earlier run date, from only the history that was known then."""
-    return maintenance.replay_mart(options.screening(spark, data_dir), options.earlier_run)
+    earlier = maintenance.replayed_run(options.screening(spark, data_dir), options.earlier_run)
+    return earlier.publish("default_mart")
 
 
 def run_restart(
@@ -130,8 +152,9 @@ def mart_merge(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
     """Merge the current run into the stored mart of the earlier one, and report each row's fate."""
     options = options.in_new_warehouse(spark)
     run = options.screening(spark, data_dir)
+    earlier = options.replayed().screening(spark, data_dir)
     _, new_mart = concurrently(
-        spark, lambda: mart_extract(spark, data_dir, options.replayed()), lambda: run.default_mart
+        spark, lambda: earlier.publish("default_mart"), lambda: run.default_mart
     )
     changes = maintenance.merge_mart(run.warehouse, new_mart, run.run_id)
     return changes.select(*HOLDING, "action", *SIGNALS, "risk_class", "latest_dpd")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from functools import partial
 from threading import Lock
 from typing import Self
@@ -18,7 +19,7 @@ from firstdue.operators.skew import HotKeys, key_sample
 from firstdue.session import concurrently
 from firstdue.sources.inputs import Inputs
 from firstdue.sources.schemas import CARDS, FINANCE, HISTORY, RETAIL
-from firstdue.sources.scratch import materialize
+from firstdue.sources.scratch import materialize, scratch_scope
 
 Stage = DataFrame | HotKeys | list[HotKeys]
 Builder = Callable[["Screening"], Stage]
@@ -46,7 +47,7 @@ class Screening:
 
     def share(self, *names: str) -> Self:
         """Compute these stages once, into the shared folder, when they are first asked for."""
-        unknown = [name for name in names if not hasattr(Screening, name)]
+        unknown = [name for name in names if not hasattr(type(self), name)]
         if unknown:
             raise ValueError(f"not stages of a run: {', '.join(unknown)}")
         self._shared.update(names)
@@ -56,6 +57,17 @@ class Screening:
         """Several stages, with whatever they need computed side by side."""
         return concurrently(self.inputs.spark, *(partial(getattr, self, name) for name in names))
 
+    @contextmanager
+    def _releasing_all_but(self, lasting: Collection[str]) -> Iterator[None]:
+        """Release the stages that a block shares, and forget the plans that read them."""
+        plans, kept = dict(self._plans), {*self._computed, *lasting}
+        try:
+            with scratch_scope():
+                yield
+        finally:
+            self._plans = plans
+            self._computed = {name: rows for name, rows in self._computed.items() if name in kept}
+
     def _stage(self, build: Builder) -> Stage:
         name = build.__name__
         with self._locks[name]:
@@ -109,8 +121,8 @@ class Screening:
     @stage
     def raw_history(self) -> DataFrame:
         """The history rows that the run may see."""
-        rows = self.inputs.history
-        return history.known_on(rows, self.config.as_of) if self.config.known_history_only else rows
+        rows, known = self.inputs.history, history.is_known_on(self.config.as_of)
+        return rows.where(known) if self.config.known_history_only else rows
 
     @stage
     def conform_history(self) -> DataFrame:
@@ -215,7 +227,10 @@ class Screening:
     @stage
     def last_day_rows(self) -> DataFrame:
         """What was observed on those days."""
-        return history.last_day_rows(self.conform_history, self.last_observation, self.hot_holdings)
+        self.share("history_marks")
+        return history.last_day_rows(
+            self.conform_history, self.last_observation, self.config, self.hot_holdings
+        )
 
     @stage
     def latest_state(self) -> DataFrame:
@@ -246,7 +261,7 @@ class Screening:
         """The never pay test on every snapshot."""
         self.share("portfolio_build", "history_marks")
         parts = self.stages("portfolio_build", "last_day_rows", "payment_evidence")
-        return never_pay.never_pay_flag(*parts, self.config)
+        return never_pay.never_pay_flag(*parts, self.config, self.hot_holdings)
 
     @stage
     def never_pay_result(self) -> DataFrame:

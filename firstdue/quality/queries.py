@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstdue.operators.portfolio import FEEDS, read_feed
 from firstdue.operators.rows import union_all
+from firstdue.plans.maintenance import MART, replayed_run
 from firstdue.plans.options import DEFAULTS, Options
 from firstdue.plans.screening import Screening
-from firstdue.quality import consistency, coverage, profiles, validation
+from firstdue.quality import consistency, coverage, profiles, timeliness, validation
 
 
 def input_validation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -42,6 +43,18 @@ def late_load_profile(spark: SparkSession, data_dir: str, options: Options = DEF
     return profiles.late_load_profile(options.screening(spark, data_dir).raw_history)
 
 
+def flag_maturity(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """How many of each month's flags change after its first run because history arrived late."""
+    return timeliness.flag_maturity(options.screening(spark, data_dir))
+
+
+def mart_staleness(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """The defaults that the earlier run's published mart misses, by history that arrived since."""
+    run = options.screening(spark, data_dir)
+    mart = replayed_run(run, options.earlier_run).published(MART)
+    return timeliness.mart_staleness(mart, run.conform_history, options.earlier_run, run.config)
+
+
 def mart_exclusions(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The holdings that escape screening, each with the reason."""
     run = options.screening(spark, data_dir)

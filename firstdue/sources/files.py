@@ -47,6 +47,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder, without the hidden ones that Spark works in."""
+    file_system, location = resolve(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
 def footprint(spark: SparkSession, path: str) -> dict[str, int] | None:
     """The number and total size of the files at `path`, or None if there is nothing."""
     file_system, location = resolve(spark, path)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
+import copy
 import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ class Inputs(ABC):
     def version(self) -> str:
         """Text that changes whenever an input does."""
 
+    def reopened(self) -> Self:
+        """The same inputs as they are now. One that has been opened keeps the files it had then."""
+        fresh = copy.copy(self)
+        for name in ("calendar", "finance", "cards", "retail", "history"):
+            vars(fresh).pop(name, None)
+        return fresh
+
     @cached_property
     def calendar(self) -> DataFrame:
         """Reporting dates and their flags."""
@@ -88,19 +96,16 @@ class FolderInputs(Inputs):
         self.folder = str(folder)
 
     def scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def delivered_schema(self, name: str) -> StructType:
-        return self.spark.read.parquet(self._path(name)).schema
+        return self.spark.read.parquet(self.path(name)).schema
 
     def version(self) -> str:
-        present = [path for path in map(self._path, SCHEMAS) if files.exists(self.spark, path)]
-        # Without its content column, this source only lists the files, and does so in parallel.
-        listing = self.spark.read.load(present, "binaryFile", recursiveFileLookup=True)
-        stamp = F.xxhash64("path", "length", "modificationTime")
-        return str(listing.agg(F.bit_xor(stamp)).first()[0])
+        return _files_stamp(self.spark, map(self.path, SCHEMAS))
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where an input lies."""
         return files.join(self.folder, f"{name}.parquet")
 
 
@@ -124,6 +129,11 @@ class CatalogInputs(Inputs):
         self.tables = tables
         self.columns = columns or {}
 
+    def reopened(self) -> Self:
+        for table in self.tables.values():
+            self.spark.catalog.refreshTable(table)
+        return super().reopened()
+
     def scan(self, name: str) -> DataFrame:
         table = self.spark.table(self.tables[name])
         present = {column.lower() for column in table.columns}
@@ -139,8 +149,21 @@ class CatalogInputs(Inputs):
         return self.scan(name).schema
 
     def version(self) -> str:
-        listing = {name: sorted(self.scan(name).inputFiles()) for name in SCHEMAS}
-        if not all(listing.values()):
-            # A source that lists no files may have changed unseen, so it never counts as the same.
-            return uuid.uuid4().hex
-        return hashlib.sha256(json.dumps([listing, self.columns]).encode()).hexdigest()
+        return json.dumps([[self._stamp(self.tables[name]) for name in SCHEMAS], self.columns])
+
+    def _stamp(self, table: str) -> str:
+        """A table in one folder is judged by its listing, any other by the files that it reads."""
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        if "Location" in details and "# Partition Information" not in details:
+            return _files_stamp(self.spark, [details["Location"]])
+        names = self.spark.table(table).select(F.input_file_name().alias("name")).distinct()
+        stamp = names.agg(F.bit_xor(F.when(F.col("name") != "", F.xxhash64("name")))).first()[0]
+        # A source that reads no files may have changed unseen, so it never counts as the same.
+        return uuid.uuid4().hex if stamp is None else f"{stamp} {details.get('View Text')}"
+
+
+def _files_stamp(spark: SparkSession, paths: Iterable[str]) -> str:
+    present = [path for path in paths if files.exists(spark, path)]
+    # Without its content column, this source only lists the files, and does so in parallel.
+    listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

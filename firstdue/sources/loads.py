@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstdue.functions.dates import conform_date
+from firstdue.functions.flags import indicator
 
 
-def split_into_loads(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """`count` loads of similar size, in order of the day in `arrival`.
+def load_number(rows: DataFrame, arrival: str, count: int) -> Column:
+    """Which of `count` loads of similar size a row is in, from 0 by the day in `arrival`.
 
-    Every row is in exactly one load, unchanged. Rows without an arrival time are in the first.
+    Rows without an arrival time are in the first.
     """
-    if count < 2:
-        return [rows]
-    day = conform_date(arrival)
+    day = F.unix_date(conform_date(arrival))
     shares = [step / count for step in range(1, count)]
-    quantiles = rows.select(F.percentile_approx(F.unix_date(day), shares, 100)).first()[0]
-    cuts = [F.date_from_unix_date(F.lit(days)) for days in quantiles or [0] * len(shares)]
-    return [
-        rows.where(F.col(arrival).isNull() | (day <= cuts[0])),
-        *(rows.where((day > after) & (day <= through)) for after, through in pairwise(cuts)),
-        rows.where(day > cuts[-1]),
-    ]
+    cuts = shares and rows.select(F.percentile_approx(day, shares, 100)).first()[0]
+    return sum((indicator(day > cut) for cut in cuts or []), F.lit(0))
+
+
+def split_into_loads(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """The rows of each `load_number`, unchanged."""
+    number = load_number(rows, arrival, count)
+    return [rows.where(number == wanted) for wanted in range(count)]

@@ -2,50 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstdue.functions.columns import ColumnOrName
+from firstdue.operators.prefilter import possible_matches
 from firstdue.sources import files
 
+_EPOCH = date(1970, 1, 1).toordinal()
+
 
 def read_or_empty(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     """The Parquet rows in those of the folders that have been written so far."""
     return spark.read.schema(schema).parquet(*(path for path in paths if files.exists(spark, path)))
 
 
-def write_partitions(rows: DataFrame, path: str, partition: str, mode: str = "overwrite") -> None:
+def write_partitions(rows: DataFrame, path: str, *partition: str, mode: str = "overwrite") -> None:
     """Replace, or append to, only the partitions that `rows` fall in.
 
     The rebalance gives a small partition one file and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", partition).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode=mode, partitionBy=partition)
-
-
-def months_of(rows: DataFrame, *days: ColumnOrName) -> set[int]:
-    """The months, as yyyyMM, of some date columns. The calendar, not the data, bounds them."""
-    months = rows.select(F.explode(F.array(*map(_month, days))).alias("month")).distinct()
-    return {row.month for row in months.collect()} - {None}
+    writer = rows.hint("rebalance", *partition).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode=mode, partitionBy=list(partition))
 
 
-def month_before(month: int) -> int:
-    """The month that precedes one given as yyyyMM."""
-    year, number = divmod(month, 100)
-    return month - 1 if number > 1 else (year - 1) * 100 + 12
+def days_of(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> set[date]:
+    """The days of a date column and those around them. The calendar, not the data, bounds them."""
+    days = rows.select(F.unix_date(day)).distinct().dropna().collect()
+    near = {_EPOCH + number + step for (number,) in days for step in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in near if 1 <= number <= date.max.toordinal()}
 
 
-def _month(day: ColumnOrName) -> Column:
+def month_key(day: ColumnOrName) -> Column:
+    """A date's month as the integer yyyyMM."""
     return F.year(day) * 100 + F.month(day)
 
 
 class MonthlyTable:
-    """A table partitioned by the month of one date column, that takes idempotent changes.
+    """A table that only grows, partitioned by the month of one date column.
 
-    A change reads and writes only the months that it touches, and may be repeated after a stop
-    at any point. There must be only one writer at a time.
+    There must be only one writer at a time.
 
     Args:
         schema: The table's columns as DDL.
@@ -57,52 +56,34 @@ class MonthlyTable:
         self.path = path
         self._schema = schema
         self._day = day
-        self._staged = f"{path}_staged"
-        self._journal = f"{path}_journal.json"
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some months, in which case no others are even listed."""
-        if months is None:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The stored rows, or those of some days, in which case no other month is even listed."""
+        if days is None:
             return read_or_empty(self.spark, self._schema, self.path).drop("month")
-        folders = [files.join(self.path, f"month={month}") for month in months]
-        return read_or_empty(self.spark, self._schema, *folders)
+        folders = {files.join(self.path, f"month={day.year * 100 + day.month}") for day in days}
+        # As one expression: each date passed to `isin` would be a call of its own into the JVM.
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
+        rows = read_or_empty(self.spark, self._schema, *folders)
+        return rows.where(f"{self._day} IN ({listed})")
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` as they are. Unlike the other changes, repeating this stores them twice."""
-        write_partitions(rows.withColumn("month", _month(self._day)), self.path, "month", "append")
-
-    def replace_months(self, rows: DataFrame) -> None:
-        """Store `rows` in place of the months that they fall in."""
-        write_partitions(rows.withColumn("month", _month(self._day)), self.path, "month")
+        """Add `rows` as they are. Repeating this stores them twice."""
+        by_month = rows.withColumn("month", month_key(self._day))
+        write_partitions(by_month, self.path, "month", mode="append")
 
     def add_missing(self, rows: DataFrame) -> None:
-        """Append the distinct rows that are not stored yet, where null equals null."""
-        stored = self.read(months_of(rows, self._day))
+        """Append the distinct rows that are not stored yet, where null equals null.
+
+        Only the days of `rows` are read, and only stored rows that may equal one are shuffled.
+        """
+        stored = self.read(days_of(rows, self._day))
+        rivals = possible_matches(stored, rows, stored.columns)
         self.append(
             rows.withColumn("stored", F.lit(False))
-            .unionByName(stored.withColumn("stored", F.lit(True)))
+            .unionByName(rivals.withColumn("stored", F.lit(True)))
             .groupBy(stored.columns)
             .agg(F.bool_or("stored").alias("stored"))
             .where(~F.col("stored"))
             .drop("stored")
         )
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert `rows`: `combine` reduces them and the stored rows to one row per key.
-
-        Replacing a folder is not atomic. The merged months are therefore staged beside the table
-        first, and a merge that stops while replacing them is finished from there by the next.
-        """
-        if not files.exists(self.spark, self.path):
-            self.replace_months(combine(rows))
-            return
-        if files.read_note(self.spark, self._journal).get("staged"):
-            self._apply_staged()
-        stored = self.read(months_of(rows, self._day))
-        combine(stored.unionByName(rows)).write.parquet(self._staged, mode="overwrite")
-        files.write_note(self.spark, self._journal, {"staged": True})
-        self._apply_staged()
-
-    def _apply_staged(self) -> None:
-        self.replace_months(self.spark.read.schema(self._schema).parquet(self._staged))
-        files.write_note(self.spark, self._journal, {"staged": False})

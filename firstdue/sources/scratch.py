@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -45,9 +45,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class ScratchFolder:
-    """A new folder that goes away when it is released, or its scope or the application ends."""
+    """A new folder that goes away when it is released, or its scope or the application ends.
+
+    Attributes:
+        before_release: What else has to be undone when the folder is released.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
+        self.before_release: list[Callable[[], object]] = []
         self.path = new_folder(spark, "scratch")
         self._file_system, self._location = files.resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
@@ -68,6 +73,8 @@ class ScratchFolder:
 
     def release(self) -> None:
         """Remove the folder. Frames read from it can no longer be used."""
+        while self.before_release:
+            self.before_release.pop()()
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
 

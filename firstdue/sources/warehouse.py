@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from firstdue.operators.rows import union_all
+from firstdue.operators.rows import literal_rows
 from firstdue.sources import files
+from firstdue.sources.scratch import ScratchFolder
+
+_STATISTICS = "stage string, column_name string, row_count long, null_count long, distinct_count long"
 
 
 class Warehouse:
     """Parquet tables in `<root>/<name>`, registered in one database of the session's catalog.
 
     A finished table is sealed with a receipt that names the run it came from and records its
-    files. The receipts lie in the warehouse itself, so any later application can tell a whole
-    table of a given run from a missing, half-written or outdated one.
+    files and statistics. The receipts lie in the warehouse itself, so any later application can
+    read those, and tell a whole table of a given run from a missing, half-written or outdated one.
 
     Args:
         database: Defaults to a name derived from `root`, so that two warehouses never collide.
@@ -32,6 +34,15 @@ class Warehouse:
         self.database = _identifier(database or f"firstdue_{digest[:16]}")
         self._creating = Lock()
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, database: str | None = None) -> Warehouse:
+        """A warehouse in a scratch folder. Databases that it named itself are released with it."""
+        folder = ScratchFolder(spark)
+        warehouse = cls(spark, folder.path, database)
+        if database is None:
+            folder.before_release.append(warehouse._drop_databases)
+        return warehouse
+
     def path(self, name: str) -> str:
         """The folder of a table or of a job's other output."""
         return files.join(self.root, _identifier(name))
@@ -69,47 +80,64 @@ class Warehouse:
         self._create_database()
         return self.spark.catalog.createTable(table, self.path(name), "parquet")
 
-    def analyze(self, name: str, columns: Sequence[str] | None = None) -> None:
-        """Keep statistics on a table and its columns, by default all, in the catalog."""
-        chosen = f"COLUMNS {', '.join(map(_identifier, columns))}" if columns else "ALL COLUMNS"
-        self.spark.sql(f"ANALYZE TABLE {self.table_name(name)} COMPUTE STATISTICS FOR {chosen}")
+    def link(self, name: str, location: str) -> None:
+        """Register Parquet files that lie elsewhere as a table. They are never written to."""
+        self._create_database()
+        self.spark.catalog.createTable(self.table_name(name), location, "parquet")
 
-    def has_statistics(self, name: str) -> bool:
-        """Whether the catalog holds a row count for a registered table."""
-        return self._row_count(name) is not None
+    def analyze(self, name: str) -> dict[str, list[int]]:
+        """Give the catalog statistics on a table and all its columns.
 
-    def statistics(self, name: str) -> DataFrame:
-        """Rows, nulls and estimated distinct values per column, as `analyze` kept them."""
+        Returns each column's rows, nulls and estimated distinct values, for `seal` to keep.
+        """
         table = self.table_name(name)
-        facts = union_all(
-            self.spark.sql(f"DESCRIBE EXTENDED {table} `{column}`").withColumn(
-                "column_name", F.lit(column)
-            )
-            for column in self.spark.table(table).columns
-        )
-        return (
-            facts.groupBy("column_name")
-            .pivot("info_name", ["num_nulls", "distinct_count"])
-            .agg(F.max(F.col("info_value").try_cast("bigint")))
-            .select(
-                "column_name",
-                F.lit(self._row_count(name)).cast("bigint").alias("row_count"),
-                F.col("num_nulls").alias("null_count"),
-                "distinct_count",
-            )
-        )
+        self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+        rows = int(re.search(r"(\d+) rows", self._details(name)["Statistics"])[1])
 
-    def seal(self, name: str, run_id: str) -> None:
-        """Record that a table is whole and belongs to the given run."""
-        receipt = {"run_id": run_id, "footprint": files.footprint(self.spark, self.path(name))}
+        def figures(column: str) -> list[int]:
+            facts = dict(self.spark.sql(f"DESCRIBE EXTENDED {table} `{column}`").collect())
+            return [rows, int(facts["num_nulls"]), int(facts["distinct_count"])]
+
+        return {column: figures(column) for column in self.spark.table(table).columns}
+
+    def has_statistics(self, name: str) -> bool:
+        """Whether a table is finished and has its statistics."""
+        return bool(self._receipt(name).get("statistics"))
+
+    def statistics(self, *names: str) -> DataFrame:
+        """The kept statistics per `stage` and column, without reading a table or the catalog."""
+        missing = [name for name in names if not self.has_statistics(name)]
+        if missing:
+            raise FileNotFoundError(f"no statistics in {self.root} on {', '.join(missing)}")
+        kept = [
+            (name, column, *figures)
+            for name in names
+            for column, figures in self._receipt(name)["statistics"].items()
+        ]
+        return literal_rows(self.spark, kept, _STATISTICS)
+
+    def seal(self, name: str, run_id: str, statistics: dict[str, list[int]] | None = None) -> None:
+        """Record that a table is whole and belongs to the given run.
+
+        An unchanged table that is sealed again without `statistics` keeps those that it has.
+        """
+        receipt = {
+            "run_id": run_id,
+            "footprint": files.footprint(self.spark, self.path(name)),
+            "statistics": statistics or self._receipt(name).get("statistics"),
+        }
         files.write_note(self.spark, self._receipt_path(name), receipt)
 
     def sealed_by(self, name: str) -> str | None:
         """The run that finished a table; None if none did or its files have changed since."""
+        return self._receipt(name).get("run_id")
+
+    def _receipt(self, name: str) -> dict[str, Any]:
+        """A table's receipt, which is empty unless it describes the files as they are."""
         receipt = files.read_note(self.spark, self._receipt_path(name))
         if receipt and receipt["footprint"] == files.footprint(self.spark, self.path(name)):
-            return receipt["run_id"]
-        return None
+            return receipt
+        return {}
 
     def _is_registered(self, name: str) -> bool:
         """Whether the catalog knows a table. Its name must not stand for any other folder."""
@@ -120,10 +148,6 @@ class Warehouse:
             raise FileExistsError(f"{self.table_name(name)} is in {location}, not this warehouse")
         return True
 
-    def _row_count(self, name: str) -> int | None:
-        counted = re.search(r"(\d+) rows", self._details(name).get("Statistics", ""))
-        return int(counted[1]) if counted else None
-
     def _details(self, name: str) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.table_name(name)}")
         return {row.col_name: row.data_type for row in described.collect()}
@@ -137,6 +161,10 @@ class Warehouse:
         with self._creating:
             self.spark.sql(statement, {"folder": files.join(self.root, "_database")})
 
+    def _drop_databases(self) -> None:
+        for (database,) in self.spark.sql(f"SHOW DATABASES LIKE '{self.database}*'").collect():
+            self.spark.sql(f"DROP DATABASE {database} CASCADE")
+
 
 def _identifier(name: str) -> str:
     """Names become folders and SQL, so they may hold neither separators nor quotes."""

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving files.
 
 History rows may arrive months late and must still count, so no job uses a watermark. Those whose
-state is one entry per loan, case or week keep it in Spark's state store. Those that would have to
-remember every observation keep it in a partitioned table, and read only the months they need.
+state is one entry per loan or week keep it in Spark's state store. The others keep it in tables, of
+which a batch shuffles and writes only what its own rows can change.
 """

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from firstdue.functions.columns import HOLDING, all_known
 from firstdue.operators.history import OBSERVATION, conform_history
 from firstdue.operators.portfolio import read_feed
+from firstdue.operators.prefilter import possible_matches
 from firstdue.operators.windows import window_join
 from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import concurrently
-from firstdue.sources.partitioned import MonthlyTable, month_before, months_of
+from firstdue.sources.partitioned import MonthlyTable, days_of
 from firstdue.sources.schemas import CARDS, HISTORY
+from firstdue.sources.scratch import ScratchFolder
 from firstdue.streaming.job import StreamJob
 
 LOOKBACK_DAYS = 3
@@ -35,8 +37,9 @@ def card_conflicts(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
 class CardConflicts(StreamJob):
     """Keeps the `card_conflicts` between two streams, either of which may lag by any time.
 
-    A batch stores the distinct rows of both sides by month, and works out anew the months that it
-    can affect. Conflicts are a set, so rows that another batch stores again do no harm.
+    A batch stores the distinct rows of both sides, and matches each with the stored rows of the
+    other side's nearby days and same holdings. Conflicts only grow and are a set, so the missing
+    ones are added, and rows that another batch stores again do no harm.
     """
 
     name = "card_conflicts"
@@ -63,15 +66,20 @@ class CardConflicts(StreamJob):
         def side(columns: list[str]) -> DataFrame:
             return batch.select(columns).where(all_known(*columns)).distinct()
 
-        seen = F.coalesce("snapshot_date", "obs_date")
-        affected, *_ = concurrently(
+        snapshots, observations = side(_SNAPSHOT), side(_OBSERVED)
+        earlier, later, *_ = concurrently(
             self.spark,
-            lambda: months_of(batch, seen, F.date_add("obs_date", LOOKBACK_DAYS)),
-            lambda: self.snapshots.append(side(_SNAPSHOT)),
-            lambda: self.observations.append(side(_OBSERVED)),
+            lambda: days_of(batch, "snapshot_date", before=LOOKBACK_DAYS),
+            lambda: days_of(batch, "obs_date", after=LOOKBACK_DAYS),
+            lambda: self.snapshots.append(snapshots),
+            lambda: self.observations.append(observations),
         )
-        observations = self.observations.read(affected | set(map(month_before, affected)))
-        self.conflicts.replace_months(card_conflicts(self.snapshots.read(affected), observations))
+        seen_before = possible_matches(self.observations.read(earlier), snapshots, HOLDING)
+        taken_after = possible_matches(self.snapshots.read(later), observations, HOLDING)
+        of_snapshots = card_conflicts(snapshots, seen_before)
+        with ScratchFolder(self.spark) as scratch:
+            found = scratch.store(of_snapshots.union(card_conflicts(taken_after, observations)))
+            self.conflicts.add_missing(found)
 
     def result(self) -> DataFrame:
         return self.conflicts.read()

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from firstdue.plans.publishing import PublishedScreening
-from firstdue.session import SHUFFLE_PARTITIONS, concurrently, settings, shuffle_partitions
+from firstdue.session import SHUFFLE_PARTITIONS, concurrently, settings
 from firstdue.sources import files
-from firstdue.sources.loads import split_into_loads
+from firstdue.sources.loads import load_number
 from firstdue.sources.schemas import CARDS, HISTORY, SCHEMAS
 
 # State that grows with the portfolio is kept on disk, and checkpointed as a log of its changes.
@@ -49,7 +49,10 @@ class StreamJob(ABC):
         self.run = run
 
     def prepare(self) -> None:
-        """Fix whatever the job reads besides its streams. This may be called more than once."""
+        """Bring whatever the job reads besides its streams up to date.
+
+        This is called at every start, and before every batch of a job that keeps running.
+        """
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -88,13 +91,19 @@ class StreamJob(ABC):
             streams.append(reader.schema(SCHEMAS[source]).parquet(folder))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         sized = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if every:
+                self.prepare()
+            self.write_batch(batch, batch_id)
+
         with settings(self.spark, {**sized, **self.spark_settings}):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", self.folder.path("checkpoint"))
                 .trigger(**trigger)
-                .foreachBatch(self.write_batch)
+                .foreachBatch(handle)
                 .start()
             )
 
@@ -108,19 +117,14 @@ class StreamJob(ABC):
         outbox, landing = self.folder.path("outbox"), self.folder.path("landing")
 
         def split(source: str) -> None:
-            parts = split_into_loads(self.run.inputs.scan(source), _ARRIVAL[source], loads)
-            writes = [
-                partial(load.write.parquet, files.join(outbox, source, f"load_{number}"))
-                for number, load in enumerate(parts)
-            ]
-            concurrently(self.spark, *writes)
+            rows = self.run.inputs.scan(source)
+            numbered = rows.withColumn("load", load_number(rows, _ARRIVAL[source], loads))
+            numbered.write.parquet(files.join(outbox, source), partitionBy="load")
 
         concurrently(self.spark, self.prepare, *(partial(split, source) for source in self.sources))
-        # Every state partition is committed in every batch, so more than one per core only costs.
-        partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
         for number in range(loads):
-            for source in self.sources:
-                load = files.join(source, f"load_{number}")
-                files.move(self.spark, files.join(outbox, load), files.join(landing, load))
-            self.start(landing, partitions=partitions).awaitTermination()
+            for load in (files.join(source, f"load={number}") for source in self.sources):
+                if files.exists(self.spark, files.join(outbox, load)):
+                    files.move(self.spark, files.join(outbox, load), files.join(landing, load))
+            self.start(landing).awaitTermination()
         return self.result()

@@ -4,32 +4,22 @@ from __future__ import annotations
 
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstdue.functions.columns import all_known
+from firstdue.functions.dates import days_since
 from firstdue.functions.labels import product_family
 from firstdue.functions.measures import ratio
 from firstdue.operators.history import conform_history
+from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import SHUFFLE_PARTITIONS
 from firstdue.sources.partitioned import read_or_empty
-from firstdue.streaming.job import LARGE_STATE, StreamJob
+from firstdue.sources.upserts import UpsertTable
+from firstdue.streaming.job import StreamJob
 
 
-class Monitor(StreamJob):
-    """A job in which a late row can change any earlier result, so each batch stores them all."""
-
-    output_mode = "complete"
-    SCHEMA: ClassVar[str]
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(self.folder.path("current"), mode="overwrite")
-
-    def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self.SCHEMA, self.folder.path("current"))
-
-
-class LateWindows(Monitor):
+class LateWindows(StreamJob):
     """The share of late observations per product, in four-week windows that start every Monday.
 
     The state is one entry per week and product, which a few partitions hold at any scale. Weeks are
@@ -37,6 +27,7 @@ class LateWindows(Monitor):
     """
 
     name = "late_windows"
+    output_mode = "complete"
     spark_settings: ClassVar = {SHUFFLE_PARTITIONS: "4"}
     WEEKS = 4
     SCHEMA = (
@@ -69,38 +60,62 @@ class LateWindows(Monitor):
                 F.max("max_dpd").alias("max_dpd"),
             )
         )
-        super().write_batch(windows, batch_id)
+        windows.write.parquet(self.folder.path("current"), mode="overwrite")
+
+    def result(self) -> DataFrame:
+        return read_or_empty(self.spark, self.SCHEMA, self.folder.path("current"))
 
 
-class ArrearsCases(Monitor):
-    """Each customer's late observations, on any loan, grouped into cases by session windows.
+class ArrearsCases(StreamJob):
+    """Each customer's late observations, on any loan, grouped into cases.
 
-    Sessions are merged in each task before the shuffle, so a customer with a large share of the
-    rows sends only a few cases to the task that holds their state.
+    A batch stores only the cases that its own rows form. They are joined with the stored cases of
+    the same customers when the table is read or compacted. Rows are counted per day first, so even
+    the largest customer gives a task no more rows than the calendar has days.
     """
 
     name = "arrears_cases"
-    spark_settings: ClassVar = {
-        **LARGE_STATE,
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
     LONGEST_GAP_DAYS = 31
+    PARTITIONS = 16
     SCHEMA = "customer_id bigint, start_date date, end_date date, row_count bigint, max_dpd int"
 
+    def __init__(self, run: PublishedScreening) -> None:
+        super().__init__(run)
+        self.cases = UpsertTable(
+            self.spark,
+            self.folder.path("cases"),
+            self.SCHEMA,
+            keys=["customer_id"],
+            partition=F.pmod(F.hash("customer_id"), F.lit(self.PARTITIONS)),
+            combine=self._join_cases,
+        )
+
     def transform(self, history: DataFrame) -> DataFrame:
-        # The extra hour keeps a gap of exactly the longest length inside the session.
-        case = F.session_window(
-            F.col("obs_date").cast("timestamp_ntz"), f"{self.LONGEST_GAP_DAYS} days 1 hour"
+        is_late = (F.col("obs_dpd") > 0) & all_known("customer_id", "obs_date")
+        late = conform_history(history, self.config).where(is_late)
+        return late.select("customer_id", "obs_date", "obs_dpd")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("customer_id", F.col("obs_date").alias("start_date")).agg(
+            F.count("*").alias("row_count"), F.max("obs_dpd").alias("max_dpd")
         )
+        self.cases.upsert(days.withColumn("end_date", F.col("start_date")), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.cases.read()
+
+    def _join_cases(self, cases: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("customer_id").orderBy("start_date")
+        open_until = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            conform_history(history, self.config)
-            .where((F.col("obs_dpd") > 0) & all_known("customer_id", "obs_date"))
-            .groupBy("customer_id", case)
+            cases.withColumn("opens", days_since("start_date", open_until) > self.LONGEST_GAP_DAYS)
+            .withColumn("case", F.count_if("opens").over(in_order))
+            .groupBy("customer_id", "case")
             .agg(
-                F.min("obs_date").alias("start_date"),
-                F.max("obs_date").alias("end_date"),
-                F.count("*").alias("row_count"),
-                F.max("obs_dpd").alias("max_dpd"),
+                F.min("start_date").alias("start_date"),
+                F.max("end_date").alias("end_date"),
+                F.sum("row_count").alias("row_count"),
+                F.max("max_dpd").alias("max_dpd"),
             )
-            .drop("session_window")
+            .drop("case")
         )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,42 +16,63 @@ from firstdue.functions.sightings import sighting, sighting_day, sighting_dpd
 from firstdue.operators.history import OBSERVATION, conform_history, late_days
 from firstdue.operators.rows import greatest_row
 from firstdue.plans.publishing import PublishedScreening
+from firstdue.session import concurrently
 from firstdue.sources import files
-from firstdue.sources.partitioned import MonthlyTable, read_or_empty
-from firstdue.sources.scratch import ScratchFolder
+from firstdue.sources.partitioned import month_key, read_or_empty
+from firstdue.sources.scratch import ScratchFolder, scratch_scope
+from firstdue.sources.upserts import UpsertTable
 from firstdue.streaming.job import LARGE_STATE, StreamJob
 
 
 class PortfolioJob(StreamJob):
     """A job that needs each holding's earliest due date for the first and the second payment.
 
-    The dates are stored with the job. A later start adds those of new holdings but keeps the ones
-    that the job's results already rest on, even if the portfolio has restated them since.
+    The dates are stored with the job. Whenever the inputs have changed, or a day has passed and
+    moved the run date on, it adds those of new holdings. It keeps the ones that its results already
+    rest on, even if the portfolio has restated them since. What arrives for a holding before its
+    dates do is kept `waiting`, and is tested when they come.
     """
 
     DUE_DATES = "loan_id bigint, customer_id bigint, signal string, due_date date"
+    WAITING: str
 
     def __init__(self, run: PublishedScreening) -> None:
         super().__init__(run)
-        self._is_prepared = False
+        self._started = date.today()
 
     def prepare(self) -> None:
-        if self._is_prepared:
+        config = replace(self.config, as_of=self.config.as_of + (date.today() - self._started))
+        run = PublishedScreening(self.run.inputs.reopened(), config, self.run.warehouse, resume=True)
+        note = files.join(self.folder.root, "_portfolio.json")
+        if files.read_note(self.spark, note).get("run_id") == run.run_id:
             return
-        new_dates = (
-            self.run.portfolio_build.groupBy(*HOLDING)
-            .agg(F.min("first_due").alias("fpd"), F.min("second_due").alias("spd"))
-            .unpivot(HOLDING, None, "signal", "due_date")
-            .where(all_known(*HOLDING, "due_date"))
-            .join(self.due_dates(), [*HOLDING, "signal"], "left_anti")
-        )
-        new_dates.write.parquet(self.folder.path("due_dates"), mode="append")
-        self._is_prepared = True
+        with scratch_scope():
+            new_dates = (
+                run.portfolio_build.groupBy(*HOLDING)
+                .agg(F.min("first_due").alias("fpd"), F.min("second_due").alias("spd"))
+                .unpivot(HOLDING, None, "signal", "due_date")
+                .where(all_known(*HOLDING, "due_date"))
+                .join(self.due_dates(), [*HOLDING, "signal"], "left_anti")
+            )
+            new_dates.write.parquet(self.folder.path("due_dates"), mode="append")
+        if files.exists(self.spark, self.folder.path("waiting")):
+            self.catch_up(read_or_empty(self.spark, self.WAITING, self.folder.path("waiting")))
+        files.write_note(self.spark, note, {"run_id": run.run_id})
 
     def due_dates(self) -> DataFrame:
         """The stored dates, one per holding and signal."""
         return read_or_empty(self.spark, self.DUE_DATES, self.folder.path("due_dates"))
 
+    def keep_waiting(self, rows: DataFrame, *signals: str) -> None:
+        """Set aside the rows of holdings that lack the due date of any of the `signals`."""
+        dates = self.due_dates().where(F.col("signal").isin(*signals)).groupBy(*HOLDING).count()
+        early = rows.join(dates.where(F.col("count") == len(signals)), HOLDING, "left_anti")
+        early.write.parquet(self.folder.path("waiting"), mode="append")
+
+    @abstractmethod
+    def catch_up(self, waiting: DataFrame) -> None:
+        """Test the rows that were set aside. They may repeat, and may have been tested before."""
+
 
 class DefaultAlerts(PortfolioJob):
     """Raises an alert when a holding is seen late in its first or second payment window.
@@ -57,35 +82,46 @@ class DefaultAlerts(PortfolioJob):
     """
 
     name = "default_alerts"
+    WAITING = "loan_id bigint, customer_id bigint, obs_date date, obs_dpd int"
 
     def __init__(self, run: PublishedScreening) -> None:
         super().__init__(run)
-        self.alerts = MonthlyTable(
+        self.alerts = UpsertTable(
             self.spark,
             self.folder.path("alerts"),
             f"{self.DUE_DATES}, first_late_date date, min_dpd int",
-            day="due_date",
+            keys=[*HOLDING, "signal"],
+            partition=month_key("due_date"),
+            combine=self._combine,
         )
 
     def transform(self, history: DataFrame) -> DataFrame:
-        late = conform_history(history, self.config).where(F.col("obs_dpd") > 0)
-        return late.select(*OBSERVATION, "obs_dpd")
+        is_late = (F.col("obs_dpd") > 0) & all_known(*OBSERVATION)
+        return conform_history(history, self.config).where(is_late).select(*OBSERVATION, "obs_dpd")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        late = late_days(batch)
+        concurrently(
+            self.spark,
+            lambda: self.alerts.upsert(self._triggers(late)),
+            lambda: self.keep_waiting(late, "fpd", "spd"),
+        )
+
+    def catch_up(self, waiting: DataFrame) -> None:
+        self.alerts.upsert(self._triggers(late_days(waiting)))
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _triggers(self, late: DataFrame) -> DataFrame:
         window_days = F.when(F.col("signal") == "fpd", self.config.fpd_window_days).otherwise(
             self.config.spd_window_days
         )
-        triggers = (
-            late_days(batch)
-            .join(self.due_dates(), HOLDING)
+        return (
+            late.join(self.due_dates(), HOLDING)
             .where(days_since("obs_date", "due_date").between(0, window_days))
             .withColumnsRenamed({"obs_date": "first_late_date", "obs_dpd": "min_dpd"})
         )
-        with ScratchFolder(self.spark) as scratch:
-            self.alerts.merge(scratch.store(self._combine(triggers)), self._combine)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
 
     @staticmethod
     def _combine(alerts: DataFrame) -> DataFrame:
@@ -98,7 +134,8 @@ class NeverPayWatch(PortfolioJob):
     """Keeps each holding's latest arrears and never pay flag, and publishes each batch's changes.
 
     The state is a holding's last observation and its last day with arrears other than 0. Neither
-    depends on the due date, so rows are aggregated before they meet the portfolio.
+    depends on the due date, so rows are aggregated before they meet the portfolio. A holding whose
+    due date comes after its observations enters the result then, outside any batch's changes.
     """
 
     name = "never_pay_watch"
@@ -109,11 +146,19 @@ class NeverPayWatch(PortfolioJob):
         "loan_id bigint, customer_id bigint, first_due date, last_obs_date date, latest_dpd int, "
         "paid_in_window int, never_pay string, batch bigint"
     )
+    WAITING = (
+        "loan_id bigint, customer_id bigint, latest bigint, last_unclear_date date, batch bigint"
+    )
 
     def __init__(self, run: PublishedScreening) -> None:
         super().__init__(run)
-        self.current = MonthlyTable(
-            self.spark, self.folder.path("current"), self.SCHEMA, day="first_due"
+        self.current = UpsertTable(
+            self.spark,
+            self.folder.path("current"),
+            self.SCHEMA,
+            keys=HOLDING,
+            partition=month_key("first_due"),
+            combine=self._newest,
         )
 
     def transform(self, history: DataFrame) -> DataFrame:
@@ -130,10 +175,13 @@ class NeverPayWatch(PortfolioJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed only when its output is read to the end, which a join need not do.
         with ScratchFolder(self.spark) as scratch:
-            changed = self._verdicts(scratch.store(batch))
-            changed = changed.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            changed.write.parquet(self._changes_path(batch_id), mode="overwrite")
-        self.current.merge(self.changes(batch_id), self._newest)
+            states = scratch.store(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            self._verdicts(states).write.parquet(self._changes_path(batch_id), mode="overwrite")
+            self.keep_waiting(states, "fpd")
+        self.current.upsert(self.changes(batch_id))
+
+    def catch_up(self, waiting: DataFrame) -> None:
+        self.current.upsert(self._verdicts(waiting))
 
     def changes(self, batch_id: int) -> DataFrame:
         """The holdings that one batch touched, as they stood after it."""
@@ -160,6 +208,7 @@ class NeverPayWatch(PortfolioJob):
                 arrears.alias("latest_dpd"),
                 paid.alias("paid_in_window"),
                 flag(never_paid(paid, age, arrears, self.config.tolerance_days)).alias("never_pay"),
+                "batch",
             )
         )
 

@@ -6,8 +6,10 @@ import json
 
 import pytest
 
+from firstdue import Warehouse
 from firstdue.cli import main
-from firstdue.sources.schemas import HISTORY
+from firstdue.plans.maintenance import CurrentHistory
+from firstdue.sources.schemas import HISTORY, SCHEMAS
 from tests.support.inputs import write_rows
 from tests.support.loans import observation
 from tests.support.results import assert_same, expected
@@ -38,6 +40,15 @@ def test_run_stores_once_unless_told_to_rebuild(firstdue, stored, tangled, tmp_p
     assert_same(stored("default_mart"), expected("default_mart", tangled))
 
 
+def test_inputs_may_be_catalog_tables_with_names_of_their_own(spark, stored, tangled, tmp_path):
+    raw = Warehouse.temporary(spark)
+    for name in SCHEMAS:
+        raw.link("arrears" if name == HISTORY else name, f"{tangled}/{name}.parquet")
+    inputs = f"--input-database {raw.database} --input-table {HISTORY} arrears"
+    main(f"query mart_extract {inputs} --warehouse {tmp_path} --as-of 2025-08-08".split())
+    assert_same(stored("default_mart"), expected("default_mart", tangled))
+
+
 def test_merge_and_backfill(firstdue, stored, tangled):
     firstdue("merge")
     firstdue("backfill", "--first", "2023-01-31")
@@ -46,12 +57,12 @@ def test_merge_and_backfill(firstdue, stored, tangled):
     assert_same(stored("portfolio_by_close").select(portfolio.column_names), portfolio)
 
 
-def test_upsert_and_stream(firstdue, stored, tmp_path):
+def test_upsert_and_stream(spark, firstdue, stored, tmp_path):
     load = tmp_path / "landing" / HISTORY / "monday.parquet"
     write_rows(load, HISTORY, [observation(1, 0, 3), observation(1, 0, 4)])
-    firstdue("upsert", "--load", load, "--name", "monday")
+    firstdue("upsert", "--load", load, "--name", "monday", "--compact")
     firstdue("stream", "history_ingest", "--landing", tmp_path / "landing")
-    assert stored("current_history").count() == 1
+    assert CurrentHistory(Warehouse(spark, tmp_path)).table.read().count() == 1
     assert stored("history_ingest/observations").count() == 2
 
 

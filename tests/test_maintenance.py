@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -11,8 +12,9 @@ from firstdue import Warehouse
 from firstdue.plans.maintenance import MART, CurrentHistory, backfill_portfolio, merge_mart
 from firstdue.plans.options import DEFAULTS
 from firstdue.sources.loads import split_into_loads
-from firstdue.sources.partitioned import MonthlyTable
 from firstdue.sources.schemas import HISTORY
+from firstdue.sources.upserts import UpsertTable
+from tests.support.effort import effort
 from tests.support.inputs import write_inputs
 from tests.support.loans import observation
 from tests.support.results import assert_same, expected, rows_of
@@ -70,6 +72,7 @@ def test_loads_hold_every_row_once(run):
 
 def test_upsert_ignores_the_order_and_repetition_of_loads(spark, warehouse, run, tangled):
     current = CurrentHistory(warehouse)
+    current.table = replace(current.table, compact_every=3)
     loads = split_into_loads(run.conform_history, "loaded_at", 4)
     for number in (3, 0, 2, 0, 1):
         current.upsert(loads[number], f"load_{number}")
@@ -87,14 +90,32 @@ def test_upsert_that_stopped_while_replacing_a_month_loses_nothing(spark, wareho
 
     current = CurrentHistory(warehouse)
     load("first", observation(1, 0, 5), observation(2, 0, 6), observation(1, 60, 7))
-    april = data_files(f"{current.table.path}/month=202404")
-    with stopped_at(MonthlyTable, "replace_months", lambda *_: True):
-        load("correction", observation(1, 0, None, loaded_at=datetime(2024, 3, 1)))
-    data_files(f"{current.table.path}/month=202402")[0].unlink()
-    load("sentinels", *(observation(3, 0, 8, obs_date=day) for day in (date.min, date.max)))
-    stored = rows_of(current.table.read().select("loan_id", "obs_dpd"))
-    assert stored == [(1, None), (1, 7), (2, 6), (3, 8), (3, 8)]
-    assert data_files(f"{current.table.path}/month=202404") == april != []
+    april = data_files(f"{current.table.path}/partitions/part=202404")
+    correction = observation(1, 0, None, loaded_at=datetime(2024, 3, 1))
+    with stopped_at(UpsertTable, "_commit", lambda *_: True):
+        load("correction", correction)
+    load("correction", correction)
+    with stopped_at(UpsertTable, "_commit", lambda *_: True):
+        current.table.compact()
+    data_files(f"{current.table.path}/partitions/part=202402/side=1")[0].unlink()
+    for _ in range(2):
+        load("sentinels", *(observation(3, 0, 8, obs_date=day) for day in (date.min, date.max)))
+        with_deltas = rows_of(current.table.read().select("loan_id", "obs_dpd"))
+        current.table.compact()
+        stored = rows_of(current.table.read().select("loan_id", "obs_dpd"))
+        assert stored == with_deltas == [(1, None), (1, 7), (2, 6), (3, 8), (3, 8)]
+    assert data_files(f"{current.table.path}/partitions/part=202404") == april != []
+
+
+def test_a_one_row_correction_costs_one_row(spark, warehouse, run, tmp_path):
+    current = CurrentHistory(warehouse)
+    current.upsert(run.conform_history, "everything")
+    row = observation(2**33, 0, 1, obs_date=date(2024, 10, 31))
+    load = DEFAULTS.screening(spark, write_inputs(tmp_path / "load", {HISTORY: [row]}))
+    with effort(spark) as spent:
+        current.upsert(load.conform_history, "correction")
+        current.table.read().toArrow()
+    assert spent.written == 1 and spent.shuffled < 10
 
 
 def test_backfill_replaces_only_its_range(warehouse, run, caplog):
@@ -108,6 +129,7 @@ def test_backfill_replaces_only_its_range(warehouse, run, caplog):
     for _ in range(2):
         assert_same(backfill_portfolio(warehouse, portfolio, first, last), portfolio)
     withdrawn = portfolio.where(F.col("snapshot_date") != date(2025, 1, 31))
-    assert_same(backfill_portfolio(warehouse, withdrawn, first, last), portfolio)
+    assert_same(backfill_portfolio(warehouse, withdrawn, first, last), withdrawn)
     assert [message[:16] for message in caplog.messages] == ["close 2025-01-31"]
+    assert_same(backfill_portfolio(warehouse, portfolio, first, last), portfolio)
     assert earlier_files() == before != []

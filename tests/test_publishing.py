@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import random
+from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,11 +16,13 @@ from firstdue import FolderInputs, Options, PublishedScreening, Warehouse
 from firstdue.plans import queries
 from firstdue.plans.options import DEFAULTS
 from firstdue.plans.publishing import TABLES
+from firstdue.quality.queries import mart_staleness
 from firstdue.reports.queries import default_rates
-from firstdue.sources.schemas import CALENDAR
+from firstdue.sources.schemas import CALENDAR, SCHEMAS
+from tests.support.effort import effort
 from tests.support.inputs import tangled_tables, write_inputs, write_rows
-from tests.support.results import assert_same, expected, ordered
-from tests.support.storage import data_files, stopped_at
+from tests.support.results import assert_same, expected, ordered, rows_of
+from tests.support.storage import data_files, local, stopped_at
 
 
 def files_by_table(run):
@@ -82,14 +86,56 @@ def test_reports_read_only_the_stored_mart(spark, tangled, published, run):
     assert read and all("/default_mart/" in path for path in read)
 
 
+def test_readers_leave_the_mart_of_another_run_as_it_is(spark, tangled, empty, published):
+    def everything_stored():
+        paths = local(published.warehouse).rglob("*")
+        return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+
+    queries.mart_replay(spark, tangled, published)
+    before, later = everything_stored(), published.with_rules(as_of=date(2027, 1, 1))
+    assert_same(queries.mart_extract(spark, empty, later), expected("default_mart", tangled))
+    assert_same(queries.duplicate_loans(spark, empty, later), expected("duplicate_loans", tangled))
+    assert mart_staleness(spark, empty, later).count() == expected("mart_replay", tangled).num_rows
+    as_it_stands = replace(later, as_published=True)
+    assert_same(default_rates(spark, empty, as_it_stands), expected("default_rates", tangled))
+    assert everything_stored() == before
+
+
+def test_nothing_is_stored_when_tables_are_read_as_published(spark, tangled, tmp_path):
+    with pytest.raises(FileNotFoundError, match="not published: default_mart"):
+        queries.mart_extract(spark, tangled, Options(warehouse=str(tmp_path), as_published=True))
+
+
+def test_statistics_outlive_the_catalog_and_need_no_scan(spark, tangled, published, run):
+    before = rows_of(queries.table_stats(spark, tangled, published))
+    spark.sql(f"DROP DATABASE {run.warehouse.database} CASCADE")
+    with effort(spark) as spent:
+        after = rows_of(queries.table_stats(spark.newSession(), tangled, published))
+    assert after == before and len(after) == 30
+    assert spent.read <= len(SCHEMAS), "only the list of input files is read"
+
+
+def test_the_mart_is_finished_before_the_audit_table_and_scratch_is_released(
+    spark, tangled, tmp_path
+):
+    shared = local(spark.conf.get("spark.checkpoint.dir"))
+    run, before = Options(warehouse=str(tmp_path)).screening(spark, tangled), set(shared.glob("*"))
+    with stopped_at(Warehouse, "replace", lambda _, name, *rest: name == "latest_state"):
+        run.run()
+    assert [name for name in TABLES if not run.warehouse.sealed_by(name)] == ["latest_state"]
+    assert set(shared.glob("*")) == before
+    assert_same(run.latest_state, expected("latest_state", tangled))
+
+
 def test_resume_rebuilds_only_damaged_tables_and_restores_a_lost_catalog(spark, run, tangled):
     before = files_by_table(run)
     before["fpd_result"][0].unlink()
     before["latest_state"][0].write_bytes(b"PAR1")
     spark.sql(f"DROP DATABASE {run.warehouse.database} CASCADE")
-    run.run()
+    with patch.object(Warehouse, "analyze", autospec=True, side_effect=Warehouse.analyze) as analyze:
+        run.run()
     rebuilt = {name for name, files in files_by_table(run).items() if files != before[name]}
-    assert rebuilt == {"fpd_result", "latest_state"}
+    assert rebuilt == {"fpd_result", "latest_state"} == {call.args[1] for call in analyze.mock_calls}
     assert_whole(run, tangled)
 
 
@@ -139,10 +185,11 @@ def test_order_and_repeats_of_input_rows_do_not_change_the_mart(spark, tmp_path)
     )
 
 
-def test_kept_statistics_are_exact_or_close(spark, sample):
-    tables = {name: expected(name, sample) for name in ("portfolio_build", "default_mart")}
-    statistics = queries.table_stats(spark, sample).collect()
-    assert len({(row.stage, row.column_name) for row in statistics}) == len(statistics) == 30
+@pytest.mark.parametrize(("query", "columns"), [(queries.table_stats, 30), (queries.catalog_run, 144)])
+def test_kept_statistics_are_exact_or_close(spark, sample, query, columns):
+    statistics = query(spark, sample).collect()
+    tables = {name: expected(name, sample) for name in {row.stage for row in statistics}}
+    assert len({(row.stage, row.column_name) for row in statistics}) == len(statistics) == columns
     for row in statistics:
         column = tables[row.stage][row.column_name]
         distinct = len(column.drop_null().unique())

@@ -24,6 +24,7 @@ CASES = [(name, inputs) for name in QUERIES for inputs in (REALISTIC[name], "tan
 # Estimates and models have no exact statement; their own tests hold them to their error bounds.
 ESTIMATES = {
     "table_stats",
+    "catalog_run",
     "approx_late_customers",
     "approx_arrears_quantiles",
     "fpd_score",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from firstdue import FolderInputs
 from firstdue.catalogue import all_queries
 from firstdue.operators import skew
+from firstdue.operators.prefilter import possible_matches
 from firstdue.operators.rows import ordered_output
 from firstdue.operators.skew import HotKeys, key_sample, lookup_join, repeat_rows
 from firstdue.plans.options import DEFAULTS
 from firstdue.sources.schemas import HISTORY, SCHEMAS
+from tests.support.effort import effort
 from tests.support.results import assert_same, executed, expected, ordered, planned, rows_of
 
 ROWS = 600_000
@@ -139,6 +142,7 @@ def test_repeat_rows_spreads_large_counts_and_equal_rows(cluster, rows, copies):
         "mart_extract",
         "fpd_spd",
         "latest_state",
+        "never_pay_flag",
         "observation_sequence",
         "spd_excluding_fpd",
         "dpd_reconciliation",
@@ -172,12 +176,30 @@ def test_portfolio_reads_each_feed_once_within_its_date_ranges(cluster, tangled)
         assert all(f"GreaterThanOrEqual({column}," in filters for filters in feeds)
 
 
-def test_portfolio_reads_only_the_history_in_the_cards_id_range(cluster, sample):
-    cards = FolderInputs(cluster, sample).cards
-    portfolio = DEFAULTS.screening(cluster, sample).portfolio_build
-    [filters] = [filters for name, _, filters in scans(portfolio) if name == HISTORY]
-    lowest = int(re.search(r"GreaterThanOrEqual\(loan_id,(\d+)\)", filters)[1])
-    assert lowest >= cards.agg(F.min("loan_id")).first()[0]
+def test_last_days_are_chosen_before_the_history_is_shuffled(cluster, sample):
+    run = DEFAULTS.screening(cluster, sample)
+    last_day_rows = run.last_day_rows
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", planned(last_day_rows))
+    with effort(cluster) as spent:
+        last_day_rows.write.format("noop").mode("overwrite").save()
+    assert 0 < spent.shuffled < 0.5 * run.inputs.history.count()
+
+
+def test_a_run_scans_each_input_a_bounded_number_of_times(cluster, tangled, monkeypatch):
+    samples, find_each = [], HotKeys.find_each
+    monkeypatch.setattr(HotKeys, "find_each", lambda *a: samples.append(a) or find_each(*a))
+    with effort(cluster) as spent:
+        DEFAULTS.screening(cluster, tangled).run()
+    scanned = Counter(re.findall(r"Location: .*/(\w+)\.parquet", "".join(spent.plans)))
+    assert len(samples) == 1 and scanned[HISTORY] <= 5
+    assert [count for name, count in scanned.items() if name.endswith("_snapshots")] == [1, 1, 1]
+
+
+def test_the_prefilter_keeps_every_match_and_few_others(cluster):
+    rows = cluster.range(100_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = rows.where("key IS NULL OR key % 100 = 0")
+    kept = set(rows_of(possible_matches(rows, wanted, ["key"])))
+    assert set(rows_of(wanted)) <= kept and len(kept) < 1010
 
 
 def test_late_days_read_four_columns_of_the_late_rows(cluster, tangled):

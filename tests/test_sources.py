@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstdue import CatalogInputs, FolderInputs, Options, Screening
+from firstdue.operators.queries import conform_history
 from firstdue.plans.options import DEFAULTS
 from firstdue.quality.queries import input_validation
+from firstdue.sources import scratch as scratch_space
 from firstdue.sources.schemas import HISTORY, RETAIL, SCHEMAS, SchemaMismatchError
-from firstdue.sources.scratch import ScratchFolder, shared_folder
+from firstdue.sources.scratch import ScratchFolder, scratch_scope, shared_folder
 from tests.support.inputs import write_inputs
 from tests.support.loans import observation
 from tests.support.results import assert_same, expected, rows_of
@@ -75,3 +77,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_query_that_stores_nothing_needs_no_shared_folder(spark, tangled, monkeypatch):
+    monkeypatch.delattr(scratch_space, "shared_folder")
+    assert not conform_history(spark, tangled).isEmpty()
+
+
+def test_a_temporary_warehouse_goes_with_its_scope(spark, tangled):
+    with scratch_scope():
+        run = DEFAULTS.screening(spark, tangled)
+        run.publish("close_calendar")
+    assert not local(run.warehouse.root).exists()
+    assert not spark.catalog.databaseExists(run.warehouse.database)

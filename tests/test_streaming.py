@@ -15,6 +15,7 @@ from firstdue.streaming.conflicts import CardConflicts
 from firstdue.streaming.ingest import HistoryIngest
 from firstdue.streaming.monitors import ArrearsCases, LateWindows
 from firstdue.streaming.signals import DefaultAlerts, NeverPayWatch
+from tests.support.effort import effort
 from tests.support.inputs import in_feed_format, tangled_tables, write_inputs, write_rows
 from tests.support.loans import CONFIG, DUE, Loan, day, loan_tables, observation
 from tests.support.results import assert_same, expected, rows_of
@@ -101,6 +102,47 @@ def test_restart_learns_new_loans_and_keeps_known_due_dates(one_loan, tmp_path,
     assert rows_of(feed.catch_up().result().select("loan_id", due)) == [(1, DUE), (2, DUE)]
 
 
+@pytest.mark.parametrize("job_type", [DefaultAlerts, NeverPayWatch])
+def test_an_observation_that_comes_before_its_loan_counts_once_the_loan_is_known(
+    one_loan, tmp_path, job_type
+):
+    feed = one_loan(job_type)
+    feed.deliver(HISTORY, [observation(2, 5, 5)])
+    assert feed.catch_up().result().isEmpty()
+    write_inputs(tmp_path / "inputs", loan_tables([Loan(2, (0, 0), "")]))
+    [row] = rows_of(feed.catch_up().result())
+    assert row[0] == 2 and day(5) in row
+
+
+def test_a_job_that_keeps_running_learns_new_loans(one_loan, tmp_path):
+    feed = one_loan(DefaultAlerts)
+    feed.deliver(HISTORY, [observation(2, 5, 5)])
+    job = feed.new_job()
+    running = job.start(str(feed.landing), every="1 second")
+    try:
+        running.processAllAvailable()
+        write_inputs(tmp_path / "inputs", loan_tables([Loan(2, (0, 0), "")]))
+        feed.deliver(HISTORY, [observation(1, 0, 0)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.result()) == [(2, 1002, "fpd", DUE, day(5), 5)]
+
+
+@pytest.mark.parametrize("job_type", [HistoryIngest, ArrearsCases, CardConflicts])
+def test_a_one_row_batch_shuffles_and_writes_only_a_few_rows(spark, tmp_path, job_type):
+    feed, loans = Feed(spark, tmp_path, job_type, {}), range(3000)
+    cards = [{"snapshot_date": day(1), "loan_id": n, "customer_id": str(1000 + n)} for n in loans]
+    feed.deliver(CARDS, [in_feed_format(CARDS, card | {"dpd": 0}) for card in cards])
+    feed.deliver(HISTORY, [observation(loan, 0, 5) for loan in loans])
+    feed.catch_up()
+    feed.deliver(HISTORY, [observation(7, 0, 6)])
+    with effort(spark) as spent:
+        result = rows_of(feed.catch_up().result())
+    assert 0 < spent.written <= 2 and spent.shuffled < 50
+    assert len(result) >= len(loans) and [row[-1] for row in result].count(6) == 1
+
+
 def test_late_row_counts_but_does_not_displace_a_newer_one(one_loan):
     feed = one_loan(NeverPayWatch)
     for row in (observation(1, 10, 0), observation(1, 3, 3)):
