@@ -57,14 +57,23 @@ class HotKeys:
     def find_each(cls, sample: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
         """The hot values of several keys, from one pass over a `key_sample`."""
         tasks = shuffle_partitions(sample.sparkSession)
-        hashes = F.array(*(F.when(all_known(*columns), F.xxhash64(*columns)) for columns in keys))
-        counts = sample.select(F.posexplode(hashes)).groupBy("pos", "col").count()
-        task_share = counts.agg(F.sum("count") / (len(keys) * tasks)).scalar()
-        piece = F.greatest(task_share / PIECES_PER_TASK, F.lit(SAMPLE_SHARE * ROWS_PER_PIECE))
-        sized = counts.withColumn("count", F.col("count") / piece)
+        hashes = [F.when(all_known(*columns), F.xxhash64(*columns)) for columns in keys]
+        least_piece = SAMPLE_SHARE * ROWS_PER_PIECE
+        # A constant key counts all rows. No more keys than there are pieces can each exceed one.
+        largest = (
+            sample.select(F.posexplode(F.array(*hashes, F.lit(0))))
+            .groupBy("pos", "col")
+            .count()
+            .where(F.col("count") > least_piece)
+            .orderBy(F.desc("count"))
+            .take(1 + len(keys) * tasks * PIECES_PER_TASK)
+        )
+        all_rows = max((count for *_, count in largest), default=0)
+        piece = max(all_rows / (tasks * PIECES_PER_TASK), least_piece)
         found: list[dict[int | None, int]] = [{} for _ in keys]
-        for index, value, pieces in sized.where(F.col("count") > 1).collect():
-            found[index][value] = min(ceil(pieces), tasks)
+        for index, value, count in largest:
+            if index < len(keys) and count > piece:
+                found[index][value] = min(ceil(count / piece), tasks)
         unknown = [pieces.pop(None, 0) > 0 for pieces in found]
         return [cls(*fields) for fields in zip(keys, found, unknown)]
 
