@@ -50,8 +50,10 @@ def equal_runs(labels: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def portions(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
-    """Cut rows into ranges whose sizes add up to about `budget`. No row is ever split."""
-    return equal_runs(offsets_of(sizes)[:-1] // budget)
+    """Cut rows into even ranges whose sizes add up to about `budget`. No row is ever split."""
+    offsets = offsets_of(sizes)
+    count = max(1, round(offsets[-1] / budget))
+    return equal_runs(offsets[:-1] * count // (offsets[-1] + 1))
 
 
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from firstdue.llm.arrays import list_array
-from firstdue.llm.runtime import ship_library
+from firstdue.llm.runtime import prepare_workers
 from firstdue.llm.words import map_texts
 
 CACHED_PIECES = 500_000
@@ -58,7 +58,7 @@ class BytePairEncoding:
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text(encoding="utf-8")
         _check_supported(json.loads(definition))
-        ship_library(spark)
+        prepare_workers(spark)
         self._digest = sha256(definition.encode()).hexdigest()
         self._shared = spark.sparkContext.broadcast((definition, character_classes()))
 

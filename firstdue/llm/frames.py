@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdue.operators.skew import NONE_KNOWN, HotKeys, key_sample, lookup_join
+from firstdue.operators.skew import NONE_KNOWN, ROWS_PER_PIECE, HotKeys, key_sample, lookup_join
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_PARTIAL_SUM = 20_000
@@ -45,8 +45,10 @@ def salted_join(
     Args:
         counted: A table with the same keys as `rows` that is cheaper to read.
     """
-    sample = key_sample((rows if counted is None else counted).select(*keys))
-    return lookup_join(rows, lookup, keys, how, HotKeys.find(sample, keys) or NONE_KNOWN)
+    counted = (rows if counted is None else counted).select(*keys)
+    may_be_hot = counted.count() > ROWS_PER_PIECE
+    hot = HotKeys.find(key_sample(counted), keys) if may_be_hot else NONE_KNOWN
+    return lookup_join(rows, lookup, keys, how, hot or NONE_KNOWN)
 
 
 def attach(

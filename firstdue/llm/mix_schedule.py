@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from firstdue.llm.arrays import positions_in_runs, scramble
-from firstdue.llm.runtime import ship_library
+from firstdue.llm.runtime import prepare_workers
 
 FEISTEL_ROUNDS = 6
 
@@ -41,7 +41,7 @@ class Schedule:
 
     def slots(self, spark: SparkSession) -> DataFrame:
         """For each `shard` and `slot`: the `block` of a source, its `epoch` and `length`."""
-        ship_library(spark)
+        prepare_workers(spark)
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstdue.llm.frames import sum_over_partitions
-from firstdue.llm.runtime import ship_library
+from firstdue.llm.runtime import prepare_workers
 from firstdue.llm.signals import text_counts, text_ratios
 from firstdue.sources.scratch import ScratchFolder
 
@@ -66,7 +66,7 @@ class QualityClassifier:
 
     def score(self, statistics: Column | str) -> Column:
         """The probability of label 1, given the `text_statistics`."""
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("double")
         def probability(values: pa.Array) -> pa.Array:
@@ -102,7 +102,7 @@ def fit_classifier(
         ridge: The penalty on the squared weights.
     """
     spark = examples.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     label = F.col("label").cast("double")
     with ScratchFolder(spark) as folder:
         examples = folder.store(examples.where(label.isin(0, 1)).select("statistics", label))

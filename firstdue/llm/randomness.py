@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firstdue.llm.arrays import positions_in_runs, run_sums
 from firstdue.llm.frames import hash_sample, sum_over_partitions
-from firstdue.llm.runtime import ship_library
+from firstdue.llm.runtime import prepare_workers
 from firstdue.llm.words import map_texts
 from firstdue.sources.scratch import ScratchFolder
 
@@ -70,7 +70,7 @@ class RandomnessModel:
         Every context borrows `smoothing` pseudo-counts from the next shorter one. Samples with a
         null are ignored and repeated ones count each time. Without any, all ratios are 0.
         """
-        ship_library(samples.sparkSession)
+        prepare_workers(samples.sparkSession)
         shape = (2, *[_SYMBOLS] * (CONTEXT_CHARACTERS + 1))
 
         def count(batch: pa.RecordBatch) -> np.ndarray:

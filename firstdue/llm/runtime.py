@@ -22,12 +22,19 @@ from firstdue.sources.scratch import ScratchFolder, new_folder, scratch_scope
 
 _PACKAGE = Path(__file__).parent.parent
 _PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and keep their Arrow batches small.
+
+    A Python worker holds several copies of a batch and keeps that memory. A batch size that the
+    session has set itself is respected.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
@@ -50,7 +57,7 @@ def working_space(spark: SparkSession) -> Iterator[ScratchFolder]:
     A step's shuffle files are dropped as soon as its result is stored, so the disk has to hold
     the largest step rather than all of them.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     result = ScratchFolder(spark)
     with scratch_scope(), settings(spark, _PROMPT_SHUFFLE_CLEANUP):
         yield result

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from firstdue.llm.arrays import equal_runs, list_array, offsets_of
 from firstdue.llm.frames import hash_sample
-from firstdue.llm.runtime import claim_folder, ship_library, task_file_system
+from firstdue.llm.runtime import claim_folder, prepare_workers, task_file_system
 from firstdue.llm.tokenizing import TextEncoder
 from firstdue.llm.words import map_texts, text_of, text_portions
 from firstdue.sources import files
@@ -118,7 +118,7 @@ class TokenStore:
             where: A condition on the `index`. Only the frames that it selects are read.
             packed: Give the ids as bytes, little-endian and 32 bits each, instead of an array.
         """
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         dictionary = files.read_bytes(self.spark, files.join(self.path, "dictionary.zstd"))
         if sha256(dictionary).hexdigest() != self.manifest["dictionary_sha256"]:
             raise ValueError(f"{self.path} was written with another dictionary")

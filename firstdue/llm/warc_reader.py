@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from firstdue.llm.frames import salted_join
-from firstdue.llm.runtime import ship_library, task_file_system
+from firstdue.llm.runtime import prepare_workers, task_file_system
 from firstdue.llm.warc_format import Fields, parse_fields, parse_records, split_http
 from firstdue.operators.rows import union_all
 from firstdue.sources.scratch import materialize
@@ -59,7 +59,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     Args:
         payloads: False leaves `payload` null, for jobs that need only sizes and digests.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     names = archives.load(path).select("_metadata.file_path")
     return names.mapInArrow(partial(_read_files, payloads), from_arrow_schema(_RECORD))

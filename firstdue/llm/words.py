@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from firstdue.llm.arrays import portions, positions_in_runs, run_sums, scramble
-from firstdue.llm.runtime import ship_library
+from firstdue.llm.runtime import prepare_workers
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,7 +40,7 @@ def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[tupl
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], schema: str) -> Column:
     """The column that `compute` makes of texts, which it gets in portions and without nulls."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(schema)
     def in_portions(texts: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from firstdue.llm import frames, near_duplicates, tally
 from firstdue.llm.arrays import scramble
 from firstdue.llm.minhash import ShingleSets, shingle_sets, super_minhash
 from firstdue.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from firstdue.llm.runtime import ship_library
+from firstdue.llm.runtime import prepare_workers
 from firstdue.llm.union_find import union_find
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_in
 from tests.support.results import rows_of
@@ -103,7 +104,7 @@ def test_estimates_are_unbiased_and_vary_less_than_those_of_independent_hashes()
 
 @pytest.mark.parametrize("links_per_task", [1000, 150])
 def test_union_find_on_one_task_or_several(spark, links_per_task):
-    ship_library(spark)
+    prepare_workers(spark)
     links = [*pairwise(random.Random(0).sample(range(200), 200)), *((-1, -n) for n in range(2, 99))]
     found = union_find(spark.createDataFrame(links, "a long, b long").coalesce(1), links_per_task)
     assert rows_of(found) == [(node, 0 if node >= 0 else -98) for node in range(-98, 200)]
@@ -122,11 +123,10 @@ def test_links_that_no_bucket_leader_has_are_found(spark, monkeypatch):
     texts = [edited(rng, base, rng.randint(1, 3)) for _ in range(25)]
     texts += [numbers("chain", start, start + 39) for start in range(0, 60, 5)]
     texts += [" ".join(shingle) for shingle in sorted(set().union(*map(shingles, texts)))]
-    waves, confirm = [], near_duplicates._confirm
-    monkeypatch.setattr(near_duplicates, "_confirm", lambda *a: waves.append(confirm(*a)) or waves[-1])
+    monkeypatch.setattr(near_duplicates, "_confirm", waves := Mock(wraps=near_duplicates._confirm))
     found = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(band_rows=1))
     assert rows_of(found) == all_pairs(texts)
-    assert len(waves) == 3
+    assert waves.call_count == 3
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
