@@ -19,7 +19,7 @@ import re
 import sys
 from array import array
 from collections.abc import Callable
-from functools import cache, lru_cache
+from functools import cache
 from hashlib import sha256
 from pathlib import Path
 
@@ -236,11 +236,10 @@ def character_classes() -> CharacterClasses:
 
 
 def _piece_pattern(classes: CharacterClasses, last: int) -> re.Pattern[str]:
-    spelled = {
-        name: "".join(f"\\U{low:08x}-\\U{min(high, last):08x}" for low, high in spans if low <= last)
-        for name, spans in classes.items()
-    }
-    return re.compile(_PIECE.format(**spelled))
+    def spelled(spans: list[tuple[int, int]]) -> str:
+        return "".join(f"\\U{low:08x}-\\U{min(top, last):08x}" for low, top in spans if low <= last)
+
+    return re.compile(_PIECE.format(**{name: spelled(spans) for name, spans in classes.items()}))
 
 
 def _serialise(ids: list[int]) -> bytes:

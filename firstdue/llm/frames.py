@@ -24,13 +24,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """`docs` with a new `text`, and with `n_chars` to match if they have that column."""
-    docs = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return docs
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+def rewritten_rows(changes: DataFrame) -> DataFrame:
+    """The columns of each document `row`, with a new `text` and `n_chars` unless it is null."""
+    row = F.col("row").withField("text", F.coalesce("text", "row.text"))
+    for column in changes.schema["row"].dataType:
+        if column.name == "n_chars":
+            length = F.length("text").cast(column.dataType)
+            row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return changes.select(F.inline(F.array(row)))
 
 
 def salted_join(

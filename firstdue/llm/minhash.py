@@ -30,7 +30,8 @@ class ShingleSets(NamedTuple):
 
     def fingerprints(self) -> list[bytes]:
         """128 bits for each set, which only equal sets share."""
-        sums = [run_sums(h, self.sizes, np.uint64) for h in (self.shingles, scramble(self.shingles))]
+        halves = (self.shingles, scramble(self.shingles))
+        sums = [run_sums(hashes, self.sizes, np.uint64) for hashes in halves]
         return [pair.tobytes() for pair in np.column_stack(sums)]
 
 
@@ -76,7 +77,8 @@ def super_minhash(sets: ShingleSets, slots: int) -> np.ndarray:
     for step in range(slots):
         states = scramble(states)
         chosen = (step + ((states & 0xFFFFFFFF) * (slots - step) >> 32)).astype(np.int32)
-        np.minimum.at(signatures.ravel(), owners * slots + slot_at(chosen), step << 32 | states >> 32)
+        offers = step << 32 | states >> 32
+        np.minimum.at(signatures.ravel(), owners * slots + slot_at(chosen), offers)
         is_open[open_sets] = signatures[open_sets].max(axis=1) == _EMPTY_SLOT
         open_sets, going_on = np.flatnonzero(is_open), np.flatnonzero(is_open[owners])
         if not len(open_sets):

@@ -54,7 +54,8 @@ class Schedule:
         before, counts = self.source_counts(shard)
         sources = np.repeat(np.arange(len(counts)), counts)
         sizes, words = self.sizes[sources], self.block_words
-        epochs, places = np.divmod(before[sources] + positions_in_runs(counts), self.blocks[sources])
+        draws = before[sources] + positions_in_runs(counts)
+        epochs, places = np.divmod(draws, self.blocks[sources])
         # A source's short last block ends every epoch, so a place tells the words before it.
         full, blocks = places < sizes // words, places.copy()
         keys = scramble(scramble(sources.astype(np.uint64)) + self.seed) + epochs.astype(np.uint64)

@@ -23,9 +23,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstdue.llm.frames import bind, with_text
+from firstdue.llm.frames import bind, rewritten_rows
 from firstdue.llm.mix_schedule import Schedule
 from firstdue.llm.words import SPACE, WORD, words_of
+from firstdue.operators.rows import literal_rows
 from firstdue.sources.scratch import ScratchFolder, materialize
 
 MOST_SOURCES = 100_000
@@ -106,9 +107,9 @@ class Mix:
             return F.array_join(F.flatten(F.transform("passages", lambda p: _cut(words, p))), "")
 
         spaced_words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
-        text = F.when(F.col("whole"), F.col("row.text")).otherwise(bind(spaced_words, excerpt))
-        rows = self._with_rows(wanted).select(F.inline(F.array(F.col("row").withField("text", text))))
-        return with_text(rows, F.col("text"))
+        text = F.when(~F.col("whole"), bind(spaced_words, excerpt))
+        rows = self._with_rows(wanted).select("row", text.alias("text"))
+        return rewritten_rows(rows)
 
     def _with_rows(self, wanted: DataFrame) -> DataFrame:
         rows = self.docs.select(_document(), F.struct("*").alias("row"))
@@ -182,14 +183,15 @@ def _plan(ranges: DataFrame, weights: Weights, settings: MixSettings) -> tuple[S
     shares = weights(sources) if callable(weights) else [weights.get(s, 0) for s in sources]
     targets = source_targets(sizes, shares, settings.scale * sum(sizes), settings.max_epochs)
     facts = dict(zip(sources, zip(range(len(sources)), sizes, targets)))
-    stretches = ranges.sparkSession.createDataFrame(
-        [(stretch, start, *facts[stretch[1]]) for stretch, start in starts.items()],
+    stretches = literal_rows(
+        ranges.sparkSession,
+        [({"range": n, "source": s}, start, *facts[s]) for (n, s), start in starts.items()],
         "stretch struct<range: int, source: string>, start long, source_index long, "
         "source_size long, target double",
     )
     quotas = [round(target) for target in targets]
     schedule = Schedule(sizes, quotas, settings.block_words, settings.shard_blocks, settings.seed)
-    return schedule, stretches.coalesce(1)
+    return schedule, stretches
 
 
 def _fill_slots(layout: DataFrame, schedule: Schedule) -> DataFrame:

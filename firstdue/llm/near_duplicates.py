@@ -34,6 +34,7 @@ from firstdue.sources.scratch import materialize
 SHINGLES_PER_BLOCK = 500_000
 
 _SKETCH = "struct<size: long, fingerprint: binary, bands: array<long>>"
+_ENTRY = "shingle long, doc_id long, size long, reach long"
 
 
 @dataclass(frozen=True)
@@ -162,11 +163,8 @@ def _settle(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataF
     blocks = store_blocks(sets.mapInArrow(_set_blocks, "doc_ids binary, sizes binary, sets binary"))
     shingle_count = blocks.agg(F.sum(F.length("sets"))).first()[0] // 8
     frequencies = corpus_totals(blocks, _count_shingles, shingle_count)
-    entries = materialize(
-        blocks.join(frequencies, "block").mapInArrow(
-            partial(_prefixes, similarity.percent), "shingle long, doc_id long, size long, reach long"
-        )
-    )
+    prefixes = partial(_prefixes, similarity.percent)
+    entries = materialize(blocks.join(frequencies, "block").mapInArrow(prefixes, _ENTRY))
     for pairs_of in (_pairs_with_pivot, _pairs_across_groups):
         entries = _contested(entries, groups)
         if entries.isEmpty():
@@ -178,11 +176,12 @@ def _settle(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataF
 
 
 def _contested(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """The entries that may yet link two groups, with their shingle's `pivot` and `largest` group."""
+    """Entries that may yet link two groups, with their shingle's `pivot` and `largest` group."""
     entries = _in_groups(entries.select("shingle", "doc_id", "size", "reach"), groups)
     shingles = (
         entries.groupBy("shingle", "component")
-        .agg(F.count("*").alias("count"), F.min("size").alias("size"), F.max(_entry()).alias("pivot"))
+        .agg(F.count("*"), F.min("size"), F.max(_entry()))
+        .toDF("shingle", "component", "count", "size", "pivot")
         .groupBy("shingle")
         .agg(
             F.count("*").alias("groups"),

@@ -78,7 +78,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest integer inner products of every fiftieth embedding with all others."""
     vectors = read_table(spark, data_dir, "embeddings")
     vectors = vectors.select("vec_id", quantize("embedding").alias("vector"))
-    return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_inner_products(vectors, queries, NEIGHBOURS)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

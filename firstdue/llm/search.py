@@ -21,11 +21,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstdue.llm.arrays import each_row, pack, unpack
 from firstdue.llm.runtime import working_space
+from firstdue.operators.rows import first_rows
 from firstdue.sources.scratch import materialize
 
 _LONG = np.iinfo(np.int64)
@@ -74,9 +75,9 @@ def top_inner_products(
         found = index.join(asked, ["row", "column"]).mapInArrow(
             partial(_search_tiles, k), "query_id long, vec_id long, score long"
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return result.store(ranked.where(F.col("rank") <= k))
+        best = first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        rank = F.col("place").alias("rank")
+        return result.store(best.select("query_id", rank, "vec_id", "score"))
 
 
 class BlockIndex:
@@ -154,7 +155,8 @@ def _parts(rows: DataFrame, size: int, block_size: int) -> tuple[DataFrame, int]
 
 def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in each_row(batches):
-        query_ids, queries = unpack(tile["batch"]["ids"], np.int64), _matrix(tile["batch"], "forward")
+        query_ids = unpack(tile["batch"]["ids"], np.int64)
+        queries = _matrix(tile["batch"], "forward")
         index = BlockIndex(tile["segment"], _magnitude(queries))
         ids, scores = zip(*(index.top(query, k, own) for query, own in zip(queries, query_ids)))
         yield pa.record_batch(
@@ -175,4 +177,5 @@ def _magnitude(values: np.ndarray) -> int:
 
 
 def _as_long(values: np.ndarray) -> np.ndarray:
-    return (values.clip(_LONG.min, _LONG.max) if values.dtype == object else values).astype(np.int64)
+    within = values.clip(_LONG.min, _LONG.max) if values.dtype == object else values
+    return within.astype(np.int64)

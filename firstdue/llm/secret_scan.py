@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdue.llm.frames import with_text
+from firstdue.llm.frames import rewritten_rows
 from firstdue.llm.randomness import ALPHABET, RandomnessModel
 from firstdue.llm.words import map_texts
 
@@ -75,7 +75,8 @@ class SecretScanner:
         def rewrite(texts: pa.Array) -> pa.Array:
             return pa.array([self._redacted(text, mark) for text in texts.to_pylist()], pa.string())
 
-        return with_text(docs, F.coalesce(map_texts("text", rewrite, "string"), "text"))
+        changes = docs.select(F.struct("*"), map_texts("text", rewrite, "string"))
+        return rewritten_rows(changes.toDF("row", "text"))
 
     def find(self, text: str) -> list[Span]:
         """The spans of one text."""

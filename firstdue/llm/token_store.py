@@ -34,6 +34,7 @@ from firstdue.llm.frames import hash_sample
 from firstdue.llm.runtime import claim_folder, prepare_workers, task_file_system
 from firstdue.llm.tokenizing import TextEncoder
 from firstdue.llm.words import map_texts, text_of, text_portions
+from firstdue.operators.rows import literal_rows
 from firstdue.sources import files
 
 MAGIC = b"TOKZSTD1"
@@ -101,8 +102,8 @@ class TokenStore:
 
     def index(self) -> DataFrame:
         """Each document's place in its `shard`, its `n_tokens`, and the ids before it (`start`)."""
-        starts = list(self.manifest["shard_starts"].items())
-        shards = self.spark.createDataFrame(starts, "shard string, start long").coalesce(1)
+        starts = self.manifest["shard_starts"].items()
+        shards = literal_rows(self.spark, starts, "shard string, start long")
         return (
             self.spark.read.schema(_INDEX)
             .parquet(files.join(self.path, "index"))
@@ -132,9 +133,10 @@ class TokenStore:
 
 def _train_dictionary(sample: DataFrame, encoder: TextEncoder, size: int, level: int) -> bytes:
     ids = map_texts("text", lambda texts: pa.array(encoder.encode(texts), pa.binary()), "binary")
-    examples = [row[0] for row in sample.select(ids.substr(1, SAMPLE_BYTES_PER_DOCUMENT)).collect()]
+    openings = sample.select(ids.substr(1, SAMPLE_BYTES_PER_DOCUMENT))
+    examples = sorted(opening for (opening,) in openings.collect())
     try:
-        return zstandard.train_dictionary(size, sorted(examples), k=200, d=6, level=level).as_bytes()
+        return zstandard.train_dictionary(size, examples, k=200, d=6, level=level).as_bytes()
     except zstandard.ZstdError:
         return b""
 

@@ -80,8 +80,8 @@ def write_archives(
 def _write_file(
     folder: str, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts = (batch[a:b].to_pylist() for batch in batches for a, b in text_portions(batch["payload"]))
-    records = chain.from_iterable(map(_records_of, chain.from_iterable(parts)))
+    parts = (rows[start:end] for rows in batches for start, end in text_portions(rows["payload"]))
+    records = (record for part in parts for row in part.to_pylist() for record in _records_of(row))
     if (first := next(records, None)) is None:
         return
     name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
@@ -115,7 +115,8 @@ def _records_of(capture: dict[str, Any]) -> Iterator[bytes]:
     if capture["request"] is not None:
         yield concurrent("request", "application/http;msgtype=request", _head(capture["request"]))
     kind, payload = "response", capture["payload"]
-    headers = {"WARC-Payload-Digest": "sha1:" + b32encode(bytes.fromhex(capture["digest"])).decode()}
+    digest = b32encode(bytes.fromhex(capture["digest"])).decode()
+    headers = {"WARC-Payload-Digest": f"sha1:{digest}"}
     if original and original["key"] != key:
         kind, payload = "revisit", b""
         headers |= {

@@ -29,14 +29,14 @@ def index_of(vectors, largest):
 
 def test_tiles_give_the_results_of_every_pair(spark):
     rng = random.Random(0)
-    vectors = {n: [rng.randint(-2, 2) for _ in range(rng.choice([0, 3, 4, 4]))] for n in range(-9, 200)}
+    vectors = {n: rng.choices(range(-2, 3), k=rng.choice([0, 3, 4, 4])) for n in range(-9, 200)}
     vectors |= {n: [2, 2, 2, 2] for n in range(200, 300)}
     odd = [(300, None), (305, [9, None]), (None, [9, 9]), (200, [2, 2, 2, 2]), (200, [1])]
     rows = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, vector array<long>")
     rows = rows.coalesce(2).withColumns({name: F.lit("theirs") for name in ("part", "row", "rank")})
     layout = SearchLayout(block_size=4, segment_size=70, batch_size=25)
     found = top_inner_products(rows, rows.where("vec_id % 5 = 0"), 5, layout)
-    assert rows_of(found) == [row for n in vectors if n % 5 == 0 for row in every_pair(vectors, n, 5)]
+    assert rows_of(found) == [row for n in range(-5, 300, 5) for row in every_pair(vectors, n, 5)]
 
 
 @pytest.mark.parametrize("largest", [100, 2**20, 2**30, 2**62])
@@ -50,7 +50,8 @@ def test_scores_are_exact_at_any_magnitude_and_with_few_vectors(largest, count):
 
 def test_most_blocks_are_skipped_when_ids_follow_content():
     rng = np.random.default_rng(0)
-    points = np.repeat(rng.integers(-50, 50, (40, 16)), 50, axis=0) + rng.integers(-3, 3, (2000, 16))
+    topics = np.repeat(rng.integers(-50, 50, (40, 16)), 50, axis=0)
+    points = topics + rng.integers(-3, 3, (2000, 16))
     vectors = dict(enumerate(points.tolist()))
     index = index_of(vectors, 60)
     ids, _ = index.top(points[777], 5, own_id=777)

@@ -100,7 +100,7 @@ def test_empty_table(spark, tmp_path):
     assert assemble_captures(materialize(read_records(spark, str(tmp_path)))).isEmpty()
 
 
-@pytest.mark.parametrize("damage", [lambda whole: whole[:-6], lambda whole: whole[:20], bytes.lower])
+@pytest.mark.parametrize("damage", [lambda raw: raw[:-6], lambda raw: raw[:20], bytes.lower])
 def test_a_damaged_record_is_an_error(damage):
     # The record is corrupted on purpose.
     with pytest.raises(ValueError, match="record"):
