@@ -106,8 +106,9 @@ def backfill_portfolio(
     path, in_range = warehouse.path("portfolio_by_close"), F.col(CLOSE).between(first, last)
     write_partitions(portfolio.where(in_range), path, CLOSE)
     reader = warehouse.spark.read.schema(portfolio.schema)
-    kept, loaded = (rows.where(in_range).select(CLOSE) for rows in (reader.parquet(path), portfolio))
-    for (close,) in kept.distinct().subtract(loaded.distinct()).collect():
+    stored = reader.parquet(path)
+    kept, loaded = (rows.where(in_range).select(CLOSE).distinct() for rows in (stored, portfolio))
+    for (close,) in kept.subtract(loaded).collect():
         log.warning("close %s was withdrawn and is now empty in %s", close, path)
         nothing = portfolio.drop(CLOSE).limit(0)
         nothing.write.parquet(files.join(path, f"{CLOSE}={close}"), mode="overwrite")

@@ -144,7 +144,7 @@ class MonthlyReruns(Screening):
         """The months whose runs may infer a first due date within that same month.
 
         They begin when a run can see a due date of its month or an earlier one, and end once even a
-        first run sees an earlier one. Each run year is worked out alone, as it has its own lookback.
+        first run sees an earlier one. Each run year has its own lookback, so it is taken alone.
         """
         due_month, year = month_start("next_due"), F.year("obs_date")
         run_years = F.explode(F.sequence(year, year + self.config.lookback_years))

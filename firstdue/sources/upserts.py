@@ -95,7 +95,7 @@ class UpsertTable:
         self._commit(journal, sides=journal.sides | switched, deltas=0)
 
     def _partitions(self, sides: dict[str, int]) -> DataFrame:
-        folders = (f"{self.path}/partitions/part={part}/side={side}" for part, side in sides.items())
+        folders = (f"{self.path}/partitions/part={n}/side={side}" for n, side in sides.items())
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _deltas(self, journal: _Journal) -> DataFrame:

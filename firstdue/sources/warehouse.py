@@ -13,7 +13,9 @@ from firstdue.operators.rows import literal_rows
 from firstdue.sources import files
 from firstdue.sources.scratch import ScratchFolder
 
-_STATISTICS = "stage string, column_name string, row_count long, null_count long, distinct_count long"
+_STATISTICS = (
+    "stage string, column_name string, row_count long, null_count long, distinct_count long"
+)
 
 
 class Warehouse:

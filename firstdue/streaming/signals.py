@@ -42,7 +42,8 @@ class PortfolioJob(StreamJob):
 
     def prepare(self) -> None:
         config = replace(self.config, as_of=self.config.as_of + (date.today() - self._started))
-        run = PublishedScreening(self.run.inputs.reopened(), config, self.run.warehouse, resume=True)
+        inputs = self.run.inputs.reopened()
+        run = PublishedScreening(inputs, config, self.run.warehouse, resume=True)
         note = files.join(self.folder.root, "_portfolio.json")
         if files.read_note(self.spark, note).get("run_id") == run.run_id:
             return

@@ -132,10 +132,10 @@ def test_resume_rebuilds_only_damaged_tables_and_restores_a_lost_catalog(spark,
     before["fpd_result"][0].unlink()
     before["latest_state"][0].write_bytes(b"PAR1")
     spark.sql(f"DROP DATABASE {run.warehouse.database} CASCADE")
-    with patch.object(Warehouse, "analyze", autospec=True, side_effect=Warehouse.analyze) as analyze:
+    with patch.object(Warehouse, "analyze", autospec=True, side_effect=Warehouse.analyze) as spy:
         run.run()
     rebuilt = {name for name, files in files_by_table(run).items() if files != before[name]}
-    assert rebuilt == {"fpd_result", "latest_state"} == {call.args[1] for call in analyze.mock_calls}
+    assert rebuilt == {"fpd_result", "latest_state"} == {call.args[1] for call in spy.mock_calls}
     assert_whole(run, tangled)
 
 
@@ -185,7 +185,9 @@ def test_order_and_repeats_of_input_rows_do_not_change_the_mart(spark, tmp_path)
     )
 
 
-@pytest.mark.parametrize(("query", "columns"), [(queries.table_stats, 30), (queries.catalog_run, 144)])
+@pytest.mark.parametrize(
+    ("query", "columns"), [(queries.table_stats, 30), (queries.catalog_run, 144)]
+)
 def test_kept_statistics_are_exact_or_close(spark, sample, query, columns):
     statistics = query(spark, sample).collect()
     tables = {name: expected(name, sample) for name in {row.stage for row in statistics}}

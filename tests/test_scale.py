@@ -75,7 +75,8 @@ def test_a_hot_key_in_a_single_partition_is_spread(cluster):
     cluster.conf.set("spark.sql.shuffle.partitions", "32")
     rows = with_hot_third(cluster, 0).coalesce(1)
     hot = HotKeys.find(key_sample(rows), ["key"])
-    assert largest_share(lookup_join(rows, cluster.range(10).toDF("key"), ["key"], "left", hot)) < 0.2
+    lookup = cluster.range(10).toDF("key")
+    assert largest_share(lookup_join(rows, lookup, ["key"], "left", hot)) < 0.2
 
 
 def test_any_number_of_hot_keys_is_split(cluster):

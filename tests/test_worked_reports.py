@@ -66,7 +66,7 @@ def test_a_late_observation_holds_from_the_next_day_through_day_31(table):
 
 
 def test_a_card_is_maxed_at_exactly_90_percent_through_day_90(table):
-    spent = [(1, 90, "90"), (2, 10, "89.99"), (3, 91, "100"), (4, 5, "95"), (4, 6, "120"), (5, 5, "99")]
+    spent = [(1, 90, 90), (2, 10, "89.99"), (3, 91, 100), (4, 5, 95), (4, 6, 120), (5, 5, 99)]
     cards = table(
         f"{KEY}, snapshot_date date, balance {MONEY}, amount {MONEY}",
         [(loan, 1, day(offset), Decimal(owed), Decimal(100)) for loan, offset, owed in spent],
@@ -179,8 +179,8 @@ def test_re_ageing_needs_consecutive_months_and_a_debt_that_did_not_fall(table):
         for loan, (product, *states) in loans.items()
         for number, dpd, balance in ([1, *states[:2]], states[2:])
     ]
-    schema = f"loan_id long, product string, month_start date, snapshot_date date, dpd int, balance {MONEY}"
-    found = patterns.reaged_loans(table(schema, rows), CONFIG)
+    state = f"month_start date, snapshot_date date, dpd int, balance {MONEY}"
+    found = patterns.reaged_loans(table(f"loan_id long, product string, {state}", rows), CONFIG)
     assert rows_of(found.select("loan_id", "conclusive")) == [(1, True), (2, True), (3, False)]
 
 
