@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from firstdue.llm.frames import attach
 from firstdue.llm.signals import text_counts, text_ratios
+from firstdue.llm.sketches import quantiles, sketch
 from firstdue.sources.scratch import materialize
 
 
@@ -46,7 +47,6 @@ class QualityRules:
         spreads: How many interquartile ranges lie between a quartile and its fence.
         min_group_size: A source with fewer documents takes its language's quartiles, and a
             language with fewer takes those of the corpus.
-        sketch_accuracy: The inverse of a sketch's rank error.
     """
 
     rules: tuple[Rule, ...] = (
@@ -61,7 +61,6 @@ class QualityRules:
     max_repeat_percent: int = 20
     spreads: float = 3.0
     min_group_size: int = 30
-    sketch_accuracy: int = 1000
 
     def base_failed(self) -> Column:
         """Whether a row of counts is too short or too repetitive for any source."""
@@ -85,32 +84,25 @@ def keep_good(docs: DataFrame, config: QualityRules = QualityRules()) -> DataFra
 
 def _group() -> Column:
     """Language and source as one join key, inside which null equals null."""
-    return F.struct("lang", "source").alias("group")
+    names = (F.col(name).cast("string").alias(name) for name in ("lang", "source"))
+    return F.struct(*names).alias("group")
 
 
 def _quartiles(counts: DataFrame, config: QualityRules) -> DataFrame:
     """The `quartiles` that hold for each `group`, among documents that pass the base rule."""
     ratios = text_ratios()
     measured = {"n_words": F.col("n_words")} | {r.ratio: ratios[r.ratio] for r in config.rules}
-    sketches = [
-        F.percentile_approx(value, [0.25, 0.5, 0.75], config.sketch_accuracy).alias(name)
-        for name, value in measured.items()
-    ]
-    levels = materialize(
-        counts.where(~config.base_failed())
-        .select("*", "group.*")
-        .rollup("lang", "source")
-        .agg(
-            F.grouping_id().alias("level"),
-            (F.count("*") >= config.min_group_size).alias("reliable"),
-            F.struct(*sketches).alias("quartiles"),
-        )
-    )
-    level, language = F.col("level"), F.struct("lang").alias("language")
-    reliable = F.when(F.col("reliable"), F.col("quartiles"))
-    sources = levels.where(level == 0).select(_group(), language, reliable.alias("of_source"))
-    languages = levels.where(level == 1).select(language, reliable.alias("of_language"))
-    corpus = levels.where(level == 3).select("quartiles").scalar()
+    sketches = sketch(counts.where(~config.base_failed()), ["group"], measured)
+    every = F.lit(None).cast("string")
+    language = F.col("group").withField("source", every)
+    scopes = [F.col("group"), language, language.withField("lang", every)]
+    widened = sketches.select("*", F.posexplode(F.array(*scopes)).alias("level", "scope"))
+    levels = materialize(quantiles(widened, ["level", "scope"], [0.25, 0.5, 0.75]))
+    reliable = F.when(F.col("size") >= config.min_group_size, F.col("quantiles"))
+    sources, languages = (levels.where(f"level = {n}").select("scope", reliable) for n in (0, 1))
+    sources = sources.toDF("group", "of_source").withColumn("language", language)
+    languages = languages.toDF("language", "of_language")
+    corpus = levels.where("level = 2").select("quantiles").scalar()
     return materialize(
         attach(sources, languages, ["language"]).select(
             "group", F.coalesce("of_source", "of_language", corpus).alias("quartiles")

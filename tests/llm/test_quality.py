@@ -19,6 +19,7 @@ from firstdue.llm.quality_classifier import (
     text_statistics,
 )
 from firstdue.llm.quality_rules import judge_quality, keep_good
+from firstdue.llm.sketches import RELATIVE_ERROR, quantiles, sketch
 from firstdue.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_in
 from tests.support.results import planned, rows_of
@@ -58,6 +59,15 @@ def test_counts_equal_those_of_plain_python(spark):
     assert verdicts.where("base_failed AND kept").isEmpty()
 
 
+def test_merged_sketches_give_quantiles_within_their_error(spark):
+    rows = spark.range(1, 10_001).selectExpr("id", "0 AS whole", "id % 7 AS part")
+    parts = sketch(rows, ["whole", "part"], {"up": F.col("id"), "down": 10 / F.col("id")})
+    [(_, size, found)] = quantiles(parts, ["whole"], [0.25, 1.0]).collect()
+    assert size == 10_000
+    wanted = [2500, 10_000, 10 / 7501, 10]
+    assert found["up"] + found["down"] == pytest.approx(wanted, rel=RELATIVE_ERROR)
+
+
 def test_thresholds_follow_the_source_and_fall_back_on_the_language(spark):
     rng = random.Random(1)
 
