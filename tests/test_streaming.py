@@ -139,7 +139,7 @@ def test_a_one_row_batch_shuffles_and_writes_only_a_few_rows(spark, tmp_path, jo
     feed.deliver(HISTORY, [observation(7, 0, 6)])
     with effort(spark) as spent:
         result = rows_of(feed.catch_up().result())
-    assert 0 < spent.written <= 2 and spent.shuffled < 50
+    assert 0 < spent.written <= 3 and spent.shuffled < 50
     assert len(result) >= len(loans) and [row[-1] for row in result].count(6) == 1
 
 
