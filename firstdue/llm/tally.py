@@ -4,6 +4,9 @@ A block first adds up its own keys, so even a key in every document is sent once
 travel as sorted, compressed arrays to the shard that owns their hash range. The shard answers with
 the totals alone, in the order in which it was asked. Nothing is broadcast or collected, and the
 number of shards grows with the corpus.
+
+No shard hears from more than a region of blocks. Where there are several regions, their shards add
+up what they were sent and exchange those sums in the same way, before they answer.
 """
 
 from __future__ import annotations
@@ -17,13 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstdue.llm.arrays import each_row, equal_runs, offsets_of, pack, unpack
+from firstdue.llm.arrays import each_row, equal_runs, pack, unpack
 from firstdue.sources.scratch import materialize
 
 KEYS_PER_SHARD = 1_000_000
+BLOCKS_PER_REGION = 4096
 
 KeyCounter = Callable[[dict[str, Any]], tuple[np.ndarray, np.ndarray]]
 
+_REQUEST = "block long, shard long, keys binary, counts binary"
+_ANSWER = "block long, shard long, totals binary, distinct_keys long"
+
 
 def store_blocks(blocks: DataFrame) -> DataFrame:
     """Give each row a `block` number and store it, so that every later pass sees the same."""
@@ -39,6 +46,47 @@ def corpus_totals(blocks: DataFrame, count_keys: KeyCounter, most_keys: int) ->
         count_keys: Gives a block's distinct unsigned 64-bit keys, ascending, and their counts.
         most_keys: A bound on the number of keys that all blocks give together.
     """
+    regions = ceil(blocks.count() / BLOCKS_PER_REGION)
+    if regions <= 1:
+        return _exchange(_requests(blocks, count_keys, most_keys))
+    regional_shards = store_blocks(
+        _requests(blocks, count_keys, most_keys // regions)
+        .groupBy(F.pmod(F.xxhash64("block"), F.lit(regions)), "shard")
+        .agg(F.collect_list(F.struct("block", "shard", "keys", "counts")).alias("requests"))
+        .select("requests")
+    )
+    overall = _exchange(_requests(regional_shards, _regional_counts, most_keys))
+    return _by_block(regional_shards.join(overall, "block").mapInArrow(_pass_on, _ANSWER))
+
+
+def read_totals(totals: Sequence[bytes] | None) -> np.ndarray:
+    """A block's totals, in the order of its keys."""
+    return np.concatenate([np.zeros(0, np.int64), *(unpack(t, np.int64) for t in totals or ())])
+
+
+class _Shard:
+    """The requests for one hash range, with their distinct `keys` and those keys' `sums`."""
+
+    def __init__(self, requests: list[dict[str, Any]]) -> None:
+        keys = [np.cumsum(unpack(request["keys"], np.uint64)) for request in requests]
+        counts = np.concatenate([unpack(request["counts"], np.uint64) for request in requests])
+        self._requests, self._ends = requests, np.cumsum([len(part) for part in keys])
+        self.keys, self._numbers = np.unique(np.concatenate(keys), return_inverse=True)
+        self.sums = np.bincount(self._numbers, counts).astype(np.int64)
+
+    def answer(self, totals: np.ndarray, distinct_keys: int) -> pa.RecordBatch:
+        """Each request's part of `totals`, which are in the order of `keys`."""
+        return pa.record_batch(
+            {
+                "block": [request["block"] for request in self._requests],
+                "shard": [request["shard"] for request in self._requests],
+                "totals": [pack(part) for part in np.split(totals[self._numbers], self._ends[:-1])],
+                "distinct_keys": [distinct_keys] + [0] * (len(self._requests) - 1),
+            }
+        )
+
+
+def _requests(blocks: DataFrame, count_keys: KeyCounter, most_keys: int) -> DataFrame:
     shards = max(1, ceil(most_keys / KEYS_PER_SHARD))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,40 +97,36 @@ def corpus_totals(blocks: DataFrame, count_keys: KeyCounter, most_keys: int) ->
                 {
                     "block": block["block"],
                     "shard": int(owners[start]),
-                    "keys": pack(np.diff(keys[start:end], prepend=np.uint64(0))),
-                    "counts": pack(counts[start:end].astype(np.uint32)),
+                    "keys": pack(np.ediff1d(keys[start:end], to_begin=keys[start])),
+                    "counts": pack(counts[start:end].astype(np.uint64)),
                 }
                 for start, end in equal_runs(owners)
             ]
             if requests:
                 yield pa.RecordBatch.from_pylist(requests)
 
+    return blocks.mapInArrow(ask, _REQUEST)
+
+
+def _exchange(requests: DataFrame) -> DataFrame:
+    def answer(asked: pa.Table) -> pa.Table:
+        shard = _Shard(asked.to_pylist())
+        return pa.table(shard.answer(shard.sums, int(np.count_nonzero(shard.sums))))
+
+    return _by_block(requests.groupBy("shard").applyInArrow(answer, _ANSWER))
+
+
+def _by_block(answers: DataFrame) -> DataFrame:
     in_key_order = F.sort_array(F.collect_list(F.struct("shard", "totals")))["totals"]
-    return materialize(
-        blocks.mapInArrow(ask, "block long, shard long, keys binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(_answer, "block long, shard long, totals binary, distinct_keys long")
-        .groupBy("block")
-        .agg(in_key_order.alias("totals"), F.sum("distinct_keys").alias("distinct_keys"))
-    )
+    measures = [in_key_order.alias("totals"), F.sum("distinct_keys").alias("distinct_keys")]
+    return materialize(answers.groupBy("block").agg(*measures))
 
 
-def read_totals(totals: Sequence[bytes] | None) -> np.ndarray:
-    """A block's totals, in the order of its keys."""
-    return np.concatenate([np.zeros(0, np.int64), *(unpack(t, np.int64) for t in totals or ())])
+def _regional_counts(row: dict[str, Any]) -> tuple[np.ndarray, np.ndarray]:
+    shard = _Shard(row["requests"])
+    return shard.keys, shard.sums
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    keys = [np.cumsum(unpack(gaps.as_py(), np.uint64)) for gaps in requests["keys"]]
-    counts = np.concatenate([unpack(packed.as_py(), np.uint32) for packed in requests["counts"]])
-    _, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(numbers, counts).astype(np.int64)
-    answers = np.split(totals[numbers], offsets_of(np.array([len(part) for part in keys]))[1:-1])
-    return pa.table(
-        {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "totals": [pack(answer) for answer in answers],
-            "distinct_keys": [int(np.count_nonzero(totals))] + [0] * (len(answers) - 1),
-        }
-    )
+def _pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in each_row(batches):
+        yield _Shard(row["requests"]).answer(read_totals(row["totals"]), row["distinct_keys"])

@@ -48,8 +48,9 @@ def by_definition(rows, model):
         yield not train, len(tokens) - 1, known, total, score(tokens, 1), score(tokens, model.order)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_definition_across_blocks_and_shards(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "region"), [(1, 1000), (3, 2), (4, 1000)])
+def test_scores_equal_the_definition_across_blocks_and_shards(spark, monkeypatch, order, region):
+    monkeypatch.setattr(tally, "BLOCKS_PER_REGION", region)
     monkeypatch.setattr(tally, "KEYS_PER_SHARD", 5000)
     rng = random.Random(order)
 
