@@ -19,7 +19,7 @@ from firstdue.llm.runtime import prepare_workers
 from firstdue.llm.words import map_texts
 from firstdue.sources.scratch import ScratchFolder
 
-ALPHABET = string.ascii_letters + string.digits + "+/_=-"
+ALPHABET = string.ascii_letters + string.digits + "+/_-"
 CONTEXT_CHARACTERS = 2
 SAMPLES_PER_DOCUMENT = 20
 
@@ -145,7 +145,7 @@ def _identifier(generator: random.Random, words: Sequence[str]) -> str:
         place = generator.randint(1, len(parts))
         parts[place:place] = generator.choice([number, number, [f"{part:02}" for part in day]])
     if generator.random() < 0.05:
-        filler = generator.choice(generator.choice(["-=_/+xX0A", ALPHABET]))
+        filler = generator.choice(generator.choice(["-_/+xX0A", ALPHABET]))
         parts[generator.randrange(2) :] = [filler * generator.randint(8, 32)]
-    separators = generator.choice([[""], [""], [""], ["_"], ["-"], ["/", "/", "_", "-", "="]])
+    separators = generator.choice([[""], [""], [""], ["_"], ["-"], ["/", "/", "_", "-"]])
     return parts[0] + "".join(generator.choice(separators) + part for part in parts[1:])

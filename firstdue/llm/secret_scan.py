@@ -10,10 +10,8 @@ through untouched. A null text has no spans and stays null when it is redacted.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstdue.llm.frames import rewritten_rows
-from firstdue.llm.randomness import ALPHABET, RandomnessModel
+from firstdue.llm.randomness import RandomnessModel
 from firstdue.llm.words import map_texts
 
 RANDOM = "random"
@@ -35,6 +33,7 @@ _ASSIGNMENT = re.compile(
 _LEAST_ASSIGNED = 12
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
+_KEY_CHARACTER = r"[A-Za-z0-9+/_-]"
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -49,7 +48,10 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Reports the patterns' matches, and the strings outside them that `model` takes for random.
+    """Reports the patterns' matches, and every string that `model` takes for random.
+
+    The model is asked regardless of the patterns, so a random span on top of a pattern's span tells
+    a likely key from a placeholder.
 
     Attributes:
         min_length: The shortest run of key characters that the model is asked about.
@@ -80,19 +82,15 @@ class SecretScanner:
 
     def find(self, text: str) -> list[Span]:
         """The spans of one text."""
-        known = sorted(_pattern_spans(text), key=_by_position)
-        runs = list(re.finditer(f"[{re.escape(ALPHABET)}]{{{self.min_length},}}", text))
-        if not runs:
-            return known
-        starts = [span.start for span in known]
-        covered_to = list(accumulate((span.end for span in known), max, initial=0))
-        found = [
-            Span(RANDOM, *run.span())
-            for run, bits in zip(runs, self.model.evidence([run[0] for run in runs]))
-            if bits >= max(self.min_bits, self.min_bits_per_character * len(run[0]))
-            and run.end() > covered_to[bisect_right(starts, run.start())]
-        ]
-        return sorted(known + found, key=_by_position)
+        spans = [*_pattern_spans(text), *self._random_spans(text)]
+        return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+
+    def _random_spans(self, text: str) -> Iterator[Span]:
+        runs = list(re.finditer(f"{_KEY_CHARACTER}{{{self.min_length},}}={{0,2}}", text))
+        evidence = self.model.evidence([run[0].rstrip("=") for run in runs]) if runs else []
+        for run, bits in zip(runs, evidence):
+            if bits >= max(self.min_bits, self.min_bits_per_character * len(run[0])):
+                yield Span(RANDOM, *run.span())
 
     def _redacted(self, text: str, mark: str) -> str | None:
         """The text without its secrets, or None if it has none."""
@@ -110,7 +108,3 @@ def _pattern_spans(text: str) -> Iterator[Span]:
             yield Span("assign", *match.span())
     for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEXADECIMAL)):
         yield from (Span(kind, *match.span()) for match in pattern.finditer(text))
-
-
-def _by_position(span: Span) -> tuple[int, int]:
-    return span.start, KINDS.index(span.kind)

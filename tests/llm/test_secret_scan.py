@@ -42,12 +42,16 @@ def scanner(spark):
         ("AKIA" + "EXAMPLE0" * 2 + " AKIA" + "A" * 13, [("access", 0, 20)]),
         ("#" + "abc0" * 4 + " " + "f" * 15, [("hex", 1, 17)]),
         ("secret=" + "09af" * 4, [("assign", 0, 23), ("hex", 7, 23)]),
-        (f"é {KEY}.", [("random", 2, 26)]),
-        (f"token: {KEY}", [("assign", 0, 31)]),
     ],
 )
-def test_spans(scanner, text, spans):
-    assert scanner.find(text) == spans
+def test_patterns(scanner, text, spans):
+    assert [span for span in scanner.find(text) if span.kind != "random"] == spans
+
+
+def test_the_model_adds_spans_and_confirms_only_likely_keys(scanner):
+    assert scanner.find(f"é name={KEY}==.") == [("random", 7, 33)]
+    assert scanner.find(f"token: {KEY}") == [("assign", 0, 31), ("random", 7, 31)]
+    assert scanner.find("token: insert_your_value_here") == [("assign", 0, 29)]
 
 
 def test_held_out_keys_are_found_and_identifiers_are_not(scanner):
@@ -66,4 +70,4 @@ def test_redaction_changes_only_the_secrets(spark, scanner):
     wanted = documents(spark, [*clean, (20, f"{long} [SECRET] and [SECRET]!")])
     assert scanner.redact(docs).collect() == wanted.collect()
     found = [spans for (spans,) in docs.select(scanner.spans("text")).collect()]
-    assert [len(spans) for spans in found] == [0] * len(clean) + [3]
+    assert [len(spans) for spans in found] == [0] * len(clean) + [4]
