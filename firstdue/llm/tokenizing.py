@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 from itertools import islice, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from firstdue.llm.words import split_words
 
 CACHED_WORDS = 650_000
 LONGEST_CACHED_WORD = 64
-WORDS_PER_CALL = 2000
+WORDS_PER_CALL = 500
 
 _PROBE = " One  two,\tthree's\n\n4 5.\r\n"
 
@@ -72,9 +73,12 @@ class TextEncoder:
         return [joined + self._end for joined in pc.binary_join(in_order, b"").to_pylist()]
 
     def _encode_words(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        """Words are encoded as one text, which takes half the time, and told apart by offsets."""
+        encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoding.ids, self.id_type)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64) + 1)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        counts = np.bincount(word_ends.searchsorted(token_starts, "right"), minlength=len(words))
         content, bounds = ids.tobytes(), offsets_of(counts * ids.itemsize).tolist()
         return [content[start:end] for start, end in pairwise(bounds)]
 
