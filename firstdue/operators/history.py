@@ -17,7 +17,7 @@ from firstdue.functions.ids import clean_id, plain_id
 from firstdue.functions.labels import fold_product, normalize_label
 from firstdue.functions.sightings import sighting, sighting_day, sighting_dpd
 from firstdue.operators.portfolio import opened_in_scope
-from firstdue.operators.prefilter import mark_possible_matches
+from firstdue.operators.prefilter import mark_possible_matches, possible_matches
 from firstdue.operators.skew import HotKeys, lookup_join
 
 OBSERVATION = [*HOLDING, "obs_date"]
@@ -117,20 +117,22 @@ def last_day_rows(
 
     Each distinct observation stands once, with the number of times that it matched as `copies`.
 
-    Each task passes on only the last day that it has of a holding and product. An earlier row can
-    matter just if it is out of scope, or lies on the last day of a product that its holding has
-    left. Those few are pinned, and pass too.
+    A bitmap of those days drops most other rows at once. However many get through, each task passes
+    on only the last day that it has of a holding and product. An earlier row can matter just if it
+    is out of scope, or lies on the last day of a product that its holding has left. Those few are
+    pinned, and pass too.
     """
     day = [*HOLDING, "last_obs_date"]
     last_days = last_days.where(all_known(*day)).select(day)
     latest = last_days.groupBy(*HOLDING).agg(F.max("last_obs_date").alias("latest"))
     left_behind = lookup_join(last_days, latest, HOLDING, hot=hot).where("last_obs_date < latest")
     rows = history.withColumnsRenamed({"obs_date": "last_obs_date", "obs_dpd": "latest_dpd"})
+    rows = possible_matches(rows.where(all_known(*day)), last_days, day)
     is_pinned = F.col("may_match") | _out_of_scope(config)
     within = {"origin": F.spark_partition_id(), "pin": F.when(is_pinned, F.col("last_obs_date"))}
     newest_first = Window.partitionBy(*HOLDING, "product", *within).orderBy(F.desc("last_obs_date"))
     observed = (
-        mark_possible_matches(rows.where(all_known(*day)), left_behind, day)
+        mark_possible_matches(rows, left_behind, day)
         .withColumns(within)
         .withColumn("place", F.rank().over(newest_first))
         .where(F.col("place") == 1)

@@ -64,7 +64,7 @@ class UpsertTable:
         if not journal.sides:
             self._replace_partitions(journal, self.combine(rows))
             return
-        self.combine(rows).write.parquet(self._delta_path(journal.deltas), mode="overwrite")
+        rows.write.parquet(self._delta_path(journal.deltas), mode="overwrite")
         self._commit(journal, deltas=journal.deltas + 1)
         if journal.deltas + 1 >= self.compact_every:
             self.compact()

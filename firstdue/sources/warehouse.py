@@ -94,11 +94,14 @@ class Warehouse:
         """
         table = self.table_name(name)
         self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
-        rows = int(re.search(r"(\d+) rows", self._details(name)["Statistics"])[1])
+        # SQL shows these figures only with one DESCRIBE statement per column.
+        catalog = self.spark._jsparkSession.sharedState().externalCatalog()
+        kept = catalog.getTable(*table.lower().split(".")).stats().get()
 
         def figures(column: str) -> list[int]:
-            facts = dict(self.spark.sql(f"DESCRIBE EXTENDED {table} `{column}`").collect())
-            return [rows, int(facts["num_nulls"]), int(facts["distinct_count"])]
+            facts = kept.colStats().apply(column)
+            counts = (kept.rowCount(), facts.nullCount(), facts.distinctCount())
+            return [int(str(count.get())) for count in counts]
 
         return {column: figures(column) for column in self.spark.table(table).columns}
 

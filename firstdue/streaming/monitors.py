@@ -99,7 +99,8 @@ class ArrearsCases(StreamJob):
         days = batch.groupBy("customer_id", F.col("obs_date").alias("start_date")).agg(
             F.count("*").alias("row_count"), F.max("obs_dpd").alias("max_dpd")
         )
-        self.cases.upsert(days.withColumn("end_date", F.col("start_date")), batch_id)
+        cases = self._join_cases(days.withColumn("end_date", F.col("start_date")))
+        self.cases.upsert(cases, batch_id)
 
     def result(self) -> DataFrame:
         return self.cases.read()

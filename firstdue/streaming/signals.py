@@ -104,21 +104,21 @@ class DefaultAlerts(PortfolioJob):
         late = late_days(batch)
         concurrently(
             self.spark,
-            lambda: self.alerts.upsert(self._triggers(late)),
+            lambda: self.alerts.upsert(self._alerts_of(late)),
             lambda: self.keep_waiting(late, "fpd", "spd"),
         )
 
     def catch_up(self, waiting: DataFrame) -> None:
-        self.alerts.upsert(self._triggers(late_days(waiting)))
+        self.alerts.upsert(self._alerts_of(late_days(waiting)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _triggers(self, late: DataFrame) -> DataFrame:
+    def _alerts_of(self, late: DataFrame) -> DataFrame:
         window_days = F.when(F.col("signal") == "fpd", self.config.fpd_window_days).otherwise(
             self.config.spd_window_days
         )
-        return (
+        return self._combine(
             late.join(self.due_dates(), HOLDING)
             .where(days_since("obs_date", "due_date").between(0, window_days))
             .withColumnsRenamed({"obs_date": "first_late_date", "obs_dpd": "min_dpd"})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firstdue import FolderInputs
 from firstdue.catalogue import all_queries
-from firstdue.operators import skew
+from firstdue.operators import history, skew
 from firstdue.operators.prefilter import possible_matches
 from firstdue.operators.rows import ordered_output
 from firstdue.operators.skew import HotKeys, key_sample, lookup_join, repeat_rows
@@ -177,7 +177,11 @@ def test_portfolio_reads_each_feed_once_within_its_date_ranges(cluster, tangled)
         assert all(f"GreaterThanOrEqual({column}," in filters for filters in feeds)
 
 
-def test_last_days_are_chosen_before_the_history_is_shuffled(cluster, sample):
+def test_last_days_are_chosen_before_the_history_is_shuffled(cluster, sample, tangled, monkeypatch):
+    # As with so many holdings that the bitmap of their last days lets every row through.
+    monkeypatch.setattr(history, "possible_matches", lambda rows, *_: rows)
+    states = DEFAULTS.screening(cluster, tangled).latest_state
+    assert_same(states, expected("latest_state", tangled))
     run = DEFAULTS.screening(cluster, sample)
     last_day_rows = run.last_day_rows
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", planned(last_day_rows))
