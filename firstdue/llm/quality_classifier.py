@@ -135,16 +135,17 @@ def fit_classifier(
 def isotonic_fit(histogram: list[tuple[float, float, int]]) -> tuple[np.ndarray, np.ndarray]:
     """Pool adjacent violators among ascending (score, positives, examples).
 
-    Returns each pool's mean score and its share of positives, which both rise strictly.
+    Returns the lowest and highest score of each pool, and the pool's share of positives at both.
     """
-    pools: list[np.ndarray] = []
-    for score, positives, examples in histogram or [(0.0, 1.0, 2)]:
-        pool = np.array([score * examples, positives, examples], float)
-        while pools and pools[-1][1] * pool[2] >= pool[1] * pools[-1][2]:
-            pool += pools.pop()
-        pools.append(pool)
-    scores, positives, examples = np.array(pools).T
-    return scores / examples, positives / examples
+    pools: list[tuple[float, float, float, int]] = []
+    for highest, positives, examples in histogram or [(0.0, 1.0, 2)]:
+        lowest = highest
+        while pools and pools[-1][2] * examples >= positives * pools[-1][3]:
+            lowest, _, earlier_positives, earlier_examples = pools.pop()
+            positives, examples = positives + earlier_positives, examples + earlier_examples
+        pools.append((lowest, highest, positives, examples))
+    shares = {score: positives / size for *ends, positives, size in pools for score in ends}
+    return np.array(list(shares)), np.array(list(shares.values()))
 
 
 def _draw_features(examples: DataFrame, count: int, bandwidth: float, seed: int) -> FourierFeatures:

@@ -93,7 +93,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_repeat_words",
         "base_failed",
         "kept",
-        "failed_rules",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
     )
 
 

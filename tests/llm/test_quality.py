@@ -103,7 +103,7 @@ def test_features_approximate_the_gaussian_kernel():
 
 def test_violators_and_ties_are_pooled():
     knots, shares = isotonic_fit([(0, 0, 2), (1, 1, 1), (2, 1, 3), (3, 2, 2), (5, 2, 2)])
-    assert (knots.tolist(), shares.tolist()) == ([0, 1.75, 4], [0, 0.5, 1])
+    assert (knots.tolist(), shares.tolist()) == ([0, 1, 2, 3, 5], [0, 0.5, 0.5, 1, 1])
 
 
 def test_classifier_is_calibrated_on_held_out_texts(spark, monkeypatch):
