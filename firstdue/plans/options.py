@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from firstdue.config import ScreeningConfig
 from firstdue.plans.publishing import PublishedScreening
+from firstdue.sources import files
 from firstdue.sources.inputs import CatalogInputs, FolderInputs, Inputs
 from firstdue.sources.schemas import SCHEMAS
 from firstdue.sources.warehouse import Warehouse
@@ -27,9 +28,10 @@ class Options:
     Attributes:
         config: The screening's business parameters.
         warehouse: The folder for stored tables, models and stream checkpoints. Tables that the
-            same run has already finished there are read instead of built. Without one, a query
-            that stores anything uses a scratch folder under `spark.checkpoint.dir`.
-        database: The catalog database of the warehouse's tables.
+            same run has already finished there are read instead of built.
+        database: The catalog database of the warehouse's tables. Given alone, it also names the
+            warehouse, under `spark.sql.warehouse.dir`. With neither, a query that stores anything
+            uses a scratch folder under `spark.checkpoint.dir`.
         earlier_run: The past run date of the queries that replay or compare runs.
         input_database: Read the inputs from this catalog database instead of the input folder.
         input_tables: That database's name for any input that is called differently.
@@ -54,12 +56,13 @@ class Options:
 
     def screening(self, spark: SparkSession, data_dir: str | None) -> PublishedScreening:
         """A run over those inputs."""
+        inputs, root = self.inputs(spark, data_dir), self.warehouse
+        if root is None and self.database is None:
+            return PublishedScreening(inputs, self.config)
+        root = root or files.join(spark.conf.get("spark.sql.warehouse.dir"), f"{self.database}.db")
+        warehouse = Warehouse(spark, root, self.database)
         return PublishedScreening(
-            self.inputs(spark, data_dir),
-            self.config,
-            Warehouse(spark, self.warehouse, self.database) if self.warehouse else self.database,
-            resume=self.warehouse is not None,
-            as_published=self.as_published,
+            inputs, self.config, warehouse, resume=True, as_published=self.as_published
         )
 
     def in_new_warehouse(self, spark: SparkSession) -> Options:

@@ -50,8 +50,7 @@ class PublishedScreening(Screening):
     """A run whose stages can be published to a warehouse, and are then read from there.
 
     Args:
-        warehouse: Where to publish. With only a database name, or None, a temporary warehouse is
-            made when it is first needed.
+        warehouse: Where to publish. Without one, a temporary one is made when it is first needed.
         resume: Take over tables that a run with the same configuration and inputs has finished.
             All others, whether missing, half-written or another run's, are built again.
         as_published: When resuming, take over the finished tables of any run, and store none.
@@ -61,7 +60,7 @@ class PublishedScreening(Screening):
         self,
         inputs: Inputs,
         config: ScreeningConfig,
-        warehouse: Warehouse | str | None = None,
+        warehouse: Warehouse | None = None,
         resume: bool = False,
         as_published: bool = False,
     ) -> None:
@@ -75,8 +74,7 @@ class PublishedScreening(Screening):
     def warehouse(self) -> Warehouse:
         """Where the run publishes."""
         with self._locks["warehouse"]:
-            if not isinstance(self._warehouse, Warehouse):
-                self._warehouse = Warehouse.temporary(self.inputs.spark, self._warehouse)
+            self._warehouse = self._warehouse or Warehouse.temporary(self.inputs.spark)
             return self._warehouse
 
     @cached_property
@@ -89,6 +87,7 @@ class PublishedScreening(Screening):
 
         The mart is finished before the audit table is begun. Intermediate results are released.
         """
+        # A temporary warehouse has to exist before the block, or it would be released with it.
         warehouse = self.warehouse
         with self._releasing_all_but(TABLES):
             self.publish(*(name for name in TABLES if name != _AUDIT_TABLE))

@@ -37,12 +37,11 @@ class Warehouse:
         self._creating = Lock()
 
     @classmethod
-    def temporary(cls, spark: SparkSession, database: str | None = None) -> Warehouse:
-        """A warehouse in a scratch folder. Databases that it named itself are released with it."""
+    def temporary(cls, spark: SparkSession) -> Warehouse:
+        """A warehouse in a scratch folder, whose databases are dropped when that is released."""
         folder = ScratchFolder(spark)
-        warehouse = cls(spark, folder.path, database)
-        if database is None:
-            folder.before_release.append(warehouse._drop_databases)
+        warehouse = cls(spark, folder.path)
+        folder.before_release.append(warehouse._drop_databases)
         return warehouse
 
     def path(self, name: str) -> str:

@@ -19,6 +19,7 @@ from firstdue.plans.publishing import TABLES
 from firstdue.quality.queries import mart_staleness
 from firstdue.reports.queries import default_rates
 from firstdue.sources.schemas import CALENDAR, SCHEMAS
+from firstdue.sources.scratch import scratch_scope
 from tests.support.effort import effort
 from tests.support.inputs import tangled_tables, write_inputs, write_rows
 from tests.support.results import assert_same, expected, ordered, rows_of
@@ -199,6 +200,14 @@ def test_kept_statistics_are_exact_or_close(spark, sample, query, columns):
         assert row.distinct_count == pytest.approx(distinct, rel=0.2, abs=2)
 
 
+def test_a_database_alone_names_a_lasting_warehouse(spark, tangled):
+    options = Options(database="lasting")
+    with scratch_scope():
+        queries.close_calendar(spark, tangled, options)
+    assert options.screening(spark, tangled).warehouse.has_statistics("close_calendar")
+    assert_same(spark.table("lasting.close_calendar"), expected("close_calendar", tangled))
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "a; DROP TABLE b"])
 def test_names_cannot_leave_the_warehouse(run, name):
     with pytest.raises(ValueError, match="not a valid"):
