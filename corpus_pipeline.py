@@ -1,9 +1,8 @@
 """From raw documents to training tokens, in five stages that are each stored before the next.
 
 Every stage takes the rows that the one before kept. All but the last return the columns that they
-were given. Null or blank texts leave in the first stage and repeated rows in the second; nulls in
-other columns, further columns and an empty table pass through all five. What a stage does with such
-rows when it runs alone is stated with its operator.
+were given, extra ones included, whatever their names. Each works on whole texts of any length, and
+turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,27 +21,44 @@ from firstdue.llm.secret_scan import SecretScanner
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the rules of their language and source."""
+    """Drop the documents that fail the rules of their language and source.
+
+    Null and blank texts go. A null language or source is a group of its own. Null ids and repeated
+    rows are judged like any others, and a document exactly on a threshold stays.
+    """
     return keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id become one. Rows with a null id stay, and so do null and blank texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark, and keep the rest of its document."""
+    """Replace every secret by a mark, and keep the rest of its document.
+
+    Every row stays, repeats too. One without a secret, a null text included, is unchanged.
+    """
     return SecretScanner(RandomnessModel.fit(bootstrap_samples(docs))).redact(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents until each source has its share of the words."""
+    """Repeat, cut or leave out documents until each source has its share of the words.
+
+    A null source is the last one, and a null id is an id like any other. Repeated rows count once,
+    and null and blank texts, which have no words, go.
+    """
     return mix_sources(docs, rotating_weights).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row of the mix into its token `ids`."""
+    """Turn each row of the mix into its token `ids`.
+
+    Every row gives one, whatever its nulls and repeats. A null or empty text has no ids.
+    """
     ids = BytePairEncoding(spark, tokenizer_file(BYTE_TOKENIZER)).encode("text")
     encoded = docs.select("doc_id", "lang", "source", ids.alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
