@@ -33,7 +33,9 @@ ODD_TEXTS = [
     "it's  they'll\r\n 12345 ,,, <|endoftext|>x<|startoftext|> <|endoftext|",
 ]
 # Names that the operators use for columns of their own.
-CLASHING = "row group size count kept version document spans words block train key rank".split()
+CLASHING = """
+    row group size count kept version document spans words block train key ids n_words n_tokens
+""".split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "an ble di en for ha in lo ment nu or pre ri sa tion u ver wa".split()

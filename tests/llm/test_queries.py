@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from firstdue.llm import queries, statements
 from firstdue.llm.runtime import tokenizer_file
-from tests.llm.corpus import CLASHING, document_table, prose, stated, words_in
-from tests.support.results import assert_same
+from tests.llm.corpus import CLASHING, document_table, documents, prose, stated, words_in
+from tests.support.results import assert_same, rows_of
 
 STATED = {
     queries.quality_verdicts: statements.TEXT_COUNTS,
@@ -51,6 +51,25 @@ def test_held_out_quality_labels_are_predicted(spark, sample):
     assert sum(hits) >= 0.97 * len(hits) > 50
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 1, 1, 2]),
+        ("near_duplicates", [None, 1, 2, 3, 4]),
+        ("secrets", [None, 1, 1, 2, 3, 4]),
+        ("mixing", [None, 1, 2]),
+        ("bpe", [None, 1, 1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, name, ids):
+    rng = random.Random(1)
+    texts = {None: prose(rng, 99), 1: prose(rng, 99), 2: prose(rng, 20_000), 3: None, 4: ""}
+    docs = documents(spark, [(number, texts[number], None, None) for number in [*texts, 1]])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert rows_of(result.select("doc_id")) == [(number,) for number in ids]
+    assert result.dtypes == docs.dtypes or name == "bpe"
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(0)
     rows = [(n, prose(rng, 200), "en", "a" if n < 20 else None) for n in range(90)]
