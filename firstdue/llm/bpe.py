@@ -19,8 +19,7 @@ import re
 import sys
 from array import array
 from collections.abc import Callable
-from functools import cache
-from hashlib import sha256
+from functools import cache, cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -59,14 +58,13 @@ class BytePairEncoding:
         definition = Path(path).read_text(encoding="utf-8")
         _check_supported(json.loads(definition))
         prepare_workers(spark)
-        self._digest = sha256(definition.encode()).hexdigest()
         self._shared = spark.sparkContext.broadcast((definition, character_classes()))
 
     def encode(self, text: Column | str) -> Column:
         """The array of a text's ids. A special token's string is encoded as that token."""
 
         def ids(texts: pa.Array) -> pa.Array:
-            return _id_lists([self._codec().encode(text) for text in texts.to_pylist()])
+            return _id_lists([self._codec.encode(text) for text in texts.to_pylist()])
 
         return map_texts(text, ids, "array<int>")
 
@@ -75,7 +73,7 @@ class BytePairEncoding:
 
         @F.arrow_udf("string")
         def text(lists: pa.Array) -> pa.Array:
-            return self._codec().decode(lists)
+            return self._codec.decode(lists)
 
         return text(ids)
 
@@ -83,19 +81,16 @@ class BytePairEncoding:
         """A struct of the `ids` as little-endian 32-bit integers, and their `decoded` text."""
 
         def both(texts: pa.Array) -> pa.Array:
-            codec = self._codec()
-            ids = [codec.encode(text) for text in texts.to_pylist()]
-            fields = [pa.array(ids, pa.binary()), codec.decode(_id_lists(ids))]
+            ids = [self._codec.encode(text) for text in texts.to_pylist()]
+            fields = [pa.array(ids, pa.binary()), self._codec.decode(_id_lists(ids))]
             return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
 
         return map_texts(text, both, "struct<ids: binary, decoded: string>")
 
+    @cached_property
     def _codec(self) -> Codec:
-        """This worker's codec, which later tasks reuse with all that it has remembered."""
-        if self._digest not in _worker_codec:
-            _worker_codec.clear()
-            _worker_codec[self._digest] = Codec(*self._shared.value)
-        return _worker_codec[self._digest]
+        """Built by each task, so that a worker gives its memory back before other stages run."""
+        return Codec(*self._shared.value)
 
 
 class _Memo(dict):
@@ -215,9 +210,6 @@ class Codec:
         return _serialise(ids[::-1])
 
 
-_worker_codec: dict[str, Codec] = {}
-
-
 @cache
 def character_classes() -> CharacterClasses:
     """The code point ranges of letters, numbers and white space in the `tokenizers` library.
