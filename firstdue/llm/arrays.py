@@ -69,12 +69,20 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, which suits small and sorted ones."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+    """Compress integers byte plane by byte plane, which suits small and sorted ones.
+
+    The first byte tells how many planes there are: high ones that are all 0 are left out.
+    """
+    unsigned = np.ascontiguousarray(values).view(f"<u{values.itemsize}").ravel()
+    used = max(1, (int(unsigned.max(initial=0)).bit_length() + 7) // 8)
+    planes = unsigned.view(np.uint8).reshape(-1, values.itemsize).T[:used]
+    return bytes([used]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
     """The flat array of integers that `pack` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return np.stack(np.split(planes, np.dtype(dtype).itemsize), axis=1).view(dtype).ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    content = np.zeros((planes.shape[1], np.dtype(dtype).itemsize), np.uint8)
+    for index, plane in enumerate(planes):
+        content[:, index] = plane
+    return content.view(dtype).ravel()
