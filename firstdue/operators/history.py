@@ -124,8 +124,9 @@ def last_day_rows(
     """
     day = [*HOLDING, "last_obs_date"]
     last_days = last_days.where(all_known(*day)).select(day)
-    latest = last_days.groupBy(*HOLDING).agg(F.max("last_obs_date").alias("latest"))
-    left_behind = lookup_join(last_days, latest, HOLDING, hot=hot).where("last_obs_date < latest")
+    earlier = F.array_remove(F.collect_set("last_obs_date"), F.max("last_obs_date")).alias("days")
+    left_behind = last_days.groupBy(*HOLDING).agg(earlier)
+    left_behind = left_behind.withColumn("last_obs_date", F.explode("days"))
     rows = history.withColumnsRenamed({"obs_date": "last_obs_date", "obs_dpd": "latest_dpd"})
     rows = possible_matches(rows.where(all_known(*day)), last_days, day)
     is_pinned = F.col("may_match") | _out_of_scope(config)

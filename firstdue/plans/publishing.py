@@ -90,7 +90,10 @@ class PublishedScreening(Screening):
         # A temporary warehouse has to exist before the block, or it would be released with it.
         warehouse = self.warehouse
         with self._releasing_all_but(TABLES):
-            self.publish(*(name for name in TABLES if name != _AUDIT_TABLE))
+            steps = [partial(self.publish, *(name for name in TABLES if name != _AUDIT_TABLE))]
+            if not self._is_finished(_AUDIT_TABLE):
+                steps.append(partial(getattr, self.share("last_day_rows"), "last_day_rows"))
+            concurrently(warehouse.spark, *steps)
             audit = partial(self.publish, _AUDIT_TABLE)
             concurrently(warehouse.spark, self._report_duplicates, audit)
         return self.default_mart

@@ -235,7 +235,8 @@ class Screening:
     @stage
     def latest_state(self) -> DataFrame:
         """Every snapshot with its holding's last observations."""
-        return never_pay.latest_state(self.portfolio_build, self.last_day_rows, self.hot_holdings)
+        sides = self.share("last_day_rows").stages("portfolio_build", "last_day_rows")
+        return never_pay.latest_state(*sides, self.hot_holdings)
 
     @stage
     def history_summary(self) -> DataFrame:
