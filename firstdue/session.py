@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run generates more classes than the 100 that Spark keeps, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no classes to a session. Isolating them would make every executor ask the
+    # application for each name that generated code mentions, and compile it anew per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
