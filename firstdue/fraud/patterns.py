@@ -2,6 +2,7 @@
 
 One customer may hold a large share of all loans. So a customer's loans are never compared in
 pairs: they are counted per day first, and the comparison is a running sum over those days.
+As such a customer may also open them all on one day, the join back salts the `hot` customers.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from firstdue.functions.columns import HOLDING, all_known
 from firstdue.functions.dates import days_since, month_number
 from firstdue.functions.flags import SIGNALS, any_signal_raised, indicator, is_raised
 from firstdue.functions.measures import ratio
-from firstdue.operators.skew import lookup_join
+from firstdue.operators.skew import NONE_KNOWN, HotKeys, lookup_join
 
 
 def fpd_spikes(
@@ -59,7 +60,7 @@ def openings(snapshots: DataFrame) -> DataFrame:
     return known.groupBy(*HOLDING).agg(F.min("opened_date").alias("opened_date"))
 
 
-def with_recent_loans(opened: DataFrame, days: int = 30) -> DataFrame:
+def with_recent_loans(opened: DataFrame, days: int = 30, hot: HotKeys = NONE_KNOWN) -> DataFrame:
     """Add `recent_loans`: the customer's other loans opened that day or in the `days` before."""
     day = ["customer_id", "opened_date"]
     recent = (
@@ -67,12 +68,14 @@ def with_recent_loans(opened: DataFrame, days: int = 30) -> DataFrame:
     )
     others = F.sum("count").over(recent) - 1
     per_day = opened.groupBy(day).count().select(*day, others.alias("recent_loans"))
-    return lookup_join(opened, per_day, day)
+    return lookup_join(opened, per_day, day, hot=hot)
 
 
-def loan_stacking(opened: DataFrame, mart: DataFrame, min_recent: int = 2) -> DataFrame:
+def loan_stacking(
+    opened: DataFrame, mart: DataFrame, min_recent: int = 2, hot: HotKeys = NONE_KNOWN
+) -> DataFrame:
     """Loans that follow at least `min_recent` others of the same customer in quick succession."""
-    stacked = with_recent_loans(opened).where(F.col("recent_loans") >= min_recent)
+    stacked = with_recent_loans(opened, hot=hot).where(F.col("recent_loans") >= min_recent)
     return _with_outcome(stacked, "recent_loans", mart)
 
 
@@ -91,7 +94,9 @@ def late_spans(daily: DataFrame, valid_days: int = 31) -> DataFrame:
     )
 
 
-def opened_while_late(opened: DataFrame, spans: DataFrame, mart: DataFrame) -> DataFrame:
+def opened_while_late(
+    opened: DataFrame, spans: DataFrame, mart: DataFrame, hot: HotKeys = NONE_KNOWN
+) -> DataFrame:
     """Loans opened while the customer was known to be late on other loans, and on how many.
 
     Each of the `late_spans` adds one to its customer's count when it starts, and takes it off when
@@ -115,7 +120,7 @@ def opened_while_late(opened: DataFrame, spans: DataFrame, mart: DataFrame) -> D
     covers = (F.col("start") <= F.col("opened_date")) & (F.col("opened_date") < F.col("stop"))
     late_itself = opened.join(spans, HOLDING).where(covers).select(*HOLDING, "start")
     counted = (
-        lookup_join(opened, late_on_day, day)
+        lookup_join(opened, late_on_day, day, hot=hot)
         .join(late_itself, HOLDING, "left")
         .withColumn("late_loans", F.col("late") - indicator(F.col("start").isNotNull()))
     )

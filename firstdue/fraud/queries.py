@@ -41,8 +41,9 @@ def fpd_spikes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
 
 def loan_stacking(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Loans that one customer opened in quick succession."""
-    mart, portfolio = _mart_and_portfolio(options.screening(spark, data_dir))
-    return patterns.loan_stacking(patterns.openings(portfolio), mart)
+    run = options.screening(spark, data_dir)
+    mart, portfolio = _mart_and_portfolio(run)
+    return patterns.loan_stacking(patterns.openings(portfolio), mart, hot=run.hot_customers)
 
 
 def opened_while_late(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -53,7 +54,7 @@ def opened_while_late(spark: SparkSession, data_dir: str, options: Options = DEF
         lambda: materialize(patterns.late_spans(run.daily_dpd)),
         lambda: _mart_and_portfolio(run),
     )
-    return patterns.opened_while_late(patterns.openings(portfolio), spans, mart)
+    return patterns.opened_while_late(patterns.openings(portfolio), spans, mart, run.hot_customers)
 
 
 def card_bust_out(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -122,8 +123,8 @@ def signal_precision(spark: SparkSession, data_dir: str, options: Options = DEFA
     leads = {
         "customer_watchlist": suspects.customer_watchlist(mart),
         "holder_rings": rings.where("never_pay_members > 0"),
-        "loan_stacking": patterns.loan_stacking(opened, mart),
-        "opened_while_late": patterns.opened_while_late(opened, spans, mart),
+        "loan_stacking": patterns.loan_stacking(opened, mart, hot=run.hot_customers),
+        "opened_while_late": patterns.opened_while_late(opened, spans, mart, run.hot_customers),
         "card_bust_out": patterns.card_bust_out(mart, run.conform_cards, run.config),
     }
     return evaluation.signal_precision(mart, run.conform_history, leads)

@@ -20,6 +20,7 @@ from firstdue.functions.columns import all_known
 from firstdue.functions.dates import days_since
 from firstdue.operators.ranking import rank_descending
 from firstdue.operators.rows import greatest_row
+from firstdue.operators.skew import NONE_KNOWN, HotKeys
 from firstdue.sources.scratch import materialize
 
 TRAITS = ("amount", "wait_days", "holders", "recent_loans")
@@ -32,7 +33,7 @@ COMMON_LOANS = 3
 NO_DATE = date(1900, 1, 1)
 
 
-def origination_traits(portfolio: DataFrame) -> DataFrame:
+def origination_traits(portfolio: DataFrame, hot_customers: HotKeys = NONE_KNOWN) -> DataFrame:
     """One row per loan with its `TRAITS`, taking its terms from its first snapshot.
 
     `customer_id` is the holder who borrowed most often in the 30 days before, and `recent_loans`
@@ -46,7 +47,7 @@ def origination_traits(portfolio: DataFrame) -> DataFrame:
         }
     )
     borrowers = (
-        with_recent_loans(openings(portfolio))
+        with_recent_loans(openings(portfolio), hot=hot_customers)
         .groupBy("loan_id")
         .agg(
             F.count("*").alias("holders"),

@@ -56,4 +56,5 @@ def origination_anomalies(
 ) -> DataFrame:
     """All loans, ranked by how unusual their amount, due date, holders and borrowing pace are."""
     run = options.screening(spark, data_dir).share("portfolio_build")
-    return anomalies.origination_anomalies(anomalies.origination_traits(run.portfolio_build))
+    traits = anomalies.origination_traits(run.portfolio_build, run.hot_customers)
+    return anomalies.origination_anomalies(traits)

@@ -146,14 +146,14 @@ class Screening:
 
     @stage
     def hot_keys(self) -> list[HotKeys]:
-        """The hot loans and holdings, from one sample of the ids on all raw rows."""
+        """The hot loans, holdings and customers, from one sample of the ids on all raw rows."""
         sample = union_all(
             key_sample(self.inputs.scan(source).select(HOLDING)).withColumn(
                 "customer_id", portfolio.customer_id(source, self.config)
             )
             for source in (*portfolio.FEEDS, HISTORY)
         )
-        return HotKeys.find_each(sample, [["loan_id"], HOLDING])
+        return HotKeys.find_each(sample, [["loan_id"], HOLDING, ["customer_id"]])
 
     @stage
     def hot_loans(self) -> HotKeys:
@@ -165,6 +165,11 @@ class Screening:
         """The same for holdings."""
         return self.hot_keys[1]
 
+    @stage
+    def hot_customers(self) -> HotKeys:
+        """The same for customers."""
+        return self.hot_keys[2]
+
     @stage
     def portfolio_build(self) -> DataFrame:
         """All snapshots with their effective first due date."""

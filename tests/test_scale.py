@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firstdue import FolderInputs
 from firstdue.catalogue import all_queries
+from firstdue.fraud.patterns import with_recent_loans
 from firstdue.operators import history, skew
 from firstdue.operators.prefilter import possible_matches
 from firstdue.operators.rows import ordered_output
@@ -79,6 +80,16 @@ def test_a_hot_key_in_a_single_partition_is_spread(cluster):
     assert largest_share(lookup_join(rows, lookup, ["key"], "left", hot)) < 0.2
 
 
+def test_a_customer_who_opens_a_third_of_all_loans_on_one_day_is_spread(cluster):
+    cluster.conf.set("spark.sql.shuffle.partitions", "32")
+    opened = with_hot_third(cluster, 0).toDF("customer_id", "loan_id")
+    opened = opened.withColumn("opened_date", F.lit("2024-03-01").cast("date"))
+    salted = with_recent_loans(opened, hot=HotKeys.find(key_sample(opened), ["customer_id"]))
+    assert largest_share(with_recent_loans(opened)) > 0.33
+    assert largest_share(salted) < 0.2
+    assert salted.where(F.col("recent_loans") == ROWS // 3 - 1).count() == ROWS // 3
+
+
 def test_any_number_of_hot_keys_is_split(cluster):
     rows = cluster.range(150 * 2 * skew.ROWS_PER_PIECE).select((F.col("id") % 150).alias("key"))
     hot = HotKeys.find(key_sample(rows), ["key"])
@@ -149,6 +160,8 @@ def test_repeat_rows_spreads_large_counts_and_equal_rows(cluster, rows, copies):
         "dpd_reconciliation",
         "fpd_cure_curve",
         "risk_propagation",
+        "loan_stacking",
+        "opened_while_late",
     ],
 )
 def test_results_hold_when_every_busy_key_is_salted(
@@ -156,7 +169,7 @@ def test_results_hold_when_every_busy_key_is_salted(
 ):
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 2)
-    assert DEFAULTS.screening(cluster, in_several_files).hot_holdings
+    assert all(DEFAULTS.screening(cluster, in_several_files).hot_keys)
     assert_same(all_queries()[name](cluster, in_several_files), expected(name, tangled))
 
 
