@@ -1,11 +1,12 @@
 """Exact top-k inner-product search with block-max pruning.
 
-Vectors are dealt to segments of bounded size. A segment is cut into blocks of neighbouring ids,
+Ranges of ids are dealt to segments of bounded size. A segment is cut into blocks of adjacent ids,
 each with a forward index and the largest and smallest value of every term. A query sums those
 extremes into an upper bound per block, scores the blocks in the order of their bounds, and stops
 when the next bound is below its k-th score (Mallia, Suel and Tonellotto, "Faster Learned Sparse
-Retrieval with Block-Max Pruning", 2024). Batches of queries meet segments in tiles, and only k
-results per query leave a tile.
+Retrieval with Block-Max Pruning", 2024). Batches of queries meet segments in tiles. The queries of
+a tile advance in waves, each along its own order, so that a block is scored for all that want it by
+one matrix product. Only k results per query leave a tile.
 
 Bounds are tight for sparse vectors and for ids that follow content. On dense vectors in random
 order few blocks are skipped, and the result is the same.
@@ -17,18 +18,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdue.llm.arrays import each_row, pack, unpack
+from firstdue.llm.arrays import each_row, equal_runs, pack, positions_in_runs, unpack
 from firstdue.llm.runtime import working_space
 from firstdue.operators.rows import first_rows
 from firstdue.sources.scratch import materialize
 
+RANGES_PER_SEGMENT = 64
+# The most blocks that a query scores before its k-th score is updated. It bounds a tile's memory.
+LONGEST_WAVE = 64
+
 _LONG = np.iinfo(np.int64)
 _PART = "part long, ids binary, width long, forward binary, maxima binary, minima binary"
 
@@ -80,6 +85,43 @@ def top_inner_products(
         return result.store(best.select("query_id", rank, "vec_id", "score"))
 
 
+class Hits(NamedTuple):
+    """Vectors that were found, each for the query with the number `asked`."""
+
+    asked: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def select(self, which: np.ndarray) -> Hits:
+        """The hits that a mask or a list of positions names."""
+        return Hits(*(values[which] for values in self))
+
+
+class _Leaders:
+    """The best `k` hits so far of each query, by query and then best first."""
+
+    def __init__(self, queries: int, k: int) -> None:
+        self.hits = Hits(*np.zeros((3, 0), np.int64))
+        self._k = k
+        self.last_scores = np.full(queries, _LONG.min)
+        self._last_ids = np.full(queries, _LONG.max)
+
+    def admits(self, hits: Hits) -> np.ndarray:
+        """Which hits are not behind their query's k-th, by score and then by id."""
+        last = self.last_scores[hits.asked]
+        wins_tie = (hits.scores == last) & (hits.ids <= self._last_ids[hits.asked])
+        return (hits.scores > last) | wins_tie
+
+    def add(self, found: Hits) -> None:
+        """Merge in more hits."""
+        hits = Hits(*map(np.concatenate, zip(self.hits, found)))
+        order = np.lexsort((hits.ids, ~hits.scores, hits.asked))
+        places = positions_in_runs(np.bincount(hits.asked))
+        self.hits = hits.select(order[places < self._k])
+        last = hits.select(order[places == self._k - 1])
+        self.last_scores[last.asked], self._last_ids[last.asked] = last.scores, last.ids
+
+
 class BlockIndex:
     """One segment, ready for queries whose components are at most `largest` in size."""
 
@@ -96,26 +138,38 @@ class BlockIndex:
         self._is_real = (np.arange(len(forward)) < len(ids)).reshape(blocks, -1)
         self.blocks_scored = 0
 
-    def top(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k` vectors, best first."""
+    def top(self, queries: np.ndarray, k: int, own_ids: np.ndarray) -> Hits:
+        """The best `k` vectors for each row of `queries`, other than the one with its own id."""
         width = self._forward.shape[2]
-        query = np.append(query, np.zeros(width, np.int64))[:width].astype(self._type)
-        bounds = _as_long(self._maxima @ query.clip(min=0) + self._minima @ query.clip(max=0))
-        waiting, wave = np.argsort(bounds)[::-1], 1
-        ids = scores = np.zeros(0, np.int64)
-        threshold = _LONG.min
-        # A block whose bound equals the k-th score may still hold a tie with a smaller id.
-        while len(blocks := waiting[:wave][bounds[waiting[:wave]] >= threshold]):
-            new_scores = _as_long(self._forward[blocks].reshape(-1, width) @ query)
-            new_ids = self._ids[blocks].ravel()
-            good = (new_scores >= threshold) & self._is_real[blocks].ravel() & (new_ids != own_id)
-            ids, scores = np.append(ids, new_ids[good]), np.append(scores, new_scores[good])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            threshold = scores[-1] if len(scores) == k else threshold
-            self.blocks_scored += len(blocks)
-            waiting, wave = waiting[wave:], 2 * wave
-        return ids, scores
+        queries = np.pad(queries, ((0, 0), (0, width)))[:, :width].astype(self._type)
+        bounds = queries.clip(min=0) @ self._maxima.T + queries.clip(max=0) @ self._minima.T
+        bounds, numbers = _as_long(bounds), np.arange(len(queries))[:, None]
+        waiting, length = np.argsort(~bounds, kind="stable"), 1
+        leaders = _Leaders(len(queries), k)
+        while True:
+            wave, waiting = waiting[:, :length], waiting[:, length:]
+            # At best a block's first id reaches its bound, so a run of ties is skipped as well.
+            due = leaders.admits(Hits(numbers, self._ids[wave, 0], bounds[numbers, wave]))
+            if not due.any():
+                return leaders.hits
+            found = self._score(queries, np.nonzero(due)[0], wave[due], leaders.last_scores)
+            leaders.add(found.select(leaders.admits(found) & (found.ids != own_ids[found.asked])))
+            length = min(2 * length, LONGEST_WAVE)
+
+    def _score(
+        self, queries: np.ndarray, asked: np.ndarray, blocks: np.ndarray, least: np.ndarray
+    ) -> Hits:
+        """Score pairs of a query and a block, and keep what reaches that query's `least` score."""
+        self.blocks_scored += len(blocks)
+        by_block = np.argsort(blocks)
+        asked, blocks = asked[by_block], blocks[by_block]
+        scores = np.empty((len(blocks), self._ids.shape[1]), np.int64)
+        for start, end in equal_runs(blocks):
+            products = queries.take(asked[start:end], axis=0) @ self._forward[blocks[start]].T
+            scores[start:end] = _as_long(products)
+        pairs, slots = np.divmod(np.flatnonzero(scores >= least[asked, None]), scores.shape[1])
+        hits = Hits(asked[pairs], self._ids[blocks[pairs], slots], scores[pairs, slots])
+        return hits.select(self._is_real[blocks[pairs], slots])
 
 
 def index_part(block_size: int, rows: pa.Table) -> pa.Table:
@@ -149,23 +203,18 @@ def _parts(rows: DataFrame, size: int, block_size: int) -> tuple[DataFrame, int]
         .agg(F.max(F.col("vector").cast("array<long>")).alias("vector"))
     )
     count = max(1, ceil(rows.count() / size))
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(count))).groupBy("part")
+    id_range = F.call_function("div", F.col("vec_id"), F.lit(ceil(size / RANGES_PER_SEGMENT)))
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(id_range), F.lit(count))).groupBy("part")
     return materialize(dealt.applyInArrow(lambda part: index_part(block_size, part), _PART)), count
 
 
 def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in each_row(batches):
         query_ids = unpack(tile["batch"]["ids"], np.int64)
-        queries = _matrix(tile["batch"], "forward")
+        queries = _matrix(tile["batch"], "forward")[: len(query_ids)]
         index = BlockIndex(tile["segment"], _magnitude(queries))
-        ids, scores = zip(*(index.top(query, k, own) for query, own in zip(queries, query_ids)))
-        yield pa.record_batch(
-            {
-                "query_id": np.repeat(query_ids, [len(found) for found in ids]),
-                "vec_id": np.concatenate(ids),
-                "score": np.concatenate(scores),
-            }
-        )
+        asked, ids, scores = index.top(queries, k, query_ids)
+        yield pa.record_batch({"query_id": query_ids[asked], "vec_id": ids, "score": scores})
 
 
 def _matrix(part: dict[str, Any], name: str) -> np.ndarray:

@@ -27,6 +27,16 @@ def index_of(vectors, largest):
     return BlockIndex(index_part(8, pa.table(rows)).to_pylist()[0], largest)
 
 
+def search(index, vectors, query_ids, k):
+    queries = np.array([vectors[n] for n in query_ids])
+    hits = index.top(queries, k, np.array(query_ids))
+    return [(query_ids[asked], n, score) for asked, n, score in zip(*hits)]
+
+
+def wanted(vectors, query_ids, k):
+    return [(q, n, score) for q in query_ids for _, _, n, score in every_pair(vectors, q, k)]
+
+
 def test_tiles_give_the_results_of_every_pair(spark):
     rng = random.Random(0)
     vectors = {n: rng.choices(range(-2, 3), k=rng.choice([0, 3, 4, 4])) for n in range(-9, 200)}
@@ -44,8 +54,24 @@ def test_tiles_give_the_results_of_every_pair(spark):
 def test_scores_are_exact_at_any_magnitude_and_with_few_vectors(largest, count):
     rng = random.Random(largest)
     vectors = {n: [rng.randint(-largest, largest) for _ in range(6)] for n in range(count)}
-    ids, scores = index_of(vectors, largest).top(np.array(vectors[0]), 5, own_id=0)
-    assert list(zip(ids, scores)) == [row[2:] for row in every_pair(vectors, 0, 5)]
+    asked = list(vectors)
+    assert search(index_of(vectors, largest), vectors, asked, 5) == wanted(vectors, asked, 5)
+
+
+@pytest.mark.parametrize("k", [1, 5, 40])
+@pytest.mark.parametrize("largest", [1, 100])
+def test_queries_that_share_waves_each_get_their_own_best(largest, k):
+    points = np.random.default_rng(k).integers(-largest, largest + 1, (1601, 12))
+    vectors = dict(enumerate(points.tolist())) | {0: [0] * 12}
+    asked = list(range(0, 1601, 50))
+    assert search(index_of(vectors, largest), vectors, asked, k) == wanted(vectors, asked, k)
+
+
+def test_a_large_group_of_copies_costs_one_block_per_query():
+    vectors, asked = {n: [3, -1] for n in range(2000)}, [0, 1000, 1999]
+    index = index_of(vectors, 3)
+    assert search(index, vectors, asked, 5) == wanted(vectors, asked, 5)
+    assert index.blocks_scored == len(asked)
 
 
 def test_most_blocks_are_skipped_when_ids_follow_content():
@@ -54,8 +80,7 @@ def test_most_blocks_are_skipped_when_ids_follow_content():
     points = topics + rng.integers(-3, 3, (2000, 16))
     vectors = dict(enumerate(points.tolist()))
     index = index_of(vectors, 60)
-    ids, _ = index.top(points[777], 5, own_id=777)
-    assert ids.tolist() == [row[2] for row in every_pair(vectors, 777, 5)]
+    assert search(index, vectors, [777], 5) == wanted(vectors, [777], 5)
     assert index.blocks_scored < 0.1 * 2000 / 8
 
 
