@@ -17,12 +17,15 @@ pytest.register_assert_rewrite("tests.support.results")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session, in a time zone far from UTC so that any reliance on one would show."""
+    """A local session, in a time zone far from UTC so that any reliance on one would show.
+
+    As on a cluster, a task that fails is tried again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "firstdue-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
