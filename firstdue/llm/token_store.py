@@ -70,8 +70,9 @@ class TokenStore:
         gives an empty store.
 
         Args:
-            sample_documents: The most documents that the dictionary is trained on. It affects
-                only the size of the store. Too small a sample gives an empty dictionary.
+            sample_documents: The most documents that the dictionary is trained on, each with up to
+                `SAMPLE_BYTES_PER_DOCUMENT` of ids. It affects only the size of the store. Too small
+                a sample gives an empty dictionary.
         """
         spark = docs.sparkSession
         path = claim_folder(spark, path)
