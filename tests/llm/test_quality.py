@@ -92,6 +92,16 @@ def test_filter_keeps_good_rows_as_they_are_without_python(spark):
     assert not any(word in planned(kept) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_filter_judges_the_same_text_by_each_of_its_sources(spark):
+    rng = random.Random(3)
+    texts = [*(prose(rng, 60) for _ in range(80)), prose(rng, 5), None]
+    # Capitals are normal in one source and junk in the other, and one such text stands in both.
+    shouted = [(1000 + n, prose(rng, 60).upper(), "en", "telex") for n in range(40)]
+    docs = documents(spark, [*enumerate(texts), *shouted, (2000, shouted[0][1])])
+    kept = [doc_id for (doc_id,) in keep_good(docs).select("doc_id").collect()]
+    assert sorted(kept) == [*range(80), *range(1000, 1040)]
+
+
 def test_features_approximate_the_gaussian_kernel():
     rng = np.random.default_rng(0)
     points = rng.normal(size=(20, 3))
