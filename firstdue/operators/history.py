@@ -32,8 +32,11 @@ def is_known_on(day: date) -> Column:
     return (F.col("obs_date") <= day) & (loaded.isNull() | (loaded.cast("date") <= day))
 
 
-def conform_history(raw_history: DataFrame, config: ScreeningConfig) -> DataFrame:
-    """Every history row, batch or streaming, with a clean customer id, product and status."""
+def conform_history(raw_history: DataFrame, config: ScreeningConfig, *carried: str) -> DataFrame:
+    """Every history row, batch or streaming, with a clean customer id, product and status.
+
+    The `carried` columns follow as they are.
+    """
     return raw_history.select(
         "obs_date",
         "loan_id",
@@ -44,6 +47,7 @@ def conform_history(raw_history: DataFrame, config: ScreeningConfig) -> DataFram
         "opened_date",
         normalize_label("loan_status").alias("loan_status"),
         "loaded_at",
+        *carried,
     )
 
 

@@ -14,10 +14,16 @@ from firstdue.functions.dates import days_since, month_start
 from firstdue.functions.flags import NO, SIGNALS, is_raised
 from firstdue.functions.measures import total
 from firstdue.operators import history
+from firstdue.operators.prefilter import mark_possible_matches
 from firstdue.operators.rows import union_all, union_labelled
 from firstdue.operators.skew import HotKeys, key_sample, lookup_join
 from firstdue.plans.screening import Screening, stage
 
+# The bits of a copy's `role`: the runs that it stands for, the due dates that can lie in their
+# month, and whether the first run misses some of the loan's history.
+_FIRST_RUN, _LATER_RUN, _FIRST_DUE, _SECOND_DUE, _LATE_ROWS = 1, 2, 4, 8, 16
+_REPORTED_UNDER = {"fpd": _FIRST_DUE, "spd": _SECOND_DUE, "never_pay": _FIRST_DUE}
+
 
 def mart_staleness(
     mart: DataFrame, observations: DataFrame, published_on: date, config: ScreeningConfig
@@ -51,7 +57,7 @@ def flag_maturity(run: Screening) -> DataFrame:
     results = dict(zip(SIGNALS, reruns.stages("fpd_result", "spd_result", "never_pay_result")))
     in_run_month = F.make_date("report_year", "report_month", F.lit(1)) == month_start(_run_date())
     flags = {
-        signal: rows.where(in_run_month).select(
+        signal: rows.where(in_run_month & _has("loan_id.role", _REPORTED_UNDER[signal])).select(
             "loan_id.*", "customer_id", is_raised(signal).alias("flagged")
         )
         for signal, rows in results.items()
@@ -61,8 +67,8 @@ def flag_maturity(run: Screening) -> DataFrame:
         union_labelled(flags, "signal")
         .groupBy("run_date", "signal", *HOLDING)
         .agg(
-            F.bool_or(flagged & F.col("is_first")).alias("first"),
-            F.bool_or(flagged & ~F.col("is_first")).alias("later"),
+            F.bool_or(flagged & _has("role", _FIRST_RUN)).alias("first"),
+            F.bool_or(flagged & _has("role", _LATER_RUN)).alias("later"),
         )
         .groupBy("run_date", "signal")
         .agg(
@@ -82,13 +88,14 @@ class MonthlyReruns(Screening):
 
     A loan is copied once for each run whose month it can be reported under, which are a few, with
     only the rows that this run sees. Its `loan_id` is then a struct of the number, the `run_date`
-    and whether that run `is_first`, so the copies never meet.
+    and the copy's `role`, so the copies never meet. Where a month's two runs see the same rows of
+    a loan, one copy stands for both.
     """
 
     def __init__(self, whole: Screening) -> None:
         super().__init__(whole.inputs, whole.config)
         self.whole = whole.share("portfolio_union")
-        self.share("loan_runs", "portfolio_union", "raw_history", "portfolio_build", "late_days")
+        self.share("loan_runs", "portfolio_union", "seen_history", "portfolio_build", "late_days")
 
     @stage
     def run_dates(self) -> DataFrame:
@@ -96,31 +103,87 @@ class MonthlyReruns(Screening):
         months = self.whole.close_calendar.groupBy(month_start("close_date").alias("month"))
         return months.agg(F.max("close_date").alias("run_date"))
 
+    @stage
+    def raw_history(self) -> DataFrame:
+        """The rows that any run sees, not yet copied. Only cards need what infers a due date."""
+        cards = self.whole.portfolio_union.where(F.col("product") == self.config.card_product)
+        is_seen = all_known("loan_id") & (F.col("obs_date") <= self.config.as_of)
+        rows = mark_possible_matches(self.whole.raw_history.where(is_seen), cards, ["loan_id"])
+        inferring = ("next_due", "customer_id_new")
+        of_cards = {name: F.when(F.col("may_match"), F.col(name)) for name in inferring}
+        return rows.withColumns(of_cards).drop("may_match")
+
     @stage
     def loan_runs(self) -> DataFrame:
-        """Each loan with the runs in whose month one of its due dates can lie."""
-        due = F.explode(F.array(month_start("source_first_due"), month_start("second_due")))
-        reported = self.whole.portfolio_union.select(_loan(), due.alias("month"))
-        months = reported.unionByName(self._inferred_months()).distinct()
-        return months.join(F.broadcast(self.run_dates), "month").drop("month")
+        """Each loan with the runs in whose month one of its due dates can lie, and its `role`."""
+        dues = {"source_first_due": _FIRST_DUE, "second_due": _SECOND_DUE}
+        due_months = [
+            F.struct(month_start(due).alias("month"), F.lit(role).alias("role"))
+            for due, role in dues.items()
+        ]
+        reported = self.whole.portfolio_union.select(_loan(), F.inline(F.array(*due_months)))
+        inferred = self._inferred_months().withColumn("role", F.lit(_FIRST_DUE))
+        incomplete = self._incomplete_months().withColumn("role", F.lit(_LATE_ROWS))
+        return (
+            union_all([reported, inferred, incomplete])
+            .join(F.broadcast(self.run_dates), "month")
+            .groupBy("loan.loan_id", "loan.holder", "run_date")
+            .agg(F.bit_or("role").alias("role"))
+            .where(_has("role", _FIRST_DUE | _SECOND_DUE))
+        )
 
     @stage
     def portfolio_union(self) -> DataFrame:
         """The snapshots of each run."""
-        return self._per_run(self.whole.portfolio_union, "snapshot_date")
+        rows, runs, numbered = self.whole.portfolio_union, self.loan_runs, all_known("loan_id")
+        by_holder = runs.where(~numbered).select(
+            F.struct("loan_id", "holder").alias("loan"), "run_date", "role"
+        )
+        sides = [
+            (rows.where(numbered), runs.drop("holder"), "loan_id"),
+            (rows.where(~numbered).select("*", _loan()), by_holder, "loan"),
+        ]
+        return union_all(
+            _per_run(part, its_runs, key, "snapshot_date", _hot(part, key)).select(rows.columns)
+            for part, its_runs, key in sides
+        )
 
     @stage
-    def raw_history(self) -> DataFrame:
-        """The history of each run. A first run sees only what was loaded by the next day."""
-        rows = self._per_run(self.whole.raw_history.where(all_known("loan_id")), "obs_date")
-        return rows.where(~F.col("loan_id.is_first") | (_first_seen() <= _run_date()))
+    def seen_history(self) -> DataFrame:
+        """The history of each run. A first run sees only what was loaded by the next day.
+
+        Rows are cleaned before they are shuffled and copied. No flag depends on their status.
+        """
+        is_late = _first_seen() > F.col("obs_date")
+        extras = {
+            "customer_id_new": history.new_customer_id(self.config),
+            "unseen_until": F.when(is_late, _first_seen()),
+        }
+        rows = history.conform_history(self.raw_history.withColumns(extras), self.config, *extras)
+        rows, hot = rows.drop("loan_status", "loaded_at"), _hot(self.whole.raw_history, "loan_id")
+        copies = _per_run(rows, self.loan_runs.drop("holder"), "loan_id", "obs_date", hot)
+        in_time = F.coalesce("unseen_until", "obs_date") <= _run_date()
+        return copies.where(_has("loan_id.role", _LATER_RUN) | in_time).drop("unseen_until")
+
+    @stage
+    def conform_history(self) -> DataFrame:
+        """The clean history of each run, without statuses."""
+        return self.seen_history.withColumn("loan_status", F.lit(None).cast("string"))
 
     @stage
     def infer_first_due(self) -> DataFrame:
         """First due dates according to the years that each run looks back on."""
         recent = F.year("obs_date") >= F.year(_run_date()) - self.config.lookback_years
         earliest_run = replace(self.config, as_of=self.config.first_close)
-        return history.infer_first_due(self.raw_history.where(recent), earliest_run)
+        # The new customer numbers are clean already. Without a product they are taken as they are.
+        rows = self.seen_history.where(recent).withColumn("product", F.lit(None).cast("string"))
+        return history.infer_first_due(rows, earliest_run)
+
+    @stage
+    def history_marks(self) -> DataFrame:
+        """The latest observations of each holding, in the runs that can report it as never paid."""
+        reportable = _has("loan_id.role", _REPORTED_UNDER["never_pay"])
+        return history.history_marks(self.conform_history.where(reportable), self.config)
 
     @stage
     def hot_keys(self) -> list[HotKeys]:
@@ -129,15 +192,17 @@ class MonthlyReruns(Screening):
         sample = union_all(key_sample(rows.select(HOLDING)) for rows in tables)
         return HotKeys.find_each(sample, [["loan_id"], HOLDING])
 
-    def _per_run(self, rows: DataFrame, day: str) -> DataFrame:
-        keyed = rows.select("*", _loan())
-        hot = HotKeys.find(key_sample(keyed.select("loan")), ["loan"])
+    def _incomplete_months(self) -> DataFrame:
+        """The months whose first run misses a row of the loan that their later run sees."""
+        first = month_start(F.greatest("obs_date", F.lit(self.config.first_close)))
+        last = F.least(_first_seen(), F.lit(self.config.as_of))
         return (
-            lookup_join(keyed, self.loan_runs, ["loan"], hot=hot)
-            .where(F.col(day) <= F.col("run_date"))
-            .withColumn("is_first", F.explode(F.lit([True, False])))
-            .withColumn("loan_id", F.struct("loan_id", "run_date", "is_first"))
-            .select(rows.columns)
+            self.whole.raw_history.where(all_known("loan_id"))
+            .where((_first_seen() > F.col("obs_date")) & (first <= last))
+            .withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL '1' MONTH"))))
+            .join(F.broadcast(self.run_dates), "month")
+            .where((F.col("obs_date") <= F.col("run_date")) & (F.col("run_date") < _first_seen()))
+            .select(_loan(), "month")
         )
 
     def _inferred_months(self) -> DataFrame:
@@ -151,8 +216,7 @@ class MonthlyReruns(Screening):
         new_year = F.make_date("run_year", F.lit(1), F.lit(1))
         first, last = F.greatest("opens", new_year), F.least("shuts", F.add_months(new_year, 11))
         return (
-            self.whole.raw_history.where(all_known("loan_id"))
-            .where((F.col("obs_date") <= self.config.as_of) & (due_month <= self.config.as_of))
+            self.raw_history.where(due_month <= self.config.as_of)
             .withColumn("customer_id", history.new_customer_id(self.config))
             .withColumn("run_year", run_years)
             .groupBy(*HOLDING, "run_year")
@@ -166,6 +230,28 @@ class MonthlyReruns(Screening):
         )
 
 
+def _per_run(rows: DataFrame, runs: DataFrame, key: str, day: str, hot: HotKeys) -> DataFrame:
+    """Each row once for every copy of its loan whose run date is not before its `day`."""
+    apart, together = F.lit([_FIRST_RUN, _LATER_RUN]), F.lit([_FIRST_RUN | _LATER_RUN])
+    role = F.col("role").bitwiseOR(F.col("runs")).alias("role")
+    return (
+        lookup_join(rows, runs, [key], hot=hot)
+        .where(F.col(day) <= F.col("run_date"))
+        .withColumn("runs", F.explode(F.when(_has("role", _LATE_ROWS), apart).otherwise(together)))
+        .withColumn("loan_id", F.struct("loan_id", "run_date", role))
+        .select(rows.columns)
+    )
+
+
+def _hot(rows: DataFrame, key: str) -> HotKeys:
+    return HotKeys.find(key_sample(rows.select(key)), [key])
+
+
+def _has(role: str, bits: int) -> Column:
+    """Whether a role has any of the bits."""
+    return F.col(role).bitwiseAND(bits) != 0
+
+
 def _loan() -> Column:
     """What is screened together: a loan, or the rows without one of a customer."""
     holder = F.when(F.col("loan_id").isNull(), F.col("customer_id").try_cast("bigint"))
