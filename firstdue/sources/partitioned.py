@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firstdue.functions.columns import ColumnOrName
 from firstdue.operators.prefilter import possible_matches
+from firstdue.operators.sizing import task_count
 from firstdue.sources import files
 
 _EPOCH = date(1970, 1, 1).toordinal()
@@ -72,6 +73,10 @@ class MonthlyTable:
         by_month = rows.withColumn("month", month_key(self._day))
         write_partitions(by_month, self.path, "month", mode="append")
 
+    def append_distinct(self, rows: DataFrame) -> None:
+        """Add each of `rows` once, whether or not it is stored already."""
+        self._append_reduced(rows, rows.columns, DataFrame.distinct, task_count(rows))
+
     def add_missing(self, rows: DataFrame) -> None:
         """Append the distinct rows that are not stored yet, where null equals null.
 
@@ -87,3 +92,23 @@ class MonthlyTable:
             .where(~F.col("stored"))
             .drop("stored")
         )
+
+    def _append_reduced(
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        tasks: int,
+    ) -> None:
+        """Append what is left when `reduce` has combined the rows with equal `keys`.
+
+        Many rows are shuffled only once, into equal ranges that begin with the day. Each task then
+        has a bounded number to combine, and writes to few months.
+        """
+        if tasks == 1:
+            self.append(reduce(rows))
+            return
+        others = [key for key in keys if key != self._day]
+        reduced = reduce(rows.repartitionByRange(tasks, self._day, *others))
+        by_month = reduced.withColumn("month", month_key(self._day))
+        by_month.write.parquet(self.path, mode="append", partitionBy="month")

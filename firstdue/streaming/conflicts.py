@@ -9,6 +9,7 @@ from firstdue.functions.columns import HOLDING, all_known
 from firstdue.operators.history import OBSERVATION, conform_history
 from firstdue.operators.portfolio import read_feed
 from firstdue.operators.prefilter import possible_matches
+from firstdue.operators.rows import union_all
 from firstdue.operators.windows import window_join
 from firstdue.plans.publishing import PublishedScreening
 from firstdue.session import concurrently
@@ -34,12 +35,20 @@ def card_conflicts(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def _may_conflict(rows: DataFrame, dpd: str, others: DataFrame, other_dpd: str) -> DataFrame:
+    """Late rows of holdings with a clear one among `others`, the reverse, and few more."""
+    ours = rows.withColumn("_late", F.col(dpd) > 0)
+    wanted = others.withColumn("_late", F.col(other_dpd) <= 0)
+    return possible_matches(ours, wanted, [*HOLDING, "_late"]).drop("_late")
+
+
 class CardConflicts(StreamJob):
     """Keeps the `card_conflicts` between two streams, either of which may lag by any time.
 
     A batch stores the distinct rows of both sides, and matches each with the stored rows of the
-    other side's nearby days and same holdings. Conflicts only grow and are a set, so the missing
-    ones are added, and rows that another batch stores again do no harm.
+    other side's nearby days. Only rows whose holding has the opposite state on the other side are
+    shuffled for that. Conflicts only grow and are a set, so the missing ones are added, and rows
+    that another batch stores again do no harm.
     """
 
     name = "card_conflicts"
@@ -64,21 +73,29 @@ class CardConflicts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         def side(columns: list[str]) -> DataFrame:
-            return batch.select(columns).where(all_known(*columns)).distinct()
+            return batch.select(columns).where(all_known(*columns))
 
         snapshots, observations = side(_SNAPSHOT), side(_OBSERVED)
-        earlier, later, *_ = concurrently(
+        earlier, later, _ = concurrently(
             self.spark,
             lambda: days_of(batch, "snapshot_date", before=LOOKBACK_DAYS),
             lambda: days_of(batch, "obs_date", after=LOOKBACK_DAYS),
-            lambda: self.snapshots.append(snapshots),
-            lambda: self.observations.append(observations),
+            lambda: self.snapshots.append_distinct(snapshots),
         )
-        seen_before = possible_matches(self.observations.read(earlier), snapshots, HOLDING)
-        taken_after = possible_matches(self.snapshots.read(later), observations, HOLDING)
-        of_snapshots = card_conflicts(snapshots, seen_before)
+        # Listed before the batch's observations are added, which meet its snapshots as stored ones.
+        seen_before = _may_conflict(self.observations.read(earlier), "obs_dpd", snapshots, "dpd")
+        taken_after = self.snapshots.read(later)
+        seen_now = _may_conflict(observations, "obs_dpd", taken_after, "dpd")
+        matches = [
+            card_conflicts(_may_conflict(taken, "dpd", seen, "obs_dpd"), seen.distinct())
+            for taken, seen in ((snapshots, seen_before), (taken_after, seen_now))
+        ]
         with ScratchFolder(self.spark) as scratch:
-            found = scratch.store(of_snapshots.union(card_conflicts(taken_after, observations)))
+            found, _ = concurrently(
+                self.spark,
+                lambda: scratch.store(union_all(matches)),
+                lambda: self.observations.append_distinct(observations),
+            )
             self.conflicts.add_missing(found)
 
     def result(self) -> DataFrame:
