@@ -84,15 +84,16 @@ class MonthlyTable:
         """
         stored = self.read(days_of(rows, self._day))
         rivals = possible_matches(stored, rows, stored.columns)
-        self.append(
-            rows.withColumn("stored", F.lit(False))
-            .unionByName(rivals.withColumn("stored", F.lit(True)))
-            .groupBy(stored.columns)
-            .agg(F.bool_or("stored").alias("stored"))
-            .where(~F.col("stored"))
-            .drop("stored")
+        both = rows.withColumn("stored", F.lit(False)).unionByName(
+            rivals.withColumn("stored", F.lit(True))
         )
 
+        def missing(marked: DataFrame) -> DataFrame:
+            distinct = marked.groupBy(stored.columns).agg(F.bool_or("stored").alias("stored"))
+            return distinct.where(~F.col("stored")).drop("stored")
+
+        self._append_reduced(both, stored.columns, missing, task_count(rows))
+
     def _append_reduced(
         self,
         rows: DataFrame,

@@ -27,6 +27,12 @@ LARGE_STATE = {
 # A delivery may be a folder. Spark would skip files that are a week older than the newest one.
 _FILE_SOURCE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# With more open files allowed than it has folders to write, a task need not sort its rows first.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Small row groups bound what each open file buffers, and let many tasks share the reading of a load.
+_LOAD_FILES = {"parquet.block.size": str(4 * 2**20)}
+
 # The column that tells when a stored row of each source arrived.
 _ARRIVAL = {HISTORY: "loaded_at", CARDS: "snapshot_date"}
 
@@ -119,9 +125,12 @@ class StreamJob(ABC):
         def split(source: str) -> None:
             rows = self.run.inputs.scan(source)
             numbered = rows.withColumn("load", load_number(rows, _ARRIVAL[source], loads))
-            numbered.write.parquet(files.join(outbox, source), partitionBy="load")
+            writer = numbered.write.options(**_LOAD_FILES)
+            writer.parquet(files.join(outbox, source), partitionBy="load")
 
-        concurrently(self.spark, self.prepare, *(partial(split, source) for source in self.sources))
+        splits = [partial(split, source) for source in self.sources]
+        with settings(self.spark, {_OPEN_FILES: str(loads + 1)}):
+            concurrently(self.spark, self.prepare, *splits)
         for number in range(loads):
             for load in (files.join(source, f"load={number}") for source in self.sources):
                 if files.exists(self.spark, files.join(outbox, load)):

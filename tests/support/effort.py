@@ -14,11 +14,15 @@ from tests.support.results import planned
 
 @dataclass
 class Effort:
-    """The rows that were read, shuffled and written, and the plans of the writes."""
+    """The rows that were read, shuffled and written, and the plans of the writes.
+
+    `writer_memory` is the bytes that the writing tasks took for sorts, aggregates and joins.
+    """
 
     read: int = 0
     shuffled: int = 0
     written: int = 0
+    writer_memory: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -42,3 +46,4 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
             measured.read += stage.inputRecords()
             measured.shuffled += stage.shuffleWriteRecords()
             measured.written += stage.outputRecords()
+            measured.writer_memory += stage.peakExecutionMemory() if stage.outputRecords() else 0
