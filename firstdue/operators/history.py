@@ -1,7 +1,7 @@
 """Cleaning the delinquency history and reducing it to what each rule needs.
 
-The history is by far the largest input. Every reduction here begins inside the tasks that read
-it, so only what is left of it is shuffled.
+The history is by far the largest input. Every reduction that leaves little of it begins inside the
+tasks that read it, so only what is left is shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from firstdue.functions.labels import fold_product, normalize_label
 from firstdue.functions.sightings import sighting, sighting_day, sighting_dpd
 from firstdue.operators.portfolio import opened_in_scope
 from firstdue.operators.prefilter import mark_possible_matches, possible_matches
+from firstdue.operators.sizing import in_small_tasks
 from firstdue.operators.skew import HotKeys, lookup_join
 
 OBSERVATION = [*HOLDING, "obs_date"]
@@ -82,9 +83,12 @@ def daily_dpd(history: DataFrame) -> DataFrame:
     """One row per holding and observed day: its greatest arrears, and whether its rows conflict.
 
     After this a holding has at most one row per calendar day, so windows over it are bounded.
+    Nearly every row is a day of its own, so rows are shuffled first: a task that combined what it
+    reads would hold all of it. Any number of repeats of a day take the room of one row.
     """
+    known = history.where(all_known(*OBSERVATION, "obs_dpd"))
     return (
-        history.where(all_known(*OBSERVATION, "obs_dpd"))
+        in_small_tasks(known.select(*OBSERVATION, "obs_dpd"), OBSERVATION)
         .groupBy(*OBSERVATION)
         .agg(
             F.max("obs_dpd").alias("dpd"),

@@ -6,6 +6,7 @@ rows take some ten times as much room in an aggregate or a sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -33,3 +34,12 @@ def task_count(rows: DataFrame) -> int:
     usual = shuffle_partitions(spark)
     fewest, most = min(usual, spark.sparkContext.defaultParallelism), max(usual, MOST_TASKS)
     return min(max(needed, fewest), most)
+
+
+def in_small_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` dealt over `task_count` tasks, ready for an aggregate or a window on `keys`.
+
+    This takes the place of that step's own shuffle. A small input is left to Spark.
+    """
+    tasks = task_count(rows)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
