@@ -12,6 +12,7 @@ from firstdue.functions.dates import days_since
 from firstdue.operators.history import daily_dpd
 from firstdue.operators.portfolio import at_closes
 from firstdue.operators.rows import union_labelled
+from firstdue.operators.sizing import in_small_tasks
 from firstdue.operators.skew import HotKeys, lookup_join
 
 
@@ -60,10 +61,9 @@ def history_breaks(daily: DataFrame, longest_gap_days: int = 31) -> DataFrame:
     gap = days_since("obs_date", "previous_date")
     rise = F.col("dpd").cast("bigint") - F.greatest("previous_dpd", F.lit(0))
     return (
-        daily.select(
-            *HOLDING,
-            "obs_date",
-            "dpd",
+        in_small_tasks(daily.select(*HOLDING, "obs_date", "dpd"), HOLDING)
+        .select(
+            "*",
             F.lag("obs_date").over(in_order).alias("previous_date"),
             F.lag("dpd").over(in_order).alias("previous_dpd"),
         )

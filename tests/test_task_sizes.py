@@ -19,7 +19,7 @@ def test_task_count_follows_the_input_within_bounds(spark):
     assert sizing.task_count(spark.createDataFrame([(1,)], "id int")) == 1
 
 
-@pytest.mark.parametrize("name", ["daily_dpd"])
+@pytest.mark.parametrize("name", ["daily_dpd", "history_breaks"])
 def test_days_are_combined_in_tasks_of_bounded_size(spark, tangled, monkeypatch, name):
     monkeypatch.setattr(sizing, "BYTES_PER_TASK", 2000)
     tasks = sizing.task_count(DEFAULTS.screening(spark, tangled).raw_history)
