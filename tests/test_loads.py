@@ -11,11 +11,12 @@ from firstdue.plans.options import DEFAULTS
 from firstdue.sources.partitioned import MonthlyTable
 from firstdue.sources.schemas import HISTORY
 from firstdue.streaming.ingest import HistoryIngest
+from firstdue.streaming.signals import NeverPayWatch
 from tests.support.effort import effort
 from tests.support.results import assert_same
 
 
-@pytest.mark.parametrize("job_type", [HistoryIngest])
+@pytest.mark.parametrize("job_type", [HistoryIngest, NeverPayWatch])
 def test_replay_cuts_the_history_into_loads_without_sorting_it(spark, tangled, job_type):
     job = job_type(DEFAULTS.screening(spark, tangled))
     job.prepare, job.start = Mock(), Mock()
