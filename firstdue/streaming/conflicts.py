@@ -84,11 +84,12 @@ class CardConflicts(StreamJob):
         )
         # Listed before the batch's observations are added, which meet its snapshots as stored ones.
         seen_before = _may_conflict(self.observations.read(earlier), "obs_dpd", snapshots, "dpd")
-        taken_after = self.snapshots.read(later)
+        taken_after = _may_conflict(self.snapshots.read(later), "dpd", observations, "obs_dpd")
+        taken_now = _may_conflict(snapshots, "dpd", seen_before, "obs_dpd")
         seen_now = _may_conflict(observations, "obs_dpd", taken_after, "dpd")
         matches = [
-            card_conflicts(_may_conflict(taken, "dpd", seen, "obs_dpd"), seen.distinct())
-            for taken, seen in ((snapshots, seen_before), (taken_after, seen_now))
+            card_conflicts(taken, seen.distinct())
+            for taken, seen in ((taken_now, seen_before), (taken_after, seen_now))
         ]
         with ScratchFolder(self.spark) as scratch:
             found, _ = concurrently(
