@@ -14,11 +14,17 @@ def conform_date(value: ColumnOrName) -> Column:
 
 
 def packed_date(value: ColumnOrName) -> Column:
-    """The date that an eight-digit integer spells as yyyyMMdd; null if there is no such day."""
+    """The date that an eight-digit integer spells as yyyyMMdd; null if there is no such day.
+
+    It is worked out by arithmetic, because a cast from text raises internally on each bad value.
+    """
     packed = as_column(value)
-    digits = packed.cast("string")
-    iso = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
-    return F.when(packed.between(10_000_000, 99_999_999), conform_date(iso))
+    year, month, day = F.floor(packed / 10_000), F.floor(packed / 100) % 100, packed % 100
+    first = F.make_date(
+        F.when(year.between(1000, 9999), year), F.when(month.between(1, 12), month), F.lit(1)
+    )
+    counted = F.date_add(first, (day - 1).cast("int"))
+    return F.when(F.dayofmonth(counted) == day, counted)
 
 
 def due_date_offset(due: ColumnOrName, days: int) -> Column:

@@ -38,15 +38,16 @@ def conform_history(raw_history: DataFrame, config: ScreeningConfig, *carried: s
 
     The `carried` columns follow as they are.
     """
+    customer, product, status = _clean_texts(config)
     return raw_history.select(
         "obs_date",
         "loan_id",
-        evaluated_once(clean_id("customer_id", config.id_noise)).alias("customer_id"),
-        fold_product("product", config.history_product_folds).alias("product"),
+        customer,
+        product,
         "obs_dpd",
         "next_due",
         "opened_date",
-        normalize_label("loan_status").alias("loan_status"),
+        status,
         "loaded_at",
         *carried,
     )
@@ -99,44 +100,62 @@ def daily_dpd(history: DataFrame) -> DataFrame:
     )
 
 
-def history_marks(history: DataFrame, config: ScreeningConfig) -> DataFrame:
-    """The history in scope, collapsed to one mark per holding, product and status.
+def history_marks(history: DataFrame, config: ScreeningConfig, raw: bool = False) -> DataFrame:
+    """The history in scope, collapsed to one mark per holding and product.
+
+    A mark holds the `latest` sighting with its greatest `loan_status`, the last `clear` day, with
+    exactly 0 days past due, and the last `unclear` day, with anything else.
 
-    A mark holds the `latest` sighting, the last `clear` day, with exactly 0 days past due, and the
-    last `unclear` day, with anything else.
+    A `raw` history is cleaned as in `conform_history`, but only after the rows that are spelled
+    alike have been combined. Cleaning a row costs about as much as combining it.
     """
-    return (
+    values = _mark_columns()
+    spellings = (
         history.where(opened_in_scope(config))
         .groupBy(*HOLDING, "product", "loan_status")
-        .agg(*(F.max(value).alias(name) for name, value in _mark_columns().items()))
+        .agg(*(F.max(value).alias(name) for name, value in values.items()))
+    )
+    if raw:
+        spellings = spellings.select("loan_id", *_clean_texts(config), *values)
+    return (
+        spellings.groupBy(*HOLDING, "product")
+        .agg(
+            F.max(F.struct("latest", "loan_status")).alias("state"),
+            F.max("clear").alias("clear"),
+            F.max("unclear").alias("unclear"),
+        )
+        .select(*HOLDING, "product", "state.*", "clear", "unclear")
     )
 
 
 def last_observation(marks: DataFrame) -> DataFrame:
     """The last day on which each holding in scope was observed under each of its products."""
-    last_day = sighting_day(F.max("latest"))
-    return marks.groupBy(*HOLDING, "product").agg(last_day.alias("last_obs_date"))
+    return marks.select(*HOLDING, "product", sighting_day("latest").alias("last_obs_date"))
 
 
 def last_day_rows(
-    history: DataFrame, last_days: DataFrame, config: ScreeningConfig, hot: HotKeys
+    raw_history: DataFrame, last_days: DataFrame, config: ScreeningConfig, hot: HotKeys
 ) -> DataFrame:
     """What was observed of a holding on each of its `last_observation` days, under any product.
 
     Each distinct observation stands once, with the number of times that it matched as `copies`.
 
-    A bitmap of those days drops most other rows at once. However many get through, each task passes
-    on only the last day that it has of a holding and product. An earlier row can matter just if it
-    is out of scope, or lies on the last day of a product that its holding has left. Those few are
-    pinned, and pass too.
+    A bitmap of each loan's last days drops most other rows before they are cleaned. However many
+    get through, each task passes on only the last day that it has of a holding and product. An
+    earlier row can matter just if it is out of scope, or lies on the last day of a product that its
+    holding has left. Those few are pinned, and pass too.
     """
     day = [*HOLDING, "last_obs_date"]
     last_days = last_days.where(all_known(*day)).select(day)
     earlier = F.array_remove(F.collect_set("last_obs_date"), F.max("last_obs_date")).alias("days")
     left_behind = last_days.groupBy(*HOLDING).agg(earlier)
     left_behind = left_behind.withColumn("last_obs_date", F.explode("days"))
-    rows = history.withColumnsRenamed({"obs_date": "last_obs_date", "obs_dpd": "latest_dpd"})
-    rows = possible_matches(rows.where(all_known(*day)), last_days, day)
+    loan_days = last_days.select("loan_id", F.col("last_obs_date").alias("obs_date"))
+    rows = (
+        conform_history(possible_matches(raw_history, loan_days, loan_days.columns), config)
+        .withColumnsRenamed({"obs_date": "last_obs_date", "obs_dpd": "latest_dpd"})
+        .where(all_known(*day))
+    )
     is_pinned = F.col("may_match") | _out_of_scope(config)
     within = {"origin": F.spark_partition_id(), "pin": F.when(is_pinned, F.col("last_obs_date"))}
     newest_first = Window.partitionBy(*HOLDING, "product", *within).orderBy(F.desc("last_obs_date"))
@@ -165,20 +184,15 @@ def history_summary(
         its `last_clear_date` and `last_unclear_date`.
     """
     marks = marks.where(all_known(*HOLDING, "latest"))
-    state = F.struct("latest", "loan_status")
+    kept = [*HOLDING, F.struct("latest", "loan_status").alias("state"), "clear", "unclear"]
     last_day = sighting_day(F.max("latest")).alias("last_day")
-    products = marks.groupBy(*HOLDING, "product").agg(
-        last_day,
-        F.max(state).alias("state"),
-        F.max("clear").alias("clear"),
-        F.max("unclear").alias("unclear"),
-    )
+    products = marks.select(*kept, sighting_day("latest").alias("last_day"))
     out_of_scope = history.where(_out_of_scope(config))
     others = (
         lookup_join(out_of_scope, marks.groupBy(*HOLDING).agg(last_day), HOLDING, hot=hot)
         .where(F.col("obs_date") <= F.col("last_day"))
         .withColumns(_mark_columns())
-        .select(*HOLDING, state.alias("state"), "clear", "unclear")
+        .select(kept)
     )
     last_state = F.max("state")
     return (
@@ -195,6 +209,15 @@ def history_summary(
     )
 
 
+def _clean_texts(config: ScreeningConfig) -> list[Column]:
+    """The clean customer id, product and status, for use directly in a `select`."""
+    return [
+        evaluated_once(clean_id("customer_id", config.id_noise)).alias("customer_id"),
+        fold_product("product", config.history_product_folds).alias("product"),
+        normalize_label("loan_status").alias("loan_status"),
+    ]
+
+
 def _out_of_scope(config: ScreeningConfig) -> Column:
     return F.col("opened_date").isNull() | ~opened_in_scope(config)
 

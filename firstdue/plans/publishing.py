@@ -12,7 +12,7 @@ from firstdue.config import ScreeningConfig
 from firstdue.operators.mart import duplicate_loans
 from firstdue.operators.rows import ordered_output
 from firstdue.plans.screening import Builder, Screening
-from firstdue.session import concurrently
+from firstdue.session import concurrently, settings
 from firstdue.sources.inputs import Inputs
 from firstdue.sources.warehouse import Warehouse
 
@@ -40,6 +40,10 @@ _SHARED_BETWEEN = {
     "history_marks": {"latest_state", "never_pay_result"},
 }
 
+# A run groups by holding. Spark's small first hash map is full at once, and then only costs every
+# row a lookup in vain.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
+
 
 def tables_through(last: str) -> tuple[str, ...]:
     """The run's tables in order, up to and including `last`."""
@@ -89,7 +93,7 @@ class PublishedScreening(Screening):
         """
         # A temporary warehouse has to exist before the block, or it would be released with it.
         warehouse = self.warehouse
-        with self._releasing_all_but(TABLES):
+        with self._releasing_all_but(TABLES), settings(warehouse.spark, _MANY_GROUPS):
             steps = [partial(self.publish, *(name for name in TABLES if name != _AUDIT_TABLE))]
             if not self._is_finished(_AUDIT_TABLE):
                 steps.append(partial(getattr, self.share("last_day_rows"), "last_day_rows"))
@@ -118,11 +122,12 @@ class PublishedScreening(Screening):
             self._computed.pop(name, None)
         shared = [name for name, readers in _SHARED_BETWEEN.items() if readers <= self._to_write]
         self.share(*shared)
-        concurrently(
-            self.inputs.spark,
-            *(partial(getattr, self, name) for name in ("run_id", *shared)),
-            *(partial(self._publish, name) for name in names),
-        )
+        with settings(self.inputs.spark, _MANY_GROUPS):
+            concurrently(
+                self.inputs.spark,
+                *(partial(getattr, self, name) for name in ("run_id", *shared)),
+                *(partial(self._publish, name) for name in names),
+            )
         return getattr(self, names[-1])
 
     def _publish(self, name: str) -> None:

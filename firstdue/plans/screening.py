@@ -222,7 +222,7 @@ class Screening:
     @stage
     def history_marks(self) -> DataFrame:
         """The latest observations of each holding."""
-        return history.history_marks(self.conform_history, self.config)
+        return history.history_marks(self.raw_history, self.config, raw=True)
 
     @stage
     def last_observation(self) -> DataFrame:
@@ -234,7 +234,7 @@ class Screening:
         """What was observed on those days."""
         self.share("history_marks")
         return history.last_day_rows(
-            self.conform_history, self.last_observation, self.config, self.hot_holdings
+            self.raw_history, self.last_observation, self.config, self.hot_holdings
         )
 
     @stage
